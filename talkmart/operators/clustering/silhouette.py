@@ -20,8 +20,13 @@ from pyspark.sql import functions as F
 
 from talkmart.operators.clustering.seeding import draw_points
 
-_CELLS_PER_CLUSTER = 256
+# A cell is a ring around one of these points, twice as wide as the ring inside it. So the points
+# of a long tail get cells of their own instead of blurring a crowded one.
+_LANDMARKS = 64
+_INNERMOST_RADIUS = 2.0**-10
+
 _MAX_CELLS = 100_000
+_ROUNDING_NOISE = 1e-12
 
 
 def mean_silhouette(points: DataFrame, features: Sequence[str], label: str, key: str) -> DataFrame:
@@ -45,16 +50,19 @@ def _summarize(
     points: DataFrame, features: Sequence[str], label: str, key: str
 ) -> dict[str, np.ndarray]:
     """Per label, an array with one row per cell: its members, its variance and its centre."""
-    landmarks = draw_points(points, features, key, _CELLS_PER_CLUSTER)
+    landmarks = draw_points(points, features, key, _LANDMARKS)
 
-    @F.pandas_udf("int")
-    def nearest_landmark(batch: pd.DataFrame) -> pd.Series:
-        remoteness = (landmarks**2).sum(axis=1) - 2 * batch.to_numpy(float) @ landmarks.T
-        return pd.Series(remoteness.argmin(axis=1), dtype="int32")
+    @F.pandas_udf("bigint")
+    def cell_number(batch: pd.DataFrame) -> pd.Series:
+        x = batch.to_numpy(float)
+        nearest = ((landmarks**2).sum(axis=1) - 2 * x @ landmarks.T).argmin(axis=1)
+        radius = np.linalg.norm(x - landmarks[nearest], axis=1)
+        ring = np.log2(np.maximum(radius / _INNERMOST_RADIUS, 1)).astype(int)
+        return pd.Series(ring * _LANDMARKS + nearest)
 
     variance = F.expr(" + ".join(f"var_pop({name})" for name in features))
     rows = (
-        points.groupBy(label, nearest_landmark(F.struct(*features)).alias("cell"))
+        points.groupBy(label, cell_number(F.struct(*features)).alias("cell"))
         .agg(F.count("*"), variance, *map(F.avg, features))
         .take(_MAX_CELLS + 1)
     )
@@ -74,8 +82,9 @@ def _silhouette_of(label: Column, point: Column, cells: dict[str, np.ndarray]) -
         to_centre = (x**2).sum(axis=1)[:, np.newaxis] + (centres**2).sum(axis=1) - 2 * x @ centres.T
         # The mean squared distance to a cell's members is exact. Its root is a little above their
         # mean distance; the factor is the second-order correction for a round cell.
-        mean_square = np.maximum(to_centre, 1e-12) + variance
-        spread = variance / mean_square
+        mean_square = to_centre + variance
+        mean_square[mean_square < _ROUNDING_NOISE] = 0
+        spread = variance / (mean_square + _ROUNDING_NOISE)
         return (np.sqrt(mean_square) * (1 - spread * (2 - spread) / (4 * x.shape[1]))) @ members
 
     @F.pandas_udf("double")
@@ -88,7 +97,7 @@ def _silhouette_of(label: Column, point: Column, cells: dict[str, np.ndarray]) -
             nearest_other = np.minimum(nearest_other, np.where(is_member, np.inf, summed / size))
             if size > 1:
                 own[is_member] = summed[is_member] / (size - 1)
-        # A cluster's only member has no distance of its own and scores 0.
-        return pd.Series((nearest_other - own) / np.maximum(own, nearest_other)).fillna(0.0)
+        # Undefined, and so 0, for a cluster's only member and where both distances are 0.
+        return (pd.Series(nearest_other - own) / np.maximum(own, nearest_other)).fillna(0.0)
 
     return silhouette(label, point)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkmart.functions.missing import is_missing, number_or_null
@@ -58,15 +58,21 @@ def numeric_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, range and exact quartiles of its numbers."""
-    values = numeric_values(rows, columns)
-    quartiles = exact_quantiles(value_counts(values, ["column_name"]), ["column_name"], _QUARTILES)
-    moments = values.groupBy("column_name").agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std_dev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    counts = value_counts(numeric_values(rows, columns), ["column_name"])
+    quartiles = exact_quantiles(counts, ["column_name"], _QUARTILES)
+
+    def summary(name: str) -> Column:
+        value = number_or_null(F.col(name))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("value_count"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std_dev"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+
+    moments = rows.select(F.inline(F.array(*map(summary, columns))))
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "value_count", "mean", "std_dev", "min_value", *_QUARTILES, "max_value"
     )

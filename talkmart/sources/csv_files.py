@@ -18,8 +18,15 @@ from talkmart.sources import files
 
 # Spark's default escape is a backslash. With a fixed line separator it also leaves the line
 # breaks inside fields alone; left to detect one, it rewrites them.
-_DIALECT = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "multiLine": "true"}
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_DIALECT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "multiLine": "true",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 # Keeps a file small enough for the one task that will read it.
 _RECORDS_PER_FILE = 500_000
@@ -53,15 +60,13 @@ _NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of UTF-8 files, each with a header. Null and empty text look alike."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).option(
-        "timestampNTZFormat", _TIME_FORMAT
-    ).csv(folder, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.csv(folder, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote. Only empty fields are null; a bad record is an error."""
-    reader = spark.read.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT)
-    return reader.csv(folder, schema, mode="FAILFAST")
+    return spark.read.options(**_DIALECT).csv(folder, schema, mode="FAILFAST")
 
 
 def read_untidy_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -1,6 +1,7 @@
 """Comparing DataFrames with expected rows and with DuckDB's answers."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -41,7 +42,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type)) for field in table.schema]
+    """Names and types, without the zone in which instants happen to be shown."""
+    return [(field.name, re.sub("tz=.*]", "tz]", str(field.type))) for field in table.schema]
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
