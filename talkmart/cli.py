@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
@@ -73,6 +73,8 @@ def _parsing_of(annotation: Any) -> dict[str, Any]:
         return {"action": argparse.BooleanOptionalAction}
     if annotation is datetime:
         return {"type": _moment, "metavar": "ISO_TIME|now"}
+    if annotation is date:
+        return {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     if get_origin(annotation) is Sequence:
         return {"type": get_args(annotation)[0], "nargs": "+"}
     return {"type": annotation}

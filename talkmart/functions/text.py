@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java's \w is ASCII only, so the classes are spelled out to keep accented and non-Latin words.
-_TERM = r"[\p{L}\p{N}_]{2,}"
+# Its matcher runs this form faster than the equivalent {2,}.
+_TERM = r"[\p{L}\p{N}_][\p{L}\p{N}_]+"
 
 # What stands between two commas, without its outer spaces.
 _TOPIC = r"[^, ](?:[^,]*[^, ])?"

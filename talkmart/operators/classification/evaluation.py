@@ -35,13 +35,14 @@ def with_test_flag(
 ) -> DataFrame:
     """Add ``is_test``, true for exactly ``share`` of the rows, rounded up.
 
-    They are the rows whose unique ``key`` hashes lowest, so unlike ``randomSplit`` the choice does
-    not depend on partitioning. Only keys are sorted to find the cut; the rows stay where they are.
+    They are the rows whose unique integer ``key`` hashes lowest, so unlike with ``randomSplit`` the
+    choice does not depend on partitioning. Only the keys are sorted to find the cut.
     """
-    ticket = F.struct(F.xxhash64(key, F.lit(seed)).alias("draw"), F.col(key).alias("key"))
+    ticket = F.array(F.xxhash64(key, F.lit(seed)), key)
     ranked = with_rank(rows.select(ticket.alias("ticket")), ["ticket"], "place", first=1)
-    cut = ranked.where(F.col("place") == math.ceil(share * ranked.count())).select("ticket")
-    return rows.withColumn("is_test", ticket <= cut.scalar())
+    last = ranked.where(F.col("place") == math.ceil(share * ranked.count())).first()
+    cut = F.array(*map(F.lit, last.ticket if last else ()))
+    return rows.withColumn("is_test", ticket <= cut)
 
 
 def confusion_matrix(rows: DataFrame, actual: str, predicted: str, classes: Sequence) -> DataFrame:
@@ -85,7 +86,8 @@ def cross_validate(
     Counts add up, so one pass over the texts trains all the models and a second one tests them.
     """
     rows = training.withColumn("fold", F.pmod("row_id", F.lit(folds)).cast("int"))
-    sizes = Counter({(f, n): size for f, n, size in rows.groupBy("fold", "label").count().collect()})
+    per_class = rows.groupBy("fold", "label").count().collect()
+    sizes = Counter({(fold, label): size for fold, label, size in per_class})
 
     held_in = [
         F.expr(f"count_if(fold != {fold} AND label = {label}) AS without_{fold}_{label}")

@@ -49,15 +49,12 @@ def rate_waiting_videos(videos: DataFrame, model: NaiveBayes) -> DataFrame:
 
 
 def apply_ratings(videos: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Give the waiting videos their ratings, and flag them ``newly_rated``.
+    """Give the waiting videos their ratings.
 
     The other videos go around the join, so their transcripts are not shuffled.
     """
     waiting = videos.where(is_waiting()).drop("sentiment_rating")
-    rated = waiting.join(ratings, "video_id", "left").withColumn(
-        "newly_rated", F.col("sentiment_rating").isNotNull()
-    )
-    return videos.where(~is_waiting()).withColumn("newly_rated", F.lit(False)).unionByName(rated)
+    return videos.where(~is_waiting()).unionByName(waiting.join(ratings, "video_id", "left"))
 
 
 def audience_response(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from talkmart.functions.text import terms
 from talkmart.operators.relational.ranking import with_rank
-from talkmart.operators.relational.skew import lookup_join
+from talkmart.operators.relational.skew import broadcast_if_small, lookup_join
 from talkmart.sources.scratch import materialize
 
 MIN_DOCUMENTS = 188
@@ -55,7 +55,7 @@ def term_rows(documents: DataFrame, text: str, *columns: str) -> DataFrame:
 
 def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose ``term`` is a stop word."""
-    return rows.join(stop_words, F.col("term") == F.col("word"), "left_anti")
+    return rows.join(broadcast_if_small(stop_words), F.col("term") == F.col("word"), "left_anti")
 
 
 def fit_vocabulary(

@@ -1,12 +1,13 @@
-"""Euclidean k-means, with one aggregation over all points per round.
+"""Euclidean k-means, with one aggregation over all points per iteration.
 
 MLlib's estimator cannot start from given centres, and it fits one model at a time. Here a model
 can be continued from its saved centres, and several starts or cluster counts share each scan.
-Points are read once per round, so pass a stored table.
+Points are read once per iteration, so pass a stored table.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 # A fit ends once the squared moves of its centres add up to no more than this.
 TOLERANCE = 1e-4
-MAX_ROUNDS = 300
+MAX_ITERATIONS = 300
 
 # Below this squared distance a point differs from a centre by rounding only.
 _SAME_POINT = 1e-20
@@ -23,7 +24,7 @@ _SAME_POINT = 1e-20
 
 @dataclass(frozen=True)
 class Clustering:
-    """The outcome of a round; each array has one entry per cluster.
+    """The outcome of an iteration; each array has one entry per cluster.
 
     ``members`` and ``squared_errors`` describe the points nearest to ``centres``. ``means`` are
     those points' means, where the centres would move next; an empty cluster's stays put.
@@ -33,7 +34,7 @@ class Clustering:
     means: np.ndarray
     members: np.ndarray
     squared_errors: np.ndarray
-    rounds: int
+    iterations: int
 
     @property
     def squared_move(self) -> float:
@@ -43,18 +44,12 @@ class Clustering:
     def reordered(self, order: Sequence[int]) -> Self:
         """The same clusters, numbered in the given order."""
         arrays = (self.centres, self.means, self.members, self.squared_errors)
-        return type(self)(*(array[order] for array in arrays), self.rounds)
+        return type(self)(*(array[order] for array in arrays), self.iterations)
 
 
 def squared_distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """An array with the row's squared distance to each centre."""
-
-    def to_centre(centre: Sequence[float]) -> str:
-        offsets = [f"({name} - ({float(at)!r}D))" for name, at in zip(features, centre, strict=True)]
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
-
-    # Written as SQL text, this takes one call to the JVM per round instead of hundreds.
-    return F.expr(f"array({', '.join(map(to_centre, centres))})")
+    return F.expr(_distances_sql(features, [list(map(_literal, centre)) for centre in centres]))
 
 
 def with_nearest_centre(
@@ -73,15 +68,15 @@ def refine(
     features: Sequence[str],
     starts: Sequence[np.ndarray],
     tolerance: float = TOLERANCE,
-    max_rounds: int = MAX_ROUNDS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> list[Clustering]:
-    """Move each set of starting centres to its members' means, round by round, until it rests."""
+    """Move each set of starting centres to its members' means, again and again, until it rests."""
     results: dict[int, Clustering] = {}
     moving = dict(enumerate(starts))
-    for round_number in range(1, max_rounds + 1):
+    for iteration in range(1, max_iterations + 1):
         if not moving:
             break
-        latest = _run_round(points, features, list(moving.values()), round_number)
+        latest = _iterate(points, features, list(moving.values()), iteration)
         results.update(zip(moving, latest, strict=True))
         moving = {n: results[n].means for n in moving if results[n].squared_move > tolerance}
     return list(results.values())
@@ -110,18 +105,50 @@ def fit(
     return results
 
 
+# These expressions are written as SQL text, which takes one call to the JVM instead of hundreds.
+def _literal(value: float) -> str:
+    return f"({float(value)!r}D)"
+
+
+def _distances_sql(features: Sequence[str], centres: Sequence[Sequence[str]]) -> str:
+    def to_centre(centre: Sequence[str]) -> str:
+        offsets = [f"({name} - {at})" for name, at in zip(features, centre, strict=True)]
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    return f"array({', '.join(map(to_centre, centres))})"
+
+
 def _nearest() -> Column:
     return F.expr("int(array_position(distances, array_min(distances))) - 1")
 
 
-def _run_round(
-    points: DataFrame, features: Sequence[str], centre_sets: list[np.ndarray], round_number: int
+def _measure(
+    points: DataFrame, features: Sequence[str], centre_sets: list[np.ndarray]
+) -> DataFrame:
+    """One row per point and set of centres, with the set's number and the point's ``distances``.
+
+    The centres enter as data, not as constants in the formula. Spark then generates the same code
+    in every pass and compiles it once. A smaller set is padded with repeats, which lose each tie.
+    """
+    shape = (max(map(len, centre_sets)), len(features))
+    names = [[f"_centre_{n}_{name}" for name in features] for n in range(shape[0])]
+    sets = ", ".join(
+        f"struct({start}, {', '.join(map(_literal, np.resize(centres, shape).flat))})"
+        for start, centres in enumerate(centre_sets)
+    )
+    with_centres = f"inline(array({sets})) AS (start, {', '.join(chain(*names))})"
+    distances = f"{_distances_sql(features, names)} AS distances"
+    return points.selectExpr(*features, with_centres).selectExpr(*features, "start", distances)
+
+
+def _iterate(
+    points: DataFrame, features: Sequence[str], centre_sets: list[np.ndarray], iteration: int
 ) -> list[Clustering]:
-    distances = F.array(*(squared_distances(features, centres) for centres in centre_sets))
+    totals = ["count(*)", "sum(array_min(distances))", *(f"avg({name})" for name in features)]
     summaries = (
-        points.select(*features, F.posexplode(distances).alias("start", "distances"))
-        .groupBy("start", _nearest().alias("cluster"))
-        .agg(F.count("*"), F.sum(F.array_min("distances")), *map(F.avg, features))
+        _measure(points, features, centre_sets)
+        .groupBy("start", _nearest())
+        .agg(*map(F.expr, totals))
         .collect()
     )
     results = [
@@ -130,7 +157,7 @@ def _run_round(
             means=centres.astype(float),
             members=np.zeros(len(centres), dtype=np.int64),
             squared_errors=np.zeros(len(centres)),
-            rounds=round_number,
+            iterations=iteration,
         )
         for centres in centre_sets
     ]

@@ -81,7 +81,7 @@ def _silhouette_of(label: Column, point: Column, cells: dict[str, np.ndarray]) -
         members, variance, centres = cluster[:, 0], cluster[:, 1], cluster[:, 2:]
         to_centre = (x**2).sum(axis=1)[:, np.newaxis] + (centres**2).sum(axis=1) - 2 * x @ centres.T
         # The mean squared distance to a cell's members is exact. Its root is a little above their
-        # mean distance; the factor is the second-order correction for a round cell.
+        # mean distance; the factor is the second-order correction for a spherical cell.
         mean_square = to_centre + variance
         mean_square[mean_square < _ROUNDING_NOISE] = 0
         spread = variance / (mean_square + _ROUNDING_NOISE)

@@ -16,12 +16,14 @@ _PLACE_MASK = (1 << 33) - 1
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``order_by`` values for each key.
+    """For each key, the whole row that is greatest in ``order_by``: columns or SQL expressions.
 
     It is an aggregation, so each task sends on one row per key however many it holds.
     """
-    latest = F.expr(f"max_by(struct({', '.join(rows.columns)}), struct({', '.join(order_by)}))")
-    return rows.groupBy(*keys).agg(latest.alias("_latest")).select("_latest.*")
+    others = [name for name in rows.columns if name not in (*keys, *order_by)]
+    latest = F.expr(f"max(struct({', '.join([*order_by, *others])})) AS _latest")
+    columns = [name if name in keys else f"_latest.{name}" for name in rows.columns]
+    return rows.groupBy(*keys).agg(latest).selectExpr(*columns)
 
 
 def top_k(rows: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:

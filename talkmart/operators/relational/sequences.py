@@ -6,11 +6,11 @@ per key and slice carries over what the earlier slices ended with.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkmart.operators.relational.ranking import SLICE, ordered_slices
-from talkmart.operators.relational.skew import hot_keys, join_on_groups, key_hash
+from talkmart.operators.relational.skew import join_on_groups, split_by_heat
 
 
 def with_previous(
@@ -22,51 +22,56 @@ def with_previous(
     """
     values = F.struct(*columns)
 
-    def lagged(part: DataFrame, within: Sequence[str]) -> DataFrame:
-        window = Window.partitionBy(*within).orderBy(*order_by)
+    def lagged(part: DataFrame, *within: str) -> DataFrame:
+        window = Window.partitionBy(*keys, *within).orderBy(*order_by)
         return part.withColumn("previous", F.lag(values).over(window))
 
-    hot = hot_keys(rows, keys)
-    if not hot:
-        return lagged(rows, keys)
+    def lagged_in_slices(part: DataFrame) -> DataFrame:
+        slices = ordered_slices(part, [*keys, *order_by])
+        last_of_slice = F.max_by(values, F.struct(*order_by))
+        carried = slices.groupBy(*keys, SLICE).agg(
+            F.lag(last_of_slice).over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_carried")
+        )
+        return join_on_groups(lagged(slices, SLICE), carried, [*keys, SLICE]).select(
+            *part.columns, F.coalesce("previous", "_carried").alias("previous")
+        )
 
-    is_hot = key_hash(keys).isin(*hot)
-    slices = ordered_slices(rows.where(is_hot), [*keys, *order_by])
-    carried = slices.groupBy(*keys, SLICE).agg(
-        F.lag(F.max_by(values, F.struct(*order_by)))
-        .over(Window.partitionBy(*keys).orderBy(SLICE))
-        .alias("_carried")
-    )
-    stitched = join_on_groups(lagged(slices, [*keys, SLICE]), carried, [*keys, SLICE]).select(
-        *rows.columns, F.coalesce("previous", "_carried").alias("previous")
-    )
-    return lagged(rows.where(~is_hot), keys).unionByName(stitched)
+    return split_by_heat(rows, keys, ordinary=lagged, hot=lagged_in_slices)
 
 
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_<column>``, the key's sum up to and including the row, and ``total_<column>``.
+    """Add ``running_<column>``: the sum over the key's rows up to and including this one.
 
-    ``order_by`` must leave no ties within a key, and ``columns`` must hold no nulls.
+    ``order_by`` must leave no ties within a key, and ``columns`` must hold no nulls. Only hot keys
+    pay for being sliced.
     """
-    slices = ordered_slices(rows, [*keys, *order_by])
-    whole_key = Window.partitionBy(*keys)
-    up_to_slice = whole_key.orderBy(SLICE)
-    up_to_row = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return split_by_heat(
+        rows,
+        keys,
+        ordinary=lambda part: part.withColumns(_sums_so_far(keys, order_by, columns)),
+        hot=lambda part: with_sliced_running_sums(part, keys, order_by, columns).drop(
+            *(f"total_{name}" for name in columns)
+        ),
     )
 
-    summaries, running = [], {}
+
+def with_sliced_running_sums(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """As :func:`with_running_sums` for keys that are all long, adding ``total_<column>`` too."""
+    slices = ordered_slices(rows, [*keys, *order_by])
+    whole_key = Window.partitionBy(*keys)
+    running = _sums_so_far([*keys, SLICE], order_by, columns)
+    summaries = []
     for name in columns:
         subtotal = F.sum(name)
         summaries += [
-            (F.sum(subtotal).over(up_to_slice) - subtotal).alias(f"_before_{name}"),
+            (F.sum(subtotal).over(whole_key.orderBy(SLICE)) - subtotal).alias(f"_before_{name}"),
             F.sum(subtotal).over(whole_key).alias(f"total_{name}"),
         ]
-        running[f"running_{name}"] = F.col(f"_before_{name}") + subtotal.over(up_to_row)
+        running[f"running_{name}"] += F.col(f"_before_{name}")
 
     carried = slices.groupBy(*keys, SLICE).agg(*summaries)
     return (
@@ -74,3 +79,11 @@ def with_running_sums(
         .withColumns(running)
         .select(*rows.columns, *running, *(f"total_{name}" for name in columns))
     )
+
+
+def _sums_so_far(
+    within: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
+) -> dict[str, Column]:
+    in_order = Window.partitionBy(*within).orderBy(*order_by)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {f"running_{name}": F.sum(name).over(so_far) for name in columns}

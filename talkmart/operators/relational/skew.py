@@ -1,4 +1,4 @@
-"""Finding hot keys, and joins that spread them over many tasks.
+"""Finding hot keys, and joins and aggregations that spread them over many tasks.
 
 A live broadcast can own a third of a table. Adaptive execution splits such a key only for some
 plan shapes (not where a side comes straight from an aggregation), so these joins salt it
@@ -6,11 +6,13 @@ themselves.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talkmart.sources import files
+
 # A key is hot from this many rows on. The setting changes how work is split, never a result.
 HOT_KEY_ROWS_SETTING = "spark.talkmart.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
@@ -24,6 +26,9 @@ _MAX_HOT_KEYS = 500
 # All hot keys together are cut into about this many pieces at most.
 _MAX_PIECES = 50_000
 
+# The most Parquet bytes that a broadcast dimension may be read from.
+_SMALL_TABLE_BYTES = 4 * 1024 * 1024
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A fixed-size stand-in for a key of any width, nulls included."""
@@ -51,6 +56,34 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(hits / piece_hits) for key, hits in heaviest}
 
 
+def split_by_heat(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute a result per key in one of two equivalent ways, and unite the two parts.
+
+    ``ordinary`` may gather a key's rows in one task, which is the cheaper way. ``hot`` gets the
+    keys that have too many rows for that, and is not called if there are none.
+    """
+    heavy = hot_keys(rows, keys)
+    if not heavy:
+        return ordinary(rows)
+    is_hot = key_hash(keys).isin(*heavy)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a stored table, or part of one, for broadcast if its files are small.
+
+    A join on a few values, such as categories, then needs no shuffle, which would be a skewed one.
+    A larger table is left to a shuffle join and to adaptive skew handling.
+    """
+    size = files.input_bytes(dimension, stop_above=_SMALL_TABLE_BYTES)
+    return F.broadcast(dimension) if size <= _SMALL_TABLE_BYTES else dimension
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

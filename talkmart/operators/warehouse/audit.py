@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkmart.operators.ingest.listings import is_valid_id
+from talkmart.operators.relational.skew import broadcast_if_small
 from talkmart.operators.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from talkmart.operators.warehouse.snapshots import FACT_ID, join_per_video
 from talkmart.schemas import FACTS, MAX_LENGTHS, VIDEOS, Table
@@ -34,10 +35,12 @@ def find_violations(
     per_video = videos.select("video_id", F.struct("published_date").alias("video")).join(
         repeats, "video_id", "full"
     )
+    known_deploys = deploys.selectExpr("deploy_id", "true AS has_deploy")
+    known_categories = categories.selectExpr("category_id", "true AS has_category")
     in_context = (
         join_per_video(facts, per_video, "left")
-        .join(deploys.selectExpr("deploy_id", "true AS has_deploy"), "deploy_id", "left")
-        .join(categories.selectExpr("category_id", "true AS has_category"), "category_id", "left")
+        .join(broadcast_if_small(known_deploys), "deploy_id", "left")
+        .join(broadcast_if_small(known_categories), "category_id", "left")
     )
     return _violations(videos, VIDEOS, _video_rules()).unionByName(
         _violations(in_context, FACTS, _fact_rules(calendar))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from talkmart.functions.times import as_utc, date_parts, instant
 from talkmart.operators.relational.ranking import latest_per_key, with_rank
-from talkmart.operators.relational.skew import lookup_join
+from talkmart.operators.relational.skew import broadcast_if_small, lookup_join
 from talkmart.operators.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from talkmart.schemas import FACTS
 
@@ -44,6 +44,12 @@ def new_snapshot(accepted: DataFrame, deploy_id: int, first_id: int) -> DataFram
     )
 
 
+def not_yet_in_load(videos: DataFrame, facts: DataFrame, deploy_id: int) -> DataFrame:
+    """The videos that have no fact in the given load."""
+    counted = facts.where(F.col("deploy_id") == deploy_id).select("video_id").distinct()
+    return videos.join(counted, "video_id", "left_anti")
+
+
 def next_fact_id(facts: DataFrame) -> int:
     """The id after the highest one in use."""
     return (facts.agg(F.max(FACT_ID)).first()[0] or 0) + 1
@@ -54,7 +60,7 @@ def without_expired(
 ) -> DataFrame:
     """Drop the facts of loads more than ``days`` old. Those of unknown loads stay."""
     expired = deploys.where(F.col("deploy_ts") < instant(as_utc(as_of) - timedelta(days=days)))
-    return facts.join(expired, "deploy_id", "left_anti").select(*facts.columns)
+    return facts.join(broadcast_if_small(expired), "deploy_id", "left_anti").select(*facts.columns)
 
 
 def latest_facts(facts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -103,8 +109,8 @@ def flatten_star(
     described = videos.select("video_id", "title", "published_date", "sentiment_rating")
     return (
         join_per_video(facts.where(calendar.contains("date_id")), described)
-        .join(categories, "category_id", "left")
-        .join(deploys, "deploy_id", "left")
+        .join(broadcast_if_small(categories), "category_id", "left")
+        .join(broadcast_if_small(deploys), "deploy_id", "left")
         .select(
             FACT_ID,
             "video_id",

@@ -1,6 +1,5 @@
 """Training the sentiment classifier, measuring it and rating texts with it."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +24,6 @@ from talkmart.sources.tables import (
     write_tables,
 )
 
-log = logging.getLogger(__name__)
-
 
 def train_sentiment(
     spark: SparkSession,
@@ -62,7 +59,6 @@ def train_sentiment(
     )
     confusion = evaluation.confusion_matrix(held_out, "label", "predicted", LABELS)
     write_tables(spark, out_dir, {"training_report": report, "confusion_matrix": confusion})
-    log.info("The training report and the confusion matrix are in %s", out_dir)
     return predictions
 
 
@@ -127,10 +123,14 @@ def score_sentiment(
     new_ratings = materialize(
         ratings.rate_waiting_videos(read_spread(spark, data_dir, VIDEOS), model)
     )
-    rated = ratings.apply_ratings(read_table(spark, data_dir, VIDEOS), new_ratings)
+    videos = read_table(spark, data_dir, VIDEOS)
     if not new_ratings.isEmpty():
-        rated = write_table(rated, out_dir, VIDEOS.name)
-    return rated.select("video_id", "sentiment_rating", "newly_rated")
+        videos = write_table(ratings.apply_ratings(videos, new_ratings), out_dir, VIDEOS)
+    return (
+        videos.select("video_id", "sentiment_rating")
+        .join(new_ratings.selectExpr("video_id", "true AS newly_rated"), "video_id", "left")
+        .fillna({"newly_rated": False})
+    )
 
 
 def sentiment_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

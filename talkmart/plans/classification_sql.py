@@ -9,7 +9,7 @@ from talkmart.plans.shared_sql import (
     vocabulary,
 )
 
-_RATED_TRANSCRIPTS = predictions("SELECT video_id, transcript FROM video_dim WHERE transcript != ''")
+_RATED_VIDEOS = predictions("SELECT video_id, transcript FROM video_dim WHERE transcript != ''")
 _P_POSITIVE = "1 / (1 + exp(least(-lead, 700)))"
 _THREE_WAY_RATING = "if(known_terms = 0 OR abs(lead) < ln(7 / 3), 'Neutral', rating)"
 
@@ -37,26 +37,26 @@ GROUP BY min_documents
 SENTIMENT_MODEL_WEIGHTS = f"WITH {classifier()} SELECT * FROM weights JOIN priors USING (label)"
 
 SENTIMENT_PROBABILITIES = f"""
-WITH {_RATED_TRANSCRIPTS}
+WITH {_RATED_VIDEOS}
 SELECT id AS video_id, known_terms, {_P_POSITIVE} AS p_positive, rating AS predicted
 FROM predictions
 """
 
 SENTIMENT_WITH_NEUTRAL = f"""
-WITH {_RATED_TRANSCRIPTS}
+WITH {_RATED_VIDEOS}
 SELECT id AS video_id, known_terms, {_P_POSITIVE} AS p_positive, {_THREE_WAY_RATING} AS sentiment
 FROM predictions
 """
 
 SCORE_SENTIMENT = f"""
-WITH {_RATED_TRANSCRIPTS}
+WITH {_RATED_VIDEOS}
 SELECT video_id, coalesce(stored.sentiment_rating, rating) AS sentiment_rating,
     stored.sentiment_rating IS NULL AND rating IS NOT NULL AS newly_rated
 FROM video_dim AS stored LEFT JOIN predictions ON id = video_id
 """
 
 SENTIMENT_CONFUSION = f"""
-WITH {_RATED_TRANSCRIPTS}
+WITH {_RATED_VIDEOS}
 SELECT stored, predicted, (
     SELECT count(*) FROM video_dim JOIN predictions ON id = video_id
     WHERE sentiment_rating = stored AND rating = predicted

@@ -10,6 +10,8 @@ from talkmart.sources.database import Database
 from talkmart.sources.scratch import materialize, scratch_dir
 from talkmart.sources.tables import read_table, write_tables
 
+_PUBLISHED = (CATEGORIES, DEPLOYS, VIDEOS, FACTS)
+
 
 def read_metadata_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
@@ -46,14 +48,18 @@ def export_videos_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return csv_files.read_csv(spark, folder, VIDEOS.schema)
 
 
-def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_to_database(spark: SparkSession, data_dir: str, check_rerun: bool = True) -> DataFrame:
     """Copy the warehouse to the configured database, replacing what was published before.
 
-    Returns a summary of every video as it reads back from there.
+    Returns a summary of every video as it reads back from there. With ``check_rerun`` the tables
+    are published twice, to prove on this database that a rerun doubles nothing. Turn it off for
+    routine runs.
     """
     database = Database.from_settings(spark)
-    tables = (CATEGORIES, DEPLOYS, VIDEOS, FACTS)
-    database.publish({table: read_table(spark, data_dir, table) for table in tables})
+    tables = {table: read_table(spark, data_dir, table) for table in _PUBLISHED}
+    database.publish(tables)
+    if check_rerun:
+        database.publish(tables)
 
     counters = (
         database.read_published(FACTS)

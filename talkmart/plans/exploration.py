@@ -1,6 +1,5 @@
 """Getting to know the raw metadata export, and cleaning it for clustering."""
 
-import logging
 from datetime import datetime
 from functools import partial
 
@@ -15,9 +14,7 @@ from talkmart.schemas import METADATA_RECORDS, RAW_METADATA
 from talkmart.session import run_concurrently
 from talkmart.sources.csv_files import write_csv
 from talkmart.sources.scratch import materialize, scratch_dir
-from talkmart.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from talkmart.sources.tables import read_table, write_table
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -38,7 +35,8 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def off_topic_videos(spark: SparkSession, data_dir: str, pattern: str = TAG_PATTERN) -> DataFrame:
     """The rows that cleaning drops for their tags, to check that nothing of value is lost."""
-    dropped = cleaning.filter_by_tag(read_table(spark, data_dir, RAW_METADATA), pattern, negate=True)
+    raw = read_table(spark, data_dir, RAW_METADATA)
+    dropped = cleaning.filter_by_tag(raw, pattern, negate=True)
     return dropped.select(ROW_ID, "title", "tags", "views", "category_id")
 
 
@@ -106,16 +104,16 @@ def clean_and_featurize(
     as_of: datetime = AS_OF,
     pattern: str = TAG_PATTERN,
 ) -> DataFrame:
-    """Keep the complete, on-topic rows once each, derive their features and write them as CSV."""
-    features = materialize(cleaned_features(spark, data_dir, as_of, pattern))
-    write_csv(features, f"{out_dir or scratch_dir(spark, 'cleaned')}/cleaned_metadata.csv")
-    return features
+    """Keep the complete, on-topic rows once each, derive their features and write them as CSV.
 
-
-def cleaned_features(
-    spark: SparkSession, data_dir: str, as_of: datetime, pattern: str = TAG_PATTERN
-) -> DataFrame:
-    """The rows of :func:`clean_and_featurize`, not written anywhere."""
+    ``cleaning_report`` tells how many repeats were removed and how many rows are left.
+    """
+    out_dir = out_dir or scratch_dir(spark, "cleaned")
     cleaned = materialize(cleaning.clean(read_table(spark, data_dir, RAW_METADATA), pattern))
-    log.info("Removed %d repeated rows; %d rows are left", *cleaning.count_repeats(cleaned).first())
-    return cleaning.featurize(cleaned, as_of)
+    features = cleaning.featurize(cleaned, as_of)
+    run_concurrently(
+        spark,
+        lambda: write_csv(features, f"{out_dir}/cleaned_metadata.csv"),
+        lambda: write_table(cleaning.count_repeats(cleaned), out_dir, "cleaning_report"),
+    )
+    return features

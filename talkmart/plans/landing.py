@@ -74,11 +74,16 @@ def upsert_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Writes the merged ``video_dim`` and the ``rejects``, and returns each video with its ``action``.
     """
-    out_dir = out_dir or scratch_dir(spark, "videos")
-    incoming, rejects = _fetched_videos(spark, data_dir)
-    merged = videos.upsert_with_actions(read_table(spark, data_dir, VIDEOS), incoming)
-    stored, _ = write_tables(spark, out_dir, {VIDEOS.name: merged, REJECTS: rejects})
-    return stored
+    stored, screened = read_table(spark, data_dir, VIDEOS), _screen_videos(spark, data_dir)
+    merged, _ = write_tables(
+        spark,
+        out_dir or scratch_dir(spark, "videos"),
+        {
+            VIDEOS: videos.upsert(stored, _incoming_videos(spark, data_dir, screened)),
+            REJECTS: screening.rejects(screened),
+        },
+    )
+    return videos.with_actions(merged, stored, screening.passed(screened, "video"))
 
 
 def upsert_videos_keep_rating(
@@ -89,8 +94,8 @@ def upsert_videos_keep_rating(
     Only new text then has to be rated. Writes ``video_dim``, ``rejects`` and the returned
     ``video_changes``.
     """
-    stored = read_table(spark, data_dir, VIDEOS)
-    incoming, rejects = _fetched_videos(spark, data_dir)
+    stored, screened = read_table(spark, data_dir, VIDEOS), _screen_videos(spark, data_dir)
+    incoming = _incoming_videos(spark, data_dir, screened)
     compared = materialize(videos.compare_with_stored(stored, incoming))
     changes, *_ = write_tables(
         spark,
@@ -98,19 +103,17 @@ def upsert_videos_keep_rating(
         {
             "video_changes": compared.select(*videos.CHANGE_LOG_COLUMNS),
             VIDEOS: videos.upsert(stored, compared.select(*VIDEOS.columns)),
-            REJECTS: rejects,
+            REJECTS: screening.rejects(screened),
         },
     )
     return changes
 
 
-def _fetched_videos(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The accepted videos with their transcripts, and the rejects."""
-    screened = materialize(
-        screening.screen_videos(
-            read_table(spark, data_dir, LISTINGS), read_spread(spark, data_dir, RESPONSES)
-        )
-    )
+def _screen_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    names, calls = read_table(spark, data_dir, LISTINGS), read_spread(spark, data_dir, RESPONSES)
+    return materialize(screening.screen_videos(names, calls))
+
+
+def _incoming_videos(spark: SparkSession, data_dir: str, screened: DataFrame) -> DataFrame:
     transcripts = captions.transcripts(read_table(spark, data_dir, SEGMENTS))
-    incoming = videos.incoming_videos(screening.passed(screened, "video"), transcripts)
-    return incoming, screening.rejects(screened)
+    return videos.incoming_videos(screening.passed(screened, "video"), transcripts)

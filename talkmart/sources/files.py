@@ -1,7 +1,9 @@
 """The few file system calls that DataFrames do not offer, on any storage that Hadoop supports."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -10,10 +12,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def input_bytes(rows: DataFrame, stop_above: int) -> int:
+    """The size of the files that a DataFrame reads, counted only until it passes a limit."""
+    total = 0
+    for uri in rows.inputFiles():
+        file_system, location = _resolve(rows.sparkSession, unquote(uri))
+        total += file_system.getFileStatus(location).getLen()
+        if total > stop_above:
+            break
+    return total
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -39,6 +46,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

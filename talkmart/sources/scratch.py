@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talkmart.sources import files
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach."""
@@ -15,11 +17,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, store them in the shared folder and return the stored copy.
 
     Unlike a cache, the copy outlives any executor, readers scan only the columns that they use,
-    and Spark knows its real size when it picks a join strategy.
+    and Spark knows its real size when it picks a join strategy. It ends with the application.
     """
     spark = rows.sparkSession
     path = scratch_dir(spark, "step")
     rows.write.parquet(path)
+    files.delete_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

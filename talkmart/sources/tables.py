@@ -1,5 +1,10 @@
-"""Parquet tables in a folder, each stored as ``<folder>/<name>.parquet``."""
+"""Parquet tables in a folder, each stored as ``<folder>/<name>.parquet``.
 
+A folder that has versions, such as a warehouse, can be read in the same way: a table then comes
+from the newest version that has it.
+"""
+
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -10,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from talkmart.schemas import STOP_WORDS, Table
 from talkmart.session import run_concurrently
 from talkmart.sources import files
+from talkmart.sources.versions import committed_versions
+
+log = logging.getLogger(__name__)
 
-# A table below this size may be a single row group, which only one task can scan.
-_SMALL_TABLE_BYTES = 128 * 1024 * 1024
+# A table below this size has few row groups, and only one task can scan each.
+_SMALL_TABLE_BYTES = 64 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 256 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,19 +31,21 @@ def table_path(folder: str, name: str) -> str:
 
 def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
     """Whether the folder holds the table, be it empty."""
-    return files.exists(spark, table_path(folder, table.name))
+    return _find(spark, _places(spark, folder), table) is not None
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table with its declared schema."""
-    rows = spark.read.schema(table.schema).parquet(table_path(folder, table.name))
-    # Spark moves partition columns to the end.
-    return rows.selectExpr(*table.columns) if table.partition_by else rows
+    return read_tables(spark, folder, table)[0]
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables, in the given order."""
-    return [read_table(spark, folder, table) for table in tables]
+    """Read several tables, in the given order and all as of the same version."""
+    places = _places(spark, folder)
+    paths = [_find(spark, places, table) for table in tables]
+    if None in paths:
+        raise FileNotFoundError(f"{folder} has no table {tables[paths.index(None)].name}.")
+    return [_scan(spark, path, table) for path, table in zip(paths, tables, strict=True)]
 
 
 def read_spread(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -44,11 +55,11 @@ def read_spread(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     left as it lies.
     """
     rows = read_table(spark, folder, table)
-    cores = spark.sparkContext.defaultParallelism
-    path = table_path(folder, table.name)
-    if len(rows.inputFiles()) < cores and files.size(spark, path) < _SMALL_TABLE_BYTES:
-        return rows.repartition(cores, table.columns[0])
-    return rows
+    size = files.input_bytes(rows, stop_above=_SMALL_TABLE_BYTES)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    if size > _SMALL_TABLE_BYTES or tasks <= len(rows.inputFiles()):
+        return rows
+    return rows.repartition(tasks, table.columns[0])
 
 
 def read_stop_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +77,10 @@ def write_table(rows: DataFrame, folder: str, table: Table | str) -> DataFrame:
     """
     if isinstance(table, str):
         table = Table(table, tuple(f"{name} {data_type}" for name, data_type in rows.dtypes))
-    writer = rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by)
-    writer.parquet(table_path(folder, table.name))
-    return read_table(rows.sparkSession, folder, table)
+    path = table_path(folder, table.name)
+    rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by).parquet(path)
+    log.info("Wrote %s", path)
+    return _scan(rows.sparkSession, path, table)
 
 
 def write_tables(
@@ -86,3 +98,18 @@ def literal_table(spark: SparkSession, table: Table, rows: Sequence[tuple] = ())
     """
     columns = {name: [row[index] for row in rows] for index, name in enumerate(table.columns)}
     return spark.createDataFrame(pa.table(columns), table.schema)
+
+
+def _places(spark: SparkSession, folder: str) -> list[str]:
+    return [*(version.path for version in reversed(committed_versions(spark, folder))), folder]
+
+
+def _find(spark: SparkSession, places: Sequence[str], table: Table) -> str | None:
+    paths = (table_path(place, table.name) for place in places)
+    return next((path for path in paths if files.exists(spark, path)), None)
+
+
+def _scan(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    rows = spark.read.schema(table.schema).parquet(path)
+    # Spark moves partition columns to the end.
+    return rows.selectExpr(*table.columns) if table.partition_by else rows

@@ -4,7 +4,6 @@ A job takes ``(spark, data_dir, out_dir)``, works through the files that have la
 run in ``out_dir`` and returns its table as it then stands. Run it as often as the table should be
 current; after a stop it goes on where it was, without losing or doubling rows.
 
-Rows may arrive late, out of order and twice, and all of them count, so there are no watermarks.
-Results that are plain aggregates are kept in Spark's state store. Those that depend on the order
-of a video's rows keep these rows in a table and are recomputed for the videos in each batch.
+Rows may arrive late, out of order and twice, and all of them count. So no watermark could ever
+release state, and the jobs keep theirs in tables on shared storage instead of on the executors.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from talkmart.operators.classification.naive_bayes import NaiveBayes, document_terms
 from talkmart.operators.classification.ratings import predicted_rating
 from talkmart.operators.ingest import captions
+from talkmart.operators.relational.skew import split_by_heat
 from talkmart.plans.models import saved_sentiment_model
 from talkmart.schemas import SEGMENTS, Table
 from talkmart.sources.scratch import scratch_dir
@@ -66,16 +67,27 @@ def stream_sentiment_ratings(
 def rate_lines(lines: DataFrame, model: NaiveBayes) -> DataFrame:
     """Rate each video by its current lines; null where they add up to an empty text.
 
-    Lines are joined by spaces, so no term spans two of them and the text need not be put together.
+    Lines are joined by spaces, so no term spans two of them and their order does not matter. The
+    lines of a hot video are split into terms where they lie, and its text is never put together.
     """
-    keys = ["video_id"]
-    predictions = model.predict_terms(document_terms(lines, "text", keys).distinct(), keys)
+    video = ["video_id"]
+
+    def terms_of_whole_texts(part: DataFrame) -> DataFrame:
+        texts = part.groupBy(*video).agg(F.concat_ws(" ", F.collect_list("text")).alias("text"))
+        return document_terms(texts, "text", video)
+
+    def terms_line_by_line(part: DataFrame) -> DataFrame:
+        return document_terms(part, "text", video).distinct()
+
+    terms = split_by_heat(lines, video, ordinary=terms_of_whole_texts, hot=terms_line_by_line)
     # Even two empty lines have a space between them.
-    has_text = (F.count("*") > 1) | F.bool_or(F.col("text") != "")
-    return predictions.join(lines.groupBy(*keys).agg(has_text.alias("has_text")), keys).select(
-        *keys, F.when(F.col("has_text"), predicted_rating()).alias("sentiment_rating")
+    texts = lines.groupBy(*video).agg(F.expr("count(*) > 1 OR any(text != '') AS has_text"))
+    return (
+        model.predict_terms(terms, video)
+        .join(texts, video)
+        .select(*video, F.when(F.col("has_text"), predicted_rating()).alias("sentiment_rating"))
     )
 
 
 def _line_history(spark: SparkSession, out_dir: str, table: Table) -> StreamTable:
-    return StreamTable(spark, out_dir, table, ["video_id", "pos"], captions.DELIVERY_ORDER)
+    return StreamTable(spark, out_dir, table, captions.LINE_KEY, captions.DELIVERY_ORDER)

@@ -5,30 +5,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkmart.functions.times import microseconds
+from talkmart.functions.times import microseconds, utc_wall_clock
 from talkmart.operators.ingest.listings import is_valid_id
 from talkmart.operators.ingest.responses import is_success, parse_responses
 from talkmart.operators.relational.sequences import with_running_sums
 from talkmart.schemas import LISTINGS, RESPONSES, VIDEOS, Table
 from talkmart.sources.scratch import scratch_dir
 from talkmart.sources.tables import read_table
-from talkmart.streaming.runner import (
-    FILES_PER_BATCH,
-    read_stream,
-    store_aggregation,
-    store_recomputed,
-)
+from talkmart.streaming.runner import FILES_PER_BATCH, read_stream, run_batches, store_recomputed
 from talkmart.streaming.tables import StreamTable
 
-ANSWER_WITHIN = timedelta(hours=24)
+_DAY_MICROS = microseconds(timedelta(days=1))
 
 NEW_VIDEOS = Table("new_videos", ("video_id string", "first_listed timestamp"))
 
-# A listing has no fetch_seq and no outcome.
+# Filed under the UTC day of the listings that a row bears on. A listing has no fetch_seq and no
+# outcome.
 LISTINGS_AND_CALLS = Table(
     "listings_and_calls",
-    ("video_id string", "happened_at timestamp", "fetch_seq bigint", "succeeded boolean"),
+    (
+        "listing_day date",
+        "video_id string",
+        "happened_at timestamp",
+        "fetch_seq bigint",
+        "succeeded boolean",
+    ),
 )
+_VIDEO_DAY = ("listing_day", "video_id")
+
 UNANSWERED_LISTINGS = Table(
     "unanswered_listings",
     ("video_id string", "listed_at timestamp", "failed_calls bigint", "successes bigint"),
@@ -42,14 +46,16 @@ def stream_new_videos(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Queue the valid ids that are listed but not stored yet, with the time they first appeared."""
-    unknown = (
-        read_stream(spark, data_dir, LISTINGS, files_per_batch)
-        .where(is_valid_id())
-        .join(read_table(spark, data_dir, VIDEOS), "video_id", "left_anti")
-    )
-    queue = unknown.groupBy("video_id").agg(F.min("listed_at").alias("first_listed"))
+    stored = read_table(spark, data_dir, VIDEOS)
+    listings = read_stream(spark, data_dir, LISTINGS, files_per_batch).where(is_valid_id())
     out_dir = out_dir or scratch_dir(spark, "streams")
-    return store_aggregation(queue, StreamTable(spark, out_dir, NEW_VIDEOS, ["video_id"]))
+    queue = StreamTable(spark, out_dir, NEW_VIDEOS, ["video_id"], ["-unix_micros(first_listed)"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        listed = batch.groupBy("video_id").agg(F.min("listed_at").alias("first_listed"))
+        queue.add_batch(batch_id, listed.join(stored, "video_id", "left_anti"))
+
+    return run_batches(listings, store, queue)
 
 
 def stream_unanswered_listings(
@@ -71,16 +77,23 @@ def stream_unanswered_listings(
         "fetch_seq",
         is_success().alias("succeeded"),
     )
-    events = listings.unionByName(calls, allowMissingColumns=True).where(is_valid_id())
+    # A call may answer a listing of its own day or of the day before.
+    day = utc_wall_clock(F.col("happened_at")).cast("date")
+    days = F.when(F.col("fetch_seq").isNull(), F.array(day)).otherwise(F.array(day, day - 1))
+    events = (
+        listings.unionByName(calls, allowMissingColumns=True)
+        .where(is_valid_id())
+        .withColumn("listing_day", F.explode(days))
+    )
 
     out_dir = out_dir or scratch_dir(spark, "streams")
     history = StreamTable(
-        spark, out_dir, LISTINGS_AND_CALLS, ["video_id", "happened_at", "fetch_seq"], ["succeeded"]
+        spark, out_dir, LISTINGS_AND_CALLS, [*_VIDEO_DAY, "happened_at", "fetch_seq"], ["succeeded"]
     )
     flagged = StreamTable(
         spark, out_dir, UNANSWERED_LISTINGS, ["video_id", "listed_at"], is_live="successes = 0"
     )
-    stored = store_recomputed(events, history, ["video_id"], calls_after_listings, flagged)
+    stored = store_recomputed(events, history, _VIDEO_DAY, calls_after_listings, flagged)
     return stored.drop("successes")
 
 
@@ -88,8 +101,8 @@ def calls_after_listings(events: DataFrame) -> DataFrame:
     """Count the failed and successful calls from each listing up to, not including, a day later.
 
     Joining listings to calls would pair up all those of a busy video. Instead, the video's calls
-    are counted along one timeline, and the count at the start of a listing's day is subtracted
-    from that at its end.
+    are counted along one timeline, and the count at the start of a listing's 24 hours is
+    subtracted from that at their end.
     """
     # A call is a mark that counts; a listing is two marks that read the counts so far.
     marks = events.selectExpr(
@@ -97,14 +110,12 @@ def calls_after_listings(events: DataFrame) -> DataFrame:
         "explode(if(fetch_seq IS NULL, array(-1, 1), array(0))) AS sign",
         "int(succeeded IS FALSE) AS failed_calls",
         "int(succeeded IS TRUE) AS successes",
-    ).withColumn(
-        "moment", F.expr(f"unix_micros(happened_at) + if(sign = 1, {microseconds(ANSWER_WITHIN)}, 0)")
-    )
+    ).withColumn("moment", F.expr(f"unix_micros(happened_at) + if(sign = 1, {_DAY_MICROS}, 0)"))
     # Null sorts first, so a listing's mark does not see the calls of the same moment.
-    counts = ["failed_calls", "successes"]
+    timeline, counts = ["moment", "fetch_seq", "sign"], ["failed_calls", "successes"]
     return (
-        with_running_sums(marks, ["video_id"], ["moment", "fetch_seq", "sign"], counts)
+        with_running_sums(marks, _VIDEO_DAY, timeline, counts)
         .where("sign != 0")
-        .groupBy("video_id", F.col("happened_at").alias("listed_at"))
+        .groupBy(*_VIDEO_DAY, F.col("happened_at").alias("listed_at"))
         .agg(*(F.expr(f"sum(sign * running_{name}) AS {name}") for name in counts))
     )

@@ -4,22 +4,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talkmart.operators.relational.ranking import latest_per_key
 from talkmart.schemas import Table
-from talkmart.session import temporary_settings
 from talkmart.streaming.tables import StreamTable
 
 # Bounds the work of one micro-batch, and so what a failure can cost.
 FILES_PER_BATCH = 1000
 
-# State has a row per key and is never dropped, so it belongs on disk instead of in the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """A table's files as a stream with its declared schema."""
@@ -32,14 +22,8 @@ def run_batches(
     stream: DataFrame, store: Callable[[DataFrame, int], None], table: StreamTable
 ) -> DataFrame:
     """Hand all that has landed to ``store``, batch by batch, then stop and return ``table``."""
-    spark = stream.sparkSession
-    # The number of state partitions is fixed by the first run and not adapted to the data.
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {k: v for k, v in (_STATE_SETTINGS | cores).items() if spark.conf.get(k, None) is None}
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(store)
-    with temporary_settings(spark, unset):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=table.checkpoint_dir)
+    writer = stream.writeStream.foreachBatch(store).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=table.checkpoint_dir)
     try:
         query.awaitTermination()
     finally:
@@ -47,16 +31,13 @@ def run_batches(
     return table.read()
 
 
-def store_aggregation(aggregation: DataFrame, table: StreamTable) -> DataFrame:
-    """Keep ``table`` equal to a streaming aggregation, and return it."""
+def store_merged(stream: DataFrame, table: StreamTable) -> DataFrame:
+    """Keep the winning row of each key of a stream in ``table``, and return it."""
 
-    def store(updates: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            # The rows are stored already, but the state advances only if the batch is computed.
-            updates.write.format("noop").mode("append").save()
-        table.add_batch(batch_id, updates)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add_batch(batch_id, table.winners(batch))
 
-    return run_batches(aggregation, store, table)
+    return run_batches(stream, store, table)
 
 
 def store_recomputed(
@@ -68,12 +49,13 @@ def store_recomputed(
 ) -> DataFrame:
     """Keep ``table`` equal to ``compute`` of all distinct events so far, and return it.
 
-    Each batch is added to ``history``, and ``compute`` gets the whole history of just those values
-    of ``scope`` that occur in the batch.
+    This is for results that a late event changes in ways that only the earlier events can tell.
+    Each batch is merged into ``history``, and ``compute`` gets the whole history of just those
+    values of ``scope`` that occur in the batch.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        history.add_batch(batch_id, latest_per_key(batch, history.keys, history.newest_by))
+        history.add_batch(batch_id, history.winners(batch))
         table.add_batch(batch_id, compute(history.read_touched(batch_id, scope)))
 
     return run_batches(events, store, table)

@@ -176,8 +176,8 @@ SEGMENTS = [
     (vid("jsonnull"), "en", 0, "", december(29)),
     (vid("jsonnull"), "en", 1, "", december(29)),
     *(
-        (vid("hot"), "en", 700 * (n % 10), f"{('hope', 'fear', 'loss')[n % 3]} {n}", december(n % 4))
-        for n in range(40)
+        (vid("hot"), "en", 700 * (n % 10), f"{word} {n}", december(n % 4))
+        for n, word in enumerate(islice(cycle(["hope", "fear", "loss"]), 40))
     ),
     (vid("numbers"), "en", 0, "", december(30)),
 ]
@@ -228,7 +228,10 @@ CSV_HEADER = ",".join(schemas.METADATA_RECORDS.columns)
 
 METADATA_FILES = [
     ("plain.csv", f'{CSV_HEADER}\n" a, ""b""\nc\\",NA,1,2.5,1e3,-0.5,"N/A", PT1M ,7\n\n'),
-    ("windows.csv", f'{CSV_HEADER}\r\n"x\r\ny",t,1,2,3,4,d,e,5\r\n\r\n#x,"",1.0,many,,nan,d,e,"6"\r\n'),
+    (
+        "windows.csv",
+        f'{CSV_HEADER}\r\n"x\r\ny",t,1,2,3,4,d,e,5\r\n\r\n#x,"",1.0,many,,nan,d,e,"6"\r\n',
+    ),
     ("mixed.csv", f"{CSV_HEADER}\r\na,b,1,2,3,4,c,d,5\na,b,1,2,3,4,c,d,5\r\né🌍,b,1,1d,3,4,c,d,"),
     ("_ragged +%20/..:.gz", f"{CSV_HEADER}\nfew,1\na,b,1,2,3,4,c,d,5,\n,,,,,,,,\n   \n"),
     (".header", f"{CSV_HEADER}\n"),

@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 from talkmart.operators.classification.vocabulary import BROADCAST_BYTES_SETTING
 from talkmart.operators.relational.skew import HOT_KEY_ROWS_SETTING
-from talkmart.session import create_session, temporary_settings
+from talkmart.session import create_session
 from tests import awkward_data
 from tests.builders import write_folder
+from tests.settings import temporary_settings
 
-# Makes small tables take the ways of large ones, in a time zone with an odd offset and a summer time.
+# Makes small tables take the ways of large ones, in a zone with an odd offset and summer time.
 _AS_IF_LARGE = {
     HOT_KEY_ROWS_SETTING: "8",
     BROADCAST_BYTES_SETTING: "0",

@@ -93,7 +93,7 @@ def test_two_groups_on_a_line(spark):
     points = frame(spark, "x double, label string", LINE)
     [fit] = kmeans.fit(points, ["x"], starting_centres(points, ["x"], "x", [2]))
     assert sorted(fit.centres.ravel()) == [0.5, 4.5]
-    assert mean_silhouette(points, ["x"], "label", "x").first() == (4, 2, pytest.approx(0.746032, 1e-5))
+    assert_rows(mean_silhouette(points, ["x"], "label", "x"), [(4, 2, (3.5 / 4.5 + 2.5 / 3.5) / 2)])
 
 
 def test_a_tie_goes_to_the_lower_cluster_and_a_null_to_none(spark):
@@ -184,7 +184,8 @@ def test_every_cluster_count_of_the_sweep_is_a_settled_clustering(spark, data_di
     sweep = in_key_order(clustering.cluster_count_sweep(spark, data_dir))
     for k, fit in sweep.sort_values("cluster").groupby("k"):
         centres = fit.filter(like="centre_").to_numpy()
-        nearest, errors = distances(x, centres).argmin(axis=1), distances(x, centres).min(axis=1) ** 2
+        squared = distances(x, centres) ** 2
+        nearest, errors = squared.argmin(axis=1), squared.min(axis=1)
         assert fit.cluster.tolist() == list(range(k))
         assert fit.centre_published_year.is_monotonic_increasing
         assert set(fit.videos) == {len(x)}
@@ -197,11 +198,11 @@ def test_every_cluster_count_of_the_sweep_is_a_settled_clustering(spark, data_di
     assert totals[6] < totals[2]
 
 
-@pytest.mark.parametrize(("distinct_points", "expected"), [(0, set()), (1, set()), (3, {2, 3})])
-def test_the_sweep_stops_at_the_number_of_distinct_points(spark, tmp_path, distinct_points, expected):
-    numbers = range(7 * distinct_points)
+@pytest.mark.parametrize(("points", "expected"), [(0, set()), (1, set()), (3, {2, 3})])
+def test_the_sweep_stops_at_the_number_of_distinct_points(spark, tmp_path, points, expected):
+    numbers = range(7 * points)
     tables = {
-        VIDEOS: [video(n, title="x" * (n % distinct_points)) for n in numbers],
+        VIDEOS: [video(n, title="x" * (n % points)) for n in numbers],
         FACTS: [fact(n, n, 1) for n in numbers],
     }
     sweep = clustering.cluster_count_sweep(spark, write_folder(tmp_path, tables))
@@ -234,8 +235,10 @@ def test_the_silhouette_copes_with_long_tails_copies_and_a_lone_member(spark):
 
 
 def test_one_cluster_has_no_silhouette_and_identical_points_score_zero(spark):
-    points = frame(spark, "id int, x double, label string", [(n, 3.0, "ab"[n % 2]) for n in range(6)])
-    assert mean_silhouette(points.where("label = 'a'"), ["x"], "label", "id").first() == (3, 1, None)
+    rows = [(n, 3.0, "ab"[n % 2]) for n in range(6)]
+    points = frame(spark, "id int, x double, label string", rows)
+    one_cluster = points.where("label = 'a'")
+    assert mean_silhouette(one_cluster, ["x"], "label", "id").first() == (3, 1, None)
     assert mean_silhouette(points, ["x"], "label", "id").first() == (6, 2, 0.0)
 
 

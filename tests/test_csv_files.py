@@ -21,7 +21,8 @@ _FORMS = {"bigint": (int, r"-?\d+"), "double": (float, r"-?[\d.e]+"), "string":
 
 def typed(text: str, data_type: str):
     convert, form = _FORMS[data_type]
-    return convert(text) if text not in csv_files.MISSING_TEXTS and re.fullmatch(form, text) else None
+    is_value = text not in csv_files.MISSING_TEXTS and re.fullmatch(form, text)
+    return convert(text) if is_value else None
 
 
 def records_of(content: str) -> list[list[str]]:
@@ -69,9 +70,9 @@ def test_other_tools_can_read_the_export(spark, awkward_dir, tmp_path):
     assert titles == {video_id: title or "" for video_id, title, *_ in awkward_data.VIDEOS}
 
 
-def test_the_cleaned_export_is_written_and_its_repeats_reported(spark, awkward_dir, tmp_path, caplog):
-    with caplog.at_level("INFO", "talkmart"):
-        cleaned = exploration.clean_and_featurize(spark, awkward_dir, str(tmp_path))
+def test_the_cleaned_export_is_written_and_its_repeats_reported(spark, awkward_dir, tmp_path):
+    cleaned = exploration.clean_and_featurize(spark, awkward_dir, str(tmp_path))
     written = csv_files.read_csv(spark, f"{tmp_path}/cleaned_metadata.csv", cleaned.schema)
     assert_rows(written, tuples(cleaned))
-    assert f"Removed 24 repeated rows; {cleaned.count()} rows are left" in caplog.messages
+    report = spark.read.parquet(table_path(str(tmp_path), "cleaning_report"))
+    assert_rows(report, [(24, cleaned.count())])

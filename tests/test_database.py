@@ -4,11 +4,11 @@ import pytest
 
 from talkmart.plans import exchange, exchange_sql
 from talkmart.schemas import CATEGORIES, DEPLOYS, FACTS, VIDEOS
-from talkmart.session import temporary_settings
 from talkmart.sources.database import SETTINGS_PREFIX, SHARD, Database
 from tests import awkward_data
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.settings import temporary_settings
 
 
 @pytest.fixture(scope="module")

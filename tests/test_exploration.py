@@ -37,7 +37,7 @@ def test_completeness_can_be_asked_of_some_columns_only(spark):
 
 
 def test_null_and_nan_each_repeat_only_themselves(spark):
-    rows = frame(spark, "row_id bigint, x double", [(5, None), (4, nan), (3, None), (2, nan), (1, 0.0)])
-    collapsed = cleaning.collapse_repeats(rows)
+    rows = [(5, None), (4, nan), (3, None), (2, nan), (1, 0.0)]
+    collapsed = cleaning.collapse_repeats(frame(spark, "row_id bigint, x double", rows))
     assert_rows(collapsed, [(1, 0.0, 0), (2, nan, 1), (3, None, 1)])
     assert_rows(cleaning.count_repeats(collapsed), [(2, 3)])

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from talkmart.functions import counters, durations, labels, text, times
-from talkmart.session import temporary_settings
 from tests.builders import frame
+from tests.settings import temporary_settings
 
 
 @pytest.fixture

@@ -76,18 +76,21 @@ def test_a_run_time_is_registered_once(spark, deploys):
 
 def test_the_calendar_numbers_its_days(spark):
     days = tuples(DEFAULT_CALENDAR.table(spark))
-    assert (days[0], days[5113], days[-1]) == ((1, 2010, 1, 1), (5114, 2024, 1, 1), (5844, 2025, 12, 31))
+    assert (days[0], days[-1]) == ((1, 2010, 1, 1), (5844, 2025, 12, 31))
+    assert days[5113] == (5114, 2024, 1, 1)
     longer = Calendar(last_day=date(2030, 12, 31))
     assert Calendar.from_table(longer.table(spark)) == longer
 
 
-@pytest.mark.parametrize("job", [maintenance.fill_previous_week, maintenance.backfill_previous_week])
-def test_the_written_fact_table_differs_only_in_the_previous_week(spark, awkward_dir, tmp_path, job):
+@pytest.mark.parametrize(
+    "job", [maintenance.fill_previous_week, maintenance.backfill_previous_week]
+)
+def test_the_written_facts_differ_only_in_the_previous_week(spark, awkward_dir, tmp_path, job):
     returned = job(spark, awkward_dir, str(tmp_path)).drop("changed")
     written = read_table(spark, str(tmp_path), FACTS)
     assert_rows(written.select(returned.columns), tuples(returned))
-    others = FACTS.columns[:-2]
-    assert_rows(written.select(others), tuples(read_table(spark, awkward_dir, FACTS).select(others)))
+    untouched = read_table(spark, awkward_dir, FACTS).select(FACTS.columns[:-2])
+    assert_rows(written.select(untouched.columns), tuples(untouched))
 
 
 def test_the_audit_names_the_offending_rows(spark, awkward_dir, tmp_path):

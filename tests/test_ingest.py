@@ -36,13 +36,18 @@ def test_every_kind_of_reject_is_quarantined_with_its_response(spark, awkward_di
     assert all(row.body for row in rejects if row.stage in ("video", "fact"))
 
 
-def test_unsuccessful_calls_are_reported_once_by_outcome(spark, awkward_dir, tmp_path):
-    flat = {r.video_id: r for r in landing.flatten_video_metadata(spark, awkward_dir, str(tmp_path)).collect()}
+def test_absent_fields_get_their_defaults_and_zero_stays_zero(spark, awkward_dir):
+    records = landing.flatten_video_metadata(spark, awkward_dir).collect()
+    flat = {record.video_id: record for record in records}
     assert flat[vid("bare")][2:] == (None, "N/A", None, "", "N/A", None, None, None)
     assert flat[vid("twoitems")].title == "A title"
     plain = flat[vid("plain")]
-    assert (plain.title, plain.tags, plain.views, plain.likes) == ("  Edited ", " a, b,c, ", 0, None)
+    assert (plain.title, plain.tags) == ("  Edited ", " a, b,c, ")
+    assert (plain.views, plain.likes) == (0, None)
+
 
+def test_unsuccessful_calls_are_reported_once_by_outcome(spark, awkward_dir, tmp_path):
+    landing.flatten_video_metadata(spark, awkward_dir, str(tmp_path))
     report = spark.read.parquet(table_path(str(tmp_path), "unsuccessful_calls")).collect()
 
     def outcomes(name):

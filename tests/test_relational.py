@@ -107,7 +107,9 @@ def test_running_sums_carry_over_slices(rows):
     for group in by_key().values():
         sums = list(accumulate(value for _, _, value in group))
         expected += [(*row, so_far, sums[-1]) for row, so_far in zip(group, sums, strict=True)]
-    assert_rows(sequences.with_running_sums(rows, ["key"], ["id"], ["value"]), expected)
+    arguments = rows, ["key"], ["id"], ["value"]
+    assert_rows(sequences.with_sliced_running_sums(*arguments), expected)
+    assert_rows(sequences.with_running_sums(*arguments), [row[:-1] for row in expected])
 
 
 def test_quantiles_equal_those_of_numpy(rows):

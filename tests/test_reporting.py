@@ -66,4 +66,5 @@ def test_counter_quartiles_are_within_one_percent_by_rank(spark, request, folder
         exact = (len(values), values.min(), values.max(), pytest.approx(values.mean()))
         assert (row.value_count, row.min_value, row.max_value, row.mean) == exact
         for fraction, quartile in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
-            assert np.mean(values < quartile) - 0.01 <= fraction <= np.mean(values <= quartile) + 0.01
+            assert np.mean(values < quartile) <= fraction + 0.01
+            assert np.mean(values <= quartile) >= fraction - 0.01

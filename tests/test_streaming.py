@@ -61,7 +61,8 @@ def test_a_stream_ends_like_the_batch_despite_stops(spark, data_dir, tmp_path, n
 
 
 def test_a_rating_follows_corrections_and_goes_with_the_text(spark, data_dir, tmp_path):
-    for day, (text, expected) in enumerate({"hope": ["Positive"], "loss": ["Negative"], "": []}.items()):
+    corrections = [("hope", ["Positive"]), ("loss", ["Negative"]), ("", [])]
+    for day, (text, expected) in enumerate(corrections):
         line = (vid("talk"), "en", 0, text, december(day))
         write_file(data_dir / f"{SEGMENTS.name}.parquet" / f"{day}.parquet", SEGMENTS, [line])
         ratings = captions.stream_sentiment_ratings(spark, str(data_dir), str(tmp_path / "out"))
