@@ -57,6 +57,7 @@ _ALL_JOBS = (
     dashboard.topic_trend,
     dashboard.transcript_word_cloud,
     dashboard.distinct_topics_approx,
+    exchange.import_csv,
     exchange.read_metadata_csv,
     exchange.export_videos_csv,
     exchange.publish_to_database,
@@ -73,6 +74,7 @@ _ALL_JOBS = (
     exploration.clean_and_featurize,
     clustering.train_popularity,
     clustering.cluster_all_features,
+    clustering.exploratory_cluster_charts,
     clustering.score_popularity,
     clustering.recluster_popularity,
     clustering.refine_centres,

@@ -20,6 +20,7 @@ from talkmart.operators.clustering.scaling import SCALER, Scaler, scaled_name
 from talkmart.operators.clustering.seeding import starting_centres
 from talkmart.operators.warehouse.snapshots import join_per_video
 from talkmart.schemas import Table
+from talkmart.session import run_concurrently
 from talkmart.sources.tables import literal_table, read_table, write_tables
 from talkmart.sources.versions import latest_version, new_version
 
@@ -78,13 +79,17 @@ def split_in_two(
     With long-tailed counters, a random start can end with a few outliers as one cluster. So a
     second fit starts from a split at the mean year, and the tighter of the two wins.
     """
+    [drawn_start], mean_year = run_concurrently(
+        points.sparkSession,
+        lambda: starting_centres(points, features, key, [2], seed),
+        lambda: points.agg(F.avg(SCALED_YEAR)).first()[0] or 0.0,
+    )
     year = list(features).index(SCALED_YEAR)
-    mean_year = points.agg(F.avg(SCALED_YEAR)).first()[0] or 0.0
-    by_year = np.zeros((2, len(features)))
-    by_year[:, year] = (mean_year - 1, mean_year + 1)
+    year_start = np.zeros((2, len(features)))
+    year_start[:, year] = (mean_year - 1, mean_year + 1)
 
-    starts = [*starting_centres(points, features, key, [2], seed), by_year]
-    best = min(kmeans.fit(points, features, starts), key=lambda fit: fit.squared_errors.sum())
+    fits = kmeans.fit(points, features, [drawn_start, year_start])
+    best = min(fits, key=lambda fit: fit.squared_errors.sum())
     return best.reordered(best.means[:, year].argsort(kind="stable"))
 
 

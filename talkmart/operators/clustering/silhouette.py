@@ -28,6 +28,9 @@ _INNERMOST_RADIUS = 2.0**-10
 _MAX_CELLS = 100_000
 _ROUNDING_NOISE = 1e-12
 
+# The distances of this many points to all cells stay in the processor's cache.
+_BLOCK_ROWS = 128
+
 
 def mean_silhouette(points: DataFrame, features: Sequence[str], label: str, key: str) -> DataFrame:
     """One row: ``points``, ``clusters`` and ``silhouette``, which is null below two clusters.
@@ -90,10 +93,11 @@ def _silhouette_of(label: Column, point: Column, cells: dict[str, np.ndarray]) -
     @F.pandas_udf("double")
     def silhouette(labels: pd.Series, batch: pd.DataFrame) -> pd.Series:
         x = batch.to_numpy(float)
+        blocks = np.split(x, range(_BLOCK_ROWS, len(x), _BLOCK_ROWS))
         own, nearest_other = np.full(len(x), np.nan), np.full(len(x), np.inf)
         for name, cluster in cells.items():
             is_member, size = (labels == name).to_numpy(), cluster[:, 0].sum()
-            summed = summed_distances(x, cluster)
+            summed = np.concatenate([summed_distances(block, cluster) for block in blocks])
             nearest_other = np.minimum(nearest_other, np.where(is_member, np.inf, summed / size))
             if size > 1:
                 own[is_member] = summed[is_member] / (size - 1)

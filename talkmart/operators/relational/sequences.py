@@ -36,7 +36,7 @@ def with_previous(
             *part.columns, F.coalesce("previous", "_carried").alias("previous")
         )
 
-    return split_by_heat(rows, keys, ordinary=lagged, hot=lagged_in_slices)
+    return split_by_heat(rows, keys, whole=lagged, in_pieces=lagged_in_slices)
 
 
 def with_running_sums(
@@ -50,8 +50,8 @@ def with_running_sums(
     return split_by_heat(
         rows,
         keys,
-        ordinary=lambda part: part.withColumns(_sums_so_far(keys, order_by, columns)),
-        hot=lambda part: with_sliced_running_sums(part, keys, order_by, columns).drop(
+        whole=lambda part: part.withColumns(_sums_so_far(keys, order_by, columns)),
+        in_pieces=lambda part: with_sliced_running_sums(part, keys, order_by, columns).drop(
             *(f"total_{name}" for name in columns)
         ),
     )

@@ -6,7 +6,7 @@ themselves.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,19 +59,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def split_by_heat(
     rows: DataFrame,
     keys: Sequence[str],
-    ordinary: Callable[[DataFrame], DataFrame],
-    hot: Callable[[DataFrame], DataFrame],
+    whole: Callable[[DataFrame], DataFrame],
+    in_pieces: Callable[[DataFrame], DataFrame],
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Compute a result per key in one of two equivalent ways, and unite the two parts.
 
-    ``ordinary`` may gather a key's rows in one task, which is the cheaper way. ``hot`` gets the
+    ``whole`` may gather a key's rows in one task, which is the cheaper way. ``in_pieces`` gets the
     keys that have too many rows for that, and is not called if there are none.
+
+    Pass the result of :func:`hot_keys` as ``hot`` where ``rows`` is too costly to probe.
     """
-    heavy = hot_keys(rows, keys)
-    if not heavy:
-        return ordinary(rows)
-    is_hot = key_hash(keys).isin(*heavy)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    if hot is None:
+        hot = hot_keys(rows, keys)
+    if not hot:
+        return whole(rows)
+    is_hot = key_hash(keys).isin(*hot)
+    return whole(rows.where(~is_hot)).unionByName(in_pieces(rows.where(is_hot)))
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    probe: DataFrame | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join many rows to a table with few rows per key; ``how`` is ``inner`` or ``left``.
 
@@ -98,11 +102,12 @@ def lookup_join(
     and only that key's lookup rows are copied to each piece. A hash, unlike a random salt, sends a
     row to the same piece when a lost task runs again.
 
-    Hot keys are looked for in ``rows``, or in ``probe`` if that has the same keys at less cost.
+    Pass the result of :func:`hot_keys` as ``hot`` where ``rows`` is too costly to probe.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}.")
-    hot = hot_keys(rows if probe is None else probe, keys)
+    if hot is None:
+        hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkmart.operators.ingest.listings import is_valid_id
-from talkmart.operators.relational.skew import broadcast_if_small
+from talkmart.operators.relational.skew import broadcast_if_small, hot_keys, lookup_join
 from talkmart.operators.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from talkmart.operators.warehouse.snapshots import FACT_ID, join_per_video
 from talkmart.schemas import FACTS, MAX_LENGTHS, VIDEOS, Table
@@ -23,22 +23,19 @@ def find_violations(
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """One row per broken rule and offending row: ``table_name``, ``row_key`` and ``rule``."""
-    # Per video, the fact that counts in each load that has several. The map has at most one entry
-    # per load, and lets the facts meet all that is known about their video in a single join.
+    load = ["video_id", "deploy_id"]
     repeats = (
-        facts.groupBy("video_id", "deploy_id")
+        facts.groupBy(*load)
         .agg(F.count("*").alias("facts"), F.max(FACT_ID).alias("last_id"))
         .where(F.col("facts") > 1)
-        .groupBy("video_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("deploy_id", "last_id"))).alias("last_ids"))
-    )
-    per_video = videos.select("video_id", F.struct("published_date").alias("video")).join(
-        repeats, "video_id", "full"
     )
+    stored = videos.select("video_id", F.struct("published_date").alias("video"))
     known_deploys = deploys.selectExpr("deploy_id", "true AS has_deploy")
     known_categories = categories.selectExpr("category_id", "true AS has_category")
+
+    with_videos = join_per_video(facts, stored, "left")
     in_context = (
-        join_per_video(facts, per_video, "left")
+        lookup_join(with_videos, repeats, load, [FACT_ID], "left", hot_keys(facts, load))
         .join(broadcast_if_small(known_deploys), "deploy_id", "left")
         .join(broadcast_if_small(known_categories), "category_id", "left")
     )
@@ -75,7 +72,7 @@ def _fact_rules(calendar: Calendar) -> dict[str, Column]:
         "unknown_category": F.col("category_id").isNotNull() & F.col("has_category").isNull(),
         "unknown_date": ~calendar.contains("date_id"),
         "stale_date": F.col("date_id") != calendar.day_number("video.published_date"),
-        "repeated_snapshot": F.col(FACT_ID) < F.try_element_at("last_ids", "deploy_id"),
+        "repeated_snapshot": F.col(FACT_ID) < F.col("last_id"),
     }
 
 

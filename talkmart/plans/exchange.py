@@ -4,12 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmart.operators.warehouse.snapshots import FACT_ID, join_per_video
-from talkmart.schemas import CATEGORIES, DEPLOYS, FACTS, METADATA_FILES, METADATA_RECORDS, VIDEOS
+from talkmart.schemas import (
+    CATEGORIES,
+    DEPLOYS,
+    FACTS,
+    LABELLED_TRANSCRIPTS,
+    METADATA_FILES,
+    METADATA_RECORDS,
+    RAW_METADATA,
+    VIDEOS,
+    Table,
+)
 from talkmart.sources import csv_files
 from talkmart.sources.database import Database
 from talkmart.sources.scratch import materialize, scratch_dir
 from talkmart.sources.tables import read_table, write_tables
 
+_IMPORTABLE = {table.name: table for table in (RAW_METADATA, LABELLED_TRANSCRIPTS)}
 _PUBLISHED = (CATEGORIES, DEPLOYS, VIDEOS, FACTS)
 
 
@@ -19,7 +30,8 @@ def read_metadata_csv(
     """Turn CSV exports of video metadata into the typed table ``metadata_records``.
 
     The files are those in ``csv_dir``, or else those that ``metadata_csv_files`` holds, which are
-    landed in ``out_dir`` first. Records with a wrong number of fields go to ``malformed_records``.
+    landed in ``out_dir`` first. Records with a wrong number of fields are set apart in
+    ``malformed_metadata_records``.
     """
     out_dir = out_dir or scratch_dir(spark, "csv-import")
     file_name = F.col("file_name")
@@ -28,17 +40,25 @@ def read_metadata_csv(
         csv_files.land_files(read_table(spark, data_dir, METADATA_FILES), csv_dir)
 
     records = csv_files.read_untidy_csv(spark, csv_dir, METADATA_RECORDS)
-    records = materialize(records.withColumn("file_name", file_name))
-    is_sound = F.col("malformed").isNull()
-    typed, _ = write_tables(
-        spark,
-        out_dir,
-        {
-            METADATA_RECORDS.name: records.where(is_sound).drop("malformed"),
-            "malformed_records": records.where(~is_sound).select("file_name", "malformed"),
-        },
-    )
-    return typed
+    typed = Table(METADATA_RECORDS.name, ("file_name string", *METADATA_RECORDS.fields))
+    return _store_records(records.withColumn("file_name", file_name), out_dir, typed)
+
+
+def import_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = RAW_METADATA.name
+) -> DataFrame:
+    """Turn the CSV files in ``data_dir`` into a table that other jobs can read.
+
+    The files share one header, and each record gets a ``row_id`` that follows its file's order. For
+    ``raw_metadata`` and ``labelled_transcripts``, the declared columns are picked by name. Any
+    other ``table`` gets all columns, with inferred types.
+    """
+    found = csv_files.infer_column_types(spark, data_dir)
+    target = _IMPORTABLE.get(table) or Table.of(table, {"row_id": "bigint"} | found)
+    layout = Table.of(table, {name: target.types.get(name, "string") for name in found})
+    records = csv_files.read_untidy_csv(spark, data_dir, layout)
+    numbered = records.withColumn("row_id", F.monotonically_increasing_id())
+    return _store_records(numbered, out_dir or scratch_dir(spark, "csv-import"), target)
 
 
 def export_videos_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,3 +110,13 @@ def extract_from_database(spark: SparkSession, data_dir: str, publish: bool = Tr
     facts = materialize(database.read_published(FACTS).select(*columns))
     videos = database.read_published(VIDEOS).select("video_id", "title", "published_date")
     return join_per_video(facts, videos).select(*columns, "title", "published_date")
+
+
+def _store_records(records: DataFrame, out_dir: str, table: Table) -> DataFrame:
+    """Parse CSV records once, and write the sound ones as ``table`` and the others apart."""
+    parsed, is_sound = materialize(records), F.col("malformed").isNull()
+    tables = {
+        table: parsed.where(is_sound),
+        f"malformed_{table.name}": parsed.where(~is_sound).select("file_name", "malformed"),
+    }
+    return write_tables(records.sparkSession, out_dir, tables)[0]

@@ -75,15 +75,14 @@ def upsert_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes the merged ``video_dim`` and the ``rejects``, and returns each video with its ``action``.
     """
     stored, screened = read_table(spark, data_dir, VIDEOS), _screen_videos(spark, data_dir)
-    merged, _ = write_tables(
-        spark,
-        out_dir or scratch_dir(spark, "videos"),
-        {
-            VIDEOS: videos.upsert(stored, _incoming_videos(spark, data_dir, screened)),
-            REJECTS: screening.rejects(screened),
-        },
-    )
-    return videos.with_actions(merged, stored, screening.passed(screened, "video"))
+    accepted = screening.passed(screened, "video")
+    transcripts = captions.transcripts(read_table(spark, data_dir, SEGMENTS))
+    tables = {
+        VIDEOS: videos.upsert_fetched(stored, accepted, transcripts),
+        REJECTS: screening.rejects(screened),
+    }
+    merged, _ = write_tables(spark, out_dir or scratch_dir(spark, "videos"), tables)
+    return videos.with_actions(merged, stored, accepted)
 
 
 def upsert_videos_keep_rating(
@@ -95,25 +94,18 @@ def upsert_videos_keep_rating(
     ``video_changes``.
     """
     stored, screened = read_table(spark, data_dir, VIDEOS), _screen_videos(spark, data_dir)
-    incoming = _incoming_videos(spark, data_dir, screened)
+    transcripts = captions.transcripts(read_table(spark, data_dir, SEGMENTS))
+    incoming = videos.incoming_videos(screening.passed(screened, "video"), transcripts)
     compared = materialize(videos.compare_with_stored(stored, incoming))
-    changes, *_ = write_tables(
-        spark,
-        out_dir or scratch_dir(spark, "videos"),
-        {
-            "video_changes": compared.select(*videos.CHANGE_LOG_COLUMNS),
-            VIDEOS: videos.upsert(stored, compared.select(*VIDEOS.columns)),
-            REJECTS: screening.rejects(screened),
-        },
-    )
+    tables = {
+        "video_changes": compared.select(*videos.CHANGE_LOG_COLUMNS),
+        VIDEOS: videos.upsert(stored, compared.select(*VIDEOS.columns)),
+        REJECTS: screening.rejects(screened),
+    }
+    changes, *_ = write_tables(spark, out_dir or scratch_dir(spark, "videos"), tables)
     return changes
 
 
 def _screen_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     names, calls = read_table(spark, data_dir, LISTINGS), read_spread(spark, data_dir, RESPONSES)
     return materialize(screening.screen_videos(names, calls))
-
-
-def _incoming_videos(spark: SparkSession, data_dir: str, screened: DataFrame) -> DataFrame:
-    transcripts = captions.transcripts(read_table(spark, data_dir, SEGMENTS))
-    return videos.incoming_videos(screening.passed(screened, "video"), transcripts)

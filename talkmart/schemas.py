@@ -1,6 +1,8 @@
-"""Declared schemas of the tables that jobs read. No job infers a schema from data."""
+"""Declared schemas of the tables that jobs read."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -11,6 +13,11 @@ class Table:
     fields: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
 
+    @classmethod
+    def of(cls, name: str, types: Mapping[str, str]) -> Self:
+        """An unpartitioned table with the given type for each column."""
+        return cls(name, tuple(f"{column} {data_type}" for column, data_type in types.items()))
+
     @property
     def schema(self) -> str:
         """The schema as a DDL string."""
@@ -19,7 +26,7 @@ class Table:
     @property
     def types(self) -> dict[str, str]:
         """The type of each column, in column order."""
-        return dict(field.split() for field in self.fields)
+        return dict(field.split(maxsplit=1) for field in self.fields)
 
     @property
     def columns(self) -> list[str]:

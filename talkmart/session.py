@@ -11,6 +11,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more than the default 100 classes, and would compile them all again for
+    # each day that it catches up on.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -3,6 +3,7 @@
 A file with such line breaks cannot be split, so one task reads each file.
 """
 
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
@@ -94,6 +95,28 @@ def read_untidy_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame
     )
 
 
+def infer_column_types(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The header's columns, each with the narrowest of bigint, double and string that fits.
+
+    All records are read. Unlike in Spark's own inference, ``MISSING_TEXTS`` fit any type. What is
+    not a letter or digit in a name becomes an underscore.
+    """
+    header = spark.read.options(**_DIALECT).csv(folder).columns
+    names = [re.sub(r"\W", "_", name.strip(), flags=re.ASCII) for name in header]
+    as_text = Table.of("records", dict.fromkeys(names, "string"))
+    records = read_untidy_csv(spark, folder, as_text).where(F.col("malformed").isNull())
+
+    def fits(name: str, data_type: str) -> Column:
+        return F.count(_typed(name, data_type)) == F.count(name)
+
+    narrowest = [
+        F.when(fits(name, "bigint"), "bigint").when(fits(name, "double"), "double")
+        for name in names
+    ]
+    types = records.agg(*narrowest).first()
+    return {name: data_type or "string" for name, data_type in zip(names, types, strict=True)}
+
+
 def land_files(contents: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to a new folder, as a file named after its ``file_name``.
 

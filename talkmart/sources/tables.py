@@ -76,7 +76,7 @@ def write_table(rows: DataFrame, folder: str, table: Table | str) -> DataFrame:
     It fails if the table is there already: no job overwrites data.
     """
     if isinstance(table, str):
-        table = Table(table, tuple(f"{name} {data_type}" for name, data_type in rows.dtypes))
+        table = Table.of(table, dict(rows.dtypes))
     path = table_path(folder, table.name)
     rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by).parquet(path)
     log.info("Wrote %s", path)

@@ -79,7 +79,7 @@ def rate_lines(lines: DataFrame, model: NaiveBayes) -> DataFrame:
     def terms_line_by_line(part: DataFrame) -> DataFrame:
         return document_terms(part, "text", video).distinct()
 
-    terms = split_by_heat(lines, video, ordinary=terms_of_whole_texts, hot=terms_line_by_line)
+    terms = split_by_heat(lines, video, whole=terms_of_whole_texts, in_pieces=terms_line_by_line)
     # Even two empty lines have a space between them.
     texts = lines.groupBy(*video).agg(F.expr("count(*) > 1 OR any(text != '') AS has_text"))
     return (

@@ -17,7 +17,7 @@ from talkmart.plans.exploration_sql import CLEAN_AND_FEATURIZE
 from talkmart.plans.models import popularity_root
 from talkmart.schemas import FACTS, VIDEOS
 from talkmart.sources.csv_files import read_csv
-from talkmart.sources.tables import read_table
+from talkmart.sources.tables import read_table, table_path
 from tests.builders import fact, frame, video, write_folder
 from tests.comparison import assert_rows, open_duckdb, tuples
 
@@ -145,6 +145,22 @@ def test_clustering_on_all_features(spark, data_dir):
     np.testing.assert_allclose(result.distance, to_mean, atol=1e-6)
 
 
+def test_the_exploratory_charts_describe_the_exploratory_clusters(spark, sample_dir, tmp_path):
+    x = standardized(complete_rows(sample_dir, CLEAN_AND_FEATURIZE)[TWELVE])
+    labels = in_key_order(clustering.cluster_all_features(spark, sample_dir)).popularity
+    expected = [
+        (f"z_{name}", label, size, *np.quantile(values[labels == label], [0.25, 0.5, 0.75]))
+        for name, values in zip(TWELVE, x.T, strict=True)
+        for label, size in labels.value_counts().items()
+    ]
+    boxes = clustering.exploratory_cluster_charts(spark, sample_dir, str(tmp_path))
+    assert_rows(boxes.select(boxes.columns[:6]), expected)
+
+    histograms = spark.read.parquet(table_path(str(tmp_path), "histograms"))
+    totals = histograms.groupBy("feature", "popularity_score").sum("videos")
+    assert_rows(totals, [row[:3] for row in expected])
+
+
 def test_reclustering_gives_each_video_its_latest_label(spark, data_dir, tmp_path):
     rows = complete_rows(data_dir, SNAPSHOT_FEATURES)
     result = in_key_order(clustering.recluster_popularity(spark, data_dir, str(tmp_path)))

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from talkmart.plans import exchange, exploration
-from talkmart.schemas import METADATA_FILES, METADATA_RECORDS, VIDEOS
+from talkmart.schemas import LABELLED_TRANSCRIPTS, METADATA_FILES, METADATA_RECORDS, VIDEOS
 from talkmart.sources import csv_files
 from talkmart.sources.tables import read_table, table_path
 from tests import awkward_data
@@ -42,7 +42,7 @@ def test_import_agrees_with_the_standard_library(spark, request, tmp_path, folde
 
     out_dir = str(tmp_path / "with space")
     assert_rows(exchange.read_metadata_csv(spark, data_dir, out_dir), sound)
-    quarantine = spark.read.parquet(table_path(out_dir, "malformed_records"))
+    quarantine = spark.read.parquet(table_path(out_dir, "malformed_metadata_records"))
     assert_rows(quarantine.select("file_name"), malformed)
 
 
@@ -52,6 +52,27 @@ def test_import_from_a_folder_of_files(spark, tmp_path):
     assert_rows(imported, [("a+b c.csv", "T", None, 1, 2.0, 3.0, 4.0, None, "PT1M", 5)])
 
 
+@pytest.fixture
+def ratings_csv(tmp_path):
+    lines = ["label,Rated by,score,transcript", '1,Ann,1,"so\ngood"', "NA,7,2.5,42", "0,cut off"]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "rated.csv").write_bytes("\r\n".join(lines).encode())
+    return str(tmp_path / "csv")
+
+
+def test_a_declared_table_takes_its_columns_by_name(spark, ratings_csv, tmp_path):
+    exchange.import_csv(spark, ratings_csv, str(tmp_path), LABELLED_TRANSCRIPTS.name)
+    imported = read_table(spark, str(tmp_path), LABELLED_TRANSCRIPTS)
+    assert_rows(imported, [(0, "so\ngood", 1), (1, "42", None)])
+
+
+def test_types_are_inferred_past_missing_values(spark, ratings_csv):
+    imported = exchange.import_csv(spark, ratings_csv, table="ratings")
+    expected = "row_id:bigint,label:bigint,Rated_by:string,score:double,transcript:string"
+    assert imported.schema.simpleString() == f"struct<{expected}>"
+    assert_rows(imported, [(0, 1, "Ann", 1.0, "so\ngood"), (1, None, "7", 2.5, "42")])
+
+
 def test_all_short_mixes_of_special_characters_survive_export(spark, tmp_path):
     characters = ['"', ",", "\\", "\n", "\r", " ", "#", "a", "\0", "\ufeff"]
     texts = ["".join(mix) for length in (1, 2, 3, 4) for mix in product(characters, repeat=length)]
