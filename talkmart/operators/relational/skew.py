@@ -15,7 +15,7 @@ from talkmart.sources import files
 
 # A key is hot from this many rows on. The setting changes how work is split, never a result.
 HOT_KEY_ROWS_SETTING = "spark.talkmart.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 20_000
 
 # A key right at the threshold is expected this often in the probe, which counts it within 10%.
 _PROBE_HITS = 100
@@ -114,7 +114,8 @@ def lookup_join(
     pieces_by_key = F.map_from_arrays(
         F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values()))
     )
-    pieces = F.coalesce(F.try_element_at(pieces_by_key, key_hash(keys)), F.lit(1))
+    # A map is searched entry by entry, so ordinary rows get by with a look at a set.
+    pieces = F.when(key_hash(keys).isin(*hot), pieces_by_key[key_hash(keys)]).otherwise(1)
     # Both sides must agree on which keys are hot, and the hash depends on the type.
     key_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
     copies = lookup.withColumns(key_types).withColumn(

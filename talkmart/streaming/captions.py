@@ -1,5 +1,6 @@
 """Streams over the caption lines. A correction replaces the line at its position."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +11,33 @@ from talkmart.operators.classification.ratings import predicted_rating
 from talkmart.operators.ingest import captions
 from talkmart.operators.relational.skew import split_by_heat
 from talkmart.plans.models import saved_sentiment_model
-from talkmart.schemas import SEGMENTS, Table
+from talkmart.schemas import SEGMENTS
 from talkmart.sources.scratch import scratch_dir
 from talkmart.streaming.runner import FILES_PER_BATCH, read_stream, store_recomputed
-from talkmart.streaming.tables import StreamTable
+from talkmart.streaming.tables import KeyedTable, StreamTable
 
-_LINE_FIELDS = ("video_id string", "pos bigint", "fetched_at timestamp", "text string")
+TRANSCRIPT_LINES = KeyedTable(
+    "transcript_lines",
+    ("video_id string", "pos bigint", "fetched_at timestamp", "text string"),
+    keys=captions.LINE_KEY,
+    wins_by=captions.DELIVERY_ORDER,
+)
 
 # Each stream counts its own batches, so each has its own history of lines.
-TRANSCRIPT_LINES = Table("transcript_lines", _LINE_FIELDS)
-RATED_LINES = Table("rated_lines", _LINE_FIELDS)
+RATED_LINES = replace(TRANSCRIPT_LINES, name="rated_lines")
 
-TRANSCRIPTS = Table(
+TRANSCRIPTS = KeyedTable(
     "transcripts",
     ("video_id string", "segments bigint", "transcript string", "last_fetched_at timestamp"),
+    keys=("video_id",),
+)
+
+RATINGS = KeyedTable(
+    "ratings",
+    ("video_id string", "sentiment_rating string"),
+    keys=("video_id",),
+    is_live="sentiment_rating IS NOT NULL",
 )
-RATINGS = Table("ratings", ("video_id string", "sentiment_rating string"))
 
 
 def stream_transcripts(
@@ -38,10 +50,10 @@ def stream_transcripts(
     out_dir = out_dir or scratch_dir(spark, "streams")
     return store_recomputed(
         captions.track_lines(read_stream(spark, data_dir, SEGMENTS, files_per_batch)),
-        _line_history(spark, out_dir, TRANSCRIPT_LINES),
+        StreamTable(spark, out_dir, TRANSCRIPT_LINES),
         ["video_id"],
         captions.join_lines,
-        StreamTable(spark, out_dir, TRANSCRIPTS, ["video_id"]),
+        StreamTable(spark, out_dir, TRANSCRIPTS),
     )
 
 
@@ -57,10 +69,10 @@ def stream_sentiment_ratings(
     model = saved_sentiment_model(spark, data_dir, model_dir or out_dir)
     return store_recomputed(
         captions.track_lines(read_stream(spark, data_dir, SEGMENTS, files_per_batch)),
-        _line_history(spark, out_dir, RATED_LINES),
+        StreamTable(spark, out_dir, RATED_LINES),
         ["video_id"],
         partial(rate_lines, model=model),
-        StreamTable(spark, out_dir, RATINGS, ["video_id"], is_live="sentiment_rating IS NOT NULL"),
+        StreamTable(spark, out_dir, RATINGS),
     )
 
 
@@ -87,7 +99,3 @@ def rate_lines(lines: DataFrame, model: NaiveBayes) -> DataFrame:
         .join(texts, video)
         .select(*video, F.when(F.col("has_text"), predicted_rating()).alias("sentiment_rating"))
     )
-
-
-def _line_history(spark: SparkSession, out_dir: str, table: Table) -> StreamTable:
-    return StreamTable(spark, out_dir, table, captions.LINE_KEY, captions.DELIVERY_ORDER)

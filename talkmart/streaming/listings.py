@@ -9,19 +9,25 @@ from talkmart.functions.times import microseconds, utc_wall_clock
 from talkmart.operators.ingest.listings import is_valid_id
 from talkmart.operators.ingest.responses import is_success, parse_responses
 from talkmart.operators.relational.sequences import with_running_sums
-from talkmart.schemas import LISTINGS, RESPONSES, VIDEOS, Table
+from talkmart.schemas import LISTINGS, RESPONSES, VIDEOS
 from talkmart.sources.scratch import scratch_dir
 from talkmart.sources.tables import read_table
 from talkmart.streaming.runner import FILES_PER_BATCH, read_stream, run_batches, store_recomputed
-from talkmart.streaming.tables import StreamTable
+from talkmart.streaming.tables import KeyedTable, StreamTable
 
 _DAY_MICROS = microseconds(timedelta(days=1))
 
-NEW_VIDEOS = Table("new_videos", ("video_id string", "first_listed timestamp"))
+NEW_VIDEOS = KeyedTable(
+    "new_videos",
+    ("video_id string", "first_listed timestamp"),
+    keys=("video_id",),
+    wins_by=("-unix_micros(first_listed)",),
+)
 
-# Filed under the UTC day of the listings that a row bears on. A listing has no fetch_seq and no
-# outcome.
-LISTINGS_AND_CALLS = Table(
+# Rows are filed under the UTC day of the listings that they bear on, so a batch never brings up a
+# video's whole past. A listing has no fetch_seq and no outcome.
+_VIDEO_DAY = ("listing_day", "video_id")
+LISTINGS_AND_CALLS = KeyedTable(
     "listings_and_calls",
     (
         "listing_day date",
@@ -30,12 +36,15 @@ LISTINGS_AND_CALLS = Table(
         "fetch_seq bigint",
         "succeeded boolean",
     ),
+    keys=(*_VIDEO_DAY, "happened_at", "fetch_seq"),
+    wins_by=("succeeded",),
 )
-_VIDEO_DAY = ("listing_day", "video_id")
 
-UNANSWERED_LISTINGS = Table(
+UNANSWERED_LISTINGS = KeyedTable(
     "unanswered_listings",
     ("video_id string", "listed_at timestamp", "failed_calls bigint", "successes bigint"),
+    keys=("video_id", "listed_at"),
+    is_live="successes = 0",
 )
 
 
@@ -48,8 +57,7 @@ def stream_new_videos(
     """Queue the valid ids that are listed but not stored yet, with the time they first appeared."""
     stored = read_table(spark, data_dir, VIDEOS)
     listings = read_stream(spark, data_dir, LISTINGS, files_per_batch).where(is_valid_id())
-    out_dir = out_dir or scratch_dir(spark, "streams")
-    queue = StreamTable(spark, out_dir, NEW_VIDEOS, ["video_id"], ["-unix_micros(first_listed)"])
+    queue = StreamTable(spark, out_dir or scratch_dir(spark, "streams"), NEW_VIDEOS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         listed = batch.groupBy("video_id").agg(F.min("listed_at").alias("first_listed"))
@@ -87,12 +95,8 @@ def stream_unanswered_listings(
     )
 
     out_dir = out_dir or scratch_dir(spark, "streams")
-    history = StreamTable(
-        spark, out_dir, LISTINGS_AND_CALLS, [*_VIDEO_DAY, "happened_at", "fetch_seq"], ["succeeded"]
-    )
-    flagged = StreamTable(
-        spark, out_dir, UNANSWERED_LISTINGS, ["video_id", "listed_at"], is_live="successes = 0"
-    )
+    history = StreamTable(spark, out_dir, LISTINGS_AND_CALLS)
+    flagged = StreamTable(spark, out_dir, UNANSWERED_LISTINGS)
     stored = store_recomputed(events, history, _VIDEO_DAY, calls_after_listings, flagged)
     return stored.drop("successes")
 

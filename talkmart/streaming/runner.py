@@ -10,6 +10,9 @@ from talkmart.streaming.tables import StreamTable
 # Bounds the work of one micro-batch, and so what a failure can cost.
 FILES_PER_BATCH = 1000
 
+# With an interval such as "5 minutes" here, a stream keeps looking for new files until stopped.
+INTERVAL_SETTING = "spark.talkmart.streamInterval"
+
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """A table's files as a stream with its declared schema."""
@@ -21,8 +24,10 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
 def run_batches(
     stream: DataFrame, store: Callable[[DataFrame, int], None], table: StreamTable
 ) -> DataFrame:
-    """Hand all that has landed to ``store``, batch by batch, then stop and return ``table``."""
-    writer = stream.writeStream.foreachBatch(store).trigger(availableNow=True)
+    """Hand all that has landed to ``store``, batch by batch, and then return ``table``."""
+    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(store).trigger(**trigger)
     query = writer.start(checkpointLocation=table.checkpoint_dir)
     try:
         query.awaitTermination()

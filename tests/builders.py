@@ -71,11 +71,13 @@ def frame(spark: SparkSession, schema: Table | str, rows: Sequence[tuple]) -> Da
 
 
 def write_file(path: Path, table: Table, rows: Sequence[tuple]) -> None:
-    """Write rows as one Parquet file, without Spark."""
+    """Write rows as one Parquet file, which a running stream sees only once it is complete."""
     schema = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in table.types.items()})
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.rename(path)
 
 
 def write_folder(folder: Path, tables: Mapping[Table, Sequence[tuple]]) -> str:

@@ -1,22 +1,25 @@
 """Streams that get their rows out of order and twice, and that are stopped on the way."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from talkmart.catalog import JOBS
-from talkmart.schemas import LISTINGS, RESPONSES, SEGMENTS, Table
+from talkmart.schemas import LISTINGS, RESPONSES, SEGMENTS
 from talkmart.sources import files
-from talkmart.streaming import captions, responses, tables
-from talkmart.streaming.tables import StreamTable
+from talkmart.streaming import captions, listings, responses, runner, tables
+from talkmart.streaming.tables import KeyedTable, StreamTable
 from tests import awkward_data
 from tests.builders import december, frame, vid, write_file, write_folder
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.settings import temporary_settings
 from tests.test_jobs_against_sql import statement_of
 
 STREAMED = (LISTINGS, RESPONSES, SEGMENTS)
-COUNTS = Table("counts", ("key string", "count int"))
+COUNTS = KeyedTable("counts", ("key string", "count int"), keys=("key",), is_live="count > 0")
 
 
 @pytest.fixture
@@ -60,6 +63,23 @@ def test_a_stream_ends_like_the_batch_despite_stops(spark, data_dir, tmp_path, n
     assert_matches_sql(run(), statement_of(name), data_dir)
 
 
+def test_with_an_interval_a_stream_takes_up_files_that_land_later(spark, data_dir, tmp_path):
+    land(data_dir, 0)
+    interval = {runner.INTERVAL_SETTING: "100 milliseconds"}
+    with temporary_settings(spark, interval), ThreadPoolExecutor() as pool:
+        job = pool.submit(listings.stream_new_videos, spark, str(data_dir), str(tmp_path / "out"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            for delivery in (1, 2):
+                land(data_dir, delivery)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), statement_of("stream_new_videos"), data_dir)
+
+
 def test_a_rating_follows_corrections_and_goes_with_the_text(spark, data_dir, tmp_path):
     corrections = [("hope", ["Positive"]), ("loss", ["Negative"]), ("", [])]
     for day, (text, expected) in enumerate(corrections):
@@ -71,7 +91,7 @@ def test_a_rating_follows_corrections_and_goes_with_the_text(spark, data_dir, tm
 
 def test_rejected_responses_are_quarantined(spark, awkward_dir, tmp_path):
     responses.stream_video_upsert(spark, awkward_dir, str(tmp_path))
-    quarantine = StreamTable(spark, str(tmp_path), responses.REJECTED_RESPONSES, ["fetch_seq"])
+    quarantine = StreamTable(spark, str(tmp_path), responses.REJECTED_RESPONSES)
     expected = {
         "no_title": ["untitled", "bare"],
         "bad_date": ["nulls", "first", "old", "hour24"],
@@ -85,7 +105,7 @@ def test_rejected_responses_are_quarantined(spark, awkward_dir, tmp_path):
 
 def test_a_table_keeps_the_last_row_per_key_across_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "_COMPACT_AT", 3)
-    table = StreamTable(spark, str(tmp_path), COUNTS, ["key"], is_live="count > 0")
+    table = StreamTable(spark, str(tmp_path), COUNTS)
     assert table.read().isEmpty()
 
     expected = {}
@@ -95,3 +115,5 @@ def test_a_table_keeps_the_last_row_per_key_across_compaction(spark, tmp_path, m
         expected |= changes
         assert_rows(table.read(), [row for row in expected.items() if row[1] > 0])
     assert all("_full/" in path for path in table.read().inputFiles())
+    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+        StreamTable(spark, str(tmp_path), COUNTS).add_batch(0, frame(spark, COUNTS, []))
