@@ -45,6 +45,7 @@ _ALL_JOBS = (
     reports.uploads_per_week,
     reports.publication_calendar,
     reports.analytics_report,
+    reports.run_sql,
     dashboard.popularity_trend,
     dashboard.sentiment_trend,
     dashboard.speaker_trend,

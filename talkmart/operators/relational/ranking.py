@@ -26,11 +26,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return rows.groupBy(*keys).agg(latest).selectExpr(*columns)
 
 
-def top_k(rows: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows in the given order, with their ``position`` from 1."""
-    # Each task keeps its own best k, so the window sees k rows.
-    best = rows.orderBy(*order_by).limit(k)
-    return best.withColumn("position", F.row_number().over(Window.orderBy(*order_by)))
+def top_k(rows: DataFrame, highest: str, tie_break: str, k: int) -> DataFrame:
+    """The ``k`` rows with the ``highest`` non-null number, with their ``position`` from 1."""
+    # Each task keeps its own best k, and only the final k are gathered to be numbered.
+    best = rows.where(F.col(highest).isNotNull()).orderBy(F.desc(highest), tie_break).limit(k)
+    entry = F.struct(-F.col(highest), tie_break, F.struct("*").alias("row"))
+    in_order = best.agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
+    return in_order.select(F.posexplode("rows")).selectExpr("col.*", "pos + 1 AS position")
 
 
 def top_k_per_group(

@@ -25,7 +25,7 @@ def current_counters(
 
 def top_videos(current: DataFrame, counter: str, k: int) -> DataFrame:
     """The ``k`` rows of :func:`current_counters` with the highest counter; ties by video id."""
-    best = top_k(current, [F.desc(counter), "video_id"], k)
+    best = top_k(current, counter, "video_id", k)
     return best.select("position", "video_id", "title", counter, "published_date")
 
 

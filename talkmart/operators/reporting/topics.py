@@ -30,7 +30,7 @@ def topic_rows(videos: DataFrame, *columns: Column | str) -> DataFrame:
 def most_frequent_topics(videos: DataFrame, k: int) -> DataFrame:
     """The ``k`` topics on most videos; ties by topic."""
     counts = topic_rows(videos).groupBy("topic").agg(F.count("*").alias("videos"))
-    return top_k(counts, [F.desc("videos"), "topic"], k).select("topic", "position", "videos")
+    return top_k(counts, "videos", "topic", k).select("topic", "position", "videos")
 
 
 def topics_by_resonance(videos: DataFrame, min_rated: int) -> DataFrame:

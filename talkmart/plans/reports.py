@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmart.operators.reporting import standing
-from talkmart.schemas import CATEGORIES, FACTS, VIDEOS
+from talkmart.operators.warehouse.calendar import DEFAULT_CALENDAR
+from talkmart.schemas import CATEGORIES, DATES, FACTS, STAR_SCHEMA, VIDEOS
 from talkmart.sources.scratch import materialize, scratch_dir
-from talkmart.sources.tables import read_table, read_tables, write_tables
+from talkmart.sources.tables import has_table, read_table, read_tables, write_tables
 
 # How each published table appears in the report's summary: its item and its value.
 _SUMMARY_LINES = {
@@ -75,6 +76,15 @@ def analytics_report(
     return reduce(DataFrame.union, map(_summary_lines, answers, published))
 
 
+def run_sql(spark: SparkSession, data_dir: str, statement: str = "SHOW VIEWS") -> DataFrame:
+    """Answer a question of your own in Spark SQL, with the star schema as temporary views."""
+    present = [table for table in STAR_SCHEMA if has_table(spark, data_dir, table)]
+    stored = dict(zip(present, read_tables(spark, data_dir, *present), strict=True))
+    for table, rows in ({DATES: DEFAULT_CALENDAR.table(spark)} | stored).items():
+        rows.createOrReplaceTempView(table.name)
+    return spark.sql(statement)
+
+
 def _top_videos(spark: SparkSession, data_dir: str, counter: str, k: int) -> DataFrame:
     facts, videos = read_tables(spark, data_dir, FACTS, VIDEOS)
     return standing.top_videos(standing.current_counters(facts, videos, [counter]), counter, k)

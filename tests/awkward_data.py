@@ -68,6 +68,9 @@ FACTS = [
     fact(-5, "plain", 15, 50, previous_week_views=7, previous_week_likes=3),
     fact(2, "plain", 30, 0, previous_week_views=9, previous_week_likes=9),
     fact(1, "plain", 30, 70, popularity_score="Popular"),
+    fact(17, "plain", 98, 60),
+    fact(18, "plain", 99, 65),
+    fact(19, "hot", 99, 5),
     fact(3, "same", 23, 10),
     fact(4, "same", 26, 20, date_id=None),
     fact(5, "same", 27, 15, date_id=5845, category_id=99),

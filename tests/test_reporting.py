@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from talkmart.operators.reporting import standing, trends
-from talkmart.plans import dashboard, dashboard_sql, snapshots
+from talkmart.plans import dashboard, dashboard_sql, reports, snapshots
 from talkmart.schemas import VIDEOS
 from tests.builders import frame, video
 from tests.comparison import assert_matches_sql, assert_rows, open_duckdb, tuples
@@ -40,6 +40,14 @@ def test_the_category_filter_goes_by_the_latest_fact(spark, sample_dir):
     assert_matches_sql(chosen, expected, sample_dir)
 
 
+def test_own_sql_sees_the_star_schema(spark, awkward_dir):
+    statement = """
+        SELECT year, month, day, title FROM video_statistics_fact
+        JOIN date_dim USING (date_id) JOIN video_dim USING (video_id)
+        WHERE video_statistics_id = 3"""
+    assert_rows(reports.run_sql(spark, awkward_dir, statement), [(2020, 5, 17, "A title")])
+
+
 def test_topics_of_chosen_categories(spark, awkward_dir):
     leading = dashboard.topic_frequency(spark, awkward_dir, k=2, categories=[27])
     assert_rows(leading, [("talk", 1, 7), ("topic 0", 2, 7)])

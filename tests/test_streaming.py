@@ -40,7 +40,10 @@ def land(data_dir, delivery: int) -> None:
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_a_stream_ends_like_the_batch_despite_stops(spark, data_dir, tmp_path, name):
+def test_a_stream_ends_like_the_batch_despite_stops(spark, data_dir, tmp_path, monkeypatch, name):
+    # The days of a batch then fit into a filter and its hours do not.
+    monkeypatch.setattr(tables, "_MAX_FILTER_VALUES", 5)
+
     def run():
         return JOBS[name](spark, str(data_dir), str(tmp_path / "out"), files_per_batch=1)
 
