@@ -14,6 +14,7 @@ UNREADABLE = "unreadable"  # status 200 without valid JSON
 REFUSED = "refused"  # out of quota, or calling too fast
 FAILED = "failed"  # any other status, or none after a timeout
 
+_OK = 200
 _REFUSAL_STATUSES = (403, 429)
 
 # Stands in for an absent publication time or duration.
@@ -31,12 +32,12 @@ METADATA_COLUMNS = (
 )
 
 # The API quotes its numbers, so every leaf is a string.
-_BODY_SCHEMA = """struct<items: array<struct<
+_ITEM_SCHEMA = """struct<
     snippet: struct<
         title: string, description: string, publishedAt: string, categoryId: string,
         tags: array<string>>,
     contentDetails: struct<duration: string>,
-    statistics: struct<viewCount: string, likeCount: string, commentCount: string>>>>"""
+    statistics: struct<viewCount: string, likeCount: string, commentCount: string>>"""
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -58,30 +59,24 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     status = F.col("status_code")
     outcome = (
         F.when(status.isin(*_REFUSAL_STATUSES), REFUSED)
-        .when(~status.eqNullSafe(200), FAILED)
-        .when(~_is_valid_json(), UNREADABLE)
-        .when(F.array_size("parsed.body.items") > 0, SUCCESS)
+        .when(~status.eqNullSafe(_OK), FAILED)
+        .when(~F.col("is_json"), UNREADABLE)
+        .when(F.col("has_item"), SUCCESS)
         .otherwise(EMPTY)
     )
-
-    def item(path: str) -> Column:
-        return F.expr(f"get(parsed.body.items, 0).{path}")
-
-    # Filters cannot be pushed through a generator. Through a projection they would be, each with
-    # its own copy of from_json, and every body would be parsed several times.
-    parsed = F.explode(F.array(F.when(status == 200, _parse_body()))).alias("parsed")
-    return responses.select("*", parsed).select(
+    not_available = F.lit(_NOT_AVAILABLE)
+    return _with_first_item(responses).select(
         *responses.columns,
         outcome.alias("outcome"),
-        item("snippet.title").alias("title"),
-        item("snippet.description").alias("description"),
-        F.coalesce(item("snippet.publishedAt"), F.lit(_NOT_AVAILABLE)).alias("published_at"),
-        parse_counter(item("snippet.categoryId")).alias("category_id"),
-        join_tags(item("snippet.tags")).alias("tags"),
-        F.coalesce(item("contentDetails.duration"), F.lit(_NOT_AVAILABLE)).alias("duration"),
-        parse_counter(item("statistics.viewCount")).alias("views"),
-        parse_counter(item("statistics.likeCount")).alias("likes"),
-        parse_counter(item("statistics.commentCount")).alias("comments"),
+        "item.snippet.title",
+        "item.snippet.description",
+        F.coalesce("item.snippet.publishedAt", not_available).alias("published_at"),
+        parse_counter(F.col("item.snippet.categoryId")).alias("category_id"),
+        join_tags("item.snippet.tags").alias("tags"),
+        F.coalesce("item.contentDetails.duration", not_available).alias("duration"),
+        parse_counter(F.col("item.statistics.viewCount")).alias("views"),
+        parse_counter(F.col("item.statistics.likeCount")).alias("likes"),
+        parse_counter(F.col("item.statistics.commentCount")).alias("comments"),
     )
 
 
@@ -100,17 +95,28 @@ def last_success_and_failures(parsed: DataFrame) -> DataFrame:
     return latest_per_key(calls, ["video_id", "failure"], ["fetch_seq"]).drop("failure")
 
 
-def _parse_body() -> Column:
+def _with_first_item(responses: DataFrame) -> DataFrame:
+    """Add ``is_json``, ``has_item`` and the first ``item`` of each body under status 200."""
     # from_json stops at the end of the first value and overlooks whatever follows. Inside this
     # envelope, "complete" is reached only if the body is one whole value.
-    envelope = F.concat(F.lit('{"body": '), F.col("body"), F.lit(', "complete": true}'))
-    schema = f"body {_BODY_SCHEMA}, complete boolean, unfit string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
-
-
-def _is_valid_json() -> Column:
-    # "unfit" is set by broken syntax, but also by a field of an unexpected type, which only makes
-    # that field null. These few bodies are parsed again, without a schema, to tell the two apart.
-    unfit = F.col("parsed.unfit")
-    has_sound_syntax = unfit.isNull() | F.try_parse_json(unfit).isNotNull()
-    return F.col("parsed.complete").isNotNull() & has_sound_syntax
+    envelope = F.concat(F.lit('{"body": '), "body", F.lit(', "complete": true}'))
+    schema = f"body struct<items: array<{_ITEM_SCHEMA}>>, complete boolean, unfit string"
+    parsed = F.when(F.col("status_code") == _OK, F.from_json(envelope, schema, _STRICT_JSON))
+
+    # "unfit" holds the text after broken syntax, but also after a value of an unexpected type,
+    # which must not spoil the rest. These few bodies are parsed again, without a schema.
+    unfit = "try_parse_json(parsed.unfit)"
+
+    def unfit_item(data_type: str) -> str:
+        return f"try_variant_get({unfit}, '$.body.items[0]', '{data_type}')"
+
+    columns = {
+        "is_json": f"parsed.complete IS TRUE AND (isnull(parsed.unfit) OR isnotnull({unfit}))",
+        "has_item": f"array_size(parsed.body.items) > 0 OR isnotnull({unfit_item('variant')})",
+        "item": f"coalesce(get(parsed.body.items, 0), {unfit_item(_ITEM_SCHEMA)})",
+    }
+    # Filters cannot be pushed through a generator. Through a projection they would be, each with
+    # its own copy of from_json, and every body would be parsed several times.
+    return responses.withColumn("parsed", F.explode(F.array(parsed))).withColumns(
+        {name: F.expr(expression) for name, expression in columns.items()}
+    )

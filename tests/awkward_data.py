@@ -120,7 +120,7 @@ _BODIES = {
     "late": body(publishedAt="2026-01-01T00:00:00Z", categoryId="99"),
     "nextyear": body(publishedAt="2026-01-01T00:00:00Z"),
     "category": body(categoryId="99"),
-    "twoitems": body()[:-2] + ', {"snippet": {"title": "Second"}}]}',
+    "twoitems": body()[:-2] + ', {"snippet": {"title": "Second"}}, "no item"]}',
     "bare": '\n {"items": [{}], "more": {"items": []}} ',
     "noitems": '{"items": []}',
     "object": '{"items": {"snippet": {"title": "Not in a list"}}}',
