@@ -55,6 +55,9 @@ def import_csv(
     """
     found = csv_files.infer_column_types(spark, data_dir)
     target = _IMPORTABLE.get(table) or Table.of(table, {"row_id": "bigint"} | found)
+    absent = [name for name in target.columns if name not in ("row_id", *found)]
+    if absent:
+        raise ValueError(f"The files in {data_dir} lack the columns {', '.join(absent)}.")
     layout = Table.of(table, {name: target.types.get(name, "string") for name in found})
     records = csv_files.read_untidy_csv(spark, data_dir, layout)
     numbered = records.withColumn("row_id", F.monotonically_increasing_id())
@@ -96,14 +99,15 @@ def publish_to_database(spark: SparkSession, data_dir: str, check_rerun: bool =
     return videos.join(counters, "video_id", "left").fillna({"snapshots": 0})
 
 
-def extract_from_database(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
+def extract_from_database(spark: SparkSession, data_dir: str, publish: bool = False) -> DataFrame:
     """Read every snapshot with its video's title and publication time from the database.
 
-    Unless ``publish`` is off, the two tables are first placed there from ``data_dir``. Only the
-    columns that are needed leave the database, and Spark does the join.
+    A new embedded database first gets the two tables from ``data_dir``. A configured one is only
+    read, unless ``publish`` asks for the same. Just the needed columns leave the database, and
+    Spark does the join.
     """
     database = Database.from_settings(spark)
-    if publish:
+    if publish or database.is_new:
         database.publish({table: read_table(spark, data_dir, table) for table in (VIDEOS, FACTS)})
     columns = [FACT_ID, "video_id", "total_views", "total_likes"]
     # Stored, because the join looks at the facts twice and the database should serve them once.

@@ -40,17 +40,19 @@ class Database:
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
+    is_new: bool = False
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Self:
-        """The database that the session's settings name, or else an embedded one."""
+        """The database that the session's settings name, or else a new embedded one."""
         configured = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        fallback = {} if "url" in configured else _embedded_database(spark)
-        return cls(spark, _DEFAULT_OPTIONS | fallback | configured)
+        if "url" in configured:
+            return cls(spark, _DEFAULT_OPTIONS | configured)
+        return cls(spark, _DEFAULT_OPTIONS | _embedded_database(spark) | configured, is_new=True)
 
     def publish(self, tables: Mapping[Table, DataFrame]) -> None:
         """Replace the rows of the given tables, creating those that are absent."""

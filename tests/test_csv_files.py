@@ -64,6 +64,8 @@ def test_a_declared_table_takes_its_columns_by_name(spark, ratings_csv, tmp_path
     exchange.import_csv(spark, ratings_csv, str(tmp_path), LABELLED_TRANSCRIPTS.name)
     imported = read_table(spark, str(tmp_path), LABELLED_TRANSCRIPTS)
     assert_rows(imported, [(0, "so\ngood", 1), (1, "42", None)])
+    with pytest.raises(ValueError, match="lack the columns title, tags"):
+        exchange.import_csv(spark, ratings_csv, table="raw_metadata")
 
 
 def test_types_are_inferred_past_missing_values(spark, ratings_csv):

@@ -26,7 +26,7 @@ def test_publishing_twice_leaves_one_exact_copy(spark, database, awkward_dir):
     for table in (CATEGORIES, DEPLOYS, VIDEOS, FACTS):
         assert_rows(database.read_published(table), awkward_data.TABLES[table])
 
-    extracted = exchange.extract_from_database(spark, "unused", publish=False)
+    extracted = exchange.extract_from_database(spark, "unused")
     assert_matches_sql(extracted, exchange_sql.EXTRACT_FROM_DATABASE, awkward_dir)
 
 

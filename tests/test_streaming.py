@@ -43,6 +43,7 @@ def land(data_dir, delivery: int) -> None:
 def test_a_stream_ends_like_the_batch_despite_stops(spark, data_dir, tmp_path, monkeypatch, name):
     # The days of a batch then fit into a filter and its hours do not.
     monkeypatch.setattr(tables, "_MAX_FILTER_VALUES", 5)
+    monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
 
     def run():
         return JOBS[name](spark, str(data_dir), str(tmp_path / "out"), files_per_batch=1)
@@ -106,17 +107,20 @@ def test_rejected_responses_are_quarantined(spark, awkward_dir, tmp_path):
     assert_rows(with_body.select("video_id", "reason"), [*rows, ("short", "bad_id")])
 
 
-def test_a_table_keeps_the_last_row_per_key_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_COMPACT_AT", 3)
+def test_a_table_keeps_the_last_row_per_key_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
     table = StreamTable(spark, str(tmp_path), COUNTS)
     assert table.read().isEmpty()
 
+    batches = [{"a": 5, "b": 1}, {"a": 2}, {"b": 0}, {"c": 1}, {"b": 4, "a": 0}, {"c": 3}]
     expected = {}
-    for batch_id, changes in enumerate([{"a": 5, "b": 1}, {"a": 2}, {"b": 0}, {"c": 1}, {"b": 4}]):
+    for batch_id, changes in enumerate(batches):
         table.add_batch(batch_id, frame(spark, COUNTS, list(changes.items())))
         table.add_batch(batch_id, frame(spark, COUNTS, [("delivered again", 1)]))
         expected |= changes
         assert_rows(table.read(), [row for row in expected.items() if row[1] > 0])
-    assert all("_full/" in path for path in table.read().inputFiles())
+    read_from = {path.split("/")[-3].split("_")[-1] for path in table.read().inputFiles()}
+    assert read_from == {"merged-from-1", "merged-from-5"}
+
     with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
         StreamTable(spark, str(tmp_path), COUNTS).add_batch(0, frame(spark, COUNTS, []))
