@@ -1,5 +1,6 @@
 """The few file system calls that DataFrames do not offer, on any storage that Hadoop supports."""
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -42,8 +43,21 @@ def create_folder(spark: SparkSession, path: str) -> str:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if the path is taken."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and fail if the path is taken."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made, with all that it holds."""
     file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def delete_at_exit(spark: SparkSession, path: str) -> None:

@@ -1,12 +1,18 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmart.sources import files
 
+# The copies that the innermost scratch_scope will remove.
+_scoped_copies: ContextVar[list[str] | None] = ContextVar("scoped_copies", default=None)
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach."""
@@ -17,15 +23,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, store them in the shared folder and return the stored copy.
 
     Unlike a cache, the copy outlives any executor, readers scan only the columns that they use,
-    and Spark knows its real size when it picks a join strategy. It ends with the application.
+    and Spark knows its real size when it picks a join strategy. It ends with the enclosing
+    :func:`scratch_scope` or, outside of one, with the application.
     """
     spark = rows.sparkSession
     path = scratch_dir(spark, "step")
+    if (copies := _scoped_copies.get()) is not None:
+        copies.append(path)
     rows.write.parquet(path)
     files.delete_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that :func:`materialize` makes within the block when the block ends."""
+    copies: list[str] = []
+    outer = _scoped_copies.set(copies)
+    try:
+        yield
+    finally:
+        _scoped_copies.reset(outer)
+        for path in copies:
+            files.delete(spark, path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
