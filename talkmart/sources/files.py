@@ -38,6 +38,12 @@ def create_folder(spark: SparkSession, path: str) -> str:
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+    return uri_of(spark, path)
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
