@@ -27,7 +27,8 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[sl
     texts = pc.fill_null(texts, "") if texts.null_count else texts
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     for first, end in pairwise(run_offsets(starts // block_bytes).tolist()):
-        yield slice(first, end), texts[first:end].cast(pa.large_string())
+        # A copy, because Arrow's string kernels misread a slice that has been cast.
+        yield slice(first, end), pa.concat_arrays([texts[first:end]]).cast(pa.large_string())
 
 
 def map_blocks(
