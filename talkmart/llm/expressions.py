@@ -52,10 +52,12 @@ def merge_spans(spans: Column) -> Column:
         return F.struct(start.alias("start"), end.alias("end"))
 
     def unite(ordered: Column, reach: Column) -> Column:
-        starts = F.filter(ordered["start"], lambda at, i: (i == 0) | (at > F.get(reach, i - 1)))
-        ends = F.filter(
-            reach, lambda at, i: F.coalesce(F.get(ordered, i + 1)["start"] > at, F.lit(True))
-        )
+        def gap_before(i: Column) -> Column:
+            is_inside = i.between(1, F.size(ordered) - 1)
+            return F.when(is_inside, ordered[i]["start"] > reach[i - 1]).otherwise(True)
+
+        starts = F.filter(ordered["start"], lambda _, i: gap_before(i))
+        ends = F.filter(reach, lambda _, i: gap_before(i + 1))
         return F.zip_with(starts, ends, span)
 
     return let(

@@ -119,26 +119,28 @@ def peak_entropy(candidate: Column, alphabet: str, window: int = WINDOW) -> Colu
     def state(counts: Column, weight: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), weight.alias("weight"), least.alias("least"))
 
-    def slide(now: Column, entering: Column, leaving: Column, is_full: Column) -> Column:
+    def slide(now: Column, symbols: Column, at: Column) -> Column:
+        entering, leaving = symbols[at], F.when(at >= window, symbols[at - window])
+
         def stays(count: Column, symbol: Column) -> Column:
             return count - symbol.eqNullSafe(leaving).cast("int")
 
         weight = (
             now["weight"]
-            - F.coalesce(rise_from[now["counts"][leaving] - 1], F.lit(0.0))
+            - F.when(at >= window, rise_from[now["counts"][leaving] - 1]).otherwise(0.0)
             + rise_from[stays(now["counts"][entering], entering)]
         )
         counts = F.transform(
             now["counts"],
             lambda count, symbol: stays(count, symbol) + (symbol == entering).cast("int"),
         )
-        return state(counts, weight, F.when(is_full, F.least(now["least"], weight)))
+        return state(counts, weight, F.when(at >= window - 1, F.least(now["least"], weight)))
 
     def scan(symbols: Column) -> Column:
         return F.aggregate(
             indexes(F.size(symbols)),
             state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double")),
-            lambda now, at: slide(now, symbols[at], F.get(symbols, at - window), at >= window - 1),
+            lambda now, at: slide(now, symbols, at),
             lambda last: F.round(math.log2(window) - last["least"] / window, 9),
         )
 
