@@ -65,7 +65,8 @@ ALLOW_LIST = (
     # Numbers, and words or names in one case.
     r"^(?:[0-9+/_-]++|[a-z+/_-]++|[A-Z+/_-]++)$",
     # Identifiers, paths and slugs that consist of words and short numbers.
-    r"^(?:[A-Z]?[a-z]{3,}+|[0-9]{1,8}+|[+/_-]|(?<![^+/_-])(?:[a-z]{1,2}|[A-Z]++)(?=[0-9]?[+/_-]))++$",
+    r"^(?:[A-Za-z][a-z]{2,}+|[0-9]{1,8}+|[+/_-]"
+    r"|(?<![^+/_-])(?:[a-z]{1,2}|[A-Z]++)(?=[0-9]?[+/_-]))++$",
     # UUIDs.
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     # Integrity hashes of web resources.
