@@ -56,7 +56,8 @@ def sketch(text: Column, width: int = WIDTH) -> Column:
 def compare_fingerprints(old: Column, new: Column) -> Column:
     """As :func:`compare`, from two stored fingerprints of the same width alone.
 
-    It is null where the difference is too large for that width.
+    It is null where the difference is too large for that width or, rarely, where two paragraphs of
+    it share all their cells.
     """
     return let(F.array(_parsed(old), _parsed(new)), _difference)
 
