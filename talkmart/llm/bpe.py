@@ -7,7 +7,6 @@ are read as U+FFFD. Nothing is shuffled.
 
 import base64
 import heapq
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path

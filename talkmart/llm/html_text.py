@@ -22,7 +22,8 @@ from talkmart.llm.text_blocks import map_blocks
 # The line ends that an element needs before and after it.
 _MARGINS = {
     **dict.fromkeys(BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}, 1),
-    **dict.fromkeys(HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}, 2),
+    **dict.fromkeys(HEADINGS | LISTS, 2),
+    **dict.fromkeys(("blockquote", "dl", "figure", "hr", "p", "pre", "table"), 2),
 }
 _INDENTED = ("blockquote", "dd")
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row")

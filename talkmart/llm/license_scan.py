@@ -79,9 +79,11 @@ def _gram(size: int) -> list[Column]:
     return [F.col("ahead")[f"word_{n}"] for n in range(size)]
 
 
-def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
-    listed = F.array(*(F.struct(*map(F.lit, (one.label, one.exact, one.text))) for one in templates))
-    listed = listed.cast("array<struct<label:string, exact:boolean, text:string>>")
+def _template_grams(
+    spark: SparkSession, templates: Sequence[Template], gram_words: int
+) -> DataFrame:
+    literals = (F.struct(*map(F.lit, (one.label, one.exact, one.text))) for one in templates)
+    listed = F.array(*literals).cast("array<struct<label:string, exact:boolean, text:string>>")
     worded = (
         spark.range(1, numPartitions=1)
         .select(F.posexplode(listed).alias("template", "own"))

@@ -7,7 +7,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from talkmart.llm.arrays import owners, run_offsets
+from talkmart.llm.arrays import owners
 from talkmart.llm.text_blocks import NOT_BLANK, Words, byte_slices
 
 _PROSE_MARKS = ".,;:'\"()-"

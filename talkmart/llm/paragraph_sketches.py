@@ -80,8 +80,8 @@ def compare(old: Column, new: Column) -> Column:
                 wider = let(width, lambda cells: _table(version["digests"], cells))
                 return F.when(number == 0, _parsed(version["fingerprint"])).otherwise(wider)
 
-            may_fit = width * _ROWS > least_difference
-            return F.coalesce(result, F.when(may_fit, let(F.transform(both, table_of), _difference)))
+            difference = let(F.transform(both, table_of), _difference)
+            return F.coalesce(result, F.when(width * _ROWS > least_difference, difference))
 
         return F.aggregate(indexes(F.lit(_ATTEMPTS)), F.lit(None).cast(_DIFFERENCE), attempt)
 

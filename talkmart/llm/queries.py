@@ -37,7 +37,8 @@ _HELD_OUT_FOLD = 2
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words stand in ten-word passages of the benchmark, and where."""
-    docs, benchmark = read_spread(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, BENCHMARK)
+    docs = read_spread(spark, data_dir, DOCUMENTS)
+    benchmark = read_table(spark, data_dir, BENCHMARK)
     return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -50,7 +51,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """Each document's number of BPE tokens, with digests of their ids and of what they decode to."""
+    """Each document's number of BPE tokens, with digests of their ids and their decoding."""
     docs = read_spread(spark, data_dir, DOCUMENTS)
     return tokenize(docs, ranks_path).drop("token_ids")
 

@@ -14,7 +14,7 @@ empty URL reads back as null.
 """
 
 from collections.abc import Iterator
-from datetime import UTC, datetime
+from datetime import datetime
 from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from talkmart.functions.times import as_utc
 from talkmart.llm import warc_records
 from talkmart.llm.expressions import or_empty
 from talkmart.llm.seekable_zstd import FrameReader, FrameWriter
@@ -65,7 +66,7 @@ def write_archive(
     spark = pages.sparkSession
     ship_package(spark)
     uri, schema = files.create_folder(spark, folder), _arrow_schema(INDEX.schema)
-    date = f"{captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at:%Y-%m-%dT%H:%M:%SZ}"
+    date = f"{as_utc(captured_at):%Y-%m-%dT%H:%M:%SZ}"
 
     def write_bundle(waiting: Iterator[dict]) -> pa.RecordBatch:
         name, entries = f"{uuid4().hex}.warc.zst", []

@@ -98,7 +98,8 @@ def test_parcels_keep_any_numbers():
 def test_the_smoothing_is_a_distribution_in_every_context():
     model = PlainModel(zipf_texts(0, 100), rounded=False)
     for context in [(START, START), ("w1", "w1"), (RARE, "w2"), ("unseen", "w1"), ("a", "b")]:
-        assert sum(10 ** model.predict(context, token) for token in model.masses) == pytest.approx(1)
+        total = sum(10 ** model.predict(context, token) for token in model.masses)
+        assert total == pytest.approx(1)
 
 
 def test_many_shards_and_a_small_vocabulary_on_odd_rows(spark, as_if_large, tmp_path, monkeypatch):

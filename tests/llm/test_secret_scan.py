@@ -17,7 +17,8 @@ from tests.comparison import assert_rows
 from tests.llm import corpus
 
 RANDOM_KEY = "q7Zp2XwL9vKd4RtB8nYc1HsM6fGj3AeU"
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {
     "assign": (re.compile(ASSIGNMENT, re.ASCII | re.IGNORECASE), 2, 12),
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),

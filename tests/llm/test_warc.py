@@ -32,8 +32,8 @@ def digest_of(html: str | None) -> str:
 @pytest.fixture
 def archive(spark, tmp_path) -> Path:
     """A hundred different pages in small frames of one bundle."""
-    pages = pages_of(spark, [(n, f"http://example.com/{n}", corpus.prose(n, 50)) for n in range(100)])
-    warc.write_archive(pages, str(tmp_path / "an archive"), AS_OF, frame_bytes=4000)
+    rows = [(n, f"http://example.com/{n}", corpus.prose(n, 50)) for n in range(100)]
+    warc.write_archive(pages_of(spark, rows), str(tmp_path / "an archive"), AS_OF, frame_bytes=4000)
     return tmp_path / "an archive"
 
 
