@@ -20,7 +20,6 @@ from talkmart.operators.clustering.scaling import SCALER, Scaler, scaled_name
 from talkmart.operators.clustering.seeding import starting_centres
 from talkmart.operators.warehouse.snapshots import join_per_video
 from talkmart.schemas import Table
-from talkmart.session import run_concurrently
 from talkmart.sources.tables import literal_table, read_table, write_tables
 from talkmart.sources.versions import latest_version, new_version
 
@@ -72,18 +71,14 @@ STARTER_MODEL = PopularityModel(
 
 
 def split_in_two(
-    points: DataFrame, features: Sequence[str], key: str, seed: int = SEED
+    points: DataFrame, features: Sequence[str], key: str, seed: int = SEED, mean_year: float = 0.0
 ) -> kmeans.Clustering:
     """Cluster standardized points into an older cluster 0 and a more recent cluster 1.
 
     With long-tailed counters, a random start can end with a few outliers as one cluster. So a
-    second fit starts from a split at the mean year, and the tighter of the two wins.
+    second fit starts from a split at the scaled ``mean_year``, and the tighter of the two wins.
     """
-    [drawn_start], mean_year = run_concurrently(
-        points.sparkSession,
-        lambda: starting_centres(points, features, key, [2], seed),
-        lambda: points.agg(F.avg(SCALED_YEAR)).first()[0] or 0.0,
-    )
+    [drawn_start] = starting_centres(points, features, key, [2], seed)
     year = list(features).index(SCALED_YEAR)
     year_start = np.zeros((2, len(features)))
     year_start[:, year] = (mean_year - 1, mean_year + 1)
@@ -116,7 +111,13 @@ def label_facts(
     facts: DataFrame, videos: DataFrame, model: PopularityModel, as_of: datetime
 ) -> DataFrame:
     """The fact table with each video labelled by its latest fact that has all features."""
+    return apply_labels(facts, label_videos(facts, videos, model, as_of))
+
+
+def label_videos(
+    facts: DataFrame, videos: DataFrame, model: PopularityModel, as_of: datetime
+) -> DataFrame:
+    """The features and the label of each video's latest fact that has all features."""
     # Zero views are all that can keep a single fact from being scored, so it is enough to score
     # one fact per video.
-    scorable = current_features(facts.where(F.col("total_views") != 0), videos, as_of)
-    return apply_labels(facts, model.label(scorable))
+    return model.label(current_features(facts.where(F.col("total_views") != 0), videos, as_of))

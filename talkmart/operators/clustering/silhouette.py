@@ -25,6 +25,7 @@ from talkmart.operators.clustering.seeding import draw_points
 _LANDMARKS = 64
 _INNERMOST_RADIUS = 2.0**-10
 
+# The cells are sent to every task. A cluster has a few hundred, so this allows some 200 clusters.
 _MAX_CELLS = 100_000
 _ROUNDING_NOISE = 1e-12
 
@@ -35,7 +36,8 @@ _BLOCK_ROWS = 128
 def mean_silhouette(points: DataFrame, features: Sequence[str], label: str, key: str) -> DataFrame:
     """One row: ``points``, ``clusters`` and ``silhouette``, which is null below two clusters.
 
-    ``points`` is a stored table without nulls in which ``key`` is unique.
+    ``points`` is a stored table without nulls in which ``key`` is unique. With more clusters than
+    a task can hold the cells of, a ``ValueError`` is raised instead of leaving any out.
     """
     cells = _summarize(points, features, label, key)
     if len(cells) < 2:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from talkmart.operators.clustering import charts, kmeans
+from talkmart.operators.clustering import charts, kmeans, silhouette
 from talkmart.operators.clustering.features import EXPLORATORY_FEATURES, POPULARITY_FEATURES
 from talkmart.operators.clustering.model import STARTER_MODEL, PopularityModel
 from talkmart.operators.clustering.scaling import Scaler
@@ -96,6 +96,22 @@ def test_two_groups_on_a_line(spark):
     assert_rows(mean_silhouette(points, ["x"], "label", "x"), [(4, 2, (3.5 / 4.5 + 2.5 / 3.5) / 2)])
 
 
+@pytest.mark.parametrize("seed", [1, 2, 42])
+def test_a_small_remote_group_gets_a_cluster_of_its_own(spark, seed):
+    x = np.random.default_rng(0).normal(size=(20_000, 4))
+    x[:10] += 20
+    points = spark.createDataFrame(pd.DataFrame(x, columns=list("abcd")).reset_index())
+    starts = starting_centres(points, list("abcd"), "index", [6], seed)
+    [fit] = kmeans.refine(points, list("abcd"), starts, max_iterations=3)
+    assert 10 in fit.members
+
+
+def test_the_silhouette_refuses_more_clusters_than_it_can_summarize(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "_MAX_CELLS", 3)
+    with pytest.raises(ValueError, match="too many different values"):
+        mean_silhouette(frame(spark, "x double, label string", LINE), ["x"], "label", "x")
+
+
 def test_a_tie_goes_to_the_lower_cluster_and_a_null_to_none(spark):
     points = frame(spark, "x double", [(1.0,), (1.5,), (None,)])
     assigned = kmeans.with_nearest_centre(points, ["x"], [[0], [2]])
@@ -136,14 +152,22 @@ def test_labels_do_not_depend_on_partitioning(spark, sample_dir, request):
     assert_rows(clustering.cluster_all_features(spark, sample_dir), once)
 
 
-def test_clustering_on_all_features(spark, data_dir):
+def test_clustering_on_all_features(spark, data_dir, tmp_path):
     rows = complete_rows(data_dir, CLEAN_AND_FEATURIZE)
-    result = in_key_order(clustering.cluster_all_features(spark, data_dir))
+    result = in_key_order(clustering.cluster_all_features(spark, data_dir, str(tmp_path)))
     shown = ["row_id", "views", "published_year"]
     assert result[shown].to_numpy().tolist() == rows[shown].to_numpy().tolist()
     to_mean = assert_good_split(standardized(rows[TWELVE]), rows.published_year, result.popularity)
     np.testing.assert_allclose(result.distance, to_mean, atol=1e-6)
 
+    written = pd.concat(map(pd.read_csv, tmp_path.glob("clustered_rows.csv/part-*")))
+    written = written.sort_values("row_id", ignore_index=True)
+    np.testing.assert_allclose(written.filter(like="z_"), standardized(rows[TWELVE]), atol=1e-9)
+    model = PopularityModel.load(spark, f"{tmp_path}/exploratory_model")
+    nearest = distances(standardized(rows[TWELVE]), np.array(model.centres)).argmin(axis=1)
+    assert (written.popularity == result.popularity).all()
+    assert (nearest == (result.popularity == "Popular")).all()
+
 
 def test_the_exploratory_charts_describe_the_exploratory_clusters(spark, sample_dir, tmp_path):
     x = standardized(complete_rows(sample_dir, CLEAN_AND_FEATURIZE)[TWELVE])
