@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmart.functions.times import date_parts
+from talkmart.schemas import DATES
+from talkmart.sources.tables import has_table, read_table
 
 
 @dataclass(frozen=True)
@@ -23,9 +25,17 @@ class Calendar:
 
     @classmethod
     def from_table(cls, dates: DataFrame) -> Self:
-        """The calendar that a stored dimension table was made from."""
+        """The calendar that a stored dimension table was made from; the default if it is empty."""
         day = F.make_date("year", "month", "day")
-        return cls(*dates.agg(F.min(day), F.max(day)).first())
+        first_day, last_day = dates.agg(F.min(day), F.max(day)).first()
+        return cls(first_day, last_day) if first_day else cls()
+
+    @classmethod
+    def stored_in(cls, spark: SparkSession, folder: str) -> Self:
+        """The calendar of a folder's tables: its ``date_dim``, or the default if it has none."""
+        if has_table(spark, folder, DATES):
+            return cls.from_table(read_table(spark, folder, DATES))
+        return cls()
 
     @property
     def days(self) -> int:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkmart.defaults import AS_OF
 from talkmart.operators.warehouse import audit, history, snapshots
+from talkmart.operators.warehouse.calendar import Calendar
 from talkmart.schemas import CATEGORIES, DEPLOYS, FACTS, VIDEOS
-from talkmart.sources.scratch import scratch_dir
+from talkmart.sources.scratch import materialize, scratch_dir
 from talkmart.sources.tables import read_tables, write_table
 
 _PREVIOUS_WEEK_COLUMNS = (
@@ -32,7 +33,7 @@ def backfill_previous_week(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Repair the previous-week counters of all loads, and tell which facts ``changed``."""
-    repaired = history.backfill(*read_tables(spark, data_dir, FACTS, DEPLOYS))
+    repaired = materialize(history.backfill(*read_tables(spark, data_dir, FACTS, DEPLOYS)))
     write_table(repaired, out_dir or scratch_dir(spark, "backfill"), FACTS)
     return repaired.select(*_PREVIOUS_WEEK_COLUMNS, "changed")
 
@@ -57,8 +58,9 @@ def warehouse_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     videos, facts, deploys, categories = read_tables(
         spark, data_dir, VIDEOS, FACTS, DEPLOYS, CATEGORIES
     )
+    calendar = Calendar.stored_in(spark, data_dir)
     violations = write_table(
-        audit.find_violations(videos, facts, deploys, categories),
+        audit.find_violations(videos, facts, deploys, categories, calendar),
         out_dir or scratch_dir(spark, "audit"),
         "violations",
     )

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmart.operators.reporting import standing
-from talkmart.operators.warehouse.calendar import DEFAULT_CALENDAR
+from talkmart.operators.warehouse.calendar import DEFAULT_CALENDAR, Calendar
 from talkmart.schemas import CATEGORIES, DATES, FACTS, STAR_SCHEMA, VIDEOS
 from talkmart.sources.scratch import materialize, scratch_dir
 from talkmart.sources.tables import has_table, read_table, read_tables, write_tables
@@ -53,7 +53,8 @@ def uploads_per_week(spark: SparkSession, data_dir: str, iso_year: bool = False)
 
 def publication_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publications on every day of the calendar, quiet days included, for a heat map."""
-    return standing.publications_per_day(read_table(spark, data_dir, VIDEOS))
+    videos = read_table(spark, data_dir, VIDEOS)
+    return standing.publications_per_day(videos, Calendar.stored_in(spark, data_dir))
 
 
 def analytics_report(
@@ -64,7 +65,8 @@ def analytics_report(
     Returns the published tables in short, as lines of ``section``, ``item`` and ``value``.
     """
     facts, videos = read_tables(spark, data_dir, FACTS, VIDEOS)
-    current = materialize(standing.current_counters(facts, videos, ["total_likes", "total_views"]))
+    counters, calendar = ["total_likes", "total_views"], Calendar.stored_in(spark, data_dir)
+    current = materialize(standing.current_counters(facts, videos, counters, calendar))
     answers = {
         "top_liked": standing.top_videos(current, "total_likes", k),
         "top_viewed": standing.top_videos(current, "total_views", k),
@@ -87,7 +89,9 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str = "SHOW VIEWS") -
 
 def _top_videos(spark: SparkSession, data_dir: str, counter: str, k: int) -> DataFrame:
     facts, videos = read_tables(spark, data_dir, FACTS, VIDEOS)
-    return standing.top_videos(standing.current_counters(facts, videos, [counter]), counter, k)
+    calendar = Calendar.stored_in(spark, data_dir)
+    current = standing.current_counters(facts, videos, [counter], calendar)
+    return standing.top_videos(current, counter, k)
 
 
 def _summary_lines(section: str, table: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkmart.defaults import AS_OF
 from talkmart.operators.warehouse import deploys, history, snapshots
+from talkmart.operators.warehouse.calendar import Calendar
 from talkmart.schemas import CATEGORIES, DEPLOYS, FACTS, VIDEOS
 from talkmart.sources.scratch import scratch_dir
 from talkmart.sources.tables import read_table, read_tables, write_table
@@ -30,7 +31,8 @@ def snapshot_star_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the facts with all their dimensions as one table, so the dashboard needs no joins."""
-    wide = snapshots.flatten_star(*read_tables(spark, data_dir, FACTS, VIDEOS, DEPLOYS, CATEGORIES))
+    tables = read_tables(spark, data_dir, FACTS, VIDEOS, DEPLOYS, CATEGORIES)
+    wide = snapshots.flatten_star(*tables, Calendar.stored_in(spark, data_dir))
     return write_table(wide, out_dir or scratch_dir(spark, "star"), "wide_snapshots")
 
 
