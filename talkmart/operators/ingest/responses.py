@@ -1,5 +1,7 @@
 """Responses of the video metadata API."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unfit",
 }
 
+# A field name that no body can contain.
+_SEAL = f"seal_{uuid4().hex}"
+
 
 def is_success() -> Column:
     """Whether a row of :func:`parse_responses` holds a video's metadata."""
@@ -97,23 +102,22 @@ def last_success_and_failures(parsed: DataFrame) -> DataFrame:
 
 def _with_first_item(responses: DataFrame) -> DataFrame:
     """Add ``is_json``, ``has_item`` and the first ``item`` of each body under status 200."""
-    # from_json stops at the end of the first value and overlooks whatever follows. Inside this
-    # envelope, "complete" is reached only if the body is one whole value.
-    envelope = F.concat(F.lit('{"body": '), "body", F.lit(', "complete": true}'))
-    schema = f"body struct<items: array<{_ITEM_SCHEMA}>>, complete boolean, unfit string"
+    # from_json stops at the end of the first value and overlooks whatever follows. In this
+    # envelope's array, the seal is the second element only if the body is exactly one value.
+    envelope = F.concat(F.lit(f'{{"{_SEAL}": ['), "body", F.lit(f', {{"{_SEAL}": true}}]}}'))
+    schema = f"{_SEAL} array<struct<items: array<{_ITEM_SCHEMA}>, {_SEAL}: boolean>>, unfit string"
     parsed = F.when(F.col("status_code") == _OK, F.from_json(envelope, schema, _STRICT_JSON))
+    items, seal = f"get(parsed.{_SEAL}, 0).items", f"get(parsed.{_SEAL}, 1).{_SEAL}"
 
     # "unfit" holds the text after broken syntax, but also after a value of an unexpected type,
     # which must not spoil the rest. These few bodies are parsed again, without a schema.
-    unfit = "try_parse_json(parsed.unfit)"
-
-    def unfit_item(data_type: str) -> str:
-        return f"try_variant_get({unfit}, '$.body.items[0]', '{data_type}')"
+    def unfit(path: str, data_type: str) -> str:
+        return f"try_variant_get(try_parse_json(parsed.unfit), '$.{_SEAL}{path}', '{data_type}')"
 
     columns = {
-        "is_json": f"parsed.complete IS TRUE AND (isnull(parsed.unfit) OR isnotnull({unfit}))",
-        "has_item": f"array_size(parsed.body.items) > 0 OR isnotnull({unfit_item('variant')})",
-        "item": f"coalesce(get(parsed.body.items, 0), {unfit_item(_ITEM_SCHEMA)})",
+        "is_json": f"if(isnull(parsed.unfit), {seal}, {unfit(f'[1].{_SEAL}', 'boolean')}) IS TRUE",
+        "has_item": f"array_size({items}) > 0 OR isnotnull({unfit('[0].items[0]', 'variant')})",
+        "item": f"coalesce(get({items}, 0), {unfit('[0].items[0]', _ITEM_SCHEMA)})",
     }
     # Filters cannot be pushed through a generator. Through a projection they would be, each with
     # its own copy of from_json, and every body would be parsed several times.

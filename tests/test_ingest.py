@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from talkmart.operators.ingest import captions
+from talkmart.operators.ingest import captions, responses
 from talkmart.plans import landing
-from talkmart.schemas import REJECTS, SEGMENTS, VIDEOS
+from talkmart.schemas import REJECTS, RESPONSES, SEGMENTS, VIDEOS
 from talkmart.sources.tables import read_table, table_path
 from tests import awkward_data
-from tests.builders import vid, write_folder
+from tests.builders import body, december, frame, vid, write_folder
 from tests.comparison import assert_rows, tuples
 
 
@@ -36,6 +36,30 @@ def test_every_kind_of_reject_is_quarantined_with_its_response(spark, awkward_di
     assert all(row.body for row in rejects if row.stage in ("video", "fact"))
 
 
+def test_a_body_must_be_exactly_one_json_value(spark):
+    tails = [
+        ', "etag": "x"',
+        ', "complete": true}',
+        f", {body()}",
+        f" {body()}",
+        ", null",
+        ", 1",
+        ",",
+        "]}",
+        '], "other": [1',
+    ]
+    outcomes = {
+        **{f"{body()}{tail}": "unreadable" for tail in tails},
+        **{f"{body(tags=7)}{tail}": "unreadable" for tail in tails},
+        **dict.fromkeys(["", " "], "unreadable"),
+        **dict.fromkeys(["{}", "null", "7", '"text"', f"[{body()}]"], "empty"),
+        **dict.fromkeys([f" {body()}\n", body(tags=7)], "success"),
+    }
+    rows = [(n, vid(n), december(1), 200, text) for n, text in enumerate(outcomes)]
+    parsed = responses.parse_responses(frame(spark, RESPONSES, rows))
+    assert dict(parsed.select("body", "outcome").collect()) == outcomes
+
+
 def test_absent_fields_get_their_defaults_and_zero_stays_zero(spark, awkward_dir):
     records = landing.flatten_video_metadata(spark, awkward_dir).collect()
     flat = {record.video_id: record for record in records}
