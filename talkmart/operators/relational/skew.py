@@ -11,8 +11,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkmart.sources import files
-
 # A key is hot from this many rows on. The setting changes how work is split, never a result.
 HOT_KEY_ROWS_SETTING = "spark.talkmart.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
@@ -20,13 +18,14 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 # A key right at the threshold is expected this often in the probe, which counts it within 10%.
 _PROBE_HITS = 100
 
-# Any key beyond the heaviest 500 has under 0.2% of the rows and goes the ordinary way.
-_MAX_HOT_KEYS = 500
+# So many of the heaviest keys are spread, or one per shuffle partition if that is more. Any other
+# key then has fewer rows than an average partition.
+_HEAVIEST_KEYS = 500
 
 # All hot keys together are cut into about this many pieces at most.
 _MAX_PIECES = 50_000
 
-# The most Parquet bytes that a broadcast dimension may be read from.
+# The most bytes that a broadcast dimension may be read from.
 _SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
 
@@ -40,7 +39,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     The counts are estimated from a thin probe of the key columns.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    settings = rows.sparkSession.conf
+    threshold = int(settings.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _PROBE_HITS / threshold)
     heaviest = (
         rows.select(key_hash(keys).alias("key"))
@@ -49,7 +49,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .count()
         .where(F.col("count") >= threshold * fraction)
         .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
+        .limit(max(_HEAVIEST_KEYS, int(settings.get("spark.sql.shuffle.partitions"))))
         .collect()
     )
     piece_hits = max(threshold * fraction / 2, sum(hits for _, hits in heaviest) / _MAX_PIECES)
@@ -79,12 +79,15 @@ def split_by_heat(
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Mark a stored table, or part of one, for broadcast if its files are small.
+    """Mark a table, or part of one, for broadcast if all its sources are known to be small.
 
     A join on a few values, such as categories, then needs no shuffle, which would be a skewed one.
-    A larger table is left to a shuffle join and to adaptive skew handling.
+    A larger table, or one of unknown size such as a database's, is left to a shuffle join and to
+    adaptive skew handling.
     """
-    size = files.input_bytes(dimension, stop_above=_SMALL_TABLE_BYTES)
+    # Spark measures a file source, and gives one that it cannot measure the largest size there is.
+    sources = dimension._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
     return F.broadcast(dimension) if size <= _SMALL_TABLE_BYTES else dimension
 
 

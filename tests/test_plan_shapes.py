@@ -68,6 +68,15 @@ def test_retention_shuffles_only_if_the_loads_are_too_many_to_broadcast(
     assert shuffles(snapshots.without_expired(*tables, december(32))) == 2
 
 
+def test_a_table_without_files_is_broadcast_only_if_it_is_known_to_be_small(spark):
+    def is_broadcast(dimension) -> bool:
+        return "Broadcast" in plan_of(spark.range(9).join(skew.broadcast_if_small(dimension), "id"))
+
+    assert is_broadcast(spark.range(10))
+    assert not is_broadcast(spark.range(10**10))
+    assert not is_broadcast(spark.range(10).rdd.toDF("id bigint"))
+
+
 def test_texts_are_split_once_and_the_vocabulary_is_broadcast_only_if_it_fits(spark, sample_dir):
     plan = plan_of(classification.sentiment_probabilities(spark, sample_dir))
     assert plan.count("regexp_extract_all(") == 1
