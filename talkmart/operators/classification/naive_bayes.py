@@ -14,12 +14,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkmart.functions.text import terms
 from talkmart.operators.classification.vocabulary import (
     DEFAULT_LIMITS,
     TermLimits,
     join_terms,
     term_rows,
+    terms_in,
     without_stop_words,
 )
 from talkmart.schemas import Table
@@ -141,7 +141,7 @@ def all_documents() -> Column:
 
 def document_terms(documents: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     """One row per document and term; a document without terms keeps one, with a null term."""
-    return documents.select(*keys, F.explode_outer(terms(text)).alias("term"))
+    return documents.select(*keys, F.explode_outer(terms_in(documents, text)).alias("term"))
 
 
 def decide(weighted: DataFrame, keys: Sequence[str], prior_log_odds: Column) -> DataFrame:

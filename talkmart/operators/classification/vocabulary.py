@@ -11,6 +11,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from talkmart.functions.text import terms
 from talkmart.operators.relational.ranking import with_rank
@@ -48,9 +49,14 @@ class TermLimits:
 DEFAULT_LIMITS = TermLimits()
 
 
+def terms_in(documents: DataFrame, text: str) -> Column:
+    """The distinct terms in a column that holds either texts or, already, their terms."""
+    return F.col(text) if isinstance(documents.schema[text].dataType, ArrayType) else terms(text)
+
+
 def term_rows(documents: DataFrame, text: str, *columns: str) -> DataFrame:
     """One row per document and distinct ``term`` of its text, with the given columns."""
-    return documents.select(*columns, F.explode(terms(text)).alias("term"))
+    return documents.select(*columns, F.explode(terms_in(documents, text)).alias("term"))
 
 
 def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from talkmart.defaults import SEED
 from talkmart.functions.labels import SENTIMENT_LABELS
+from talkmart.functions.text import terms
 from talkmart.operators.classification import evaluation, ratings, vocabulary
 from talkmart.operators.classification.naive_bayes import LABELS, NaiveBayes, training_rows
 from talkmart.operators.classification.ratings import MIN_CONFIDENCE, has_text, predicted_rating
@@ -39,7 +40,9 @@ def train_sentiment(
     precision and recall. Returns every labelled row with ``is_test`` and its prediction.
     """
     out_dir = out_dir or scratch_dir(spark, "sentiment-training")
-    rows = evaluation.with_test_flag(_training_rows(spark, data_dir), "row_id", seed=seed)
+    # The split, the fit and the test all work from the terms, so the texts are read once.
+    as_terms = _training_rows(spark, data_dir).withColumn("transcript", terms("transcript"))
+    rows = evaluation.with_test_flag(materialize(as_terms), "row_id", seed=seed)
     model = NaiveBayes.fit(
         rows.where("NOT is_test"), read_stop_words(spark, data_dir), TermLimits(min_documents)
     )

@@ -110,7 +110,7 @@ def clean_and_featurize(
     """
     out_dir = out_dir or scratch_dir(spark, "cleaned")
     cleaned = materialize(cleaning.clean(read_table(spark, data_dir, RAW_METADATA), pattern))
-    features = cleaning.featurize(cleaned, as_of)
+    features = materialize(cleaning.featurize(cleaned, as_of))
     run_concurrently(
         spark,
         lambda: write_csv(features, f"{out_dir}/cleaned_metadata.csv"),
