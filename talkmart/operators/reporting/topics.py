@@ -4,6 +4,8 @@ A few topics are on most videos. Every job here sums per topic before it shuffle
 no more than the rare ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,18 +79,24 @@ def most_watched_topics_per_year(facts: DataFrame, videos: DataFrame, k: int) ->
     )
 
 
-def most_spoken_terms(videos: DataFrame, stop_words: DataFrame, k: int) -> DataFrame:
-    """For positive, negative and unrated videos, the ``k`` terms that most transcripts have."""
+def most_spoken_terms(
+    videos: DataFrame, stop_words: DataFrame, k: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """For positive, negative and unrated videos, the ``k`` terms that most transcripts have.
+
+    With ``within``, there are such lists for each value of those columns.
+    """
+    groups = [*within, "sentiment"]
     by_sentiment = videos.withColumn("sentiment", rating_or_unrated(F.col("sentiment_rating")))
     counts = (
-        term_rows(by_sentiment, "transcript", "sentiment")
-        .groupBy("sentiment", "term")
+        term_rows(by_sentiment, "transcript", *groups)
+        .groupBy(*groups, "term")
         .agg(F.count("*").alias("videos"))
     )
     best = top_k_per_group(
-        without_stop_words(counts, stop_words), ["sentiment"], [F.desc("videos"), "term"], k
+        without_stop_words(counts, stop_words), groups, [F.desc("videos"), "term"], k
     )
-    return best.select("sentiment", "term", "position", "videos")
+    return best.select(*groups, "term", "position", "videos")
 
 
 def breadth_per_year(videos: DataFrame, stop_words: DataFrame) -> DataFrame:

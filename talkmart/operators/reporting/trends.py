@@ -28,8 +28,14 @@ def videos_in_categories(
     videos: DataFrame, facts: DataFrame, category_ids: Sequence[int]
 ) -> DataFrame:
     """The dashboard's category filter. A video's category is that of its latest fact."""
-    chosen = latest_facts(facts, ["category_id"]).where(F.col("category_id").isin(*category_ids))
-    return videos.join(chosen, "video_id", "left_semi")
+    return videos.join(video_categories(facts, category_ids), "video_id", "left_semi")
+
+
+def video_categories(facts: DataFrame, category_ids: Sequence[int] | None = None) -> DataFrame:
+    """The videos whose latest fact has a ``category_id``, or one of the given ones, with it."""
+    category = F.col("category_id")
+    is_chosen = category.isNotNull() if category_ids is None else category.isin(*category_ids)
+    return latest_facts(facts, ["category_id"]).where(is_chosen)
 
 
 def popularity_by_category_and_year(

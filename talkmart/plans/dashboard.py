@@ -87,12 +87,25 @@ def topic_trend(
     return topics.most_watched_topics_per_year(*_facts_and_videos(spark, data_dir, categories), k)
 
 
-def transcript_word_cloud(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+def transcript_word_cloud(
+    spark: SparkSession, data_dir: str, k: int = 100, categories: Sequence[int] | None = None
+) -> DataFrame:
     """The words that occur in most talks, for one word cloud per sentiment."""
     videos = read_spread(spark, data_dir, VIDEOS)
+    if categories is not None:
+        videos = trends.videos_in_categories(videos, read_table(spark, data_dir, FACTS), categories)
     return topics.most_spoken_terms(videos, read_stop_words(spark, data_dir), k)
 
 
+def category_word_cloud(
+    spark: SparkSession, data_dir: str, k: int = 100, categories: Sequence[int] | None = None
+) -> DataFrame:
+    """The same word clouds for each category apart, ready for the dashboard's category filter."""
+    categorized = trends.video_categories(read_table(spark, data_dir, FACTS), categories)
+    videos = read_spread(spark, data_dir, VIDEOS).join(categorized, "video_id")
+    return topics.most_spoken_terms(videos, read_stop_words(spark, data_dir), k, ["category_id"])
+
+
 def distinct_topics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the catalogue's breadth: about how many topics and spoken terms each year has."""
     videos = read_spread(spark, data_dir, VIDEOS)

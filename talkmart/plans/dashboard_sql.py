@@ -140,6 +140,21 @@ GROUP BY sentiment, term
 QUALIFY position <= 100
 """
 
+CATEGORY_WORD_CLOUD = f"""
+WITH {CURRENT_VIDEOS}
+SELECT category_id, sentiment, term,
+    row_number() OVER (PARTITION BY category_id, sentiment ORDER BY count(*) DESC, term)::INT
+        AS position,
+    count(*) AS videos
+FROM (
+    SELECT category_id, {SENTIMENT} AS sentiment, {terms("transcript")} AS term
+    FROM current_videos WHERE category_id IS NOT NULL
+)
+WHERE term NOT IN (SELECT word FROM stop_words)
+GROUP BY category_id, sentiment, term
+QUALIFY position <= 100
+"""
+
 # What distinct_topics_approx estimates.
 EXACT_DISTINCT_TOPICS = f"""
 WITH dated AS (
