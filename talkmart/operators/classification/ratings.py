@@ -57,6 +57,16 @@ def apply_ratings(videos: DataFrame, ratings: DataFrame) -> DataFrame:
     return videos.where(~is_waiting()).unionByName(waiting.join(ratings, "video_id", "left"))
 
 
+def with_ratings(videos: DataFrame, model: NaiveBayes) -> DataFrame:
+    """Rate the waiting videos within one plan, which suits a table where most of them wait."""
+    new = rate_waiting_videos(videos, model).withColumnRenamed("sentiment_rating", "new_rating")
+    return (
+        videos.join(new, "video_id", "left")
+        .withColumn("sentiment_rating", F.coalesce("sentiment_rating", "new_rating"))
+        .drop("new_rating")
+    )
+
+
 def audience_response(
     comments: DataFrame, model: NaiveBayes, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:

@@ -82,7 +82,7 @@ def join_per_video(facts: DataFrame, per_video: DataFrame, how: str = "inner") -
 
 def video_overview(videos: DataFrame, facts: DataFrame) -> DataFrame:
     """Every video with its rating, its number of ``snapshots`` and the latest one, if any."""
-    shown = F.struct(
+    shown = (
         "deploy_id",
         "total_views",
         "total_likes",
@@ -90,11 +90,15 @@ def video_overview(videos: DataFrame, facts: DataFrame) -> DataFrame:
         "previous_week_likes",
         "popularity_score",
     )
-    per_video = facts.groupBy("video_id").agg(
-        F.count("*").alias("snapshots"), F.max_by(shown, F.struct(*LATEST_ORDER)).alias("latest")
-    )
+    return with_latest_snapshot(videos.select("video_id", "sentiment_rating"), facts, shown)
+
+
+def with_latest_snapshot(videos: DataFrame, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each video's number of ``snapshots``, and ``columns`` of the latest one, if any."""
+    latest = F.max_by(F.struct(*columns), F.struct(*LATEST_ORDER)).alias("latest")
+    per_video = facts.groupBy("video_id").agg(F.count("*").alias("snapshots"), latest)
     return videos.join(per_video, "video_id", "left").select(
-        "video_id", "sentiment_rating", F.zeroifnull("snapshots").alias("snapshots"), "latest.*"
+        *videos.columns, F.zeroifnull("snapshots").alias("snapshots"), "latest.*"
     )
 
 

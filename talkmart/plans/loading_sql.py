@@ -16,6 +16,22 @@ UNION ALL VALUES
 """
 
 
+def retained_facts(run_time: str) -> str:
+    """The stored facts that have not expired by a run time."""
+    return f"""SELECT * FROM video_statistics_fact WHERE deploy_id NOT IN (
+        SELECT deploy_id FROM deploy_dim WHERE deploy_ts < {run_time} - INTERVAL 192 HOUR)"""
+
+
+def labelled(facts: str, videos: str) -> str:
+    """A table of facts with the labels that the starter model gives their videos."""
+    return f"""SELECT facts.* REPLACE (coalesce(label, popularity_score) AS popularity_score)
+    FROM {facts} AS facts LEFT JOIN (
+        SELECT video_id, {STARTER_LABEL} AS label
+        FROM (SELECT *, {FEATURES} FROM {facts} JOIN {videos} USING (video_id))
+        WHERE label IS NOT NULL QUALIFY {IS_LATEST}
+    ) USING (video_id)"""
+
+
 def loaded_tables(run_time: str) -> str:
     """The tables ``merged`` and ``loaded_facts``: the videos and facts after a load."""
     return f"""{MERGED_VIDEOS},
@@ -27,8 +43,7 @@ week_before AS (
         PARTITION BY video_id ORDER BY deploy_ts DESC, video_statistics_id DESC) = 2
 ),
 loaded_facts AS (
-    SELECT * FROM video_statistics_fact WHERE deploy_id NOT IN (
-        SELECT deploy_id FROM deploy_dim WHERE deploy_ts < {run_time} - INTERVAL 192 HOUR)
+    {retained_facts(run_time)}
     UNION ALL
     SELECT (SELECT coalesce(max(video_statistics_id), 0) FROM video_statistics_fact)
             + row_number() OVER (ORDER BY video_id),
@@ -47,21 +62,22 @@ INGEST_RUN = f"WITH {loaded_tables(RUN_TIME)} SELECT * FROM loaded_facts"
 _WAITING = """SELECT video_id, transcript FROM merged
     WHERE sentiment_rating IS NULL AND transcript != ''"""
 
-WAREHOUSE_REFRESH = f"""
-WITH {loaded_tables(RUN_TIME)},
+REFRESHED_TABLES = f"""{loaded_tables(RUN_TIME)},
 {predictions(_WAITING)},
-labels AS (
-    SELECT video_id, {STARTER_LABEL} AS label
-    FROM (SELECT *, {FEATURES} FROM loaded_facts JOIN merged USING (video_id))
-    WHERE label IS NOT NULL QUALIFY {IS_LATEST}
-),
+refreshed_facts AS ({labelled("loaded_facts", "merged")}),
+refreshed_videos AS (
+    SELECT video_id, title, published_date, tags, duration,
+        coalesce(sentiment_rating, rating) AS sentiment_rating, transcript
+    FROM merged LEFT JOIN predictions ON id = video_id
+)"""
+
+WAREHOUSE_REFRESH = f"""
+WITH {REFRESHED_TABLES},
 latest AS (
-    SELECT *, count(*) OVER (PARTITION BY video_id) AS snapshots FROM loaded_facts
+    SELECT *, count(*) OVER (PARTITION BY video_id) AS snapshots FROM refreshed_facts
     QUALIFY {IS_LATEST}
 )
-SELECT video_id, coalesce(sentiment_rating, rating) AS sentiment_rating,
-    coalesce(snapshots, 0) AS snapshots, deploy_id, total_views, total_likes, previous_week_views,
-    previous_week_likes, coalesce(label, popularity_score) AS popularity_score
-FROM merged LEFT JOIN latest USING (video_id) LEFT JOIN labels USING (video_id)
-LEFT JOIN predictions ON id = video_id
+SELECT video_id, sentiment_rating, coalesce(snapshots, 0) AS snapshots, deploy_id, total_views,
+    total_likes, previous_week_views, previous_week_likes, popularity_score
+FROM refreshed_videos LEFT JOIN latest USING (video_id)
 """

@@ -1,5 +1,7 @@
 """Where the saved models live, and what scoring jobs do if there is none yet."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from talkmart.operators.classification.naive_bayes import NaiveBayes, training_rows
@@ -8,6 +10,8 @@ from talkmart.schemas import LABELLED_TRANSCRIPTS
 from talkmart.sources.tables import read_spread, read_stop_words
 from talkmart.sources.versions import committed_versions
 
+log = logging.getLogger(__name__)
+
 
 def popularity_root(model_dir: str) -> str:
     """The folder of the popularity model's versions."""
@@ -29,6 +33,7 @@ def saved_popularity_model(spark: SparkSession, model_dir: str) -> PopularityMod
     """Load the popularity model. If none is saved, the starter model is saved first."""
     root = popularity_root(model_dir)
     if not committed_versions(spark, root):
+        log.warning("%s has no model, so the built-in starter model is used", root)
         STARTER_MODEL.save(spark, root)
     return PopularityModel.load(spark, root)
 
@@ -37,5 +42,6 @@ def saved_sentiment_model(spark: SparkSession, data_dir: str, model_dir: str) ->
     """Load the sentiment model. If none is saved, one is trained and saved first."""
     root = sentiment_root(model_dir)
     if not committed_versions(spark, root):
+        log.warning("%s has no model, so one is trained from %s", root, data_dir)
         fit_sentiment_model(spark, data_dir).save(spark, root)
     return NaiveBayes.load(spark, root)

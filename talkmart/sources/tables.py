@@ -1,12 +1,15 @@
 """Parquet tables in a folder, each stored as ``<folder>/<name>.parquet``.
 
 A folder that has versions, such as a warehouse, can be read in the same way: a table then comes
-from the newest version that has it.
+from the newest version that has it. That version need not copy the partitions that it leaves as
+they are. It lists them in ``<name>.kept``, by their paths from the folder of the versions.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
+from posixpath import dirname
 
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
@@ -42,10 +45,30 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Read several tables, in the given order and all as of the same version."""
     places = _places(spark, folder)
-    paths = [_find(spark, places, table) for table in tables]
-    if None in paths:
-        raise FileNotFoundError(f"{folder} has no table {tables[paths.index(None)].name}.")
-    return [_scan(spark, path, table) for path, table in zip(paths, tables, strict=True)]
+    found = [_find(spark, places, table) for table in tables]
+    if None in found:
+        raise FileNotFoundError(f"{folder} has no table {tables[found.index(None)].name}.")
+    return [_scan(spark, place, table) for place, table in zip(found, tables, strict=True)]
+
+
+def current_parts(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """The paths that a table is read from: those of its partitions, or else its own."""
+    place = _find(spark, _places(spark, folder), table)
+    return own_parts(spark, place, table) + _kept_partitions(spark, place, table) if place else []
+
+
+def own_parts(spark: SparkSession, place: str, table: Table) -> list[str]:
+    """As :func:`current_parts`, for what one version itself holds of a table."""
+    path = table_path(place, table.name)
+    if table.partition_by:
+        return [f"{path}/{name}" for name in files.child_names(spark, path) if "=" in name]
+    return [path] if files.exists(spark, path) else []
+
+
+def keep_partitions(spark: SparkSession, place: str, table: Table, paths: Sequence[str]) -> None:
+    """Make partitions of earlier versions part of the table in a version that is being written."""
+    lines = "".join(f"{path.removeprefix(f'{dirname(place)}/')}\n" for path in paths)
+    files.write_bytes(spark, f"{place}/{table.name}.kept", lines.encode())
 
 
 def read_spread(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -80,7 +103,7 @@ def write_table(rows: DataFrame, folder: str, table: Table | str) -> DataFrame:
     path = table_path(folder, table.name)
     rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by).parquet(path)
     log.info("Wrote %s", path)
-    return _scan(rows.sparkSession, path, table)
+    return _scan(rows.sparkSession, folder, table)
 
 
 def write_tables(
@@ -105,11 +128,18 @@ def _places(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _find(spark: SparkSession, places: Sequence[str], table: Table) -> str | None:
-    paths = (table_path(place, table.name) for place in places)
-    return next((path for path in paths if files.exists(spark, path)), None)
+    return next((p for p in places if files.exists(spark, table_path(p, table.name))), None)
+
+
+def _kept_partitions(spark: SparkSession, place: str, table: Table) -> list[str]:
+    lines = files.read_lines(spark, f"{place}/{table.name}.kept") if table.partition_by else []
+    return [f"{dirname(place)}/{line}" for line in sorted(lines)]
 
 
-def _scan(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    rows = spark.read.schema(table.schema).parquet(path)
+def _scan(spark: SparkSession, place: str, table: Table) -> DataFrame:
+    parts = [spark.read.schema(table.schema).parquet(table_path(place, table.name))]
+    for base, paths in groupby(_kept_partitions(spark, place, table), dirname):
+        parts.append(spark.read.schema(table.schema).option("basePath", base).parquet(*paths))
     # Spark moves partition columns to the end.
+    rows = reduce(DataFrame.unionByName, parts)
     return rows.selectExpr(*table.columns) if table.partition_by else rows

@@ -31,7 +31,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[Version]:
     versions = []
     for name in files.child_names(spark, f"{root}/{_MARKERS}"):
         number, _attempt, label = name.split("_", 2)
-        versions.append(Version(int(number), label, f"{root}/{name}"))
+        versions.append(Version(int(number), label, f"{root.rstrip('/')}/{name}"))
     return sorted(versions)
 
 
@@ -51,5 +51,5 @@ def new_version(
     if number is None:
         number = max((version.number for version in committed_versions(spark, root)), default=0) + 1
     name = f"{number:08d}_{uuid4().hex[:12]}_{label}"
-    yield f"{root}/{name}"
+    yield f"{root.rstrip('/')}/{name}"
     files.touch(spark, f"{root}/{_MARKERS}/{name}")
