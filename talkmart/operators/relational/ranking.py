@@ -15,15 +15,19 @@ PLACE_IN_SLICE = "_place_in_slice"
 _PLACE_MASK = (1 << 33) - 1
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], lasting: Sequence[str] = ()
+) -> DataFrame:
     """For each key, the whole row that is greatest in ``order_by``: columns or SQL expressions.
 
-    It is an aggregation, so each task sends on one row per key however many it holds.
+    The ``lasting`` columns come instead from whichever of the key's rows has a value. It is an
+    aggregation, so each task sends on one row per key however many it holds.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order_by)]
+    others = [name for name in rows.columns if name not in (*keys, *order_by, *lasting)]
     latest = F.expr(f"max(struct({', '.join([*order_by, *others])})) AS _latest")
-    columns = [name if name in keys else f"_latest.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(latest).selectExpr(*columns)
+    kept = [F.max(name).alias(name) for name in lasting]
+    columns = [name if name in (*keys, *lasting) else f"_latest.{name}" for name in rows.columns]
+    return rows.groupBy(*keys).agg(latest, *kept).selectExpr(*columns)
 
 
 def top_k(rows: DataFrame, highest: str, tie_break: str, k: int) -> DataFrame:

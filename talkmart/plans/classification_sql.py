@@ -11,7 +11,7 @@ from talkmart.plans.shared_sql import (
 
 _RATED_VIDEOS = predictions("SELECT video_id, transcript FROM video_dim WHERE transcript != ''")
 _P_POSITIVE = "1 / (1 + exp(least(-lead, 700)))"
-_THREE_WAY_RATING = "if(known_terms = 0 OR abs(lead) < ln(7 / 3), 'Neutral', rating)"
+THREE_WAY_RATING = "if(known_terms = 0 OR abs(lead) < ln(7 / 3), 'Neutral', rating)"
 
 SENTIMENT_VOCABULARY = f"WITH {vocabulary()} SELECT * FROM vocabulary"
 
@@ -44,7 +44,7 @@ FROM predictions
 
 SENTIMENT_WITH_NEUTRAL = f"""
 WITH {_RATED_VIDEOS}
-SELECT id AS video_id, known_terms, {_P_POSITIVE} AS p_positive, {_THREE_WAY_RATING} AS sentiment
+SELECT id AS video_id, known_terms, {_P_POSITIVE} AS p_positive, {THREE_WAY_RATING} AS sentiment
 FROM predictions
 """
 
@@ -80,7 +80,7 @@ SELECT id.video_id, count(*) AS comments, count(*) FILTER (sentiment = 'Positive
     count(*) FILTER (sentiment = 'Negative') AS negative,
     count(*) FILTER (sentiment = 'Neutral') AS neutral,
     positive / nullif(positive + negative, 0) AS positive_share
-FROM (SELECT id, {_THREE_WAY_RATING} AS sentiment FROM predictions)
+FROM (SELECT id, {THREE_WAY_RATING} AS sentiment FROM predictions)
 GROUP BY 1
 """
 

@@ -54,7 +54,9 @@ SEGMENTS = Table(
     ("video_id string", "lang string", "pos bigint", "text string", "fetched_at timestamp"),
 )
 
-COMMENTS = Table("comments", ("comment_id string", "video_id string", "text string"))
+COMMENTS = Table(
+    "comments", ("comment_id bigint", "video_id string", "text string", "posted_at timestamp")
+)
 
 # The star schema. A deploy is one load; a fact is one video's lifetime counters at one load.
 

@@ -1,5 +1,11 @@
-"""Streams over the caption lines. A correction replaces the line at its position."""
+"""Streams over the caption lines. A correction replaces the line at its position.
 
+A video's lines are filed under its cohort, the batch in which the video first appeared. Corrections
+come soon after the first delivery, so a batch goes back to a few recent cohorts only, however many
+videos it has and however old the stream is.
+"""
+
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -9,23 +15,22 @@ from pyspark.sql import functions as F
 from talkmart.operators.classification.naive_bayes import NaiveBayes, document_terms
 from talkmart.operators.classification.ratings import predicted_rating
 from talkmart.operators.ingest import captions
-from talkmart.operators.relational.skew import split_by_heat
+from talkmart.operators.relational.skew import lookup_join, split_by_heat
 from talkmart.plans.models import saved_sentiment_model
 from talkmart.schemas import SEGMENTS
-from talkmart.sources.scratch import scratch_dir
-from talkmart.streaming.runner import FILES_PER_BATCH, read_stream, store_recomputed
+from talkmart.sources.scratch import materialize, scratch_dir
+from talkmart.streaming.runner import FILES_PER_BATCH, read_stream, run_batches
 from talkmart.streaming.tables import KeyedTable, StreamTable
 
-TRANSCRIPT_LINES = KeyedTable(
-    "transcript_lines",
-    ("video_id string", "pos bigint", "fetched_at timestamp", "text string"),
-    keys=captions.LINE_KEY,
+COHORTS = KeyedTable("cohorts", ("video_id string", "cohort bigint"), keys=("video_id",))
+
+LINES = KeyedTable(
+    "lines",
+    ("cohort bigint", "video_id string", "pos bigint", "fetched_at timestamp", "text string"),
+    keys=("cohort", *captions.LINE_KEY),
     wins_by=captions.DELIVERY_ORDER,
 )
 
-# Each stream counts its own batches, so each has its own history of lines.
-RATED_LINES = replace(TRANSCRIPT_LINES, name="rated_lines")
-
 TRANSCRIPTS = KeyedTable(
     "transcripts",
     ("video_id string", "segments bigint", "transcript string", "last_fetched_at timestamp"),
@@ -48,13 +53,8 @@ def stream_transcripts(
 ) -> DataFrame:
     """Keep every video's English transcript up to date with its lines and their corrections."""
     out_dir = out_dir or scratch_dir(spark, "streams")
-    return store_recomputed(
-        captions.track_lines(read_stream(spark, data_dir, SEGMENTS, files_per_batch)),
-        StreamTable(spark, out_dir, TRANSCRIPT_LINES),
-        ["video_id"],
-        captions.join_lines,
-        StreamTable(spark, out_dir, TRANSCRIPTS),
-    )
+    segments = read_stream(spark, data_dir, SEGMENTS, files_per_batch)
+    return _store_per_video(segments, captions.join_lines, out_dir, TRANSCRIPTS)
 
 
 def stream_sentiment_ratings(
@@ -67,13 +67,8 @@ def stream_sentiment_ratings(
     """Rate each video again, with the saved model, whenever its English captions change."""
     out_dir = out_dir or scratch_dir(spark, "streams")
     model = saved_sentiment_model(spark, data_dir, model_dir or out_dir)
-    return store_recomputed(
-        captions.track_lines(read_stream(spark, data_dir, SEGMENTS, files_per_batch)),
-        StreamTable(spark, out_dir, RATED_LINES),
-        ["video_id"],
-        partial(rate_lines, model=model),
-        StreamTable(spark, out_dir, RATINGS),
-    )
+    segments = read_stream(spark, data_dir, SEGMENTS, files_per_batch)
+    return _store_per_video(segments, partial(rate_lines, model=model), out_dir, RATINGS)
 
 
 def rate_lines(lines: DataFrame, model: NaiveBayes) -> DataFrame:
@@ -99,3 +94,28 @@ def rate_lines(lines: DataFrame, model: NaiveBayes) -> DataFrame:
         .join(texts, video)
         .select(*video, F.when(F.col("has_text"), predicted_rating()).alias("sentiment_rating"))
     )
+
+
+def _store_per_video(
+    segments: DataFrame, compute: Callable[[DataFrame], DataFrame], out_dir: str, table: KeyedTable
+) -> DataFrame:
+    """Keep ``table`` equal to ``compute`` of each video's current lines, and return it."""
+    spark = segments.sparkSession
+    results = StreamTable(spark, out_dir, table)
+    # Each stream counts its own batches, so each has its own cohorts and lines.
+    cohorts, history = (
+        StreamTable(spark, out_dir, replace(state, name=f"{table.name}_{state.name}"))
+        for state in (COHORTS, LINES)
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.withColumn("cohort", F.lit(batch_id).cast("bigint"))
+        if batch_id > 0:
+            filed = lookup_join(materialize(batch), cohorts.read(), ["video_id"], ["pos"], "left")
+            lines = filed.fillna({"cohort": batch_id})
+        history.add_batch(batch_id, history.winners(lines))
+        newcomers = history.read_batch(batch_id).where(F.col("cohort") == batch_id)
+        cohorts.add_batch(batch_id, newcomers.select(*COHORTS.columns).distinct())
+        results.add_batch(batch_id, compute(history.read_touched(batch_id, ["cohort", "video_id"])))
+
+    return run_batches(captions.track_lines(segments), store, results)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmart.schemas import Table
+from talkmart.sources.scratch import scratch_scope
 from talkmart.streaming.tables import StreamTable
 
 # Bounds the work of one micro-batch, and so what a failure can cost.
@@ -13,10 +14,15 @@ FILES_PER_BATCH = 1000
 # With an interval such as "5 minutes" here, a stream keeps looking for new files until stopped.
 INTERVAL_SETTING = "spark.talkmart.streamInterval"
 
+# By default Spark skips files that are a week older than the newest one, such as a copied backlog.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """A table's files as a stream with its declared schema."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
+    )
     # A plain path has to be a folder. Written as a pattern, it may be a single file as well.
     return reader.parquet(f"{folder}/{{{table.name}}}.parquet")
 
@@ -24,10 +30,18 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
 def run_batches(
     stream: DataFrame, store: Callable[[DataFrame, int], None], table: StreamTable
 ) -> DataFrame:
-    """Hand all that has landed to ``store``, batch by batch, and then return ``table``."""
+    """Hand all that has landed to ``store``, batch by batch, and then return ``table``.
+
+    A batch's intermediate tables end with it.
+    """
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            store(batch, batch_id)
+
     interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(store_and_tidy).trigger(**trigger)
     query = writer.start(checkpointLocation=table.checkpoint_dir)
     try:
         query.awaitTermination()

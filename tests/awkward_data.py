@@ -261,13 +261,15 @@ LABELLED_TRANSCRIPTS = [
 ]
 
 COMMENTS = [
-    ("c1", vid("hot"), "Great, such hope and joy!"),
-    ("c1", vid("hot"), "Great, such hope and joy!"),
-    ("c2", vid("hot"), "only fear and loss"),
-    ("c3", vid("hot"), "first"),
-    ("c4", vid("plain"), "🌍"),
-    ("c5", vid("same"), None),
-    ("c6", vid("same"), ""),
+    (1, vid("hot"), "Great, such hope and joy!", december(1)),
+    (1, vid("hot"), "Great, such hope and joy!", december(1)),
+    (2, vid("hot"), "only fear and loss", december(1, microseconds=-1)),
+    (3, vid("hot"), "first", december(31)),
+    (4, vid("plain"), "🌍", december(-3000)),
+    (5, vid("same"), None, december(2)),
+    (6, vid("same"), "", december(2)),
+    (-(2**40), vid("unknown"), "hope", december(2)),
+    (2**40, vid("HOT"), "fear and loss", december(2)),
 ]
 
 TABLES = {

@@ -1,24 +1,29 @@
 """Streams that get their rows out of order and twice, and that are stopped on the way."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from talkmart.catalog import JOBS
-from talkmart.schemas import LISTINGS, RESPONSES, SEGMENTS
+from talkmart.schemas import COMMENTS, LISTINGS, RESPONSES, SEGMENTS, VIDEOS
 from talkmart.sources import files
+from talkmart.sources.scratch import scratch_dir
 from talkmart.streaming import captions, listings, responses, runner, tables
 from talkmart.streaming.tables import KeyedTable, StreamTable
 from tests import awkward_data
-from tests.builders import december, frame, vid, write_file, write_folder
+from tests.builders import body, december, frame, vid, write_file, write_folder
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.settings import temporary_settings
 from tests.test_jobs_against_sql import statement_of
 
-STREAMED = (LISTINGS, RESPONSES, SEGMENTS)
+STREAMED = (LISTINGS, RESPONSES, SEGMENTS, COMMENTS)
 COUNTS = KeyedTable("counts", ("key string", "count int"), keys=("key",), is_live="count > 0")
 
 
@@ -30,13 +35,26 @@ def data_dir(tmp_path):
     return tmp_path / "data"
 
 
-def land(data_dir, delivery: int) -> None:
+def land(data_dir, delivery: int, days_old: int = 0) -> None:
     """Land a shuffled half of each stream's rows. Deliveries 0, 1 and 2 overlap and cover all."""
     for table in STREAMED:
         rows = awkward_data.TABLES[table]
         shuffled = random.Random(0).sample(rows, len(rows))
         part = [row for n, row in enumerate(shuffled) if (n - 2 * delivery) % 6 < 3]
-        write_file(data_dir / f"{table.name}.parquet" / f"{delivery}.parquet", table, part)
+        path = data_dir / f"{table.name}.parquet" / f"{delivery}.parquet"
+        write_file(path, table, part)
+        os.utime(path, (time.time(), time.time() - days_old * 86400))
+
+
+def spoil(folder: Path) -> None:
+    """Corrupt the data files below a folder on purpose, so that any read of their rows fails."""
+    paths = list(folder.rglob("part-*.parquet"))
+    assert paths
+    for path in paths:
+        content = path.read_bytes()
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        path.write_bytes(content[:4] + bytes(len(content) - len(footer) - 4) + footer)
+        path.with_name(f".{path.name}.crc").unlink()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
@@ -44,6 +62,7 @@ def test_a_stream_ends_like_the_batch_despite_stops(spark, data_dir, tmp_path, m
     # The days of a batch then fit into a filter and its hours do not.
     monkeypatch.setattr(tables, "_MAX_FILTER_VALUES", 5)
     monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
+    monkeypatch.setattr(responses, "_RECENT_READINGS", 2)
 
     def run():
         return JOBS[name](spark, str(data_dir), str(tmp_path / "out"), files_per_batch=1)
@@ -63,7 +82,8 @@ def test_a_stream_ends_like_the_batch_despite_stops(spark, data_dir, tmp_path, m
         patch.setattr(files, "touch", touch_and_stop)
         run()
 
-    land(data_dir, 2)
+    # The last delivery is a backlog that was copied in with its file times.
+    land(data_dir, 2, days_old=30)
     assert_matches_sql(run(), statement_of(name), data_dir)
 
 
@@ -93,6 +113,57 @@ def test_a_rating_follows_corrections_and_goes_with_the_text(spark, data_dir, tm
         assert [row.sentiment_rating for row in ratings.collect()] == expected
 
 
+def test_view_gains_read_the_history_only_for_very_late_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(responses, "_RECENT_READINGS", 3)
+    videos, seen = range(1200), {}
+
+    def deliver(views_by_hour: dict[int, int]) -> None:
+        rows = [
+            (hour * 10_000 + n, vid(n), december(1, hours=hour), 200, body(viewCount=str(views)))
+            for hour, views in views_by_hour.items()
+            for n in videos
+        ]
+        write_file(tmp_path / f"{RESPONSES.name}.parquet" / f"{len(seen)}.parquet", RESPONSES, rows)
+        seen.update(views_by_hour)
+        views = [seen[hour] for hour in sorted(seen)]
+        steps = [after - before for before, after in pairwise(views)]
+        figures = (len(views), views[0], views[-1], sum(step < 0 for step in steps), max(steps))
+        gains = responses.stream_view_gains(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_rows(gains, [(vid(n), *figures) for n in videos])
+
+    deliver({1: 10, 3: 90, 4: 80, 5: 85, 7: 200})
+    deliver({2: 50})
+    for version in (tmp_path / "out" / responses.VIEW_READINGS.name).glob("0*"):
+        spoil(version)
+    deliver({6: 170, 7: 200, 8: 199})
+
+
+def test_a_large_batch_of_captions_reads_no_older_cohort_and_leaves_no_scratch(spark, tmp_path):
+    scratch = Path(urlparse(scratch_dir(spark, "any")).path).parent
+    left_before = set(scratch.glob("step-*"))
+
+    def deliver(day: int, videos: range, pos: int):
+        lines = [(vid(n), "en", pos, f"day{day}", december(day)) for n in videos]
+        write_file(tmp_path / f"{SEGMENTS.name}.parquet" / f"{day}.parquet", SEGMENTS, lines)
+        return captions.stream_transcripts(spark, str(tmp_path), str(tmp_path / "out"))
+
+    deliver(1, range(0, 2400, 2), pos=0)
+    spoil(tmp_path / "out" / "transcripts_lines")
+    deliver(2, range(1, 2400, 2), pos=1)
+    transcripts = deliver(3, range(1, 2400, 2), pos=0).select("video_id", "transcript")
+    assert_rows(transcripts, [(vid(n), "day3 day2" if n % 2 else "day1") for n in range(2400)])
+    assert set(scratch.glob("step-*")) == left_before
+
+
+def test_the_streamed_video_table_keeps_transcripts_and_ratings(spark, awkward_dir, tmp_path):
+    responses.stream_video_upsert(spark, awkward_dir, str(tmp_path))
+    streamed = StreamTable(spark, str(tmp_path), responses.STREAMED_VIDEOS).read()
+    assert streamed.columns == [*VIDEOS.columns, "fetch_seq"]
+    rows = {row.video_id: row for row in streamed.collect()}
+    assert rows[vid("same")].fetch_seq and rows[vid("same")].transcript
+    assert all(rows[stored[0]][5:7] == stored[5:7] for stored in awkward_data.VIDEOS)
+
+
 def test_rejected_responses_are_quarantined(spark, awkward_dir, tmp_path):
     responses.stream_video_upsert(spark, awkward_dir, str(tmp_path))
     quarantine = StreamTable(spark, str(tmp_path), responses.REJECTED_RESPONSES)
