@@ -4,16 +4,18 @@ from talkmart.plans import (
     classification,
     clustering,
     dashboard,
+    databases,
     diagnostics,
     exchange,
     exploration,
     landing,
+    lifecycle,
     loading,
     maintenance,
     reports,
     snapshots,
 )
-from talkmart.streaming import captions, listings, responses
+from talkmart.streaming import captions, comments, listings, responses
 
 _ALL_JOBS = (
     loading.init_warehouse,
@@ -31,6 +33,9 @@ _ALL_JOBS = (
     maintenance.backfill_previous_week,
     maintenance.expire_snapshots,
     maintenance.warehouse_audit,
+    lifecycle.retrain_and_rescore,
+    lifecycle.purge_warehouse_storage,
+    lifecycle.superseded_storage,
     snapshots.latest_snapshot,
     snapshots.lagged_counters,
     snapshots.weekly_growth,
@@ -57,12 +62,16 @@ _ALL_JOBS = (
     dashboard.topics_per_category,
     dashboard.topic_trend,
     dashboard.transcript_word_cloud,
+    dashboard.category_word_cloud,
     dashboard.distinct_topics_approx,
     exchange.import_csv,
+    exchange.import_csv_inferred,
     exchange.read_metadata_csv,
     exchange.export_videos_csv,
-    exchange.publish_to_database,
-    exchange.extract_from_database,
+    databases.publish_to_database,
+    databases.publish_changes_to_database,
+    databases.extract_from_database,
+    databases.migrate_from_database,
     exploration.preview_rows,
     exploration.profile_columns,
     exploration.describe_numeric,
@@ -107,6 +116,7 @@ _ALL_JOBS = (
     responses.stream_popularity_labels,
     captions.stream_transcripts,
     captions.stream_sentiment_ratings,
+    comments.stream_audience_mood,
 )
 
 JOBS = {job.__name__: job for job in _ALL_JOBS}

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from talkmart.functions.missing import is_missing, number_or_null
 from talkmart.operators.relational.quantiles import exact_quantiles, value_counts
+from talkmart.schemas import Table
+from talkmart.sources.tables import literal_table
 
 # Texts that the profile reports as standing for a missing value.
 PROFILE_MARKERS = ("", "NA", "null")
@@ -76,3 +79,33 @@ def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "value_count", "mean", "std_dev", "min_value", *_QUARTILES, "max_value"
     )
+
+
+def column_contents(rows: DataFrame) -> DataFrame:
+    """Per column: its position from 1, name and type, counts of its values, and their total.
+
+    The count of distinct values is exact. All columns share one scan and one shuffle.
+    """
+    cell_type = "array<struct<position: int, text: string, number: double>>"
+    cells = []
+    for position, column in enumerate(rows.schema, start=1):
+        is_number = isinstance(column.dataType, NumericType)
+        # Adding 0 makes the two floating-point zeros one value.
+        value = F.col(column.name) + 0 if is_number else F.col(column.name)
+        number = value if is_number else F.lit(None)
+        fields = (F.lit(position), value.cast("string"), number.cast("double"))
+        cells.append(F.struct(*(field.alias(f"_{n}") for n, field in enumerate(fields))))
+    counts = (
+        rows.select(F.inline(F.array(*cells).cast(cell_type)))
+        .groupBy("position")
+        .agg(
+            F.count("text").alias("non_nulls"),
+            F.count_if(F.col("text").isNull()).alias("nulls"),
+            F.count_distinct("text").alias("distinct_values"),
+            F.sum("number").alias("total"),
+        )
+    )
+    described = Table("columns", ("position int", "column_name string", "data_type string"))
+    columns = [(position, *column) for position, column in enumerate(rows.dtypes, start=1)]
+    every_column = literal_table(rows.sparkSession, described, columns)
+    return every_column.join(counts, "position", "left").fillna(0, counts.columns[1:-1])

@@ -1,13 +1,10 @@
-"""Moving data in and out: CSV files for analysts, and a relational database for the dashboard."""
+"""Moving data in and out as CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkmart.operators.warehouse.snapshots import FACT_ID, join_per_video
+from talkmart.operators.exploration.profiling import column_contents
 from talkmart.schemas import (
-    CATEGORIES,
-    DEPLOYS,
-    FACTS,
     LABELLED_TRANSCRIPTS,
     METADATA_FILES,
     METADATA_RECORDS,
@@ -16,12 +13,10 @@ from talkmart.schemas import (
     Table,
 )
 from talkmart.sources import csv_files
-from talkmart.sources.database import Database
 from talkmart.sources.scratch import materialize, scratch_dir
 from talkmart.sources.tables import read_table, write_tables
 
 _IMPORTABLE = {table.name: table for table in (RAW_METADATA, LABELLED_TRANSCRIPTS)}
-_PUBLISHED = (CATEGORIES, DEPLOYS, VIDEOS, FACTS)
 
 
 def read_metadata_csv(
@@ -34,14 +29,32 @@ def read_metadata_csv(
     ``malformed_metadata_records``.
     """
     out_dir = out_dir or scratch_dir(spark, "csv-import")
-    file_name = F.col("file_name")
     if csv_dir is None:
-        csv_dir, file_name = f"{out_dir}/landed", csv_files.name_before_landing(file_name)
-        csv_files.land_files(read_table(spark, data_dir, METADATA_FILES), csv_dir)
-
-    records = csv_files.read_untidy_csv(spark, csv_dir, METADATA_RECORDS)
+        contents = read_table(spark, data_dir, METADATA_FILES)
+        landed = csv_files.read_untidy_csv(spark, _land(contents, out_dir), METADATA_RECORDS)
+        records = csv_files.with_original_names(landed, contents)
+    else:
+        records = csv_files.read_untidy_csv(spark, csv_dir, METADATA_RECORDS)
     typed = Table(METADATA_RECORDS.name, ("file_name string", *METADATA_RECORDS.fields))
-    return _store_records(records.withColumn("file_name", file_name), out_dir, typed)
+    return _store_records(records, out_dir, typed)
+
+
+def import_csv_inferred(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Turn CSV files of any layout into the table ``imported``, and describe its columns.
+
+    The files are found as by ``read_metadata_csv``. Their header names the columns, and all values
+    decide the types. Records with a wrong number of fields are set apart in ``malformed_imported``.
+    """
+    out_dir = out_dir or scratch_dir(spark, "csv-import")
+    csv_dir = csv_dir or _land(read_table(spark, data_dir, METADATA_FILES), out_dir)
+    table = Table.of("imported", csv_files.infer_column_types(spark, csv_dir))
+    stored = spark.range(0).drop("id")
+    if table.columns:
+        stored = _store_records(csv_files.read_untidy_csv(spark, csv_dir, table), out_dir, table)
+    header = F.lit(csv_files.header_names(spark, csv_dir)).cast("array<string>")
+    return column_contents(stored).withColumn("column_name", header[F.col("position") - 1])
 
 
 def import_csv(
@@ -71,49 +84,10 @@ def export_videos_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return csv_files.read_csv(spark, folder, VIDEOS.schema)
 
 
-def publish_to_database(spark: SparkSession, data_dir: str, check_rerun: bool = True) -> DataFrame:
-    """Copy the warehouse to the configured database, replacing what was published before.
-
-    Returns a summary of every video as it reads back from there. With ``check_rerun`` the tables
-    are published twice, to prove on this database that a rerun doubles nothing. Turn it off for
-    routine runs.
-    """
-    database = Database.from_settings(spark)
-    tables = {table: read_table(spark, data_dir, table) for table in _PUBLISHED}
-    database.publish(tables)
-    if check_rerun:
-        database.publish(tables)
-
-    counters = (
-        database.read_published(FACTS)
-        .groupBy("video_id")
-        .agg(F.count("*").alias("snapshots"), F.max("total_views").alias("max_views"))
-    )
-    videos = database.read_published(VIDEOS).select(
-        "video_id",
-        "title",
-        "published_date",
-        "sentiment_rating",
-        F.length("transcript").cast("bigint").alias("transcript_length"),
-    )
-    return videos.join(counters, "video_id", "left").fillna({"snapshots": 0})
-
-
-def extract_from_database(spark: SparkSession, data_dir: str, publish: bool = False) -> DataFrame:
-    """Read every snapshot with its video's title and publication time from the database.
-
-    A new embedded database first gets the two tables from ``data_dir``. A configured one is only
-    read, unless ``publish`` asks for the same. Just the needed columns leave the database, and
-    Spark does the join.
-    """
-    database = Database.from_settings(spark)
-    if publish or database.is_new:
-        database.publish({table: read_table(spark, data_dir, table) for table in (VIDEOS, FACTS)})
-    columns = [FACT_ID, "video_id", "total_views", "total_likes"]
-    # Stored, because the join looks at the facts twice and the database should serve them once.
-    facts = materialize(database.read_published(FACTS).select(*columns))
-    videos = database.read_published(VIDEOS).select("video_id", "title", "published_date")
-    return join_per_video(facts, videos).select(*columns, "title", "published_date")
+def _land(contents: DataFrame, out_dir: str) -> str:
+    folder = f"{out_dir}/landed"
+    csv_files.land_files(contents, folder)
+    return folder
 
 
 def _store_records(records: DataFrame, out_dir: str, table: Table) -> DataFrame:

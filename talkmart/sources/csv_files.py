@@ -5,7 +5,6 @@ A file with such line breaks cannot be split, so one task reads each file.
 
 import re
 from collections.abc import Iterator
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -95,14 +94,28 @@ def read_untidy_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame
     )
 
 
+def header_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in the header that the folder's files share; none if there is no file."""
+    if not files.child_names(spark, folder):
+        return []
+    header = spark.read.options(**_DIALECT).csv(folder).columns
+    return [name.removesuffix("\r") for name in header]
+
+
 def infer_column_types(spark: SparkSession, folder: str) -> dict[str, str]:
     """The header's columns, each with the narrowest of bigint, double and string that fits.
 
     All records are read. Unlike in Spark's own inference, ``MISSING_TEXTS`` fit any type. What is
-    not a letter or digit in a name becomes an underscore.
+    not a letter or digit in a name becomes an underscore, and a name that is taken gets another.
     """
-    header = spark.read.options(**_DIALECT).csv(folder).columns
-    names = [re.sub(r"\W", "_", name.strip(), flags=re.ASCII) for name in header]
+    names: list[str] = []
+    for name in header_names(spark, folder):
+        name = re.sub(r"\W|^(?=\d)|^$", "_", name.strip(), flags=re.ASCII)
+        while name.lower() in ("file_name", "malformed", *map(str.lower, names)):
+            name += "_"
+        names.append(name)
+    if not names:
+        return {}
     as_text = Table.of("records", dict.fromkeys(names, "string"))
     records = read_untidy_csv(spark, folder, as_text).where(F.col("malformed").isNull())
 
@@ -118,7 +131,7 @@ def infer_column_types(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def land_files(contents: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to a new folder, as a file named after its ``file_name``.
+    """Write each row's ``content`` to a new folder, under the :func:`landed_name` of its file.
 
     Spark's own writers cannot name their files, so the tasks write them through Arrow. A file
     appears by being moved into place, and a repeated task only writes the same bytes again.
@@ -133,17 +146,27 @@ def land_files(contents: DataFrame, folder: str) -> None:
                 hidden = f"{path}/.{uuid4().hex}"
                 with storage.open_output_stream(hidden) as file:
                     file.write(content.encode())
-                # Names are data: wrapped and escaped, none can leave the folder, look hidden or
-                # pass for a compressed file.
-                storage.move(hidden, f"{path}/landed-{quote(name, safe='')}.csv")
+                storage.move(hidden, f"{path}/{name}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    contents.select("file_name", "content").mapInArrow(write, "files long").count()
+    named = contents.select(landed_name(F.col("file_name")).alias("name"), "content")
+    named.mapInArrow(write, "files long").count()
+
+
+def landed_name(file_name: Column) -> Column:
+    """The name under which :func:`land_files` stores a file.
+
+    Names are data. As a digest, none can be too long, leave the folder, look hidden or pass for a
+    compressed file.
+    """
+    return F.concat(F.sha2(file_name, 256), F.lit(".csv"))
 
 
-def name_before_landing(file_name: Column) -> Column:
-    """The ``file_name`` that :func:`land_files` was given for a landed file."""
-    return _percent_decode(F.regexp_extract(file_name, r"^landed-(.*)\.csv$", 1))
+def with_original_names(records: DataFrame, contents: DataFrame) -> DataFrame:
+    """Give the records of landed files the ``file_name`` that they have in ``contents``."""
+    names = contents.select("file_name", landed_name(F.col("file_name")).alias("landed_name"))
+    landed = records.withColumnRenamed("file_name", "landed_name")
+    return landed.join(names, "landed_name").select(*records.columns)
 
 
 def _percent_decode(text: Column) -> Column:

@@ -4,17 +4,23 @@ Every session setting ``spark.talkmart.jdbc.<option>`` is passed on as that opti
 source: ``url``, ``user``, ``password``, ``numPartitions`` (the connections per table) and so on.
 Without a ``url``, a local session gets a new embedded Derby database, which opens no port and
 which only its own process can see.
+
+Tasks write only to staging tables. Live tables change in one transaction of standard SQL, so a stop
+at any point leaves their old rows whole. A table's key is its first column.
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import pairwise
 from typing import Self
 from urllib.parse import urlparse
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from talkmart.schemas import Table
 from talkmart.session import run_concurrently
@@ -26,11 +32,12 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.talkmart.jdbc."
 _DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "10000"}
 
-# Published tables get this extra column, a hash of their key. Reads that are split on it are even
-# however the keys are spread, and also where the key is a text.
-SHARD = "read_shard"
-_SHARDS = 4096
+# What a row of changes asks for, in its column of this name.
+ACTION = "action"
+INSERTED, UPDATED, DELETED = ACTIONS = ("inserted", "updated", "deleted")
 
+# Some databases cannot index or compare a text of unlimited length.
+_TEXT_KEY = "VARCHAR(255)"
 _ATTEMPTS = 3
 
 
@@ -40,7 +47,6 @@ class Database:
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
-    is_new: bool = False
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Self:
@@ -50,60 +56,175 @@ class Database:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        if "url" in configured:
-            return cls(spark, _DEFAULT_OPTIONS | configured)
-        return cls(spark, _DEFAULT_OPTIONS | _embedded_database(spark) | configured, is_new=True)
+        embedded = {} if "url" in configured else _embedded_database(spark)
+        return cls(spark, _DEFAULT_OPTIONS | embedded | configured)
+
+    def count(self, source: str) -> int:
+        """The rows of a table, or of ``(query) alias``."""
+        return int(self._load(query=f"SELECT COUNT(*) AS total FROM {source}").first()[0])
+
+    def read(
+        self, table: Table, source: str | None = None, other_names: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Read a table over parallel connections. It takes read access only.
+
+        ``source`` is another table, or ``(query) alias``, with the table's columns. They may be in
+        any case, or go by their ``other_names``.
+        """
+        source = source or table.name
+        offered = {name.lower(): name for name in self._load(dbtable=source).columns}
+        names = {}
+        for column in table.columns:
+            other = (other_names or {}).get(column, column)
+            names[column] = offered.get(column) or offered.get(other.lower())
+            if names[column] is None:
+                raise ValueError(f"{source} has no column {column}.")
+
+        types = ", ".join(f"`{names[column]}` {kind}" for column, kind in table.types.items())
+        rows = self.spark.read.jdbc(
+            self.options["url"],
+            source,
+            predicates=self._even_ranges(source, names[table.columns[0]]),
+            properties={**self.options, "customSchema": types},
+        )
+        return rows.select(*names.values()).toDF(*table.columns)
+
+    def create_if_absent(self, table: Table) -> None:
+        """Create an empty table with an index on its key. An existing one is left as it is."""
+        if self._exists(table.name):
+            return
+        key, key_type = next(iter(table.types.items()))
+        types = {"createTableColumnTypes": f"{key} {_TEXT_KEY}"} if key_type == "string" else {}
+        nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
+        self._append(table, self.spark.range(0).selectExpr(*nulls), **types)
+        self._commit([f"CREATE INDEX {table.name}_key ON {table.name} ({self._quoted(key)})"])
 
     def publish(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Replace the rows of the given tables, creating those that are absent."""
-        for table, rows in tables.items():
-            self._create_or_empty(table, rows)
-        run_concurrently(self.spark, *(partial(self._fill, *item) for item in tables.items()))
-
-    def read_published(self, table: Table) -> DataFrame:
-        """Read a table that :meth:`publish` wrote, over parallel connections."""
-        rows = self._load(
-            dbtable=table.name,
-            customSchema=table.schema,
-            partitionColumn=SHARD,
-            lowerBound=0,
-            upperBound=_SHARDS,
-        )
-        return rows.drop(SHARD)
-
-    def read(self, source: str, split_on: str) -> DataFrame:
-        """Read any table, or ``(query) alias``, in parallel ranges of an integer column."""
-        whole = self._load(dbtable=source)
-        low, high = self._load(
-            query=f'SELECT MIN("{split_on}") AS low, MAX("{split_on}") AS high FROM {source}'
-        ).first()
-        if low is None:
-            return whole
-        return self._load(dbtable=source, partitionColumn=split_on, lowerBound=low, upperBound=high)
+        """Replace all rows of the given tables at once, creating those that are absent."""
+        with self.staged(tables) as copies:
+            statements = []
+            for table, copy in zip(tables, copies, strict=True):
+                self.create_if_absent(table)
+                columns = ", ".join(map(self._quoted, table.columns))
+                statements += [
+                    f"DELETE FROM {table.name}",
+                    f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {copy.name}",
+                ]
+            self._commit(statements)
+
+    def apply(self, changes: Mapping[Table, DataFrame]) -> None:
+        """Insert, update and delete by key, all at once. Each row says which in its ``ACTION``."""
+        with_action = {
+            replace(table, fields=(*table.fields, f"{ACTION} int")): rows.replace(
+                {action: str(number) for number, action in enumerate(ACTIONS)}, subset=ACTION
+            )
+            for table, rows in changes.items()
+        }
+        with self.staged(with_action) as copies:
+            self._commit(map(self._merge_statement, changes, copies))
+
+    @contextmanager
+    def staged(self, tables: Mapping[Table, DataFrame]) -> Iterator[list[Table]]:
+        """Put the rows into new tables with unique names, which end with the block."""
+        copies = [replace(table, name=f"staged_{uuid4().hex[:16]}") for table in tables]
+        with ExitStack() as cleanup:
+            for copy in copies:
+                self.create_if_absent(copy)
+                cleanup.callback(self._commit, [f"DROP TABLE {copy.name}"])
+            fills = zip(copies, tables.values(), strict=True)
+            run_concurrently(self.spark, *(partial(self._fill, *fill) for fill in fills))
+            yield copies
 
     def _fill(self, table: Table, rows: DataFrame) -> None:
         # Each task inserts in one transaction. But if its executor is lost just after the commit,
         # Spark runs it again and its rows arrive twice. The count shows that.
         expected = rows.count()
         for _ in range(_ATTEMPTS):
-            self._writer(table, rows).save(mode="append")
-            arrived = self._load(query=f"SELECT COUNT(*) AS arrived FROM {table.name}").first()[0]
+            self._append(table, rows)
+            arrived = self.count(table.name)
             if arrived == expected:
                 return
             log.warning("%s has %d rows instead of %d", table.name, arrived, expected)
-            self._create_or_empty(table, rows)
+            self._commit([f"DELETE FROM {table.name}"])
         raise RuntimeError(f"{table.name} did not arrive intact in {_ATTEMPTS} attempts.")
 
-    def _create_or_empty(self, table: Table, rows: DataFrame) -> None:
-        # Truncating, unlike dropping, keeps the table's indexes, grants and views.
-        self._writer(table, rows.limit(0)).save(mode="overwrite", truncate=True)
+    def _append(self, table: Table, rows: DataFrame, **options: str) -> None:
+        typed = rows.selectExpr(*(f"cast({name} AS {kind})" for name, kind in table.types.items()))
+        writer = typed.write.format("jdbc").options(**self.options, **options)
+        writer.save(mode="append", dbtable=table.name)
+
+    def _merge_statement(self, table: Table, changes: Table) -> str:
+        key, *others = columns = [self._quoted(name) for name in table.columns]
+        same_key = f"t.{key} = c.{key}"
+        if table.types[table.columns[0]] == "string":
+            # Standard SQL overlooks trailing spaces when it compares texts.
+            same_key += f" AND LENGTH(t.{key}) = LENGTH(c.{key})"
+
+        def asks(action: str) -> str:
+            return f"c.{self._quoted(ACTION)} = {ACTIONS.index(action)}"
+
+        return f"""
+            MERGE INTO {table.name} t USING {changes.name} c ON {same_key}
+            WHEN MATCHED AND {asks(DELETED)} THEN DELETE
+            WHEN MATCHED AND {asks(UPDATED)}
+                THEN UPDATE SET {", ".join(f"{name} = c.{name}" for name in others)}
+            WHEN NOT MATCHED AND {asks(INSERTED)}
+                THEN INSERT ({", ".join(columns)}) VALUES (c.{", c.".join(columns)})"""
+
+    def _even_ranges(self, source: str, column: str) -> list[str]:
+        """Conditions that cut the rows into equal parts, however the column's values are spread.
+
+        The database finds the cuts, so they suit its own order of texts and no key has to leave it.
+        """
+        key = self._quoted(column)
+        total, parts = self.count(source), int(self.options["numPartitions"])
+        in_order = f"SELECT {key} FROM {source} WHERE {key} IS NOT NULL ORDER BY {key}"
+        cuts = {}
+        with self._connection() as connection:
+            for offset in sorted({total * part // parts for part in range(1, parts)}):
+                query = f"{in_order} OFFSET {offset} ROWS FETCH FIRST 1 ROWS ONLY"
+                found = connection.createStatement().executeQuery(query)
+                if found.next():
+                    cuts[self._dialect().compileValue(found.getObject(1))] = None
+        if not cuts:
+            return ["1 = 1"]
+        first, last = next(iter(cuts)), next(reversed(cuts))
+        between = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        return [f"({key} < {first} OR {key} IS NULL)", *between, f"{key} >= {last}"]
+
+    def _exists(self, name: str) -> bool:
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            stored_as = name.upper() if catalog.storesUpperCaseIdentifiers() else name.lower()
+            return catalog.getTables(None, connection.getSchema(), stored_as, None).next()
+
+    def _commit(self, statements: Iterable[str]) -> None:
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
+        """A connection made as the tasks make theirs. What is not committed is rolled back."""
+        jvm = self.spark._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            self.options["url"], "unused", jvm.PythonUtils.toScalaMap(dict(self.options))
+        )
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        shard = F.pmod(F.hash(table.columns[0]), F.lit(_SHARDS)).alias(SHARD)
-        writer = rows.select(*table.columns, shard).write.format("jdbc")
-        return writer.options(**self.options, dbtable=table.name)
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
 
-    def _load(self, **options: str | int) -> DataFrame:
+    def _load(self, **options: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.options).load(**options)
 
 

@@ -13,7 +13,7 @@ from talkmart.schemas import LABELLED_TRANSCRIPTS, METADATA_FILES, METADATA_RECO
 from talkmart.sources import csv_files
 from talkmart.sources.tables import read_table, table_path
 from tests import awkward_data
-from tests.builders import frame
+from tests.builders import frame, write_folder
 from tests.comparison import assert_rows, tuples
 
 _FORMS = {"bigint": (int, r"-?\d+"), "double": (float, r"-?[\d.e]+"), "string": (str, r"(?s).*")}
@@ -46,6 +46,49 @@ def test_import_agrees_with_the_standard_library(spark, request, tmp_path, folde
     assert_rows(quarantine.select("file_name"), malformed)
 
 
+def test_any_file_name_can_be_landed(spark, tmp_path):
+    names = ["講" * 80 + ".csv", "../up.csv", "_hidden.csv.gz", ""]
+    content = f"{awkward_data.CSV_HEADER}\nT,NA,1,2,3,4,,PT1M,5\n"
+    data_dir = write_folder(tmp_path, {METADATA_FILES: [(name, content) for name in names]})
+    assert_rows(exchange.read_metadata_csv(spark, data_dir).select("file_name"), zip(names))
+
+
+def test_undeclared_columns_get_their_types_from_all_files(spark, tmp_path):
+    header = "id,Score %,word,huge,file_name\r\n"
+    contents = [
+        ("a.csv", f'{header}+7,1,1,1,x\r\n7,NA,2,2,"X "\r\ncut,off\r\n'),
+        ("b.csv", f"{header}-2,1e0,two,{2**63},\r\n"),
+        ("c.csv", header),
+    ]
+    data_dir = write_folder(tmp_path, {METADATA_FILES: contents})
+    expected = [
+        (1, "id", "bigint", 3, 0, 2, 12.0),
+        (2, "Score %", "double", 2, 1, 1, 2.0),
+        (3, "word", "string", 3, 0, 3, None),
+        (4, "huge", "double", 3, 0, 3, 2.0**63),
+        (5, "file_name", "string", 2, 1, 2, None),
+    ]
+    assert_rows(exchange.import_csv_inferred(spark, data_dir, f"{tmp_path}/out"), expected)
+    assert spark.read.parquet(table_path(f"{tmp_path}/out", "malformed_imported")).count() == 1
+
+
+def test_inferred_columns_of_the_sample_and_of_no_files(spark, sample_dir, empty_dir):
+    stored = read_table(spark, sample_dir, METADATA_FILES).collect()
+    contents = [records_of(row.content) for row in stored]
+    header = contents[0][0]
+    kept = [record for records in contents for record in records[1:] if len(record) == len(header)]
+    expected = []
+    for position, (name, *texts) in enumerate(zip(header, *kept, strict=True), start=1):
+        texts = [text for text in texts if text not in csv_files.MISSING_TEXTS]
+        data_type = next(kind for kind in _FORMS if None not in [typed(t, kind) for t in texts])
+        values = [typed(text, data_type) for text in texts]
+        total = None if data_type == "string" else sum(values)
+        counts = (len(values), len(kept) - len(values), len(set(values)))
+        expected.append((position, name, data_type, *counts, total))
+    assert_rows(exchange.import_csv_inferred(spark, sample_dir), expected)
+    assert exchange.import_csv_inferred(spark, empty_dir).isEmpty()
+
+
 def test_import_from_a_folder_of_files(spark, tmp_path):
     (tmp_path / "a+b c.csv").write_text(f"{awkward_data.CSV_HEADER}\nT,NA,1,2,3,4,,PT1M,5\n")
     imported = exchange.read_metadata_csv(spark, "unused", csv_dir=str(tmp_path))

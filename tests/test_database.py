@@ -1,56 +1,150 @@
 """Publishing to and reading from an embedded database."""
 
+from datetime import datetime
+
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from talkmart.plans import exchange, exchange_sql
-from talkmart.schemas import CATEGORIES, DEPLOYS, FACTS, VIDEOS
-from talkmart.sources.database import SETTINGS_PREFIX, SHARD, Database
+from talkmart.plans import databases, databases_sql
+from talkmart.schemas import CATEGORIES, DATES, DEPLOYS, FACTS, VIDEOS, Table
+from talkmart.sources.database import SETTINGS_PREFIX, Database
+from talkmart.sources.tables import read_table
 from tests import awkward_data
-from tests.builders import frame
+from tests.builders import december, fact, frame, vid, video, write_folder
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.settings import temporary_settings
 
+OWN_TABLES = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') AS listed"
+
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def database(spark):
-    """An embedded database that the session's settings name."""
+    """An empty embedded database that the session's settings name."""
     url = Database.from_settings(spark).options["url"]
-    with temporary_settings(spark, {f"{SETTINGS_PREFIX}url": url}):
+    settings = {f"{SETTINGS_PREFIX}url": url, f"{SETTINGS_PREFIX}numPartitions": "4"}
+    with temporary_settings(spark, settings):
         yield Database.from_settings(spark)
 
 
+def warehouse_with(folder, videos, facts) -> str:
+    return write_folder(folder, {VIDEOS: videos, FACTS: facts, DEPLOYS: [], CATEGORIES: []})
+
+
 def test_publishing_twice_leaves_one_exact_copy(spark, database, awkward_dir):
-    for _ in range(2):
-        summary = exchange.publish_to_database(spark, awkward_dir)
-    assert_matches_sql(summary, exchange_sql.PUBLISH_TO_DATABASE, awkward_dir)
-    for table in (CATEGORIES, DEPLOYS, VIDEOS, FACTS):
-        assert_rows(database.read_published(table), awkward_data.TABLES[table])
+    summary = databases.publish_to_database(spark, awkward_dir, check_rerun=True)
+    assert_matches_sql(summary, databases_sql.PUBLISH_TO_DATABASE, awkward_dir)
+    for table in databases.PUBLISHED:
+        assert_rows(database.read(table), awkward_data.TABLES[table])
+    assert database.count(OWN_TABLES) == 4
+
+    extracted = databases.extract_from_database(spark, "unused", published=True)
+    assert_matches_sql(extracted, databases_sql.EXTRACT_FROM_DATABASE, awkward_dir)
+
+
+def test_an_extract_works_on_an_empty_database_and_leaves_it_so(spark, database, awkward_dir):
+    extracted = databases.extract_from_database(spark, awkward_dir)
+    assert_matches_sql(extracted, databases_sql.EXTRACT_FROM_DATABASE, awkward_dir)
+    assert database.count(OWN_TABLES) == 0
+
+
+def test_a_table_or_query_is_read_whole_and_evenly_however_its_keys_are_spread(spark, database):
+    table = Table("powers", ("number bigint", "name string"))
+    rows = [(None, "none"), *((2**power, f"2^{power}") for power in range(59))]
+    names = Table("quoted", ("name string",))
+    quoted = [(f"it's {n}",) for n in range(20)]
+    database.publish({table: frame(spark, table, rows), names: frame(spark, names, quoted)})
 
-    extracted = exchange.extract_from_database(spark, "unused")
-    assert_matches_sql(extracted, exchange_sql.EXTRACT_FROM_DATABASE, awkward_dir)
+    assert_rows(database.read(table), rows)
+    assert_rows(database.read(names), quoted)
+    sizes = database.read(table).groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(size for _, size in sizes) == [14, 15, 15, 16]
+    query = '(SELECT * FROM powers WHERE "number" > 2) AS large'
+    assert_rows(database.read(table, query), rows[3:])
 
 
-def test_a_query_is_read_whole_however_its_keys_are_spread(spark, database):
-    database.publish({FACTS: frame(spark, FACTS, awkward_data.FACTS)})
-    query = f'(SELECT * FROM {FACTS.name} WHERE "total_views" > 0) AS viewed'
-    for column in ("video_statistics_id", "category_id"):
-        rows = database.read(query, split_on=column).drop(SHARD)
-        assert_rows(rows, [row for row in awkward_data.FACTS if row[5] > 0])
+def test_only_changed_rows_are_sent_and_only_once(spark, database, tmp_path):
+    padded = video("same", video_id=f"{vid('same')} ")
+    old_videos = [video("same"), video("SAME"), padded, video("gone"), video("text")]
+    old_facts = [fact(n, "same", 1) for n in (1, 2, 3)]
+    before = warehouse_with(tmp_path / "before", old_videos, old_facts)
+    new_videos = [video("same"), video("SAME", title=None), video("text", transcript="é" * 40_000)]
+    new_videos += [video("new", published_date=datetime(1999, 1, 1))]
+    new_facts = [fact(2, "same", 1), fact(3, "same", 1, views=7), fact(4, "new", 2)]
+    after = warehouse_with(tmp_path / "after", new_videos, new_facts)
+
+    databases.publish_changes_to_database(spark, before)
+    result = databases.publish_changes_to_database(spark, after, str(tmp_path / "night"))
+    expected = [
+        (vid("same"), "kept", 0, 1, 1, "On same", None, None, 2, 7, None),
+        (vid("SAME"), "updated", 0, 0, 0, None, None, None, 0, None, None),
+        (vid("text"), "updated", 0, 0, 0, "On text", None, 40_000, 0, None, None),
+        (vid("new"), "inserted", 1, 0, 0, "On new", None, None, 1, 100, None),
+    ]
+    assert_rows(result, expected)
+    assert_rows(database.read(VIDEOS), new_videos)
+    assert_rows(database.read(FACTS), new_facts)
+
+    def changed_tables(run: str):
+        report = read_table(spark, str(tmp_path / run), databases.CHANGE_REPORT)
+        return report.where("inserted + updated + deleted > 0")
+
+    assert_rows(changed_tables("night"), [(VIDEOS.name, 1, 2, 2), (FACTS.name, 1, 1, 1)])
+    databases.publish_changes_to_database(spark, after, str(tmp_path / "again"))
+    assert changed_tables("again").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", [databases.publish_to_database, databases.publish_changes_to_database]
+)
+def test_a_failure_in_the_last_table_leaves_all_old_rows(spark, database, tmp_path, job):
+    videos, facts = [video("old")], [fact(1, "old", 1)]
+    databases.publish_to_database(spark, warehouse_with(tmp_path / "old", videos, facts), False)
+    database._commit([f'ALTER TABLE {FACTS.name} ADD CHECK ("total_views" >= 0)'])
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        job(spark, warehouse_with(tmp_path / "new", [video("new")], [fact(2, "new", 1, views=-1)]))
+    assert_rows(database.read(VIDEOS), videos)
+    assert_rows(database.read(FACTS), facts)
+    assert database.count(OWN_TABLES) == 4
+
+
+def test_a_migration_only_reads_and_takes_other_names(spark, database, tmp_path):
+    database._commit(
+        [
+            "CREATE TABLE category_dim (CategoryID INT, CategoryName VARCHAR(50))",
+            "INSERT INTO category_dim VALUES (29, 'Activism ')",
+            'CREATE TABLE deploy_dim (deploy_id INT, "timestamp" TIMESTAMP)',
+        ]
+    )
+    runs = Table("deploy_dim", ("DEPLOY_ID int", "timestamp timestamp"))
+    database._append(runs, frame(spark, runs, [(2, december(2))]))
+    videos, facts = [video("a"), video("b", title="")], [fact(1, "a", 1), fact(2, "a", 2, views=9)]
+    large = {VIDEOS: videos, Table(databases.FORMER_FACT_TABLE, FACTS.fields): facts}
+    database.publish({table: frame(spark, table, rows) for table, rows in large.items()})
+
+    root = str(tmp_path)
+    for _ in range(2):
+        result = databases.migrate_from_database(spark, root, "(SELECT * FROM video_dim) AS v")
+    expected = [(*videos[0], 2, 9, "Activism ", december(2)), (*videos[1], 0, None, None, None)]
+    assert_rows(result, expected)
+    assert_rows(read_table(spark, root, FACTS), facts)
+    assert read_table(spark, root, DATES).count() == 5844
+    assert database.count(OWN_TABLES) == 4
 
 
-def test_rows_that_a_repeated_task_doubled_are_published_again(spark, database, monkeypatch):
-    writer, appends = Database._writer, []
+def test_rows_that_a_repeated_task_doubled_are_sent_again(spark, database, monkeypatch):
+    append, appends = Database._append, []
 
-    def double_the_first_append(self, table, rows):
+    def double_the_first_append(self, table, rows, **options):
         if not rows.isEmpty():
             appends.append(table)
             rows = rows.union(rows) if len(appends) == 1 else rows
-        return writer(self, table, rows)
+        append(self, table, rows, **options)
 
-    monkeypatch.setattr(Database, "_writer", double_the_first_append)
+    monkeypatch.setattr(Database, "_append", double_the_first_append)
     database.publish({CATEGORIES: frame(spark, CATEGORIES, awkward_data.CATEGORIES)})
     assert len(appends) == 2
-    assert_rows(database.read_published(CATEGORIES), awkward_data.CATEGORIES)
+    assert_rows(database.read(CATEGORIES), awkward_data.CATEGORIES)
 
 
 def test_options_are_not_shown(spark):

@@ -15,8 +15,7 @@ def statement_of(name: str) -> str | None:
 WITH_SQL = [name for name in JOBS if statement_of(name)]
 
 
-# The sample catalogue has no comments.
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if name != "comment_sentiment"])
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_on_the_sample_catalogue(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), statement_of(name), sample_dir)
 
@@ -36,8 +35,10 @@ def test_on_edge_cases_with_hot_keys(spark, awkward_dir, as_if_large, name):
         "encode_labels",
         "fill_previous_week",
         "impute_missing",
+        "purge_warehouse_storage",
         "sentiment_cross_validation",
         "standardize_features",
+        "stream_audience_mood",
         "stream_view_gains",
         "warehouse_refresh",
     ],
