@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from talkmart.catalog import JOBS
 from talkmart.session import create_session
 
+# A run time is loaded only once. With the default one, every later run of these would do nothing.
+_JOBS_THAT_LOAD = ("ingest_run", "warehouse_refresh")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or write it as Parquet."""
@@ -49,10 +52,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.add_argument("data_dir", help="folder of the input tables")
     _spark, _data_dir, *options = inspect.signature(job).parameters.values()
     for option in options:
+        is_required = option.name == "as_of" and job.__name__ in _JOBS_THAT_LOAD
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
             default=option.default,
-            help=None if option.default is None else "default: %(default)s",
+            required=is_required,
+            help=None if option.default is None or is_required else "default: %(default)s",
             **_parsing_of(option.annotation),
         )
     command.add_argument("--result", help="write the result here as Parquet instead of showing it")

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from talkmart import cli
 from talkmart.catalog import JOBS
 
@@ -18,11 +20,18 @@ def test_help_lists_every_job():
 def test_options_get_the_types_of_the_job():
     assert parse("popularity_trend data --categories 27 28")["categories"] == [27, 28]
     assert parse("uploads_per_week data --iso-year")["iso_year"] is True
-    assert parse("extract_from_database data --no-publish")["publish"] is False
+    assert parse("extract_from_database data --published")["published"] is True
     assert parse("ingest_run data --as-of 2026-02-03T04:00")["as_of"] == datetime(2026, 2, 3, 4)
     assert parse("top_liked data --conf a=b=c")["conf"] == [("a", "b=c")]
 
 
+@pytest.mark.parametrize("job", ["ingest_run", "warehouse_refresh"])
+def test_a_load_must_be_told_its_run_time(job, capsys):
+    with pytest.raises(SystemExit):
+        parse(f"{job} data")
+    assert "required: --as-of" in capsys.readouterr().err
+
+
 def test_a_result_is_shown_or_written(spark, awkward_dir, tmp_path, capsys):
     cli.main(["average_views", awkward_dir])
     assert "rounded_views" in capsys.readouterr().out
