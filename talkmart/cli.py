@@ -6,7 +6,7 @@ A job's options and help come from its signature and docstring, so the two canno
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -19,36 +19,36 @@ from talkmart.session import create_session
 # A run time is loaded only once. With the default one, every later run of these would do nothing.
 _JOBS_THAT_LOAD = ("ingest_run", "warehouse_refresh")
 
+Job = Callable[..., DataFrame]
 
-def main(argv: Sequence[str] | None = None) -> None:
+
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and show its result or write it as Parquet."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, result_path = arguments.pop("job"), arguments.pop("result")
     settings = dict(arguments.pop("conf"))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("talkmart").setLevel(logging.INFO)
-    result = JOBS[name](create_session(f"talkmart {name}", settings), **arguments)
+    result = jobs[name](create_session(f"talkmart {name}", settings), **arguments)
     if result_path:
         result.write.parquet(result_path)
     else:
         result.show(truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(
-        prog="talkmart", description="Popularity and sentiment analytics for talk videos."
-    )
+    parser = argparse.ArgumentParser(prog="talkmart", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="folder of the input tables")
     _spark, _data_dir, *options = inspect.signature(job).parameters.values()
     for option in options:
