@@ -48,7 +48,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def create_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder and return its full URI. It fails if the path is taken."""
+    """Create a folder and return its :func:`uri_of`. It fails if the path is taken."""
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
@@ -57,9 +57,9 @@ def create_folder(spark: SparkSession, path: str) -> str:
 
 
 def uri_of(spark: SparkSession, path: str) -> str:
-    """A path as a full URI, which means the same on every machine."""
+    """A path as a full URI, by which tasks can open it through Arrow."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def touch(spark: SparkSession, path: str) -> None:
