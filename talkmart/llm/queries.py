@@ -16,6 +16,7 @@ from talkmart.llm import (
     decontamination,
     html_text,
     license_scan,
+    paragraph_sketches,
     quality,
     secret_scan,
     simhash,
@@ -50,6 +51,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, from which a later crawl can tell which paragraphs changed."""
+    fingerprint = paragraph_sketches.sketch(F.col("text"))["fingerprint"].alias("fingerprint")
+    return read_spread(spark, data_dir, DOCUMENTS).select("doc_id", fingerprint)
+
+
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and their decoding."""
     docs = read_spread(spark, data_dir, DOCUMENTS)
