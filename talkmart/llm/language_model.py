@@ -172,13 +172,14 @@ def _sums_per_document(rows: DataFrame, *parts: DataFrame) -> DataFrame:
 
 def _build(docs: DataFrame, shards: "_Shards") -> None:
     """Count the trigrams, and write the bigram tries and then the trigram tries that use them."""
-    homes = shards.lexicon.value.homes
+    spark, lexicon = docs.sparkSession, shards.lexicon.value
+    tasks = min(lexicon.shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     nothing = F.lit(_packed_counts(*_merged_counts([]))).alias("parcel")
-    every_shard = docs.sparkSession.range(len(homes), numPartitions=1).select("id", nothing)
+    every_shard = spark.range(lexicon.shards, numPartitions=1).select("id", nothing)
     counted = docs.select("text").mapInArrow(shards.count_trigrams, parcels.SCHEMA)
     merged = materialize(
         parcels.per_shard(
-            counted.union(every_shard).repartitionById(len(homes), F.col("shard").cast("int")),
+            counted.union(every_shard).repartitionById(tasks, F.expr(f"int(shard % {tasks})")),
             shards.merge_trigrams,
             "shard bigint, home bigint, trigrams binary, bigrams binary",
         )
@@ -190,7 +191,7 @@ def _build(docs: DataFrame, shards: "_Shards") -> None:
     bigrams = merged.selectExpr(
         "home AS shard", "bigrams AS parcel", f"shard DIV {_MERGE_FAN_IN} AS group"
     )
-    if np.bincount(homes).max() > _MERGE_FAN_IN:
+    if lexicon.shard_counts.max() > _MERGE_FAN_IN:
         grouped = bigrams.repartition("shard", "group")
         bigrams = parcels.per_shard(grouped, merge_bigrams, parcels.SCHEMA)
     trigrams = merged.selectExpr("shard", "trigrams AS parcel")
@@ -218,7 +219,7 @@ class _Shards:
         trigrams, counts = _merged_counts(received)
         yield {
             "shard": [shard],
-            "home": [self.lexicon.value.homes[shard]],
+            "home": [self.lexicon.value.home_of(shard)],
             "trigrams": [_packed_counts(trigrams, counts)],
             "bigrams": [_packed_counts(*np.unique(_bigrams(trigrams), return_counts=True))],
         }
@@ -287,7 +288,7 @@ class _Shards:
         return ngram_trie.costs_of(self.lexicon.value.probabilities(ngrams & ID_MASK))
 
     def _bigram_costs(self, shard: int, trigrams: np.ndarray) -> np.ndarray:
-        trie = self._open(self.lexicon.value.homes[shard], order=2)
+        trie = self._open(self.lexicon.value.home_of(shard), order=2)
         return _backed_off(trie, _bigrams(trigrams), self._unigram_costs)
 
     def _location(self, shard: int, order: int) -> str:

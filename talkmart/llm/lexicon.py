@@ -84,7 +84,6 @@ class Lexicon:
     smoothed_counts: np.ndarray
     first_shards: np.ndarray
     shard_counts: np.ndarray
-    homes: np.ndarray  # by shard
 
     @classmethod
     def of(cls, words: DataFrame, least_count: int, shard_tokens: int) -> Self:
@@ -101,8 +100,7 @@ class Lexicon:
         is_split = as_context > shard_tokens
         shard_counts = np.where(is_split, -(-as_context // shard_tokens), 1)
         first_shards = offsets_of(np.where(is_split, 0, as_context))[:-1] // shard_tokens
-        common = np.arange(first_shards[-1] + 1)
-        first_shards[is_split] = len(common) + offsets_of(shard_counts[is_split])[:-1]
+        first_shards[is_split] = first_shards[-1] + 1 + offsets_of(shard_counts[is_split])[:-1]
         return cls(
             spellings=frequent["word"].combine_chunks().cast(pa.large_binary()),
             tokens=tokens,
@@ -110,9 +108,17 @@ class Lexicon:
             smoothed_counts=np.concatenate(([0, texts, rare_tokens + rare_words], counts)) + 1,
             first_shards=first_shards,
             shard_counts=shard_counts,
-            homes=np.append(common, np.repeat(first_shards[is_split], shard_counts[is_split])),
         )
 
+    @property
+    def shards(self) -> int:
+        """How many shards there are."""
+        return int((self.first_shards + self.shard_counts).max())
+
+    def home_of(self, shard: int) -> int:
+        """The shard whose bigrams this one uses."""
+        return int(self.first_shards.max(where=self.first_shards <= shard, initial=0))
+
     def tokenize(self, texts: pa.LargeStringArray) -> Tokens:
         """Give each word of the texts its id."""
         words = _words(texts)

@@ -42,8 +42,10 @@ def create_file(uri: str) -> pa.NativeFile:
 
 
 def publish_file(uri: str, content: bytes) -> None:
-    """Write a file so that it appears whole or not at all, however often its task is retried."""
+    """Write a file so that it appears whole or not at all, unless an earlier attempt has."""
     file_system, path = fs.FileSystem.from_uri(uri)
+    if file_system.get_file_info(path).is_file:
+        return
     draft = f"{path}.{uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
