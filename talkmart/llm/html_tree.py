@@ -32,6 +32,7 @@ _NEVER_SHOWN = _names(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style "
     "template title video"
 )
+_FORMATTING = _names("a b big code em font i nobr s small span strike strong tt u")
 _FOREIGN = _names("math svg")
 # Everything that belongs in a head hides itself, so these three add nothing to the tree.
 _DOCUMENT_FRAME = _names("html head body")
@@ -55,7 +56,8 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS, (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
-# Deeper elements become siblings, as in browsers. That bounds both the searches and the recursion.
+# Beyond this many open elements, formatting is forgotten, and then deeper ones become siblings as
+# in browsers. That bounds both the searches and the recursion.
 _MAX_DEPTH = 128
 
 _MARKUP = re.compile(
@@ -124,8 +126,11 @@ def _start(path: list[Element], tag: str, markup: str) -> None:
             pass
     if tag in BLOCKS:
         _close(path, ("p",), _SCOPE)
-    if (tag in HEADINGS and path[-1].tag in HEADINGS) or len(path) > _MAX_DEPTH:
+    if tag in HEADINGS and path[-1].tag in HEADINGS:
         path.pop()
+    if len(path) > _MAX_DEPTH:
+        shared = (n for n in range(1, len(path)) if path[n].children is path[n - 1].children)
+        del path[next(shared, -1)]
     if tag in CELLS and (path[-1].tag == "table" or path[-1].tag in ROW_GROUPS):
         _start(path, "tr", "")
 
@@ -137,7 +142,11 @@ def _start(path: list[Element], tag: str, markup: str) -> None:
         if element.style.get("visibility") in ("visible", "hidden", "collapse"):
             element.shows_text = element.style["visibility"] == "visible"
     if _is_displayed(element):
-        path[-1].children.append(element)
+        if tag in _FORMATTING and not element.style:
+            # It does not show in plain text, so its content goes straight to its parent.
+            element.children = path[-1].children
+        else:
+            path[-1].children.append(element)
     closes_itself = markup.endswith("/") and any(one.tag in _FOREIGN for one in (*path, element))
     if tag not in _VOID and not closes_itself:
         path.append(element)
@@ -150,10 +159,14 @@ def _end(path: list[Element], tag: str) -> None:
 
 
 def _close(path: list[Element], tags: Container[str], scope: Container[str]) -> bool:
-    """End the innermost open element with one of the tags, and say whether there was one."""
+    """End the innermost open element with one of the tags, and say whether there was one.
+
+    What it holds ends too, except that blocks outlast the formatting that they started in.
+    """
     for depth in range(len(path) - 1, 0, -1):
         if path[depth].tag in tags:
-            del path[depth:]
+            outlasting = BLOCKS if path[depth].tag in _FORMATTING else ()
+            path[depth:] = [inner for inner in path[depth + 1 :] if inner.tag in outlasting]
             return True
         if path[depth].tag in scope:
             break

@@ -15,6 +15,7 @@ LAYOUT = {
         "Title\n\nOne two three\n\na\nb"
     ),
     "a<br>b<br><br>c</br>d": "a\nb\n\nc\nd",
+    "<b>a<p>mis</b>nested</p>c": "a\n\nmisnested\n\nc",
     "<p>a<br></p><p>b": "a\n\nb",
     "a &amp; b&nbsp;&#x1F642; &copy &unknown; 1 < 2": "a & b\u00a0🙂 © &unknown; 1 < 2",
     "x<pre>\n a\n\n  b</pre>y": "x\n\n a\n\n  b\n\ny",
@@ -56,6 +57,11 @@ def test_very_deep_or_wide_pages_lose_no_text(unit):
     assert html_text.render("<table><tr>" + unit * 5000).count("x") == 5000
 
 
+def test_unclosed_formatting_affects_neither_layout_nor_visibility():
+    page = "<font>" * 1000 + "<div hidden><p>a</p></div><ul><li><b>b</b></ul>"
+    assert html_text.render(page) == "* b"
+
+
 def test_tag_soup_keeps_every_word():
     draw = random.Random(0)
     tags = "a b p div li ul ol table tr td th tbody caption form pre h1 dd br select option".split()
