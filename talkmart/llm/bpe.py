@@ -2,7 +2,8 @@
 
 The table is a ``.tiktoken`` file, each line a token in base64 and its rank, which is also its id.
 There are no special tokens. A null or empty text has no tokens, and bytes that are not valid UTF-8
-are read as U+FFFD. Nothing is shuffled.
+are read as U+FFFD. Of pairs with the same rank, the leftmost is merged first. Each row is encoded
+whole and on its own, so nothing is shuffled, repeated rows stay and other columns are left out.
 """
 
 import base64

@@ -46,7 +46,8 @@ def find_contamination(
     """For each document, what it shares with the benchmark.
 
     The columns are ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurring window),
-    ``item_ids`` (sorted strings) and ``spans`` (code points, end exclusive).
+    ``item_ids`` (sorted strings) and ``spans`` (code points, end exclusive). A null or empty text
+    has no words. Every row gets the result of its own whole text, and other columns are left out.
     """
     name = "matches"
     found = _with_matches(docs.select("doc_id", "text"), name, benchmark, window_words, part_bytes)
@@ -74,7 +75,8 @@ def decontaminate(
 ) -> DataFrame:
     """Remove the contaminated documents, or only their matching spans.
 
-    Clean documents stay as they are, and so do those with a null or empty text.
+    Clean documents stay as they are, and so do those with a null or empty text. Repeated rows
+    share a fate, and other columns pass unchanged.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"Remove 'documents' or 'spans', not {remove!r}.")

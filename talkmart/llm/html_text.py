@@ -41,7 +41,8 @@ _NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the rendered ``text`` of each page.
 
-    A page with null or empty ``html``, or with nothing visible, has an empty text.
+    A page with null or empty ``html``, or with nothing visible, has an empty text. Pages of any
+    length or depth are rendered whole, repeated rows each on their own, and other columns go.
     """
 
     def render_block(block: pa.Array) -> pa.Array:

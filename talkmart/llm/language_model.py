@@ -113,7 +113,8 @@ class LanguageModel:
         """For each document, the log10 probability of its text as ``score``.
 
         The other columns are ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in the
-        training texts), ``unigram_score`` (by the lowest order alone) and ``perplexity``.
+        training texts), ``unigram_score`` (by the lowest order alone) and ``perplexity``. Every row
+        gets the score of its own whole text, also under a null or repeated id.
         """
         lexicon = self.shards.lexicon.value
         keyed = docs.selectExpr("doc_id", "text", *_DOCUMENT_KEY)

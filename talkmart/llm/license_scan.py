@@ -40,8 +40,9 @@ def find_licenses(
     """Each document's ``doc_id``, ``n_words`` and ``spans``, which are empty if it has no notice.
 
     A span has a ``start`` and an exclusive ``end`` in words from 0, the place of its ``template``
-    in ``templates``, that template's ``label``, and a ``score`` up to 1. Spans are sorted, and may
-    overlap.
+    in ``templates``, that template's ``label``, and a ``score`` up to 1. Spans are sorted by
+    these fields, and may overlap. A null or empty text has no words. Every row gets the result of
+    its own whole text, also under a null or repeated id, and other columns are left out.
     """
     grams = _template_grams(docs.sparkSession, templates, gram_words)
     sizes = sorted(row.size for row in grams.select("size").distinct().collect())

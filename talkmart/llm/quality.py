@@ -96,7 +96,7 @@ class QualityModel:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least ``threshold``."""
+    """The rows, repeated ones too, that score ``threshold`` or more, with all their columns."""
     return docs.where(model.score(F.col("text")) >= threshold)
 
 

@@ -102,7 +102,10 @@ def find_secrets(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
 def redact_secrets(
     docs: DataFrame, placeholder: str = PLACEHOLDER, allow_list: Sequence[str] = ALLOW_LIST
 ) -> DataFrame:
-    """All documents, with each secret replaced. Other texts stay as they are, null included."""
+    """All rows, repeated ones too, with each secret replaced and ``n_chars`` updated.
+
+    Other texts stay as they are, null included, and so do other columns.
+    """
     text = F.col("text")
     return with_text(docs, replace_spans(text, find_secrets(text, allow_list), placeholder))
 
