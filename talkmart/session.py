@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,8 +30,11 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
     """Run independent Spark actions side by side and return their results in order.
 
     One action's last few tasks then do not leave the cluster idle. The threads inherit the
-    caller's job group and scheduler pool.
+    caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

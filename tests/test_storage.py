@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from talkmart.session import run_concurrently
-from talkmart.sources.scratch import scratch_dir
+from talkmart.sources import files
+from talkmart.sources.scratch import materialize, scratch_dir, scratch_scope
 from talkmart.sources.tables import write_table
 from talkmart.sources.versions import committed_versions, latest_version, new_version
 
@@ -30,6 +31,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch_dir(cluster_session({}), "step")
 
 
+def test_a_scope_removes_only_the_copies_made_within_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = run_concurrently(spark, lambda: materialize(outside))
+    assert all(files.exists(spark, path) for path in outside.inputFiles())
+    assert not any(files.exists(spark, path) for path in inside.inputFiles())
+
+
 def test_an_existing_table_is_not_overwritten(spark, tmp_path):
     stored = write_table(spark.range(3), str(tmp_path), "numbers")
     with pytest.raises(AnalysisException, match="already exists"):
