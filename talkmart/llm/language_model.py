@@ -14,6 +14,7 @@ shards nor the partitioning affect a score.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from typing import Self
 
@@ -129,10 +130,13 @@ class LanguageModel:
 
         requests = keyed.drop("doc_id").mapInArrow(self.shards.request_costs, parcels.SCHEMA)
         # Any task can answer for any shard, so Spark may split one that is in great demand.
-        costs = parcels.per_shard(
+        replies = parcels.per_shard(
             requests.hint("rebalance", "shard"),
-            self.shards.answer_requests,
-            "id bigint, variant int, cost bigint",
+            partial(self.shards.answer_requests, buckets=_shuffle_partitions(docs)),
+            parcels.SCHEMA,
+        )
+        costs = parcels.per_shard(
+            _dealt_out(replies), _add_up_costs, "id bigint, variant int, cost bigint"
         )
         sums = _sums_per_document(rows, costs, self._rare_word_counts(rows))
 
@@ -171,16 +175,25 @@ def _sums_per_document(rows: DataFrame, *parts: DataFrame) -> DataFrame:
     return united.groupBy(*_DOCUMENT).agg(*sums)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _dealt_out(addressed: DataFrame, addresses: float = math.inf) -> DataFrame:
+    """Give the tasks the consecutive addresses in turn, which is more even than hashing them."""
+    tasks = min(addresses, _shuffle_partitions(addressed))
+    return addressed.repartitionById(tasks, F.expr(f"int(shard % {tasks})"))
+
+
 def _build(docs: DataFrame, shards: "_Shards") -> None:
     """Count the trigrams, and write the bigram tries and then the trigram tries that use them."""
     spark, lexicon = docs.sparkSession, shards.lexicon.value
-    tasks = min(lexicon.shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     nothing = F.lit(_packed_counts(*_merged_counts([]))).alias("parcel")
     every_shard = spark.range(lexicon.shards, numPartitions=1).select("id", nothing)
     counted = docs.select("text").mapInArrow(shards.count_trigrams, parcels.SCHEMA)
     merged = materialize(
         parcels.per_shard(
-            counted.union(every_shard).repartitionById(tasks, F.expr(f"int(shard % {tasks})")),
+            _dealt_out(counted.union(every_shard), lexicon.shards),
             shards.merge_trigrams,
             "shard bigint, home bigint, trigrams binary, bigrams binary",
         )
@@ -232,7 +245,7 @@ class _Shards:
         yield {"shard": [home]}
 
     def write_trigram_trie(self, shard: int, received: Iterator[bytes]) -> Iterator[dict]:
-        trigrams, counts = _merged_counts(received)
+        [(trigrams, counts)] = map(_unpacked_counts, received)
         trie = ngram_trie.build(trigrams, counts, self._bigram_costs(shard, trigrams), order=3)
         publish_file(self._location(shard, order=3), trie)
         yield {"shard": [shard]}
@@ -257,14 +270,16 @@ class _Shards:
             for rows, texts in blocks(batch["text"], BLOCK_BYTES):
                 yield self._requests(ids[rows], variants[rows], texts)
 
-    def answer_requests(self, shard: int, received: Iterator[bytes]) -> Iterator[dict]:
-        """What each document's trigrams in this shard cost together."""
+    def answer_requests(
+        self, shard: int, received: Iterator[bytes], buckets: int
+    ) -> Iterator[pa.RecordBatch]:
+        """What each document's trigrams in this shard cost, addressed to the document's bucket."""
         trie = self._open(shard, order=3)
         for ids, variants, sizes, *words in _in_batches(map(parcels.unpack, received)):
             trigrams = (words[0] << ID_BITS | words[1]) << ID_BITS | words[2]
-            costs = _backed_off(trie, trigrams, lambda rest: self._bigram_costs(shard, rest))
-            totals = np.add.reduceat(costs, offsets_of(sizes)[:-1])
-            yield {"id": ids, "variant": variants.astype(np.int32), "cost": totals}
+            costs = _backed_off(trie, trigrams, partial(self._bigram_costs, shard))
+            reply = np.stack((ids, variants, np.add.reduceat(costs, offsets_of(sizes)[:-1])))
+            yield parcels.addressed((ids ^ variants) % buckets, partial(_packed_columns, reply))
 
     def _trigram_counts(self, texts: pa.Array) -> pa.RecordBatch:
         lexicon = self.lexicon.value
@@ -307,10 +322,28 @@ def _bigrams(trigrams: np.ndarray) -> np.ndarray:
 def _backed_off(
     trie: NgramTrie, ngrams: np.ndarray, shorter_costs: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    distinct, places = np.unique(ngrams, return_inverse=True)
-    costs, missing = trie.look_up(distinct)
-    costs[missing] += shorter_costs(distinct[missing])
-    return costs.take(places)
+    parts = []
+    for batch in np.split(ngrams, range(_BATCH_NGRAMS, len(ngrams), _BATCH_NGRAMS)):
+        distinct, places = np.unique(batch, return_inverse=True)
+        costs, missing = trie.look_up(distinct)
+        costs[missing] += shorter_costs(distinct[missing])
+        parts.append(costs.take(places))
+    return np.concatenate(parts)
+
+
+def _packed_columns(columns: np.ndarray, places: np.ndarray) -> bytes:
+    return parcels.pack(*columns.take(places, axis=1))
+
+
+def _add_up_costs(_bucket: int, replies: Iterator[bytes]) -> Iterator[dict]:
+    """One row for each document of a bucket, from the replies of all shards."""
+    ids, variants, costs = np.empty((3, 0), np.int64)
+    for batch in _in_batches(map(parcels.unpack, replies)):
+        united = np.hstack(((ids, variants, costs), batch))
+        ids, variants, costs = united.take(np.lexsort(united[:2]), axis=1)
+        firsts = np.union1d(run_offsets(ids), run_offsets(variants))[:-1]
+        ids, variants, costs = ids[firsts], variants[firsts], np.add.reduceat(costs, firsts)
+    yield {"id": ids, "variant": variants.astype(np.int32), "cost": costs}
 
 
 def _in_batches(unpacked: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:

@@ -24,6 +24,9 @@ BLOCK_BYTES = 4 << 20
 # Longer words count as rare. So an id takes under 80 bytes in the broadcast lexicon.
 _LONGEST_WORD_BYTES = 32
 
+# The last word of a common shard may overfill it, so no word there has more than this part of one.
+_MOST_OF_A_COMMON_SHARD = 0.25
+
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Each distinct ``word``, in UTF-8, with its ``count``. The empty word is the end of a text."""
@@ -74,8 +77,8 @@ class Tokens:
 class Lexicon:
     """The frequent words, their add-one probabilities, and which shard predicts what follows them.
 
-    A shard serves some consecutive words. A word that is too frequent for one has several to
-    itself, chosen by the word before it. They share the bigrams of the first, their home.
+    A shard serves some consecutive words. A very frequent word has one or more to itself, chosen by
+    the word before it. They share the bigrams of the first, their home.
     """
 
     spellings: pa.Array  # from the id after RARE
@@ -97,7 +100,7 @@ class Lexicon:
         rare_tokens = tokens - texts - counts.sum()
         rare_words = distinct - len(counts) - (texts > 0)
         as_context = np.concatenate(([texts, 0, rare_tokens], counts))
-        is_split = as_context > shard_tokens
+        is_split = as_context > shard_tokens * _MOST_OF_A_COMMON_SHARD
         shard_counts = np.where(is_split, -(-as_context // shard_tokens), 1)
         first_shards = offsets_of(np.where(is_split, 0, as_context))[:-1] // shard_tokens
         first_shards[is_split] = first_shards[-1] + 1 + offsets_of(shard_counts[is_split])[:-1]
@@ -106,8 +109,8 @@ class Lexicon:
             tokens=tokens,
             smoothed_tokens=tokens + distinct + 1,
             smoothed_counts=np.concatenate(([0, texts, rare_tokens + rare_words], counts)) + 1,
-            first_shards=first_shards,
-            shard_counts=shard_counts,
+            first_shards=first_shards.astype(np.int32),
+            shard_counts=shard_counts.astype(np.int32),
         )
 
     @property

@@ -16,6 +16,8 @@ from talkmart.llm.arrays import run_offsets
 
 SCHEMA = "shard bigint, parcel binary"
 
+Work = Callable[[int, Iterator[bytes]], Iterator[dict | pa.RecordBatch]]
+
 
 def pack(*columns: np.ndarray) -> bytes:
     """Compress arrays of 64-bit numbers. Each byte place is coded as a block of its own."""
@@ -53,9 +55,7 @@ def addressed(shards: np.ndarray, parcel_of: Callable[[np.ndarray], bytes]) -> p
     return pa.record_batch({"shard": ordered[offsets[:-1]] >> 32, "parcel": packed})
 
 
-def per_shard(
-    rows: DataFrame, work: Callable[[int, Iterator[bytes]], Iterator[dict]], schema: str
-) -> DataFrame:
+def per_shard(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     """Stream each shard's parcels in a partition through ``work``, which yields columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
