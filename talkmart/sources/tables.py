@@ -101,7 +101,8 @@ def write_table(rows: DataFrame, folder: str, table: Table | str) -> DataFrame:
     if isinstance(table, str):
         table = Table.of(table, dict(rows.dtypes))
     path = table_path(folder, table.name)
-    rows.selectExpr(*table.columns).write.partitionBy(*table.partition_by).parquet(path)
+    declared = rows.selectExpr(*(f"`{name}`" for name in table.columns))
+    declared.write.partitionBy(*table.partition_by).parquet(path)
     log.info("Wrote %s", path)
     return _scan(rows.sparkSession, folder, table)
 

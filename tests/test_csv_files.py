@@ -72,6 +72,14 @@ def test_undeclared_columns_get_their_types_from_all_files(spark, tmp_path):
     assert spark.read.parquet(table_path(f"{tmp_path}/out", "malformed_imported")).count() == 1
 
 
+def test_a_header_may_use_any_names(spark, tmp_path):
+    names = ["null", "from", "2024", "a.b", "a b", "größe", "current_date", "position", "text"]
+    content = f"{','.join(names)}\n{','.join('123456789')}\n"
+    data_dir = write_folder(tmp_path, {METADATA_FILES: [("a.csv", content), ("empty.csv", "")]})
+    described = exchange.import_csv_inferred(spark, data_dir).select("total", "column_name")
+    assert_rows(described, enumerate(names, start=1))
+
+
 def test_inferred_columns_of_the_sample_and_of_no_files(spark, sample_dir, empty_dir):
     stored = read_table(spark, sample_dir, METADATA_FILES).collect()
     contents = [records_of(row.content) for row in stored]
