@@ -19,9 +19,10 @@ def roots_of(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
         edges = materialize(edges.where("node != root").distinct())
-        sides = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, downward)")
-        degrees = sides.groupBy("node").agg(F.max("downward").alias("has_root"), F.count("*"))
-        if degrees.toDF("node", "has_root", "edges").where("has_root = 1 AND edges > 1").isEmpty():
+        sides = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
+        # In a star, a node that has a root has no other edge.
+        nodes = sides.groupBy("node").agg(F.expr("any(has_root) AND count(*) > 1 AS unsettled"))
+        if nodes.where("unsettled").isEmpty():
             return edges
         hot = hot_keys(sides, ["node"])
         edges = _small_star(materialize(_large_star(edges, hot)), hot)
