@@ -56,9 +56,10 @@ def drop_near_duplicates(
     _prints, firsts = _group(docs, shingle_words, max_distance)
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     kept = firsts.where("leads").select(F.col("first").alias(key))
-    # Repeats of a row are dropped before the shuffle, which the window and the join share.
+    # Repeats of a row are dropped before the shuffle. The window and the join share that shuffle
+    # only if the key already has the stored one's type, in which every field may be null.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(kept.schema[key].dataType))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
         .where(F.col(copy) == 1)
         .join(kept, key, "left_semi")
