@@ -7,15 +7,14 @@ whole and on its own, so nothing is shuffled, repeated rows stay and other colum
 """
 
 import base64
-import heapq
-from functools import lru_cache
-from itertools import chain
+from array import array
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,19 +26,20 @@ from talkmart.llm.workers import ship_package
 # The ranks are broadcast. Published tables have up to 4 MB.
 MAX_RANKS_BYTES = 32 << 20
 
-# A worker remembers the tokens of this many pieces, of this many bytes at most.
+# A task remembers the tokens of this many pieces, of this many bytes at most: some 40 MB.
 _CACHED_PIECES = 1 << 18
 _CACHED_PIECE_BYTES = 64
 
+_ID = np.dtype(np.int32)
 _ENCODING = "token_ids:array<int>, token_offsets:array<int>"
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Each document's ``token_ids``, and as ``token_offsets`` the byte at which each starts."""
-    ranks = _broadcast_ranks(docs.sparkSession, ranks_path)
+    ranks = _SharedRanks(docs.sparkSession, ranks_path)
     encoding = map_blocks(
         F.make_valid_utf8("text"),
-        lambda texts: _tokenizer(ranks.value).encode(texts),
+        lambda texts: ranks.tokenizer.encode(texts),
         f"struct<{_ENCODING}>",
     )
     return docs.select("doc_id", encoding.alias("encoding")).select("doc_id", "encoding.*")
@@ -51,21 +51,21 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     They are null if the array is null or holds anything but ids of the table.
     """
     ship_package(encoded.sparkSession)
-    ranks = _broadcast_ranks(encoded.sparkSession, ranks_path)
+    ranks = _SharedRanks(encoded.sparkSession, ranks_path)
 
     @F.arrow_udf("binary")
     def decoded(token_ids: pa.Array) -> pa.Array:
-        return _tokenizer(ranks.value).decode(token_ids)
+        return ranks.tokenizer.decode(token_ids)
 
     return encoded.select("doc_id", decoded("token_ids").alias("decoded"))
 
 
 def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """The columns of :func:`encode` and :func:`decode` in one pass, to audit a tokenization."""
-    ranks = _broadcast_ranks(docs.sparkSession, ranks_path)
+    ranks = _SharedRanks(docs.sparkSession, ranks_path)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(ranks.value)
+        tokenizer = ranks.tokenizer
         ids, offsets = tokenizer.encode(texts).flatten()
         return as_structs(token_ids=ids, token_offsets=offsets, decoded=tokenizer.decode(ids))
 
@@ -84,20 +84,21 @@ class Tokenizer:
         tokens = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
         self._token_sizes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
-        self._cached_merge = lru_cache(_CACHED_PIECES)(self._merge)
+        # Ids are packed as bytes, which take far less memory than tuples in an LRU cache.
+        self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.LargeStringArray) -> pa.StructArray:
         """The ids and byte offsets of each text's tokens. Each distinct piece is merged once."""
         data, text_offsets = utf8_bytes(texts)
         pieces = byte_slices(data, piece_offsets(data, text_offsets)).dictionary_encode()
         merged = [
-            self._cached_merge(piece) if len(piece) <= _CACHED_PIECE_BYTES else self._merge(piece)
+            self._cache.get(piece) or self._merge_and_cache(piece)
             for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
         ]
-        counts = np.fromiter(map(len, merged), np.int64, len(merged))
+        counts = np.fromiter(map(len, merged), np.int64, len(merged)) // _ID.itemsize
         codes = pieces.indices.to_numpy()
         places = ranges(offsets_of(counts).take(codes), counts.take(codes))
-        ids = np.fromiter(chain.from_iterable(merged), np.int32).take(places)
+        ids = np.frombuffer(b"".join(merged), _ID).take(places)
 
         starts = offsets_of(self._token_sizes.take(ids))
         per_text = np.searchsorted(starts, text_offsets)
@@ -114,43 +115,51 @@ class Tokenizer:
         joined = pc.binary_join(as_lists(token_ids.offsets.to_numpy(), tokens), b"")
         return pc.if_else(token_ids.is_valid(), joined, None)
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
+    def _merge_and_cache(self, piece: bytes) -> bytes:
+        ids = array(_ID.char, self._merge(piece)).tobytes()
+        if len(self._cache) >= _CACHED_PIECES:
+            self._cache.clear()
+        if len(piece) <= _CACHED_PIECE_BYTES:
+            self._cache[piece] = ids
+        return ids
+
+    def _merge(self, piece: bytes) -> list[int]:
         """Join the leftmost of the lowest-ranked pairs of parts, until no pair has a rank.
 
         Pairs wait in a heap, so a piece of any length takes about linear time.
         """
-        ranks, size = self._ranks, len(piece)
+        ranks, rank_of, size = self._ranks, self._ranks.get, len(piece)
         if piece in ranks:
-            return (ranks[piece],)
+            return [ranks[piece]]
         # A part is known by its first byte. The end of a part that was absorbed is 0.
         ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        pairs: list[tuple[int, int, int, int]] = []
-
-        def offer(left: int, right: int) -> None:
-            if (rank := ranks.get(piece[left : ends[right]])) is not None:
-                heapq.heappush(pairs, (rank, left, right, ends[right]))
-
-        for left in range(size - 1):
-            offer(left, left + 1)
+        pairs = [
+            (rank, left, left + 1, left + 2)
+            for left in range(size - 1)
+            if (rank := rank_of(piece[left : left + 2])) is not None
+        ]
+        heapify(pairs)
         while pairs:
-            _rank, left, right, end = heapq.heappop(pairs)
-            if ends[left] == right and ends[right] == end:
-                ends[left], ends[right], previous[end] = end, 0, left
-                if left > 0:
-                    offer(previous[left], left)
-                if end < size:
-                    offer(left, end)
-        return tuple([ranks[piece[start:end]] for start, end in enumerate(ends) if end])
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(ranks_file: bytes) -> Tokenizer:
-    """A worker keeps its tokenizer, and with it the merged pieces, from task to task."""
-    return Tokenizer(ranks_file)
-
-
-def _broadcast_ranks(spark: SparkSession, ranks_path: str) -> Broadcast[bytes]:
-    path = Path(ranks_path)
-    if path.stat().st_size > MAX_RANKS_BYTES:
-        raise ValueError(f"{path} has over {MAX_RANKS_BYTES} bytes, too many for a table of ranks.")
-    return spark.sparkContext.broadcast(path.read_bytes())
+            _, left, right, end = heappop(pairs)
+            if ends[left] != right or ends[right] != end:
+                continue
+            ends[left], ends[right], previous[end] = end, 0, left
+            if left > 0 and (rank := rank_of(piece[previous[left] : end])) is not None:
+                heappush(pairs, (rank, previous[left], left, end))
+            if end < size and (rank := rank_of(piece[left : ends[end]])) is not None:
+                heappush(pairs, (rank, left, end, ends[end]))
+        return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
+
+
+class _SharedRanks:
+    """A broadcast table of ranks. Each task makes one tokenizer of it, which ends with the task."""
+
+    def __init__(self, spark: SparkSession, ranks_path: str) -> None:
+        path = Path(ranks_path)
+        if path.stat().st_size > MAX_RANKS_BYTES:
+            raise ValueError(f"{path} has over {MAX_RANKS_BYTES} bytes, too many to broadcast.")
+        self._file = spark.sparkContext.broadcast(path.read_bytes())
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer(self._file.value)
