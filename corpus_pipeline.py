@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkmart.llm import decontamination, quality, queries, secret_scan, simhash
 from talkmart.llm.tables import BENCHMARK, DOCUMENTS
-from talkmart.sources.scratch import materialize
+from talkmart.sources import files
+from talkmart.sources.scratch import scratch_dir, scratch_scope
 from talkmart.sources.tables import read_spread, read_table
+from talkmart.sources.versions import committed_versions, new_version
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +55,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read_spread(spark, sf_dir, DOCUMENTS)
-    for _name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents.
+
+    A stage's working tables end with it, and its result ends once the next one is written. So at
+    most two copies of the corpus are stored at a time. With a ``work_dir``, which belongs to one
+    corpus, all results stay there instead, and a stopped run goes on after its last whole stage.
+    """
+    root = work_dir or scratch_dir(spark, "pipeline")
+    finished = {version.label: version.path for version in committed_versions(spark, root)}
+    docs, previous = read_spread(spark, sf_dir, DOCUMENTS), None
+    for name, stage in STAGES:
+        if (folder := finished.get(name)) is None:
+            with new_version(spark, root, name) as folder, scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        if not work_dir:
+            files.delete_at_exit(spark, root)
+            if previous:
+                files.delete(spark, previous)
+        docs, previous = spark.read.parquet(folder), folder
     return docs
