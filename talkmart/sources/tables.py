@@ -1,13 +1,14 @@
 """Parquet tables in a folder, each stored as ``<folder>/<name>.parquet``.
 
 A folder that has versions, such as a warehouse, can be read in the same way: a table then comes
-from the newest version that has it. That version need not copy the partitions that it leaves as
-they are. It lists them in ``<name>.kept``, by their paths from the folder of the versions.
+from the newest version that has it. That version need not copy what it leaves as it is: whole
+partitions, or the last whole copy of a table of which it holds the changed rows. It lists those in
+``<name>.kept``, by their paths from the folder of the versions.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 from posixpath import dirname
 
@@ -52,9 +53,9 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 
 
 def current_parts(spark: SparkSession, folder: str, table: Table) -> list[str]:
-    """The paths that a table is read from: those of its partitions, or else its own."""
+    """The paths that a table is read from: its partitions, or any changes and its whole copy."""
     place = _find(spark, _places(spark, folder), table)
-    return own_parts(spark, place, table) + _kept_partitions(spark, place, table) if place else []
+    return own_parts(spark, place, table) + _kept_parts(spark, place, table) if place else []
 
 
 def own_parts(spark: SparkSession, place: str, table: Table) -> list[str]:
@@ -65,8 +66,8 @@ def own_parts(spark: SparkSession, place: str, table: Table) -> list[str]:
     return [path] if files.exists(spark, path) else []
 
 
-def keep_partitions(spark: SparkSession, place: str, table: Table, paths: Sequence[str]) -> None:
-    """Make partitions of earlier versions part of the table in a version that is being written."""
+def keep_parts(spark: SparkSession, place: str, table: Table, paths: Sequence[str]) -> None:
+    """Add parts of earlier versions to the table in a version that is being written."""
     lines = "".join(f"{path.removeprefix(f'{dirname(place)}/')}\n" for path in paths)
     files.write_bytes(spark, f"{place}/{table.name}.kept", lines.encode())
 
@@ -107,6 +108,16 @@ def write_table(rows: DataFrame, folder: str, table: Table | str) -> DataFrame:
     return _scan(rows.sparkSession, folder, table)
 
 
+def write_changes(rows: DataFrame, place: str, table: Table, parts: Sequence[str]) -> None:
+    """Write an unpartitioned table as its :func:`current_parts` with some new or changed rows.
+
+    The first column is the key. Earlier changes go along, so readers never merge more than one set.
+    """
+    *earlier_changes, whole_copy = parts
+    keep_parts(rows.sparkSession, place, table, [whole_copy])
+    write_table(_laid_over(rows, earlier_changes, table), place, table)
+
+
 def write_tables(
     spark: SparkSession, folder: str, tables: Mapping[Table | str, DataFrame]
 ) -> list[DataFrame]:
@@ -132,15 +143,25 @@ def _find(spark: SparkSession, places: Sequence[str], table: Table) -> str | Non
     return next((p for p in places if files.exists(spark, table_path(p, table.name))), None)
 
 
-def _kept_partitions(spark: SparkSession, place: str, table: Table) -> list[str]:
-    lines = files.read_lines(spark, f"{place}/{table.name}.kept") if table.partition_by else []
+def _kept_parts(spark: SparkSession, place: str, table: Table) -> list[str]:
+    lines = files.read_lines(spark, f"{place}/{table.name}.kept")
     return [f"{dirname(place)}/{line}" for line in sorted(lines)]
 
 
+def _laid_over(rows: DataFrame, paths: Sequence[str], table: Table) -> DataFrame:
+    for path in paths:
+        earlier = rows.sparkSession.read.schema(table.schema).parquet(path)
+        rows = earlier.join(rows, table.columns[0], "left_anti").unionByName(rows)
+    return rows
+
+
 def _scan(spark: SparkSession, place: str, table: Table) -> DataFrame:
-    parts = [spark.read.schema(table.schema).parquet(table_path(place, table.name))]
-    for base, paths in groupby(_kept_partitions(spark, place, table), dirname):
-        parts.append(spark.read.schema(table.schema).option("basePath", base).parquet(*paths))
+    rows = spark.read.schema(table.schema).parquet(table_path(place, table.name))
+    kept = _kept_parts(spark, place, table)
+    if not table.partition_by:
+        return _laid_over(rows, kept, table)
+    for base, paths in groupby(kept, dirname):
+        reader = spark.read.schema(table.schema).option("basePath", base)
+        rows = rows.unionByName(reader.parquet(*paths))
     # Spark moves partition columns to the end.
-    rows = reduce(DataFrame.unionByName, parts)
-    return rows.selectExpr(*table.columns) if table.partition_by else rows
+    return rows.selectExpr(*table.columns)
