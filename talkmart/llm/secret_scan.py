@@ -22,6 +22,8 @@ PLACEHOLDER = "[REDACTED]"
 
 # Characters in a window, and so in the shortest candidate.
 WINDOW = 20
+# The largest count that Spark's char function can spell.
+_MAX_WINDOW = 255
 
 
 @dataclass(frozen=True)
@@ -117,6 +119,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int = WINDOW) -> Colu
     ``c * log2(c)`` over the counts of its characters. A step changes two counts, and the weight
     by their terms alone. The result is null for a string shorter than the window.
     """
+    if not 0 < window <= _MAX_WINDOW:
+        raise ValueError(f"A window has 1 to {_MAX_WINDOW} characters, not {window}.")
     terms = [0.0, *(count * math.log2(count) for count in range(1, window + 2))]
     rise_from = F.lit([terms[count + 1] - terms[count] for count in range(window + 1)])
 
@@ -124,32 +128,39 @@ def peak_entropy(candidate: Column, alphabet: str, window: int = WINDOW) -> Colu
         return F.struct(counts.alias("counts"), weight.alias("weight"), least.alias("least"))
 
     def slide(now: Column, symbols: Column, at: Column) -> Column:
-        entering, leaving = symbols[at], F.when(at >= window, symbols[at - window])
+        entering, leaving, is_full = symbols[at], symbols[at - window], at >= window
+        remaining = _count_of(now["counts"], leaving) - 1
 
-        def stays(count: Column, symbol: Column) -> Column:
-            return count - symbol.eqNullSafe(leaving).cast("int")
+        def enter(counts: Column) -> Column:
+            count = _count_of(counts, entering)
+            fall = F.when(is_full, rise_from[remaining]).otherwise(0.0)
+            weight = now["weight"] - fall + rise_from[count]
+            least = F.when(at >= window - 1, F.least(now["least"], weight))
+            return state(_with_count(counts, entering, count + 1), weight, least)
 
-        weight = (
-            now["weight"]
-            - F.when(at >= window, rise_from[now["counts"][leaving] - 1]).otherwise(0.0)
-            + rise_from[stays(now["counts"][entering], entering)]
-        )
-        counts = F.transform(
-            now["counts"],
-            lambda count, symbol: stays(count, symbol) + (symbol == entering).cast("int"),
-        )
-        return state(counts, weight, F.when(at >= window - 1, F.least(now["least"], weight)))
+        after_leaving = F.when(is_full, _with_count(now["counts"], leaving, remaining))
+        return let(after_leaving.otherwise(now["counts"]), enter)
 
     def scan(symbols: Column) -> Column:
         return F.aggregate(
             indexes(F.size(symbols)),
-            state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double")),
+            state(F.lit("\0" * len(alphabet)), F.lit(0.0), F.lit(None).cast("double")),
             lambda now, at: slide(now, symbols, at),
             lambda last: F.round(math.log2(window) - last["least"] / window, 9),
         )
 
     characters = F.split(candidate, "")
-    return let(F.transform(characters, lambda one: F.position(one, F.lit(alphabet)) - 1), scan)
+    return let(F.transform(characters, lambda one: F.position(one, F.lit(alphabet))), scan)
+
+
+# The counts are the code points of a string, by the symbols' places in the alphabet. One of them is
+# replaced by a single copy, whereas an array would take a lambda call for each of its elements.
+def _count_of(counts: Column, symbol: Column) -> Column:
+    return F.ascii(F.substring(counts, symbol, 1))
+
+
+def _with_count(counts: Column, symbol: Column, count: Column) -> Column:
+    return F.overlay(counts, F.char(count), symbol, F.lit(1))
 
 
 def _by_rule(text: Column, rule: Rule) -> Column:

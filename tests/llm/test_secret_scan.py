@@ -69,6 +69,14 @@ def test_sliding_entropy_equals_counting_each_window(spark):
     assert [peak for _, peak in sorted(peaks.collect())] == pytest.approx(expected, abs=1e-8)
 
 
+def test_the_widest_window_holds_every_count(spark):
+    docs = corpus.documents(spark, enumerate(["a" * 600, "a" * 300 + "abc" * 100]))
+    peaks = docs.select("doc_id", secret_scan.peak_entropy(F.col("text"), "abc", window=255))
+    assert [peak for _, peak in sorted(peaks.collect())] == pytest.approx([0, math.log2(3)])
+    with pytest.raises(ValueError, match="255"):
+        secret_scan.peak_entropy(F.col("text"), "abc", window=256)
+
+
 def test_random_strings_are_found_unless_the_allow_list_explains_them(spark):
     harmless = [
         "TheQuickBrownFoxJumpsOverLazyDogs2024",
