@@ -6,7 +6,7 @@ for a diagonal, its place in the document less its place in the template. A verb
 its votes on one diagonal, and inserted or deleted words move the rest to a neighbouring one. So
 neighbouring diagonals are merged into bands, and a band is verified by aligning its hits in order.
 
-Only built-in functions are used, and only hits are shuffled, never texts.
+Only built-in functions are used. The texts are read once, and only their hits are shuffled.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from talkmart.llm.expressions import document_key, or_empty
 from talkmart.llm.license_templates import TEMPLATES, Template
+from talkmart.sources.scratch import materialize
 
 # The words in a k-gram. A shorter template is a single, shorter one.
 GRAM_WORDS = 3
@@ -50,7 +51,8 @@ def find_licenses(
         grams = F.broadcast(grams)
 
     worded = docs.select(document_key().alias("key"), _words(F.col("text")).alias("words"))
-    bands = _bands(_hits(worded, grams, sizes or [gram_words]), max_drift, min_score)
+    found = materialize(_hits_and_ends(worded, grams, sizes or [gram_words]))
+    bands = _bands(found.where("template IS NOT NULL"), max_drift, min_score)
     span = F.struct("start", "end", "template", "label", "score")
     spans = (
         _verified(bands, min_score)
@@ -58,7 +60,8 @@ def find_licenses(
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
     return (
-        worded.select("key", F.size("words").cast("bigint").alias("n_words"))
+        found.where("template IS NULL")
+        .select("key", F.col("place").cast("bigint").alias("n_words"))
         .join(spans, "key", "left")
         .select("key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
     )
@@ -70,9 +73,14 @@ def _words(text: Column) -> Column:
 
 
 def _rolling(rows: DataFrame, longest: int) -> DataFrame:
-    """In place of ``words``, a row for each ``place`` with the words from there, null-padded."""
-    shifted = (F.slice("words", n + 1, F.size("words")).alias(f"word_{n}") for n in range(longest))
-    places = F.posexplode(F.arrays_zip(*shifted)).alias("place", "ahead")
+    """In place of ``words``, a row for each ``place`` with the words from there, null-padded.
+
+    The last place is the one after the last word, so a text without words has a row too.
+    """
+    later = (F.slice("words", n + 1, F.size("words")) for n in range(1, longest))
+    shifted = enumerate((F.array_append("words", None), *later))
+    ahead = F.arrays_zip(*(words.alias(f"word_{n}") for n, words in shifted))
+    places = F.posexplode(ahead).alias("place", "ahead")
     return rows.select(*(name for name in rows.columns if name != "words"), places)
 
 
@@ -95,7 +103,7 @@ def _template_grams(
     # Both functions skip the nulls that pad a short template.
     return (
         _rolling(worded, gram_words)
-        .where("place + size <= length")
+        .where("size > 0 AND place + size <= length")
         .withColumn("hash", F.xxhash64(*_gram(gram_words)))
         .withColumn("gram", F.concat_ws(" ", *_gram(gram_words)))
         .withColumnRenamed("place", "template_place")
@@ -103,15 +111,19 @@ def _template_grams(
     )
 
 
-def _hits(worded: DataFrame, grams: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """The pairs of places at which a document and a template have the same k-gram."""
-    hashes = F.explode(F.array(*(F.xxhash64(*_gram(size)) for size in sizes)))
+def _hits_and_ends(worded: DataFrame, grams: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The pairs of places at which a document and a template have the same k-gram.
+
+    Each document also has one row without a template, whose ``place`` is its number of words.
+    """
+    hashes = F.posexplode(F.array(*(F.xxhash64(*_gram(size)) for size in sizes)))
     spelled = F.array_join(F.slice(F.array(*_gram(max(sizes))), 1, F.col("size")), " ")
     return (
         _rolling(worded, max(sizes))
-        .withColumn("hash", hashes)
-        .join(grams, "hash")
-        .where(spelled == F.col("gram"))
+        .select("*", hashes.alias("nth_size", "own_hash"))
+        .join(grams, (F.col("own_hash") == F.col("hash")) & (spelled == F.col("gram")), "left")
+        .where("template IS NOT NULL OR (nth_size = 0 AND ahead.word_0 IS NULL)")
+        .drop("ahead", "nth_size", "own_hash", "hash", "gram")
     )
 
 

@@ -1,10 +1,11 @@
 """Properties of the corpus operators' plans on which their cost at scale depends."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from talkmart.llm import queries, simhash
+from talkmart.llm import license_scan, queries, simhash
 from talkmart.llm.tables import DOCUMENTS
 from talkmart.sources.tables import read_table
 from tests.settings import temporary_settings
@@ -39,10 +40,15 @@ def test_row_wise_work_has_one_scan_and_no_shuffle(spark, sample_dir, query, exp
     assert (shuffles(result), python_steps(result)) == (0, expected_python_steps)
 
 
-def test_the_licence_scan_joins_k_grams_where_they_arise(spark, sample_dir):
+def test_the_licence_scan_joins_k_grams_in_its_one_pass(spark, sample_dir, monkeypatch):
+    store = Mock(wraps=license_scan.materialize)
+    monkeypatch.setattr(license_scan, "materialize", store)
     result = queries.license_findings(spark, sample_dir)
-    assert re.search(r"BroadcastHashJoin \[hash", plan_of(result))
-    assert python_steps(result) == 0
+    [hits] = (call.args[0] for call in store.call_args_list)
+    assert re.search(r"BroadcastHashJoin \[own_hash", plan_of(hits))
+    assert (plan_of(hits).count("FileScan"), shuffles(hits)) == (1, 0)
+    assert not set(hits.inputFiles()) & set(result.inputFiles())
+    assert python_steps(hits) == python_steps(result) == 0
 
 
 def test_dropping_duplicates_shuffles_the_texts_once(spark, sample_dir):
