@@ -2,20 +2,21 @@
 
 Tokens are the runs of non-blank characters, with A-Z in lower case, and one end for each text. So a
 null or empty text is one token. The lowest order is the add-one estimate from exact counts. In the
-higher ones, words outside the vocabulary form one class, within which each keeps its own count. No
+higher ones, words seen once or never form one class, within which each keeps its own count. No
 n-gram is pruned.
 
 The model grows with the corpus, so it is cut into shards of bounded size, each a pair of
-Elias-Fano tries on shared storage. Only the vocabulary is broadcast. To score, the trigrams of the
-texts are shuffled to their shards, and a task maps one shard into memory at a time. Neither the
-shards nor the partitioning affect a score.
+Elias-Fano tries on shared storage. Only the head of the vocabulary is broadcast. Other words get
+their ids by a join, for which just the excerpts around them are shuffled. To score, the trigrams of
+the texts are shuffled to their shards, and a task maps one shard into memory at a time. Neither the
+size of the head, nor the shards, nor the partitioning affect a score.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
@@ -25,16 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmart.llm import ngram_trie, parcels
-from talkmart.llm.arrays import as_lists, as_structs, offsets_of, owners, run_offsets
+from talkmart.llm.arrays import as_structs, offsets_of, owners, run_offsets
 from talkmart.llm.lexicon import (
     BLOCK_BYTES,
-    MAX_VOCABULARY,
     RARE,
     Lexicon,
     count_tokens,
-    least_frequent_count,
+    least_head_count,
+    trigrams_of,
+    without_id,
 )
-from talkmart.llm.ngram_trie import COSTS_PER_DECADE, ID_BITS, ID_MASK, NgramTrie
+from talkmart.llm.ngram_arrays import as_ngrams, count_ngrams, sorted_runs
+from talkmart.llm.ngram_trie import COSTS_PER_DECADE, NgramTrie
 from talkmart.llm.text_blocks import blocks, map_blocks
 from talkmart.llm.workers import open_file, publish_file, ship_package
 from talkmart.operators.relational.skew import lookup_join
@@ -43,13 +46,15 @@ from talkmart.sources import files
 from talkmart.sources.scratch import materialize, scratch_scope
 from talkmart.sources.tables import literal_table, read_tables, write_table
 
-VOCABULARY_SIZE = 1_000_000
+# So many of the most frequent words are broadcast. It changes how work is split, never a result.
+HEAD_SIZE = 1_000_000
 
 # Training tokens per shard. A task needs about 100 bytes for each.
 SHARD_TOKENS = 2_000_000
 
 _WORDS = Table("words", ("word binary", "count bigint"))
-_LAYOUT = Table("layout", ("least_count bigint", "shard_tokens bigint"))
+_TAIL = Table("tail", ("word binary", "count bigint", "word_id bigint"))
+_LAYOUT = Table("layout", ("head_count bigint", "shard_tokens bigint"))
 
 _LEAST_SHARD_TOKENS = 100_000
 # The n-grams that a task unpacks before it merges or answers them.
@@ -61,12 +66,15 @@ _MERGE_FAN_IN = 256
 _DOCUMENT = ["id", "variant"]
 _DOCUMENT_KEY = ("coalesce(bigint(doc_id), 0) AS id", "hash(doc_id IS NULL, text) AS variant")
 
+_EXCERPT_FIELDS = "other_words:array<binary>, excerpt:array<bigint>"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model in a folder, with the counts of all its ``words``."""
+    """A model in a folder, with the counts of all its ``words`` and the ids of its ``tail``."""
 
     words: DataFrame
+    tail: DataFrame
     shards: "_Shards"
 
     @classmethod
@@ -74,36 +82,37 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         folder: str,
-        vocabulary_size: int = VOCABULARY_SIZE,
+        head_size: int = HEAD_SIZE,
         shard_tokens: int = SHARD_TOKENS,
     ) -> Self:
         """Learn from all texts, repeats included, and save the model in a new shared folder.
 
         A model of no texts gives every text the score 0.
         """
-        if vocabulary_size > MAX_VOCABULARY:
-            raise ValueError(f"A vocabulary has at most {MAX_VOCABULARY} words.")
         spark = docs.sparkSession
         ship_package(spark)
         uri = files.create_folder(spark, folder)
         words = write_table(count_tokens(docs), folder, _WORDS)
         tokens = words.agg(F.sum("count")).first()[0] or 0
         per_core = max(tokens // spark.sparkContext.defaultParallelism, _LEAST_SHARD_TOKENS)
-        layout = (least_frequent_count(words, vocabulary_size), min(shard_tokens, per_core))
+        shard_tokens = min(shard_tokens, per_core)
+        head_count = least_head_count(words, head_size, shard_tokens)
 
-        shards = _Shards(uri, spark.sparkContext.broadcast(Lexicon.of(words, *layout)))
+        lexicon = spark.sparkContext.broadcast(Lexicon.of(words, head_count, shard_tokens))
+        shards = _Shards(uri, lexicon)
         with scratch_scope(spark):
-            _build(docs, shards)
+            tail = write_table(lexicon.value.number_tail(words, head_count), folder, _TAIL)
+            _build(docs, tail, shards)
         # The layout comes last, so a model whose training stopped cannot be loaded.
-        write_table(literal_table(spark, _LAYOUT, [layout]), folder, _LAYOUT)
-        return cls(words, shards)
+        write_table(literal_table(spark, _LAYOUT, [(head_count, shard_tokens)]), folder, _LAYOUT)
+        return cls(words, tail, shards)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Open a model that :meth:`train` saved."""
-        words, layout = read_tables(spark, folder, _WORDS, _LAYOUT)
+        words, tail, layout = read_tables(spark, folder, _WORDS, _TAIL, _LAYOUT)
         lexicon = spark.sparkContext.broadcast(Lexicon.of(words, *layout.first()))
-        return cls(words, _Shards(files.uri_of(spark, folder), lexicon))
+        return cls(words, tail, _Shards(files.uri_of(spark, folder), lexicon))
 
     @property
     def training_tokens(self) -> int:
@@ -121,33 +130,42 @@ class LanguageModel:
         keyed = docs.selectExpr("doc_id", "text", *_DOCUMENT_KEY)
         unigrams = map_blocks(
             F.col("text"),
-            self.shards.score_frequent_words,
-            "struct<n_tokens:bigint, n_known:bigint, log_counts:double, rare_words:array<binary>>",
+            self.shards.score_head_words,
+            f"struct<n_tokens:bigint, n_known:bigint, log_counts:double, {_EXCERPT_FIELDS}>",
             BLOCK_BYTES,
         )
         rows = keyed.select("doc_id", *_DOCUMENT, unigrams.alias("unigrams"))
-        rows = materialize(rows.select("doc_id", *_DOCUMENT, "unigrams.*"))
+        rows = _numbered(rows.select("doc_id", *_DOCUMENT, "unigrams.*"))
+        others = self.tail.unionByName(without_id(self.words), allowMissingColumns=True)
+        found = materialize(_looked_up(rows, others))
 
-        requests = keyed.drop("doc_id").mapInArrow(self.shards.request_costs, parcels.SCHEMA)
+        from_texts, from_excerpts = (
+            part.mapInArrow(self.shards.request_costs, parcels.SCHEMA)
+            for part in (keyed.drop("doc_id"), _excerpts(rows, found, *_DOCUMENT))
+        )
         # Any task can answer for any shard, so Spark may split one that is in great demand.
         replies = parcels.per_shard(
-            requests.hint("rebalance", "shard"),
+            from_texts.union(from_excerpts).hint("rebalance", "shard"),
             partial(self.shards.answer_requests, buckets=_shuffle_partitions(docs)),
             parcels.SCHEMA,
         )
         costs = parcels.per_shard(
             _dealt_out(replies), _add_up_costs, "id bigint, variant int, cost bigint"
         )
-        sums = _sums_per_document(rows, costs, self._rare_word_counts(rows))
-
-        in_class = F.col("rare_log_counts") - F.col("n_rare") * math.log10(
-            lexicon.smoothed_counts[RARE]
+        counts = (
+            rows.select("row", *_DOCUMENT, F.size("other_words").alias("n_other"))
+            .join(found.drop("tail_ids").hint("merge"), "row", "left")
+            .drop("row")
         )
-        log_counts = F.col("log_counts") + F.col("rare_log_counts")
+        sums = _sums_per_document(rows, costs, counts)
+
+        n_rare = F.col("n_other") - F.col("n_tail")
+        in_class = F.col("rare_log_counts") - n_rare * math.log10(lexicon.smoothed_counts[RARE])
+        log_counts = F.col("log_counts") + F.col("other_log_counts")
         scores = rows.join(sums, _DOCUMENT).select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.col("n_rare_known")).cast("bigint").alias("n_known"),
+            (F.col("n_known") + F.col("n_other_known")).cast("bigint").alias("n_known"),
             (log_counts - F.col("n_tokens") * math.log10(lexicon.smoothed_tokens)).alias(
                 "unigram_score"
             ),
@@ -155,14 +173,33 @@ class LanguageModel:
         )
         return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
-    def _rare_word_counts(self, rows: DataFrame) -> DataFrame:
-        occurrences = rows.select(*_DOCUMENT, F.explode("rare_words").alias("word"))
-        return lookup_join(occurrences, self.words, ["word"], _DOCUMENT, "left").selectExpr(
-            *_DOCUMENT,
-            "1 AS n_rare",
-            "int(count IS NOT NULL) AS n_rare_known",
-            "log10(count + 1) AS rare_log_counts",
-        )
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a unique ``row``. The result is stored, so that every reader sees the same numbers."""
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _looked_up(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """For each row, the ids and the sums over those of its ``other_words`` that are in a table."""
+    occurrences = rows.select("row", F.posexplode("other_words").alias("nth", "word"))
+    known = lookup_join(occurrences, words.hint("merge"), ["word"], ["row", "nth"])
+    sums = (
+        "collect_list(if(word_id IS NULL, NULL, struct(nth, word_id))) AS tail_ids",
+        "count(word_id) AS n_tail",
+        "count(*) AS n_other_known",
+        "sum(log10(count + 1)) AS other_log_counts",
+        "sum(if(word_id IS NULL, log10(count + 1), 0)) AS rare_log_counts",
+    )
+    # The join scatters a row's words over all tasks, so sums before the shuffle would save nothing.
+    return known.repartition("row").groupBy("row").agg(*map(F.expr, sums))
+
+
+def _excerpts(rows: DataFrame, found: DataFrame, *kept: str) -> DataFrame:
+    """The ``excerpt`` of each row with words outside the head, and the ``tail_ids`` to fill in."""
+    waiting = rows.where(F.array_contains("excerpt", RARE))
+    return waiting.join(found.hint("merge"), "row", "left").select(
+        *kept, "excerpt", F.coalesce("tail_ids", F.array()).alias("tail_ids")
+    )
 
 
 def _sums_per_document(rows: DataFrame, *parts: DataFrame) -> DataFrame:
@@ -185,15 +222,20 @@ def _dealt_out(addressed: DataFrame, addresses: float = math.inf) -> DataFrame:
     return addressed.repartitionById(tasks, F.expr(f"int(shard % {tasks})"))
 
 
-def _build(docs: DataFrame, shards: "_Shards") -> None:
+def _build(docs: DataFrame, tail: DataFrame, shards: "_Shards") -> None:
     """Count the trigrams, and write the bigram tries and then the trigram tries that use them."""
     spark, lexicon = docs.sparkSession, shards.lexicon.value
-    nothing = F.lit(_packed_counts(*_merged_counts([]))).alias("parcel")
+    nothing = F.lit(_packed_counts(*count_ngrams(np.empty((3, 0), np.int64)))).alias("parcel")
     every_shard = spark.range(lexicon.shards, numPartitions=1).select("id", nothing)
-    counted = docs.select("text").mapInArrow(shards.count_trigrams, parcels.SCHEMA)
+    cut = map_blocks(F.col("text"), shards.cut_excerpts, f"struct<{_EXCERPT_FIELDS}>", BLOCK_BYTES)
+    rows = _numbered(docs.select(cut.alias("cut")).select("cut.*"))
+    from_texts, from_excerpts = (
+        part.mapInArrow(shards.count_trigrams, parcels.SCHEMA)
+        for part in (docs.select("text"), _excerpts(rows, _looked_up(rows, tail)))
+    )
     merged = materialize(
         parcels.per_shard(
-            _dealt_out(counted.union(every_shard), lexicon.shards),
+            _dealt_out(from_texts.union(from_excerpts).union(every_shard), lexicon.shards),
             shards.merge_trigrams,
             "shard bigint, home bigint, trigrams binary, bigrams binary",
         )
@@ -223,10 +265,13 @@ class _Shards:
     uri: str
     lexicon: Broadcast[Lexicon]
 
+    def cut_excerpts(self, texts: pa.Array) -> pa.StructArray:
+        return as_structs(**self.lexicon.value.tokenize(texts).excerpts())
+
     def count_trigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _rows, texts in blocks(batch["text"], BLOCK_BYTES):
-                yield self._trigram_counts(texts)
+            for _rows, trigrams in self._trigrams(batch):
+                yield self._trigram_counts(trigrams)
 
     def merge_trigrams(self, shard: int, received: Iterator[bytes]) -> Iterator[dict]:
         """A shard's trigram counts, and after how many different words each bigram occurs in it."""
@@ -235,40 +280,39 @@ class _Shards:
             "shard": [shard],
             "home": [self.lexicon.value.home_of(shard)],
             "trigrams": [_packed_counts(trigrams, counts)],
-            "bigrams": [_packed_counts(*np.unique(_bigrams(trigrams), return_counts=True))],
+            "bigrams": [_packed_counts(*count_ngrams(_bigrams(trigrams)))],
         }
 
     def write_bigram_trie(self, home: int, received: Iterator[bytes]) -> Iterator[dict]:
         bigrams, counts = _merged_counts(received)
-        trie = ngram_trie.build(bigrams, counts, self._unigram_costs(bigrams), order=2)
+        trie = ngram_trie.build(bigrams, counts, self._unigram_costs(bigrams))
         publish_file(self._location(home, order=2), trie)
         yield {"shard": [home]}
 
     def write_trigram_trie(self, shard: int, received: Iterator[bytes]) -> Iterator[dict]:
         [(trigrams, counts)] = map(_unpacked_counts, received)
-        trie = ngram_trie.build(trigrams, counts, self._bigram_costs(shard, trigrams), order=3)
+        trie = ngram_trie.build(trigrams, counts, self._bigram_costs(shard, trigrams))
         publish_file(self._location(shard, order=3), trie)
         yield {"shard": [shard]}
 
-    def score_frequent_words(self, texts: pa.Array) -> pa.StructArray:
+    def score_head_words(self, texts: pa.Array) -> pa.StructArray:
         lexicon = self.lexicon.value
         tokens = lexicon.tokenize(texts)
-        is_rare, starts = tokens.ids == RARE, tokens.offsets[:-1]
-        counts = np.where(is_rare, 1, lexicon.smoothed_counts.take(tokens.ids))
-        rare_offsets = np.searchsorted(np.flatnonzero(is_rare), tokens.offsets)
+        is_other, starts = tokens.ids == RARE, tokens.offsets[:-1]
+        counts = np.where(is_other, 1, lexicon.smoothed_counts.take(tokens.ids))
         return as_structs(
             n_tokens=np.diff(tokens.offsets),
             n_known=np.add.reduceat(counts > 1, starts, dtype=np.int64),
             log_counts=np.add.reduceat(np.log10(counts), starts),
-            rare_words=as_lists(rare_offsets, tokens.rare_words.cast(pa.binary())),
+            **tokens.excerpts(),
         )
 
     def request_costs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
             variants = batch["variant"].to_numpy().view(np.uint32).astype(np.int64)
-            for rows, texts in blocks(batch["text"], BLOCK_BYTES):
-                yield self._requests(ids[rows], variants[rows], texts)
+            for rows, trigrams in self._trigrams(batch):
+                yield self._requests(ids, variants, rows, trigrams)
 
     def answer_requests(
         self, shard: int, received: Iterator[bytes], buckets: int
@@ -276,32 +320,46 @@ class _Shards:
         """What each document's trigrams in this shard cost, addressed to the document's bucket."""
         trie = self._open(shard, order=3)
         for ids, variants, sizes, *words in _in_batches(map(parcels.unpack, received)):
-            trigrams = (words[0] << ID_BITS | words[1]) << ID_BITS | words[2]
-            costs = _backed_off(trie, trigrams, partial(self._bigram_costs, shard))
+            costs = _backed_off(trie, as_ngrams(*words), partial(self._bigram_costs, shard))
             reply = np.stack((ids, variants, np.add.reduceat(costs, offsets_of(sizes)[:-1])))
             yield parcels.addressed((ids ^ variants) % buckets, partial(_packed_columns, reply))
 
-    def _trigram_counts(self, texts: pa.Array) -> pa.RecordBatch:
-        lexicon = self.lexicon.value
-        trigrams, counts = np.unique(lexicon.tokenize(texts).trigrams(), return_counts=True)
+    def _trigrams(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of trigrams, after the row that each is from.
+
+        Texts give those that consist of the head's words, and excerpts give all the others.
+        """
+        has_texts = "text" in batch.column_names
+        parts = self._text_blocks(batch) if has_texts else _excerpt_blocks(batch)
+        for rows, trigrams, is_wanted in parts:
+            if is_wanted.any():
+                yield rows[is_wanted], trigrams.compress(is_wanted, axis=1)
+
+    def _text_blocks(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        for rows, texts in blocks(batch["text"], BLOCK_BYTES):
+            tokens = self.lexicon.value.tokenize(texts)
+            trigrams = trigrams_of(tokens.ids, tokens.offsets)
+            yield rows.start + owners(tokens.offsets), trigrams, (trigrams != RARE).all(axis=0)
+
+    def _trigram_counts(self, occurrences: np.ndarray) -> pa.RecordBatch:
+        trigrams, counts = count_ngrams(occurrences)
         return parcels.addressed(
-            lexicon.shards_of(trigrams), lambda own: _packed_counts(trigrams[own], counts[own])
+            self.lexicon.value.shards_of(trigrams),
+            lambda own: _packed_counts(trigrams.take(own, axis=1), counts[own]),
         )
 
-    def _requests(self, ids: np.ndarray, variants: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-        tokens = self.lexicon.value.tokenize(texts)
-        trigrams, docs = tokens.trigrams(), owners(tokens.offsets)
-
+    def _requests(
+        self, ids: np.ndarray, variants: np.ndarray, docs: np.ndarray, trigrams: np.ndarray
+    ) -> pa.RecordBatch:
         def parcel(places: np.ndarray) -> bytes:
-            own, runs = trigrams[places], run_offsets(docs[places])
+            own, runs = trigrams.take(places, axis=1), run_offsets(docs[places])
             askers = docs[places[runs[:-1]]]
-            words = (own >> 2 * ID_BITS, own >> ID_BITS & ID_MASK, own & ID_MASK)
-            return parcels.pack(ids[askers], variants[askers], np.diff(runs), *words)
+            return parcels.pack(ids[askers], variants[askers], np.diff(runs), *own)
 
         return parcels.addressed(self.lexicon.value.shards_of(trigrams), parcel)
 
     def _unigram_costs(self, ngrams: np.ndarray) -> np.ndarray:
-        return ngram_trie.costs_of(self.lexicon.value.probabilities(ngrams & ID_MASK))
+        return ngram_trie.costs_of(self.lexicon.value.probabilities(ngrams[-1]))
 
     def _bigram_costs(self, shard: int, trigrams: np.ndarray) -> np.ndarray:
         trie = self._open(self.lexicon.value.home_of(shard), order=2)
@@ -315,20 +373,36 @@ class _Shards:
             return NgramTrie(memoryview(file.read_buffer()))
 
 
+def _excerpt_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    sizes = batch["excerpt"].value_lengths().to_numpy()
+    for first, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // _BATCH_NGRAMS).tolist()):
+        block, offsets = batch[first:end], offsets_of(sizes[first:end])
+        ids = block["excerpt"].flatten().to_numpy().copy()
+        is_wanted = (trigrams_of(ids, offsets) == RARE).any(axis=0)
+
+        gaps = np.flatnonzero(ids == RARE)
+        filled = block["tail_ids"].value_lengths().to_numpy()
+        nth, word_ids = (field.to_numpy() for field in block["tail_ids"].flatten().flatten())
+        ids[gaps[np.repeat(np.searchsorted(gaps, offsets[:-1]), filled) + nth]] = word_ids
+        yield first + owners(offsets), trigrams_of(ids, offsets), is_wanted
+
+
 def _bigrams(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * ID_BITS << ID_BITS | trigrams & ID_MASK
+    return trigrams[::2]
 
 
 def _backed_off(
     trie: NgramTrie, ngrams: np.ndarray, shorter_costs: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    parts = []
-    for batch in np.split(ngrams, range(_BATCH_NGRAMS, len(ngrams), _BATCH_NGRAMS)):
-        distinct, places = np.unique(batch, return_inverse=True)
+    all_costs = np.empty(ngrams.shape[1], np.int64)
+    for first in range(0, len(all_costs), _BATCH_NGRAMS):
+        batch = ngrams[:, first : first + _BATCH_NGRAMS]
+        order, runs = sorted_runs(batch)
+        distinct = batch.take(order.take(runs[:-1]), axis=1)
         costs, missing = trie.look_up(distinct)
-        costs[missing] += shorter_costs(distinct[missing])
-        parts.append(costs.take(places))
-    return np.concatenate(parts)
+        costs[missing] += shorter_costs(distinct.compress(missing, axis=1))
+        all_costs[first + order] = np.repeat(costs, np.diff(runs))
+    return all_costs
 
 
 def _packed_columns(columns: np.ndarray, places: np.ndarray) -> bytes:
@@ -351,7 +425,7 @@ def _in_batches(unpacked: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarra
     waiting, size = [], 0
     for columns in chain(unpacked, [None]):
         if waiting and (columns is None or size >= _BATCH_NGRAMS):
-            batch = [np.concatenate(parts) for parts in zip(*waiting, strict=True)]
+            batch = [np.hstack(parts) for parts in zip(*waiting, strict=True)]
             waiting, size = [], 0
             yield batch
         if columns is not None:
@@ -360,21 +434,28 @@ def _in_batches(unpacked: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarra
 
 
 def _packed_counts(ngrams: np.ndarray, counts: np.ndarray) -> bytes:
-    return parcels.pack(np.diff(ngrams >> ID_BITS, prepend=0), ngrams & ID_MASK, counts)
+    """Sorted contexts are packed as steps. A second word starts anew under each first one."""
+    steps = np.diff(ngrams[:-1], prepend=0)
+    steps[1:] = np.where(steps[0] == 0, steps[1:], ngrams[1:-1])
+    return parcels.pack(*steps, ngrams[-1], counts)
 
 
 def _unpacked_counts(parcel: bytes) -> list[np.ndarray]:
-    context_steps, words, counts = parcels.unpack(parcel)
-    return [np.cumsum(context_steps) << ID_BITS | words, counts]
+    first_steps, *second_steps, words, counts = parcels.unpack(parcel)
+    contexts = [np.cumsum(first_steps)]
+    for steps in second_steps:
+        runs, totals = run_offsets(contexts[0]), offsets_of(steps)
+        contexts.append(totals[1:] - np.repeat(totals[runs[:-1]], np.diff(runs)))
+    return [as_ngrams(*contexts, words), counts]
 
 
 def _merged_counts(received: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct n-grams of the parcels, with the sums of their counts."""
-    ngrams = counts = np.empty(0, np.int64)
-    for more_ngrams, more_counts in _in_batches(map(_unpacked_counts, received)):
-        ngrams, counts = np.append(ngrams, more_ngrams), np.append(counts, more_counts)
-        order = np.argsort(ngrams, kind="stable")
-        ngrams = ngrams[order]
-        firsts = run_offsets(ngrams)[:-1]
-        ngrams, counts = ngrams[firsts], np.add.reduceat(counts[order], firsts)
+    """The sorted, distinct n-grams of one or more parcels, with the sums of their counts."""
+    unpacked = map(_unpacked_counts, received)
+    ngrams, counts = next(unpacked)
+    for more_ngrams, more_counts in _in_batches(unpacked):
+        ngrams, counts = np.hstack((ngrams, more_ngrams)), np.append(counts, more_counts)
+        order, runs = sorted_runs(ngrams, kind="stable")
+        ngrams = ngrams.take(order.take(runs[:-1]), axis=1)
+        counts = np.add.reduceat(counts[order], runs[:-1])
     return ngrams, counts

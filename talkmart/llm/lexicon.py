@@ -1,5 +1,10 @@
-"""The words of a language model: exact counts of all, and ids and shards for the frequent ones."""
+"""The words of a language model: exact counts of all, and ids and shards for the repeated ones.
 
+Ids go by falling count. The most frequent words, the head, are spelled out in the lexicon. Those of
+the tail stay in a table, so their number has no limit.
+"""
+
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -10,13 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmart.llm.arrays import offsets_of
-from talkmart.llm.ngram_trie import ID_BITS, ID_MASK
+from talkmart.llm.arrays import as_lists, offsets_of
+from talkmart.llm.ngram_arrays import as_ngrams
 from talkmart.llm.text_blocks import NOT_BLANK, Words, blocks
+from talkmart.operators.relational.ranking import with_rank
 
 # The ids before those of the words: the context before a text, its end, and any rare word.
 START, END, RARE = range(3)
-MAX_VOCABULARY = ID_MASK - RARE
+
+# Words that occur once get no id. They teach the model where to expect an unknown word.
+LEAST_COUNT = 2
 
 # A block is matched against the whole lexicon, so larger ones than usual pay.
 BLOCK_BYTES = 4 << 20
@@ -42,43 +50,67 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def least_frequent_count(words: DataFrame, vocabulary_size: int) -> int:
-    """The count from which words get an id, such that at most ``vocabulary_size`` do.
+def least_head_count(words: DataFrame, head_size: int, shard_tokens: int) -> int:
+    """The count from which words belong to the head, such that at most ``head_size`` do.
 
-    Words that occur once never do. They teach the model where to expect an unknown word.
+    Besides, a word that needs shards of its own always does.
     """
-    sizes = _with_id(words, 2).groupBy("count").agg(F.count("*").alias("words"))
+    always = max(int(shard_tokens * _MOST_OF_A_COMMON_SHARD) + 1, LEAST_COUNT)
+    sizes = _words_per_count(_with_id(words, LEAST_COUNT))
     taken = 0
-    for count, size in sizes.orderBy(F.desc("count")).limit(vocabulary_size + 1).collect():
+    for count, size in sizes.orderBy(F.desc("count")).limit(head_size + 1).collect():
         taken += size
-        if taken > vocabulary_size:
-            return count + 1
-    return 2
+        if taken > head_size:
+            return min(count + 1, always)
+    return LEAST_COUNT
+
+
+def without_id(words: DataFrame) -> DataFrame:
+    """The words that ``RARE`` stands for in the model."""
+    return words.where((F.col("count") < LEAST_COUNT) | (F.length("word") > _LONGEST_WORD_BYTES))
+
+
+def trigrams_of(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each token of some texts: the word before it, the word before that, and the token."""
+    last = np.roll(ids, 1)
+    last[offsets[:-1]] = START
+    second_last = np.roll(last, 1)
+    second_last[offsets[:-1]] = START
+    return as_ngrams(last, second_last, ids)
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """A block of texts as ids, each text followed by ``END``."""
+    """A block of texts as ids, each text followed by ``END``.
+
+    ``RARE`` holds the place of any word outside the head, until that has been looked up.
+    """
 
     ids: np.ndarray
     offsets: np.ndarray
-    rare_words: pa.Array  # what each RARE stands for
+    other_words: pa.Array  # what each RARE stands for
+
+    def excerpts(self) -> dict[str, pa.ListArray]:
+        """Each text's ``other_words``, and as its ``excerpt`` the ids within two places of them.
 
-    def trigrams(self) -> np.ndarray:
-        """For each token: the word before it, the word before that, and the token."""
-        last = np.roll(self.ids, 1)
-        last[self.offsets[:-1]] = START
-        second_last = np.roll(last, 1)
-        second_last[self.offsets[:-1]] = START
-        return (last << ID_BITS | second_last) << ID_BITS | self.ids
+        So the trigrams with such a word are the same in the excerpt as in the text.
+        """
+        is_other = self.ids == RARE
+        near = np.flatnonzero(np.convolve(is_other, np.ones(5, np.float32))[2:-2])
+        word_offsets = np.searchsorted(np.flatnonzero(is_other), self.offsets)
+        return {
+            "other_words": as_lists(word_offsets, self.other_words.cast(pa.binary())),
+            "excerpt": as_lists(np.searchsorted(near, self.offsets), self.ids.take(near)),
+        }
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words, their add-one probabilities, and which shard predicts what follows them.
+    """The head's words, each id's add-one probability, and which shard predicts what follows it.
 
     A shard serves some consecutive words. A very frequent word has one or more to itself, chosen by
-    the word before it. They share the bigrams of the first, their home.
+    the word before it. They share the bigrams of the first, their home. The tail's words are dealt
+    out over further shards.
     """
 
     spellings: pa.Array  # from the id after RARE
@@ -87,23 +119,30 @@ class Lexicon:
     smoothed_counts: np.ndarray
     first_shards: np.ndarray
     shard_counts: np.ndarray
+    tail_counts: np.ndarray  # the distinct ones, falling
+    tail_offsets: np.ndarray  # among the ids, of the words with each of those counts
+    tail_shards: range
 
     @classmethod
-    def of(cls, words: DataFrame, least_count: int, shard_tokens: int) -> Self:
-        """Collect the words of :func:`count_tokens` that reach ``least_count``."""
+    def of(cls, words: DataFrame, head_count: int, shard_tokens: int) -> Self:
+        """Collect the words of :func:`count_tokens` that reach ``head_count``."""
         totals = words.selectExpr("sum(count)", "count(*)", "sum(if(length(word) = 0, count, 0))")
         tokens, distinct, texts = (total or 0 for total in totals.first())
-        frequent = _with_id(words, least_count).toArrow()
+        frequent = _with_id(words, head_count).toArrow()
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         counts = frequent["count"].to_numpy()
+        tail = sorted(_words_per_count(_tail(words, head_count)).collect(), reverse=True)
+        tail_counts, tail_sizes = np.array(tail, np.int64).reshape(-1, 2).T
+        tail_tokens = int(tail_counts @ tail_sizes)
 
-        rare_tokens = tokens - texts - counts.sum()
-        rare_words = distinct - len(counts) - (texts > 0)
+        rare_tokens = tokens - texts - counts.sum() - tail_tokens
+        rare_words = distinct - len(counts) - tail_sizes.sum() - (texts > 0)
         as_context = np.concatenate(([texts, 0, rare_tokens], counts))
         is_split = as_context > shard_tokens * _MOST_OF_A_COMMON_SHARD
         shard_counts = np.where(is_split, -(-as_context // shard_tokens), 1)
         first_shards = offsets_of(np.where(is_split, 0, as_context))[:-1] // shard_tokens
         first_shards[is_split] = first_shards[-1] + 1 + offsets_of(shard_counts[is_split])[:-1]
+        head_shards = int((first_shards + shard_counts).max())
         return cls(
             spellings=frequent["word"].combine_chunks().cast(pa.large_binary()),
             tokens=tokens,
@@ -111,19 +150,29 @@ class Lexicon:
             smoothed_counts=np.concatenate(([0, texts, rare_tokens + rare_words], counts)) + 1,
             first_shards=first_shards.astype(np.int32),
             shard_counts=shard_counts.astype(np.int32),
+            tail_counts=tail_counts,
+            tail_offsets=len(as_context) + offsets_of(tail_sizes),
+            tail_shards=range(head_shards, head_shards + math.ceil(tail_tokens / shard_tokens)),
         )
 
     @property
     def shards(self) -> int:
         """How many shards there are."""
-        return int((self.first_shards + self.shard_counts).max())
+        return self.tail_shards.stop
+
+    def number_tail(self, words: DataFrame, head_count: int) -> DataFrame:
+        """The tail of the words that this lexicon was made of, each with its ``word_id``."""
+        in_order = [F.desc("count"), "word"]
+        return with_rank(_tail(words, head_count), in_order, "word_id", int(self.tail_offsets[0]))
 
     def home_of(self, shard: int) -> int:
         """The shard whose bigrams this one uses."""
+        if shard >= self.tail_shards.start:
+            return shard
         return int(self.first_shards.max(where=self.first_shards <= shard, initial=0))
 
     def tokenize(self, texts: pa.LargeStringArray) -> Tokens:
-        """Give each word of the texts its id."""
+        """Give the head's words in the texts their ids."""
         words = _words(texts)
         encoded = words.spellings().dictionary_encode()
         places = pc.index_in(self.spellings, encoded.dictionary)
@@ -133,17 +182,24 @@ class Lexicon:
         return Tokens(
             ids=np.insert(ids, words.offsets[1:], END),
             offsets=words.offsets + np.arange(len(texts) + 1),
-            rare_words=encoded.dictionary.take(encoded.indices.filter(ids == RARE)),
+            other_words=encoded.dictionary.take(encoded.indices.filter(ids == RARE)),
         )
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Without any context. That of ``RARE`` covers all rare words and the unknown one."""
-        return self.smoothed_counts.take(ids) / self.smoothed_tokens
+        counts, in_tail = self.smoothed_counts.take(ids, mode="clip"), ids >= self.tail_offsets[0]
+        places = np.searchsorted(self.tail_offsets, ids[in_tail], "right") - 1
+        counts[in_tail] = self.tail_counts[places] + 1
+        return counts / self.smoothed_tokens
 
     def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard that holds all trigrams with each trigram's context."""
-        last, second_last = trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & ID_MASK
-        return self.first_shards.take(last) + second_last % self.shard_counts.take(last)
+        last, second_last, _ = trigrams
+        shards = self.first_shards.take(last, mode="clip").astype(np.int64)
+        shards += second_last % self.shard_counts.take(last, mode="clip")
+        in_tail = last >= self.tail_offsets[0]
+        shards[in_tail] = self.tail_shards.start + last[in_tail] % len(self.tail_shards)
+        return shards
 
 
 def _words(texts: pa.LargeStringArray) -> Words:
@@ -153,3 +209,11 @@ def _words(texts: pa.LargeStringArray) -> Words:
 def _with_id(words: DataFrame, least_count: int) -> DataFrame:
     is_short = F.length("word").between(1, _LONGEST_WORD_BYTES)
     return words.where((F.col("count") >= least_count) & is_short)
+
+
+def _tail(words: DataFrame, head_count: int) -> DataFrame:
+    return _with_id(words, LEAST_COUNT).where(F.col("count") < head_count)
+
+
+def _words_per_count(words: DataFrame) -> DataFrame:
+    return words.groupBy("count").agg(F.count("*").alias("words"))

@@ -1,7 +1,7 @@
 """Smoothed n-gram probabilities in an Elias-Fano trie (Pibiri and Venturini, 2017).
 
-An n-gram is one number, with ``ID_BITS`` for each word and the predicted word last. Level ``d`` of
-the trie has a node for each distinct prefix of ``d`` words, and is two monotone sequences:
+N-grams come as in :mod:`talkmart.llm.ngram_arrays`. Level ``d`` of the trie has a node for each
+distinct prefix of ``d`` words, and is two monotone sequences:
 
 * ``pointers`` say where each parent's children start.
 * ``words`` holds the children's word ids, each parent's counted on from where the parent before it
@@ -18,9 +18,8 @@ import numpy as np
 from talkmart.llm import elias_fano
 from talkmart.llm.arrays import offsets_of, run_offsets
 from talkmart.llm.elias_fano import EliasFano
+from talkmart.llm.ngram_arrays import ngram_runs
 
-ID_BITS = 21
-ID_MASK = (1 << ID_BITS) - 1
 COSTS_PER_DECADE = 16
 
 # What each count gives up to the shorter context.
@@ -32,23 +31,22 @@ def costs_of(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(-COSTS_PER_DECADE * np.log10(probabilities)).clip(0, 255).astype(np.uint8)
 
 
-def build(ngrams: np.ndarray, counts: np.ndarray, shorter_costs: np.ndarray, order: int) -> bytes:
+def build(ngrams: np.ndarray, counts: np.ndarray, shorter_costs: np.ndarray) -> bytes:
     """The trie of sorted, distinct n-grams.
 
     Their discounted counts are interpolated with ``shorter_costs``, the cost of each n-gram's last
     word in the next shorter context.
     """
-    contexts = run_offsets(ngrams >> ID_BITS)
+    contexts = ngram_runs(ngrams[:-1])
     variety, totals = np.diff(contexts), np.add.reduceat(counts, contexts[:-1])
     backoffs = DISCOUNT * variety / totals
     probabilities = (counts - DISCOUNT) / np.repeat(totals, variety)
     probabilities += np.repeat(backoffs, variety) * 10.0 ** (shorter_costs / -COSTS_PER_DECADE)
 
     sections = [costs_of(probabilities).tobytes(), costs_of(backoffs).tobytes()]
-    for words_left in reversed(range(order)):
-        prefixes = ngrams >> ID_BITS * words_left
-        nodes = prefixes[run_offsets(prefixes)[:-1]]
-        pointers, words = run_offsets(nodes >> ID_BITS), nodes & ID_MASK
+    for depth, ids in enumerate(ngrams):
+        parents, nodes = ngram_runs(ngrams[:depth]), ngram_runs(ngrams[: depth + 1])
+        pointers, words = np.searchsorted(nodes, parents), ids[nodes[:-1]].astype(np.int64)
         words += np.repeat(offsets_of(words[pointers[1:] - 1] + 1)[:-1], np.diff(pointers))
         sections += [elias_fano.encode(pointers), elias_fano.encode(words)]
     header = np.array([len(sections), *map(len, sections)], "<i8")
@@ -88,15 +86,16 @@ class NgramTrie:
 
         A missing n-gram has the cost of backing off from its context, or 0 if that is missing too.
         """
-        costs, missing = np.zeros(len(ngrams), np.int64), np.ones(len(ngrams), bool)
-        found = np.arange(len(ngrams) if len(self._costs) else 0)
+        size = ngrams.shape[1]
+        costs, missing = np.zeros(size, np.int64), np.ones(size, bool)
+        found = np.arange(size if len(self._costs) else 0)
         nodes = np.zeros_like(found)
-        for words_left, level in reversed(list(enumerate(reversed(self._levels)))):
-            if not words_left:
+        for depth, level in enumerate(self._levels, 1):
+            if depth == len(self._levels):
                 costs[found] = self._backoffs[nodes]
-            prefixes = ngrams[found] >> ID_BITS * words_left
-            runs = run_offsets(prefixes)
-            children = level.children(nodes[runs[:-1]], prefixes[runs[:-1]] & ID_MASK)
+            prefixes = ngrams[:depth].take(found, axis=1)
+            runs = ngram_runs(prefixes)
+            children = level.children(nodes[runs[:-1]], prefixes[-1].take(runs[:-1]))
             nodes = np.repeat(children, np.diff(runs))
             found, nodes = found[nodes >= 0], nodes[nodes >= 0]
         costs[found], missing[found] = self._costs[nodes], False

@@ -21,7 +21,8 @@ Work = Callable[[int, Iterator[bytes]], Iterator[dict | pa.RecordBatch]]
 
 def pack(*columns: np.ndarray) -> bytes:
     """Compress arrays of 64-bit numbers. Each byte place is coded as a block of its own."""
-    planes = [np.ascontiguousarray(one, "<i8").view(np.uint8).reshape(-1, 8).T for one in columns]
+    columns = [np.ascontiguousarray(one, "<i8") for one in columns]
+    planes = [one.view(np.uint8).reshape(-1, 8).T for one in columns]
     widths = [(int(one.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for one in columns]
     header = np.array([len(columns), *map(len, columns), *widths], "<u4")
     blocks = [header, *(plane for own, n in zip(planes, widths, strict=True) for plane in own[:n])]

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from talkmart.llm import elias_fano, parcels, queries
+from talkmart.llm import elias_fano, ngram_arrays, ngram_trie, parcels, queries
 from talkmart.llm.language_model import LanguageModel
 from tests.comparison import assert_rows
 from tests.llm import corpus
@@ -102,7 +102,7 @@ def test_the_smoothing_is_a_distribution_in_every_context():
         assert total == pytest.approx(1)
 
 
-def test_many_shards_and_a_small_vocabulary_on_odd_rows(spark, as_if_large, tmp_path, monkeypatch):
+def test_many_shards_and_a_small_head_on_odd_rows(spark, as_if_large, tmp_path, monkeypatch):
     monkeypatch.setattr("talkmart.llm.language_model._MERGE_FAN_IN", 2)
     training = [*enumerate(zipf_texts(0, 150)), *corpus.ODD_ROWS[:10], corpus.ODD_ROWS[-1]]
     folder = str(tmp_path / "model")
@@ -110,13 +110,37 @@ def test_many_shards_and_a_small_vocabulary_on_odd_rows(spark, as_if_large, tmp_
 
     rows = [*enumerate(zipf_texts(1, 50)), *corpus.ODD_ROWS]
     scores = LanguageModel.load(spark, folder).score(corpus.documents(spark, rows))
-    texts = [text for _, text in training]
-    counts = Counter(word for text in texts for word in corpus.blank_separated_words(text))
-    plain = PlainModel(texts, least_count=counts.most_common(21)[-1][1] + 1)
+    plain = PlainModel([text for _, text in training])
     assert_rows(scores.drop("perplexity"), [(doc_id, *plain.row(text)) for doc_id, text in rows])
     assert len(list(tmp_path.glob("model/3-grams*"))) > len(list(tmp_path.glob("model/2-grams*")))
 
 
+@pytest.mark.parametrize("head_size", [0, 1])
+def test_the_order_of_words_outside_the_head_matters(spark, tmp_path, head_size):
+    training = ["the the the the once", *["red green blue"] * 2]
+    docs = corpus.documents(spark, [(None, text) for text in training])
+    model = LanguageModel.train(docs, str(tmp_path / "model"), head_size)
+    rows = list(enumerate(["red green blue", "blue red green", "the once new red the the the"]))
+    scores = model.score(corpus.documents(spark, rows)).drop("perplexity")
+    plain = PlainModel(training)
+    assert plain.row(rows[0][1])[-1] > plain.row(rows[1][1])[-1]
+    assert_rows(scores, [(doc_id, *plain.row(text)) for doc_id, text in rows])
+
+
+@pytest.mark.parametrize("factor", [2**18, 2**26, 2**36])
+def test_wide_ids_are_counted_and_found_like_narrow_ones(factor):
+    stored, asked = np.random.default_rng(0).integers(0, 20, (2, 3, 3000))
+
+    def answers(scale: int) -> list[list]:
+        ngrams, counts = ngram_arrays.count_ngrams(ngram_arrays.as_ngrams(*stored * scale))
+        expected = sorted(Counter(map(tuple, stored.T * scale)).items())
+        assert list(zip(map(tuple, ngrams.T), counts, strict=True)) == expected
+        trie = ngram_trie.NgramTrie(ngram_trie.build(ngrams, counts, np.full(len(counts), 20)))
+        return [part.tolist() for part in trie.look_up(ngram_arrays.as_ngrams(*asked * scale))]
+
+    assert answers(factor) == answers(1)
+
+
 def test_empty_tables(spark, tmp_path):
     model = LanguageModel.train(corpus.documents(spark, []), str(tmp_path / "model"))
     assert model.score(corpus.documents(spark, [])).collect() == []
