@@ -7,6 +7,7 @@ the tail stay in a table, so their number has no limit.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from typing import Self
 
 import numpy as np
@@ -29,21 +30,25 @@ LEAST_COUNT = 2
 # A block is matched against the whole lexicon, so larger ones than usual pay.
 BLOCK_BYTES = 4 << 20
 
-# Longer words count as rare. So an id takes under 80 bytes in the broadcast lexicon.
+# Longer words go by a digest. So an id takes under 80 bytes in the broadcast lexicon.
 _LONGEST_WORD_BYTES = 32
+_DIGEST_BYTES = 16
 
 # The last word of a common shard may overfill it, so no word there has more than this part of one.
 _MOST_OF_A_COMMON_SHARD = 0.25
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """Each distinct ``word``, in UTF-8, with its ``count``. The empty word is the end of a text."""
+    """Each distinct ``word``, in UTF-8, with its ``count``. The empty word is the end of a text.
+
+    A long word is given as a space, which no other word has, followed by its digest.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _rows, texts in blocks(batch["text"], BLOCK_BYTES):
                 words, counts = _words(texts).spellings().value_counts().flatten()
-                yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
+                yield pa.record_batch({"word": _keys(words).cast(pa.binary()), "count": counts})
                 yield pa.record_batch({"word": [b""], "count": [len(texts)]})
 
     partial = docs.select("text").mapInArrow(count, "word binary, count bigint")
@@ -67,7 +72,7 @@ def least_head_count(words: DataFrame, head_size: int, shard_tokens: int) -> int
 
 def without_id(words: DataFrame) -> DataFrame:
     """The words that ``RARE`` stands for in the model."""
-    return words.where((F.col("count") < LEAST_COUNT) | (F.length("word") > _LONGEST_WORD_BYTES))
+    return words.where(F.col("count") < LEAST_COUNT)
 
 
 def trigrams_of(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -175,14 +180,15 @@ class Lexicon:
         """Give the head's words in the texts their ids."""
         words = _words(texts)
         encoded = words.spellings().dictionary_encode()
-        places = pc.index_in(self.spellings, encoded.dictionary)
-        id_by_place = np.full(len(encoded.dictionary), RARE)
+        keys = _keys(encoded.dictionary)
+        places = pc.index_in(self.spellings, keys)
+        id_by_place = np.full(len(keys), RARE)
         id_by_place[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid()) + RARE + 1
         ids = id_by_place.take(encoded.indices.to_numpy())
         return Tokens(
             ids=np.insert(ids, words.offsets[1:], END),
             offsets=words.offsets + np.arange(len(texts) + 1),
-            other_words=encoded.dictionary.take(encoded.indices.filter(ids == RARE)),
+            other_words=keys.take(encoded.indices.filter(ids == RARE)),
         )
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
@@ -206,9 +212,15 @@ def _words(texts: pa.LargeStringArray) -> Words:
     return Words.of(pc.ascii_lower(texts), NOT_BLANK)
 
 
+def _keys(words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    is_long = pc.greater(pc.binary_length(words), _LONGEST_WORD_BYTES)
+    long_words = words.filter(is_long).to_pylist()
+    digests = [b" " + blake2b(word, digest_size=_DIGEST_BYTES).digest() for word in long_words]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
+
+
 def _with_id(words: DataFrame, least_count: int) -> DataFrame:
-    is_short = F.length("word").between(1, _LONGEST_WORD_BYTES)
-    return words.where((F.col("count") >= least_count) & is_short)
+    return words.where((F.col("count") >= least_count) & (F.length("word") > 0))
 
 
 def _tail(words: DataFrame, head_count: int) -> DataFrame:

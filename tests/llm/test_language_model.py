@@ -38,7 +38,7 @@ class PlainModel:
         return [*corpus.blank_separated_words(text), END]
 
     def class_of(self, token: str) -> str:
-        has_id = self.counts[token] >= self.least_count and len(token.encode()) <= 32
+        has_id = self.counts[token] >= self.least_count
         return token if has_id or token == END else RARE
 
     def trigrams(self, text: str | None):
@@ -127,6 +127,17 @@ def test_the_order_of_words_outside_the_head_matters(spark, tmp_path, head_size)
     assert_rows(scores, [(doc_id, *plain.row(text)) for doc_id, text in rows])
 
 
+def test_long_words_have_n_grams_of_their_own_in_head_and_tail(spark, tmp_path):
+    # The addresses are made up for the test.
+    first, second = (f"https://example.org/{'long/' * 8}{n}" for n in (1, 2))
+    training = [*[f"{first} {'漢字' * 6} {second}"] * 2, f"{first} {first}once"]
+    docs = corpus.documents(spark, enumerate(training))
+    model = LanguageModel.train(docs, str(tmp_path / "model"), 1)
+    rows = list(enumerate([*training, f"{second} {'漢字' * 6} {first} {first}never"]))
+    scores = model.score(corpus.documents(spark, rows)).drop("perplexity")
+    assert_rows(scores, [(doc_id, *PlainModel(training).row(text)) for doc_id, text in rows])
+
+
 @pytest.mark.parametrize("factor", [2**18, 2**26, 2**36])
 def test_wide_ids_are_counted_and_found_like_narrow_ones(factor):
     stored, asked = np.random.default_rng(0).integers(0, 20, (2, 3, 3000))
