@@ -11,7 +11,7 @@ Everything is an expression over one row: there is no shuffle and no Python.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_letters, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +38,15 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet, and the bits per character from which a window of it counts as random."""
+    """An alphabet, and the bits per character from which a window of it counts as random.
+
+    A run of a ``fallback`` class is left out if a class listed before it reports the same span.
+    """
 
     kind: str
     alphabet: str
     min_entropy: float
+    fallback: bool = False
 
 
 RULES = (
@@ -56,18 +60,25 @@ RULES = (
     Rule("hex", "[0-9a-f]{16,}"),
 )
 
-# One random window has about 3.35 bits in hex and 4.05 in base64.
+# One random window has about 3.35 bits in hex, 4.05 in base64, and 3.8 in digits and letters of one
+# case, which include base32.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", hexdigits, 3.0),
     CharacterClass("entropy_base64", ascii_letters + digits + "+/_-", 3.8),
+    CharacterClass("entropy_lower", ascii_lowercase + digits, 3.4, fallback=True),
+    CharacterClass("entropy_upper", ascii_uppercase + digits, 3.4, fallback=True),
 )
 
 # Patterns that, found in a candidate, show it to be harmless.
 ALLOW_LIST = (
     # Numbers, and words or names in one case.
     r"^(?:[0-9+/_-]++|[a-z+/_-]++|[A-Z+/_-]++)$",
-    # Identifiers, paths and slugs that consist of words and short numbers.
-    r"^(?:[A-Za-z][a-z]{2,}+|[0-9]{1,8}+|[+/_-]"
+    # Identifiers, paths and slugs that consist of words and short numbers. An unbroken lower-case
+    # run is none if it has three inner numbers, or four letters without a vowel as a word, or seven
+    # consonants in a row.
+    r"^(?!(?=[a-z0-9]++$)(?:[a-z]*+(?:[0-9]++[a-z]++){3}"
+    r"|.*?(?:(?<![a-z])[^aeiouy0-9]{4,}+(?![a-z])|[^aeiouy0-9]{7})))"
+    r"(?:[A-Za-z][a-z]{2,}+|[0-9]{1,8}+|[+/_-]"
     r"|(?<![^+/_-])(?:[a-z]{1,2}|[A-Z]++)(?=[0-9]?[+/_-]))++$",
     # UUIDs.
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
@@ -90,7 +101,7 @@ def find_secrets(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
         found |= {one.kind: _by_entropy(whole, one, allow_list) for one in CHARACTER_CLASSES}
         ranked = (_ranked(spans, rank) for rank, spans in enumerate(found.values()))
         return F.transform(
-            F.sort_array(F.concat(*ranked)),
+            let(F.sort_array(F.concat(*ranked)), _without_repeats),
             lambda span: F.struct(
                 F.lit(list(found))[span["rank"]].alias("kind"),
                 span["start"].alias("start"),
@@ -209,3 +220,18 @@ def _ranked(spans: Column, rank: int) -> Column:
             span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end")
         ),
     )
+
+
+def _without_repeats(spans: Column) -> Column:
+    """Drop those sorted spans of a fallback class that an earlier class has too."""
+    fallbacks = [rank for rank, one in enumerate(CHARACTER_CLASSES, len(RULES)) if one.fallback]
+
+    def is_repeat(span: Column, at: Column) -> Column:
+        def is_same(other: Column) -> Column:
+            same_place = other["start"].eqNullSafe(span["start"]) & (other["end"] == span["end"])
+            return same_place & (other["rank"] >= len(RULES))
+
+        earlier = F.array(*(F.get(spans, at - n) for n in range(1, len(CHARACTER_CLASSES))))
+        return span["rank"].isin(fallbacks) & F.exists(earlier, is_same)
+
+    return F.filter(spans, lambda span, at: ~is_repeat(span, at))

@@ -8,6 +8,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,22 @@ def test_random_strings_are_found_unless_the_allow_list_explains_them(spark):
     assert all(found_in(spark, [*harmless[:2], *harmless[3:]], allow_list=()))
 
 
+@pytest.mark.parametrize("alphabet", [ascii_lowercase + digits, ascii_uppercase + "234567"])
+def test_keys_in_one_case_are_found_once(spark, alphabet):
+    draw = random.Random(2)
+    found = found_in(spark, ["".join(draw.choices(alphabet, k=24)) for _ in range(500)])
+    assert sum(len(spans) == 1 and spans[0].endswith(":0:24") for spans in found) >= 480
+
+
+def test_keys_in_one_case_are_redacted_and_names_are_not(spark):
+    # The keys are made up for the test.
+    keys = ["k3x9k2m7q3x8w2m5z7q1", "K3X6K2M7Q3X4W2M5Z7QB", "xkq7zaw3mpv9tkx2qzam"]
+    names = ["internationalization2024", "windows10professional64bit", "strengthsandweights2024"]
+    docs = corpus.documents(spark, enumerate([*keys, *names]))
+    redacted = secret_scan.redact_secrets(docs, "#").select("doc_id", "text")
+    assert_rows(redacted, list(enumerate([*"###", *names])))
+
+
 def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark):
     text = f'🙂 token = "ab{"0f" * 10}.tail" and {RANDOM_KEY}\ufeff end'
     docs = corpus.documents(spark, [(1, text), (2, RANDOM_KEY), *corpus.ODD_ROWS])
