@@ -4,7 +4,8 @@ Texts are compared as words: runs of letters, digits and non-ASCII characters, w
 case. The hashes of all word k-grams of a document are joined to those of the templates. A hit votes
 for a diagonal, its place in the document less its place in the template. A verbatim copy puts all
 its votes on one diagonal, and inserted or deleted words move the rest to a neighbouring one. So
-neighbouring diagonals are merged into bands, and a band is verified by aligning its hits in order.
+diagonals are merged into bands, as far apart as the least score allows, and a band is verified by
+aligning its hits in order. It may hold any number of notices.
 
 Only built-in functions are used. The texts are read once, and only their hits are shuffled.
 """
@@ -15,14 +16,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talkmart.llm.expressions import document_key, or_empty
+from talkmart.llm.expressions import document_key, let, or_empty
 from talkmart.llm.license_templates import TEMPLATES, Template
 from talkmart.sources.scratch import materialize
 
 # The words in a k-gram. A shorter template is a single, shorter one.
 GRAM_WORDS = 3
-# The most words that may be inserted or deleted in one place.
-MAX_DRIFT = 4
 # The least share of aligned words in a span or its template, whichever is longer.
 MIN_SCORE = 0.7
 
@@ -35,7 +34,6 @@ def find_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     gram_words: int = GRAM_WORDS,
-    max_drift: int = MAX_DRIFT,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
     """Each document's ``doc_id``, ``n_words`` and ``spans``, which are empty if it has no notice.
@@ -52,10 +50,11 @@ def find_licenses(
 
     worded = docs.select(document_key().alias("key"), _words(F.col("text")).alias("words"))
     found = materialize(_hits_and_ends(worded, grams, sizes or [gram_words]))
-    bands = _bands(found.where("template IS NOT NULL"), max_drift, min_score)
+    least_score = F.when(F.col("exact"), 1.0).otherwise(min_score)
+    runs = _banded_runs(found.where("template IS NOT NULL"), least_score)
     span = F.struct("start", "end", "template", "label", "score")
     spans = (
-        _verified(bands, min_score)
+        _best_apart(_verified(runs, least_score))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
@@ -127,51 +126,82 @@ def _hits_and_ends(worded: DataFrame, grams: DataFrame, sizes: Sequence[int]) ->
     )
 
 
-def _bands(hits: DataFrame, max_drift: int, min_score: float) -> DataFrame:
-    """The ``hits`` of each run of neighbouring diagonals that has enough votes to be a notice."""
+def _banded_runs(hits: DataFrame, least_score: Column) -> DataFrame:
+    """Each ``run`` of consecutive hits on a diagonal, in bands with enough votes for a notice."""
     candidate = ["key", "template", "label", "exact", "length", "size"]
     diagonals = hits.groupBy(
         *candidate, (F.col("place") - F.col("template_place")).alias("diagonal")
-    ).agg(F.collect_set("template_place").alias("votes"))
+    ).agg(F.sort_array(F.collect_set("template_place")).alias("votes"))
 
-    # Copies of a template that follow each other must stay apart, however short it is.
-    drift = F.when(F.col("exact"), 0).otherwise(F.least(F.lit(max_drift), F.col("length") / 2))
+    # A band ends where even a whole copy with so many inserted words would score too low.
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
-    opens_band = F.col("diagonal") - F.lag("diagonal").over(in_order) > drift
-    bands = (
-        diagonals.withColumn("opens_band", opens_band)
+    length, drift = F.col("length"), F.col("diagonal") - F.lag("diagonal").over(in_order)
+    votes = F.sum(F.size("votes")).over(Window.partitionBy("key", "template", "band"))
+    runs = """zip_with(
+        filter(votes, (at, i) -> NOT get(votes, i - 1) <=> at - 1),
+        filter(votes, (at, i) -> NOT get(votes, i + 1) <=> at + 1),
+        (first, last) -> struct(
+            diagonal + first AS start,
+            diagonal + last + size AS end,
+            last + size AS template_end,
+            last + size - first AS words))"""
+    return (
+        diagonals.withColumn("opens_band", length / (length + drift) < least_score)
         .withColumn("band", F.count_if("opens_band").over(in_order))
-        .groupBy(*candidate, "band")
-        .agg(
-            F.sum(F.size("votes")).alias("n_votes"),
-            F.expr("max_by(diagonal, struct(size(votes), -diagonal)) AS strongest"),
-            F.collect_list(F.struct("diagonal", "votes")).alias("diagonals"),
-        )
-    )
-    # In a repetitive text, stray hits can chain up. Those far from the strongest diagonal go.
-    near = "filter(diagonals, one -> abs(one.diagonal - strongest) <= length / 2)"
-    pairs = "transform(one.votes, at -> struct(one.diagonal + at AS place, at AS template_place))"
-    return bands.where(F.col("n_votes") * F.col("size") >= F.col("length") * min_score).selectExpr(
-        *candidate, f"sort_array(flatten(transform({near}, one -> {pairs}))) AS hits"
+        .withColumn("n_votes", votes)
+        .where(F.col("n_votes") * F.col("size") / length >= least_score)
+        .select(*candidate, "band", F.explode(F.expr(runs)).alias("run"))
     )
 
 
-def _verified(bands: DataFrame, min_score: float) -> DataFrame:
-    """Align each band's hits, and keep the spans in which enough words stand in the right order."""
-    size = F.col("size")
+def _verified(runs: DataFrame, least_score: Column) -> DataFrame:
+    """All spans from one run to another in which enough words stand in the right order."""
+    length, first = F.col("length"), F.col("run")
+
+    def extend(chains: Column, run: Column) -> Column:
+        """Add the best chain that ends with the run. So a stray run cannot mislead the others."""
+
+        def words_with(chain: Column) -> Column:
+            advance = (run[name] - chain[name] for name in ("end", "template_end"))
+            gain = F.least(run["words"], *advance)
+            return F.when(gain > 0, chain["words"] + gain)
+
+        def keep(words: Column) -> Column:
+            may_suffice = (words + length - run["template_end"]) / length >= least_score
+            longer = F.array_append(chains, run.withField("words", words))
+            return F.when(may_suffice, longer).otherwise(chains)
 
-    def aligned(words: Column, last: Column) -> Column:
-        return F.struct(words.alias("words"), last.alias("last"))
+        return let(F.array_max(F.transform(chains, words_with)), keep)
 
-    def extend(so_far: Column, hit: Column) -> Column:
-        advance = (hit[name] - so_far["last"][name] for name in ("place", "template_place"))
-        gain = F.least(size, *advance)
-        return F.when(gain > 0, aligned(so_far["words"] + gain, hit)).otherwise(so_far)
+    # The unit of this order is the longest span that can reach the least score.
+    band = Window.partitionBy("key", "template", "band")
+    in_reach = band.orderBy(first["end"] * least_score / length).rangeBetween(0, 1)
+    return (
+        runs.withColumn("later", F.collect_list("run").over(in_reach))
+        .withColumn("chain", F.explode(F.aggregate("later", F.array(first), extend)))
+        .withColumns({"start": first["start"], "end": F.col("chain.end")})
+        .withColumn("score", F.expr("chain.words / greatest(length, end - start)"))
+        .where(F.col("score") >= least_score)
+    )
+
+
+def _best_apart(spans: DataFrame) -> DataFrame:
+    """Of the spans of a band that overlap, keep the best."""
+    in_order = Window.partitionBy("key", "template", "band").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = F.struct((-F.col("score")).alias("rank"), "start", "end", "score")
+
+    def add(kept: Column, span: Column) -> Column:
+        overlaps = F.exists(
+            kept, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])
+        )
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, span))
 
-    first = F.col("hits")[0]
     return (
-        bands.withColumn("aligned", F.aggregate("hits", aligned(size, first), extend))
-        .withColumns({"start": first["place"], "end": F.col("aligned.last.place") + size})
-        .withColumn("score", F.expr("aligned.words / greatest(length, end - start)"))
-        .where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(min_score))
+        spans.withColumn("opens_group", F.col("start") >= reached)
+        .withColumn("group", F.count_if("opens_group").over(in_order))
+        .groupBy("key", "template", "label", "band", "group")
+        .agg(F.sort_array(F.collect_list(ranked)).alias("ranked"))
+        .withColumn("kept", F.aggregate("ranked", F.slice("ranked", 1, 1), add))
+        .select("key", "template", "label", F.inline("kept"))
     )
