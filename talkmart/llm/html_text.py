@@ -33,6 +33,8 @@ _COLUMN_GAP = 2
 # Beyond these, cells are no longer aligned, or padding could dwarf the text. No text is cut.
 _MAX_COLUMN_WIDTH = 120
 _MAX_ALIGNED_COLUMNS = 64
+# Likewise for tables within so many tables, and for indentation within so many indented elements.
+_MAX_PADDED_LEVELS = 128
 
 _WHITE_SPACE = re.compile(r"[ \t\n\f]+")
 _NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
@@ -54,17 +56,26 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    return "\n".join(_lines_of(html_tree.parse(html)))
+    canvas = _Canvas()
+    unfinished = [_draw(html_tree.parse(html), canvas, verbatim=False)]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return "".join(canvas.parts)
 
 
 class _Canvas:
     """Lines of text. Line ends and spaces are held back until more text shows they are needed."""
 
-    def __init__(self) -> None:
+    def __init__(self, outer_tables: int = 0) -> None:
+        self.outer_tables = outer_tables
         self.parts: list[str] = []
         self.line_ends = 0
         self.space = False
         self.indents: list[str] = []  # a list marker turns into spaces once it is written
+        self.written_indents = 0
         self.item_numbers: list[int | None] = []  # the next one of each open list
 
     def margin(self, line_ends: int) -> None:
@@ -86,21 +97,18 @@ class _Canvas:
 
     def _put(self, text: str) -> None:
         if self.line_ends or not self.parts:
-            self.parts += ["\n" * self.line_ends if self.parts else "", *self.indents]
-            self.indents = [" " * len(indent) for indent in self.indents]
+            written = self.indents[: min(self.written_indents, _MAX_PADDED_LEVELS)]
+            self.parts.append("\n" * self.line_ends if self.parts else "")
+            self.parts += [" " * sum(map(len, written)), *self.indents[self.written_indents :]]
+            self.written_indents = len(self.indents)
         elif self.space:
             self.parts.append(" ")
         self.parts.append(text)
         self.line_ends, self.space = 0, False
 
 
-def _lines_of(element: Element) -> list[str]:
-    canvas = _Canvas()
-    _draw(element, canvas, verbatim=False)
-    return "".join(canvas.parts).split("\n")
-
-
-def _draw(element: Element, canvas: _Canvas, verbatim: bool) -> None:
+def _draw(element: Element, canvas: _Canvas, verbatim: bool) -> Iterator[Iterator]:
+    """Draw an element. Inner drawings are yielded for the caller to finish, to avoid recursion."""
     tag, children = element.tag, element.children
     if tag == "br":
         canvas.line_ends += 1
@@ -115,25 +123,27 @@ def _draw(element: Element, canvas: _Canvas, verbatim: bool) -> None:
     margin = _margin_of(element, in_list=bool(canvas.item_numbers))
     indent = _marker_of(element, canvas.item_numbers) if tag == "li" else "  " * (tag in _INDENTED)
     canvas.margin(margin)
-    canvas.indents.append(indent)
+    if indent:
+        canvas.indents.append(indent)
     if tag in LISTS:
         canvas.item_numbers.append(_number(element, "start", 1) if tag == "ol" else None)
     rows = []
-    if tag == "table":
+    if tag == "table" and canvas.outer_tables < _MAX_PADDED_LEVELS:
         rows, children = _rows_and_rest(element)
     for child in children:
         if isinstance(child, Element):
-            _draw(child, canvas, verbatim)
+            yield _draw(child, canvas, verbatim)
         elif verbatim:
             canvas.write_verbatim(child)
         else:
             canvas.write_flowing(child)
-    for line in _table_lines(rows) if rows else ():
-        canvas.margin(1)
-        canvas.write_verbatim(line)
+    if rows:
+        yield _draw_rows(rows, canvas)
     if tag in LISTS:
         canvas.item_numbers.pop()
-    canvas.indents.pop()
+    if indent:
+        canvas.indents.pop()
+        canvas.written_indents = min(canvas.written_indents, len(canvas.indents))
     canvas.margin(margin)
 
 
@@ -165,39 +175,48 @@ class _Cell:
     lines: list[str]
 
 
-def _rows_and_rest(part: Element) -> tuple[list[list[Element]], list[Element | str]]:
+def _rows_and_rest(table: Element) -> tuple[list[list[Element]], list[Element | str]]:
     """The cells of a table by row, and what else it holds, which is shown above it."""
-    cells, rows, rest = [], [], []
-    for child in part.children:
+    rows, rest = [[]], []
+    unfinished = [(iter(table.children), rows[0])]
+    while unfinished:
+        children, cells = unfinished[-1]
+        child = next(children, None)
         tag = child.tag if isinstance(child, Element) else None
-        if tag in CELLS:
+        if child is None:
+            unfinished.pop()
+        elif tag in CELLS:
             cells.append(child)
         elif tag in ROW_GROUPS or tag in ("tr", "form"):
-            inner_rows, inner_rest = _rows_and_rest(child)
-            rows += inner_rows
-            rest += inner_rest
+            rows.append([])
+            unfinished.append((iter(child.children), rows[-1]))
         else:
             rest.append(child)
-    return [cells, *rows] if cells else rows, rest
+    return [row for row in rows if row], rest
 
 
-def _placed(rows: list[list[Element]]) -> Iterator[list[_Cell]]:
-    """Each row's cells, in the columns that the spans of earlier cells leave free."""
+def _draw_rows(rows: list[list[Element]], canvas: _Canvas) -> Iterator[Iterator]:
+    """Draw each row's cells, in the columns that the spans of earlier cells leave free."""
     taken_until: dict[int, int] = {}
+    placed = []
     for number, row in enumerate(rows):
         cells, column = [], 0
         for cell in row:
             while column < _MAX_ALIGNED_COLUMNS and taken_until.get(column, 0) > number:
                 column += 1
             span = min(max(_number(cell, "colspan", 1), 1), _MAX_ALIGNED_COLUMNS)
-            cells.append(_Cell(range(column, column + span), _lines_of(cell)))
+            own = _Canvas(canvas.outer_tables + 1)
+            yield _draw(cell, own, verbatim=False)
+            cells.append(_Cell(range(column, column + span), "".join(own.parts).split("\n")))
             taken_until |= dict.fromkeys(cells[-1].columns, number + _number(cell, "rowspan", 1))
             column += span
-        yield cells
+        placed.append(cells)
+    for line in _table_lines(placed):
+        canvas.margin(1)
+        canvas.write_verbatim(line)
 
 
-def _table_lines(rows: list[list[Element]]) -> Iterator[str]:
-    placed = list(_placed(rows))
+def _table_lines(placed: list[list[_Cell]]) -> Iterator[str]:
     ending_before = defaultdict(list)
     for row in placed:
         for cell in row:

@@ -6,7 +6,7 @@ not show is left out of the tree. Style sheets and scripts are not evaluated.
 """
 
 import re
-from collections.abc import Container, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -56,10 +56,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS, (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
-# Beyond this many open elements, formatting is forgotten, and then deeper ones become siblings as
-# in browsers. That bounds both the searches and the recursion.
-_MAX_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
          (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
@@ -84,20 +80,61 @@ class Element:
     children: list["Element | str"] = field(default_factory=list)
 
 
+class _Path:
+    """The open elements. The work for a tag does not grow with their number, so it has no limit."""
+
+    def __init__(self, root: Element) -> None:
+        self.innermost = root
+        self._opened = 0
+        # Elements are numbered as they open. Blocks stand apart, as they can outlast the others.
+        self._blocks, self._inline = [(0, root)], [(0, root)]
+        self._numbers: dict[str, list[int]] = {}
+
+    def open(self, element: Element) -> None:
+        self._opened += 1
+        (self._blocks if element.tag in BLOCKS else self._inline).append((self._opened, element))
+        self._numbers.setdefault(element.tag, []).append(self._opened)
+        self.innermost = element
+
+    def find(self, tags: Collection[str]) -> tuple[int, str]:
+        """The number and tag of the innermost element with one of the tags; 0 if there is none."""
+        found = 0, ""
+        for tag in tags:
+            if (numbers := self._numbers.get(tag)) and numbers[-1] > found[0]:
+                found = numbers[-1], tag
+        return found
+
+    def close(self, tags: Collection[str], scope: Collection[str]) -> bool:
+        """End the innermost open element with one of the tags, and say whether there was one.
+
+        What it holds ends too, except that blocks outlast the formatting that they started in.
+        """
+        number, tag = self.find(tags)
+        if not number or (tag != self.innermost.tag and self.find(scope)[0] > number):
+            return False
+        for stack in (self._inline,) if tag in _FORMATTING else (self._inline, self._blocks):
+            while stack[-1][0] >= number:
+                self._numbers[stack.pop()[1].tag].pop()
+        block, inline = self._blocks[-1], self._inline[-1]
+        self.innermost = block[1] if block[0] > inline[0] else inline[1]
+        return True
+
+
 def parse(html: str) -> Element:
     """The root of a page's visible elements and texts. Any string is accepted."""
-    path = [Element("body")]
+    root = Element("body")
+    path = _Path(root)
     for kind, value, attributes in _tokens(html):
         if kind == "text":
-            if path[-1].shows_text:
-                path[-1].children.append(value)
+            if path.innermost.shows_text:
+                path.innermost.children.append(value)
         elif value in _DOCUMENT_FRAME:
             continue
         elif kind == "start" or value == "br":
             _start(path, value, attributes)
         else:
             _end(path, value)
-    return path[0]
+    return root
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
@@ -120,21 +157,18 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     yield "text", unescape(html[position:]), ""
 
 
-def _start(path: list[Element], tag: str, markup: str) -> None:
+def _start(path: _Path, tag: str, markup: str) -> None:
     if tag in _IMPLIED_ENDS:
-        while _close(path, *_IMPLIED_ENDS[tag]):
+        while path.close(*_IMPLIED_ENDS[tag]):
             pass
     if tag in BLOCKS:
-        _close(path, ("p",), _SCOPE)
-    if tag in HEADINGS and path[-1].tag in HEADINGS:
-        path.pop()
-    if len(path) > _MAX_DEPTH:
-        shared = (n for n in range(1, len(path)) if path[n].children is path[n - 1].children)
-        del path[next(shared, -1)]
-    if tag in CELLS and (path[-1].tag == "table" or path[-1].tag in ROW_GROUPS):
+        path.close(("p",), _SCOPE)
+    if tag in HEADINGS and path.innermost.tag in HEADINGS:
+        path.close(HEADINGS, _SCOPE)
+    if tag in CELLS and (path.innermost.tag == "table" or path.innermost.tag in ROW_GROUPS):
         _start(path, "tr", "")
 
-    element = Element(tag, shows_text=path[-1].shows_text)
+    element = Element(tag, shows_text=path.innermost.shows_text)
     for name, *values in _ATTRIBUTE.findall(markup):
         element.attributes.setdefault(name.lower(), "".join(values))
     if "style" in element.attributes:
@@ -144,33 +178,18 @@ def _start(path: list[Element], tag: str, markup: str) -> None:
     if _is_displayed(element):
         if tag in _FORMATTING and not element.style:
             # It does not show in plain text, so its content goes straight to its parent.
-            element.children = path[-1].children
+            element.children = path.innermost.children
         else:
-            path[-1].children.append(element)
-    closes_itself = markup.endswith("/") and any(one.tag in _FOREIGN for one in (*path, element))
+            path.innermost.children.append(element)
+    closes_itself = markup.endswith("/") and (tag in _FOREIGN or path.find(_FOREIGN)[0] > 0)
     if tag not in _VOID and not closes_itself:
-        path.append(element)
+        path.open(element)
 
 
-def _end(path: list[Element], tag: str) -> None:
+def _end(path: _Path, tag: str) -> None:
     scope = _TABLE_SCOPE if tag == "table" or tag in _TABLE_PARTS else _SCOPE
-    if not _close(path, HEADINGS if tag in HEADINGS else (tag,), scope) and tag == "p":
-        path[-1].children.append(Element("p"))
-
-
-def _close(path: list[Element], tags: Container[str], scope: Container[str]) -> bool:
-    """End the innermost open element with one of the tags, and say whether there was one.
-
-    What it holds ends too, except that blocks outlast the formatting that they started in.
-    """
-    for depth in range(len(path) - 1, 0, -1):
-        if path[depth].tag in tags:
-            outlasting = BLOCKS if path[depth].tag in _FORMATTING else ()
-            path[depth:] = [inner for inner in path[depth + 1 :] if inner.tag in outlasting]
-            return True
-        if path[depth].tag in scope:
-            break
-    return False
+    if not path.close(HEADINGS if tag in HEADINGS else (tag,), scope) and tag == "p":
+        path.innermost.children.append(Element("p"))
 
 
 def _is_displayed(element: Element) -> bool:

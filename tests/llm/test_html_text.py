@@ -62,6 +62,22 @@ def test_unclosed_formatting_affects_neither_layout_nor_visibility():
     assert html_text.render(page) == "* b"
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<section style='display:block'>", "<x-item>"])
+def test_depth_affects_neither_layout_nor_visibility(wrapper):
+    for page, text in (LAYOUT | VISIBILITY).items():
+        assert html_text.render(wrapper * 1500 + page) == text
+
+
+def test_a_deep_hidden_element_ends_at_its_own_end_tag():
+    assert html_text.render("<div hidden>" + "<div>" * 1500 + "</div>" * 1500 + "a</div>b") == "b"
+
+
+@pytest.mark.parametrize("unit", ["<ul><li>", "<table><td>", "<form>"])
+def test_deep_lists_and_tables_keep_numbers_and_visibility(unit):
+    page = "<table>" + unit * 1500 + "<div hidden><p>a</p></div><ol><li>b<li>c"
+    assert html_text.render(page).replace("*", "").split() == ["1.", "b", "2.", "c"]
+
+
 def test_tag_soup_keeps_every_word():
     draw = random.Random(0)
     tags = "a b p div li ul ol table tr td th tbody caption form pre h1 dd br select option".split()
