@@ -1,22 +1,30 @@
-"""Two-class multinomial Naive Bayes on term presence, as aggregations and one join.
+"""Two-class multinomial Naive Bayes on term presence.
 
 A class scores the logarithm of its share of the training rows plus, for each vocabulary term in
 the text, ``ln((c + 1) / (C + V))``: ``c`` of the class's rows have the term, ``C`` is the sum of
 ``c`` over the vocabulary, and ``V`` is the vocabulary's size. MLlib's classifier smooths the
 shares too and needs the vocabulary in local memory, so it is not used.
+
+Fitting is two aggregations. Scoring is a dot product of a text's sparse term vector with the
+weights, within the text's own row. Only a vocabulary too large for memory takes a join instead.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmart.operators.classification.vocabulary import (
     DEFAULT_LIMITS,
+    TermEncoder,
     TermLimits,
+    fits_in_memory,
     join_terms,
     term_rows,
     terms_in,
@@ -126,13 +134,37 @@ class NaiveBayes:
 
         ``keys`` identify a document; add any narrow columns that should be carried along.
         """
+        if self.scores_in_row:
+            return self.predict_in_row(documents, terms_in(documents, text), keys)
         return self.predict_terms(document_terms(documents, text, keys), keys)
 
+    @cached_property
+    def scores_in_row(self) -> bool:
+        """Whether the vocabulary is small enough for :meth:`predict_in_row`."""
+        return fits_in_memory(self.weights)
+
+    def predict_in_row(self, documents: DataFrame, found: Column, kept: Sequence[str]) -> DataFrame:
+        """As :meth:`predict`, from the terms ``found`` in each row. Nothing is shuffled."""
+        encoder, product = self._encoder_and_product
+        weighted = product.transform(encoder.with_vectors(documents, found, product.getInputCol()))
+        odds = F.unwrap_udt(product.getOutputCol())["values"]
+        total = F.aggregate(odds, F.lit(0.0), lambda so_far, term_odds: so_far + term_odds)
+        known_terms = F.size(odds).cast("bigint").alias("known_terms")
+        lead = (total + self.prior_log_odds).alias("log_odds")
+        return _verdicts(weighted.select(*kept, known_terms, lead), kept)
+
     def predict_terms(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """As :meth:`predict`, from distinct rows of :func:`document_terms`."""
         weighted = join_terms(rows, self.term_log_odds(), keys, "left")
         return decide(weighted, keys, F.lit(self.prior_log_odds))
 
+    @cached_property
+    def _encoder_and_product(self) -> tuple[TermEncoder, ElementwiseProduct]:
+        terms, log_odds = self.term_log_odds().toArrow().sort_by("term").to_pydict().values()
+        scaling = Vectors.dense(log_odds or [0.0])
+        product = ElementwiseProduct(scalingVec=scaling, inputCol="_presence", outputCol="_odds")
+        return TermEncoder(terms), product
+
 
 def all_documents() -> Column:
     """The training rows of either label that have a term."""
@@ -147,13 +179,14 @@ def document_terms(documents: DataFrame, text: str, keys: Sequence[str]) -> Data
 def decide(weighted: DataFrame, keys: Sequence[str], prior_log_odds: Column) -> DataFrame:
     """Add up the ``log_odds`` of each document's terms. Class 1 needs a strictly higher score."""
     lead = (prior_log_odds + F.zeroifnull(F.sum("log_odds"))).alias("log_odds")
-    return (
-        weighted.groupBy(*keys)
-        .agg(F.count("log_odds").alias("known_terms"), lead)
-        .selectExpr(
-            *keys,
-            "known_terms",
-            "1 / (1 + exp(-log_odds)) AS p_positive",
-            f"int(log_odds > {_TIE}) AS predicted",
-        )
+    totals = weighted.groupBy(*keys).agg(F.count("log_odds").alias("known_terms"), lead)
+    return _verdicts(totals, keys)
+
+
+def _verdicts(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return totals.selectExpr(
+        *keys,
+        "known_terms",
+        "1 / (1 + exp(-log_odds)) AS p_positive",
+        f"int(log_odds > {_TIE}) AS predicted",
     )

@@ -10,6 +10,7 @@ from talkmart.functions.labels import (
     positive_share,
     rating_counts,
 )
+from talkmart.functions.text import terms
 from talkmart.operators.classification.naive_bayes import NaiveBayes
 
 # A text is neutral if neither class is at least this likely.
@@ -49,17 +50,8 @@ def rate_waiting_videos(videos: DataFrame, model: NaiveBayes) -> DataFrame:
 
 
 def apply_ratings(videos: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Give the waiting videos their ratings.
-
-    The other videos go around the join, so their transcripts are not shuffled.
-    """
-    waiting = videos.where(is_waiting()).drop("sentiment_rating")
-    return videos.where(~is_waiting()).unionByName(waiting.join(ratings, "video_id", "left"))
-
-
-def with_ratings(videos: DataFrame, model: NaiveBayes) -> DataFrame:
-    """Rate the waiting videos within one plan, which suits a table where most of them wait."""
-    new = rate_waiting_videos(videos, model).withColumnRenamed("sentiment_rating", "new_rating")
+    """Give the unrated videos their ratings."""
+    new = ratings.withColumnRenamed("sentiment_rating", "new_rating")
     return (
         videos.join(new, "video_id", "left")
         .withColumn("sentiment_rating", F.coalesce("sentiment_rating", "new_rating"))
@@ -67,6 +59,19 @@ def with_ratings(videos: DataFrame, model: NaiveBayes) -> DataFrame:
     )
 
 
+def with_ratings(videos: DataFrame, model: NaiveBayes) -> DataFrame:
+    """All videos, with the waiting ones rated.
+
+    That takes neither a shuffle nor a second scan, unless the vocabulary is too large for memory.
+    """
+    if not model.scores_in_row:
+        return apply_ratings(videos, rate_waiting_videos(videos, model))
+    found = F.when(is_waiting(), terms("transcript"))
+    rating = F.when(is_waiting(), predicted_rating()).otherwise(F.col("sentiment_rating"))
+    predicted = model.predict_in_row(videos, found, videos.columns)
+    return predicted.withColumn("sentiment_rating", rating).select(*videos.columns)
+
+
 def audience_response(
     comments: DataFrame, model: NaiveBayes, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The vocabulary, and texts as the sets of its terms that they hold.
 
-The document-term matrix is a long table of (document, term) rows and is never made dense. The
-vocabulary is a table too, since it grows with the corpus.
+The vocabulary is a table, since it grows with the corpus. While it fits in memory, a document's
+terms become a sparse vector within its own row. Beyond that, the document-term matrix is a long
+table of (document, term) rows. It is never made dense.
 """
 
 import math
@@ -9,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -78,6 +80,28 @@ def with_term_index(vocabulary: DataFrame) -> DataFrame:
     return with_rank(vocabulary, ["term"], "term_index")
 
 
+def fits_in_memory(per_term: DataFrame) -> bool:
+    """Whether a stored table of terms is small enough to be sent to every executor."""
+    setting = per_term.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    size = F.zeroifnull(F.sum(2 * F.octet_length("term") + _ROW_OVERHEAD_BYTES))
+    return per_term.agg(size).first()[0] <= int(setting)
+
+
+class TermEncoder:
+    """Turns arrays of terms into MLlib's sparse vectors, by a vocabulary that fits in memory."""
+
+    def __init__(self, vocabulary: Sequence[str]) -> None:
+        # MLlib wants at least one term. No text has the empty one.
+        self._vectorizer = CountVectorizerModel.from_vocabulary(
+            list(vocabulary) or [""], inputCol="_terms", outputCol="_vector", binary=True
+        )
+
+    def with_vectors(self, documents: DataFrame, found: Column, name: str) -> DataFrame:
+        """Add a vector that has a 1 at the place of each known term among those ``found``."""
+        listed = documents.withColumn("_terms", F.coalesce(found, F.array()))
+        return self._vectorizer.transform(listed).drop("_terms").withColumnRenamed("_vector", name)
+
+
 def join_terms(
     rows: DataFrame,
     per_term: DataFrame,
@@ -90,9 +114,7 @@ def join_terms(
     These rows outnumber all others, so the table is measured and, if it fits, broadcast. A larger
     one is joined through a shuffle in which the common terms are salted.
     """
-    setting = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    size = F.zeroifnull(F.sum(2 * F.octet_length("term") + _ROW_OVERHEAD_BYTES))
-    if per_term.agg(size).first()[0] <= int(setting):
+    if fits_in_memory(per_term):
         return rows.join(F.broadcast(per_term), list(on), how)
     return lookup_join(rows, per_term, on, document_keys, how)
 
@@ -103,6 +125,19 @@ def bag_of_words(documents: DataFrame, text: str, key: str, vocabulary: DataFram
     return known.select(key, "term", "term_index")
 
 
+def term_indexes(documents: DataFrame, text: str, key: str, vocabulary: DataFrame) -> DataFrame:
+    """The same matrix with one row per document: its ``key`` and its ascending ``term_indexes``."""
+    if fits_in_memory(vocabulary):
+        in_order = vocabulary.select("term", "term_index").toArrow().sort_by("term_index")
+        encoder = TermEncoder(in_order["term"].to_pylist())
+        encoded = encoder.with_vectors(documents, terms_in(documents, text), "_presence")
+        places = F.unwrap_udt("_presence")["indices"].cast("array<bigint>")
+        return encoded.select(key, places.alias("term_indexes"))
+    every_document = documents.select(key, F.explode_outer(terms_in(documents, text)).alias("term"))
+    known = join_terms(every_document, vocabulary.select("term", "term_index"), [key], "left")
+    return known.groupBy(key).agg(F.sort_array(F.collect_list("term_index")).alias("term_indexes"))
+
+
 def threshold_sweep(
     documents: DataFrame, text: str, key: str, stop_words: DataFrame, thresholds: Sequence[int]
 ) -> DataFrame:

@@ -104,6 +104,22 @@ def bag_of_words(
     return vocabulary.bag_of_words(videos, "transcript", "video_id", indexed)
 
 
+def transcript_vectors(
+    spark: SparkSession, data_dir: str, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
+    """The same matrix with one row per video, as other learners take it.
+
+    ``term_indexes`` lists the columns that hold a 1, in ascending order and separated by spaces.
+    """
+    indexed = _indexed_vocabulary(spark, data_dir, min_documents)
+    videos = read_spread(spark, data_dir, VIDEOS)
+    return vocabulary.term_indexes(videos, "transcript", "video_id", indexed).selectExpr(
+        "video_id",
+        "bigint(size(term_indexes)) AS known_terms",
+        "array_join(cast(term_indexes AS array<string>), ' ') AS term_indexes",
+    )
+
+
 def vocabulary_threshold_sweep(
     spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (5, 50, 188, 200, 1000)
 ) -> DataFrame:
@@ -123,16 +139,14 @@ def score_sentiment(
     """
     out_dir = out_dir or scratch_dir(spark, "sentiment")
     model = saved_sentiment_model(spark, data_dir, model_dir or out_dir)
-    new_ratings = materialize(
-        ratings.rate_waiting_videos(read_spread(spark, data_dir, VIDEOS), model)
-    )
-    videos = read_table(spark, data_dir, VIDEOS)
-    if not new_ratings.isEmpty():
-        videos = write_table(ratings.apply_ratings(videos, new_ratings), out_dir, VIDEOS)
-    return (
-        videos.select("video_id", "sentiment_rating")
-        .join(new_ratings.selectExpr("video_id", "true AS newly_rated"), "video_id", "left")
-        .fillna({"newly_rated": False})
+    stored = rated = read_table(spark, data_dir, VIDEOS)
+    if not stored.where(ratings.is_waiting()).isEmpty():
+        videos = read_spread(spark, data_dir, VIDEOS)
+        rated = write_table(ratings.with_ratings(videos, model), out_dir, VIDEOS)
+    before = stored.selectExpr("video_id", "sentiment_rating IS NULL AS was_unrated")
+    is_new = F.col("was_unrated") & F.col("sentiment_rating").isNotNull()
+    return rated.join(before, "video_id").select(
+        "video_id", "sentiment_rating", is_new.alias("newly_rated")
     )
 
 

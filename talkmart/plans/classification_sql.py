@@ -21,6 +21,13 @@ SELECT video_id, term, term_index
 FROM (SELECT video_id, {terms("transcript")} AS term FROM video_dim) JOIN vocabulary USING (term)
 """
 
+TRANSCRIPT_VECTORS = f"""
+SELECT video_id, count(term) AS known_terms,
+    coalesce(string_agg(term_index, ' ' ORDER BY term_index), '') AS term_indexes
+FROM video_dim LEFT JOIN ({BAG_OF_WORDS}) USING (video_id)
+GROUP BY video_id
+"""
+
 VOCABULARY_THRESHOLD_SWEEP = f"""
 WITH {vocabulary()},
 pairs AS (

@@ -2,18 +2,22 @@
 
 import re
 from contextlib import redirect_stdout
+from dataclasses import replace
 from io import StringIO
 
 import pytest
 
+from talkmart.operators.classification.ratings import with_ratings
 from talkmart.operators.classification.vocabulary import BROADCAST_BYTES_SETTING
 from talkmart.operators.ingest import captions, screening
 from talkmart.operators.relational import skew
 from talkmart.operators.warehouse import snapshots
 from talkmart.plans import classification, dashboard, reports
+from talkmart.plans.models import fit_sentiment_model
 from talkmart.schemas import CATEGORIES, DEPLOYS, FACTS, LISTINGS, RESPONSES, SEGMENTS, VIDEOS
 from talkmart.sources.tables import read_table, read_tables
 from tests.builders import december
+from tests.comparison import assert_rows, tuples
 from tests.settings import temporary_settings
 
 
@@ -78,8 +82,26 @@ def test_a_table_without_files_is_broadcast_only_if_it_is_known_to_be_small(spar
 
 
 def test_texts_are_split_once_and_the_vocabulary_is_broadcast_only_if_it_fits(spark, sample_dir):
-    plan = plan_of(classification.sentiment_probabilities(spark, sample_dir))
+    plan = plan_of(classification.bag_of_words(spark, sample_dir))
     assert plan.count("regexp_extract_all(") == 1
     assert "BroadcastHashJoin" in plan
     with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
-        assert "Broadcast" not in plan_of(classification.sentiment_probabilities(spark, sample_dir))
+        assert "Broadcast" not in plan_of(classification.bag_of_words(spark, sample_dir))
+        plan = plan_of(classification.sentiment_probabilities(spark, sample_dir))
+        assert plan.count("regexp_extract_all(") == 1
+        assert "Broadcast" not in plan and "UDF" not in plan
+
+
+def test_rating_takes_one_scan_and_no_shuffle_and_equals_the_join(spark, sample_dir):
+    videos, model = read_table(spark, sample_dir, VIDEOS), fit_sentiment_model(spark, sample_dir)
+    rated = with_ratings(videos, model)
+    predicted = model.predict(videos, "transcript", ["video_id"])
+    for plan in map(plan_of, (rated, predicted)):
+        assert (plan.count("FileScan"), plan.count("regexp_extract_all(")) == (1, 1)
+        assert "Exchange" not in plan and "Python" not in plan
+
+    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        too_large = replace(model)
+        assert not too_large.scores_in_row
+        assert_rows(with_ratings(videos, too_large), tuples(rated))
+        assert_rows(too_large.predict(videos, "transcript", ["video_id"]), tuples(predicted))
