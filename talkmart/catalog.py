@@ -14,6 +14,7 @@ from talkmart.plans import (
     maintenance,
     reports,
     snapshots,
+    updates,
 )
 from talkmart.streaming import captions, comments, listings, responses
 
@@ -22,6 +23,7 @@ _ALL_JOBS = (
     loading.ingest_run,
     loading.ingest_catch_up,
     loading.warehouse_refresh,
+    updates.update_videos_in_place,
     landing.scan_id_manifest,
     landing.flatten_video_metadata,
     landing.assemble_transcripts,
@@ -35,7 +37,9 @@ _ALL_JOBS = (
     maintenance.warehouse_audit,
     lifecycle.retrain_and_rescore,
     lifecycle.purge_warehouse_storage,
+    lifecycle.mark_for_purge,
     lifecycle.superseded_storage,
+    lifecycle.storage_inventory,
     snapshots.latest_snapshot,
     snapshots.lagged_counters,
     snapshots.weekly_growth,
@@ -100,6 +104,7 @@ _ALL_JOBS = (
     classification.sentiment_model_weights,
     classification.sentiment_vocabulary,
     classification.bag_of_words,
+    classification.transcript_vectors,
     classification.vocabulary_threshold_sweep,
     classification.score_sentiment,
     classification.sentiment_probabilities,

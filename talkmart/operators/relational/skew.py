@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talkmart.sources import files
+
 # A key is hot from this many rows on. The setting changes how work is split, never a result.
 HOT_KEY_ROWS_SETTING = "spark.talkmart.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
@@ -78,6 +80,12 @@ def split_by_heat(
     return whole(rows.where(~is_hot)).unionByName(in_pieces(rows.where(is_hot)))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that a plan reads is known to be small enough for a broadcast."""
+    size = files.source_bytes(rows)
+    return size is not None and size <= _SMALL_TABLE_BYTES
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Mark a table, or part of one, for broadcast if all its sources are known to be small.
 
@@ -85,10 +93,7 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     A larger table, or one of unknown size such as a database's, is left to a shuffle join and to
     adaptive skew handling.
     """
-    # Spark measures a file source, and gives one that it cannot measure the largest size there is.
-    sources = dimension._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-    return F.broadcast(dimension) if size <= _SMALL_TABLE_BYTES else dimension
+    return F.broadcast(dimension) if is_small(dimension) else dimension
 
 
 def lookup_join(

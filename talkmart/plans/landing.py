@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkmart.operators.ingest import captions, listings, responses, screening
 from talkmart.operators.warehouse import videos
+from talkmart.operators.warehouse.calendar import Calendar
 from talkmart.schemas import CATEGORIES, LISTINGS, REJECTS, RESPONSES, SEGMENTS, VIDEOS
 from talkmart.sources.scratch import materialize, scratch_dir
 from talkmart.sources.tables import read_spread, read_table, read_tables, write_table, write_tables
@@ -62,6 +63,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         read_table(spark, data_dir, LISTINGS),
         read_spread(spark, data_dir, RESPONSES),
         *read_tables(spark, data_dir, VIDEOS, CATEGORIES),
+        Calendar.stored_in(spark, data_dir),
     )
     quarantine = write_table(
         screening.rejects(screened), out_dir or scratch_dir(spark, "rejects"), REJECTS

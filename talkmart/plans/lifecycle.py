@@ -10,18 +10,17 @@ from talkmart.defaults import AS_OF
 from talkmart.functions.labels import POPULAR
 from talkmart.operators.classification import ratings
 from talkmart.operators.clustering.model import apply_labels, label_videos
+from talkmart.operators.warehouse import snapshots
 from talkmart.operators.warehouse.calendar import Calendar
 from talkmart.plans import classification, clustering, maintenance
 from talkmart.plans.models import saved_popularity_model, saved_sentiment_model
 from talkmart.schemas import CATEGORIES, DATES, DEPLOYS, FACTS, VIDEOS, Table
 from talkmart.session import run_concurrently
-from talkmart.sources import files
+from talkmart.sources import files, inventory
 from talkmart.sources.scratch import materialize, scratch_dir
-from talkmart.sources.tables import literal_table, read_tables
+from talkmart.sources.tables import keep_parts, literal_table, read_tables, write_table
 from talkmart.sources.warehouse import Warehouse
 
-SUPERSEDED = Table("superseded", ("path string", "bytes bigint"))
-
 
 def retrain_and_rescore(
     spark: SparkSession,
@@ -90,14 +89,49 @@ def purge_warehouse_storage(
     return reduce(DataFrame.union, (_account(warehouse, *item) for item in given.items()))
 
 
+def mark_for_purge(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    days: int = snapshots.RETENTION_DAYS,
+) -> DataFrame:
+    """Make an existing warehouse let go of every dead row, and list the folders that then can go.
+
+    One step drops the loads that are more than ``days`` old, without copying the others, and folds
+    any changed videos into a whole copy. Once the listed folders are removed, the storage holds
+    each current row exactly once. Like any writer, it must not run beside another.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    facts, deploys = warehouse.read(FACTS), warehouse.read(DEPLOYS)
+    no_videos = literal_table(spark, VIDEOS)
+    videos = warehouse.video_table(no_videos)
+    with warehouse.step("purge") as folder:
+        if (partitions := warehouse.partitions(FACTS)) is not None:
+            kept = snapshots.without_expired(partitions, deploys, as_of, days).collect()
+            keep_parts(spark, folder, FACTS, [partition.path for partition in kept])
+            facts = literal_table(spark, FACTS)
+        write_table(snapshots.without_expired(facts, deploys, as_of, days), folder, FACTS)
+        if len(videos.parts) > 1:
+            videos.write_whole(folder, videos.upserted(no_videos))
+    return superseded_storage(spark, data_dir)
+
+
 def superseded_storage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the folders of a warehouse that hold only expired facts or superseded rows.
+    """List a warehouse's folders of expired facts, superseded rows and stopped attempts.
+
+    No job reads them, so they can be removed once running jobs have finished. That is left to you:
+    talkmart never deletes what an earlier run wrote.
+    """
+    return storage_inventory(spark, data_dir).where(F.col("state").isin(*inventory.UNNEEDED))
+
+
+def storage_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every file of a warehouse: files, bytes and rows by folder, with their state.
 
-    No job reads them any more, so they can be removed once running readers have finished. That is
-    left to you: talkmart never deletes what an earlier run wrote.
+    A folder is current, superseded, abandoned by a stopped job, unfinished (stopped or still being
+    written), a record of a step such as its rejects, or foreign.
     """
-    paths = Warehouse(spark, data_dir).superseded()
-    return literal_table(spark, SUPERSEDED, [(path, files.size(spark, path)) for path in paths])
+    return inventory.take_inventory(spark, data_dir)
 
 
 def _account(warehouse: Warehouse, table: Table, given: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default encoding has no statistics, so a filter on a time could not skip any file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Buckets are written sorted. Unless told to look, Spark would sort them again for each join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more than the default 100 classes, and would compile them all again for

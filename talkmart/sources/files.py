@@ -24,6 +24,14 @@ def input_bytes(rows: DataFrame, stop_above: int) -> int:
     return total
 
 
+def source_bytes(rows: DataFrame) -> int | None:
+    """The size of all that a plan reads, as Spark has measured it; None if it could not."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    # Spark gives a source that it cannot measure, such as a database, the largest size there is.
+    return total if total < 2**63 - 1 else None
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files at or below ``path``."""
     file_system, location = _resolve(spark, path)
@@ -56,6 +64,12 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return uri_of(spark, path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, which no longer depends on the working directory."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def uri_of(spark: SparkSession, path: str) -> str:
     """A path as a full URI, by which tasks can open it through Arrow."""
     file_system, location = _resolve(spark, path)

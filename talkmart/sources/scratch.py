@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talkmart.sources import files
+from talkmart.sources import buckets, files
 
 # The copies that the innermost scratch_scope will remove.
 _scoped_copies: ContextVar[list[str] | None] = ContextVar("scoped_copies", default=None)
@@ -19,20 +19,26 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/talkmart/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, bucket_count: int | None = None) -> DataFrame:
     """Compute rows once, store them in the shared folder and return the stored copy.
 
     Unlike a cache, the copy outlives any executor, readers scan only the columns that they use,
     and Spark knows its real size when it picks a join strategy. It ends with the enclosing
-    :func:`scratch_scope` or, outside of one, with the application.
+    :func:`scratch_scope` or, outside of one, with the application. With a ``bucket_count`` it is
+    bucketed by its first column.
     """
     spark = rows.sparkSession
     path = scratch_dir(spark, "step")
     if (copies := _scoped_copies.get()) is not None:
         copies.append(path)
-    rows.write.parquet(path)
+    if bucket_count:
+        buckets.write_parquet(buckets.aligned(rows, bucket_count), path, bucket_count)
+        stored = buckets.read_parquet(spark, path, rows.schema.toDDL())
+    else:
+        rows.write.parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
     files.delete_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkmart.schemas import STOP_WORDS, Table
 from talkmart.session import run_concurrently
-from talkmart.sources import files
+from talkmart.sources import buckets, files
 from talkmart.sources.versions import committed_versions
 
 log = logging.getLogger(__name__)
@@ -94,7 +94,9 @@ def read_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     return literal_table(spark, STOP_WORDS, [(word,) for word in english])
 
 
-def write_table(rows: DataFrame, folder: str, table: Table | str) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, table: Table | str, bucket_count: int | None = None
+) -> DataFrame:
     """Write a declared table, or any rows under a name, and return the stored copy.
 
     It fails if the table is there already: no job overwrites data.
@@ -103,19 +105,24 @@ def write_table(rows: DataFrame, folder: str, table: Table | str) -> DataFrame:
         table = Table.of(table, dict(rows.dtypes))
     path = table_path(folder, table.name)
     declared = rows.selectExpr(*(f"`{name}`" for name in table.columns))
-    declared.write.partitionBy(*table.partition_by).parquet(path)
+    if bucket_count:
+        buckets.write_parquet(declared, path, bucket_count)
+    else:
+        declared.write.partitionBy(*table.partition_by).parquet(path)
     log.info("Wrote %s", path)
     return _scan(rows.sparkSession, folder, table)
 
 
 def write_changes(rows: DataFrame, place: str, table: Table, parts: Sequence[str]) -> None:
-    """Write an unpartitioned table as its :func:`current_parts` with some new or changed rows.
+    """Write a bucketed table as its :func:`current_parts` with some new or changed rows.
 
     The first column is the key. Earlier changes go along, so readers never merge more than one set.
     """
     *earlier_changes, whole_copy = parts
     keep_parts(rows.sparkSession, place, table, [whole_copy])
-    write_table(_laid_over(rows, earlier_changes, table), place, table)
+    count = buckets.count_in(rows.sparkSession, whole_copy)
+    changes = buckets.aligned(_laid_over(rows, earlier_changes, table), count)
+    write_table(changes, place, table, count)
 
 
 def write_tables(
@@ -150,13 +157,13 @@ def _kept_parts(spark: SparkSession, place: str, table: Table) -> list[str]:
 
 def _laid_over(rows: DataFrame, paths: Sequence[str], table: Table) -> DataFrame:
     for path in paths:
-        earlier = rows.sparkSession.read.schema(table.schema).parquet(path)
+        earlier = buckets.read_parquet(rows.sparkSession, path, table.schema)
         rows = earlier.join(rows, table.columns[0], "left_anti").unionByName(rows)
     return rows
 
 
 def _scan(spark: SparkSession, place: str, table: Table) -> DataFrame:
-    rows = spark.read.schema(table.schema).parquet(table_path(place, table.name))
+    rows = buckets.read_parquet(spark, table_path(place, table.name), table.schema)
     kept = _kept_parts(spark, place, table)
     if not table.partition_by:
         return _laid_over(rows, kept, table)

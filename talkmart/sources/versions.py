@@ -14,7 +14,10 @@ from pyspark.sql import SparkSession
 
 from talkmart.sources import files
 
-_MARKERS = "_committed"
+MARKERS = "_committed"
+
+# How a version's folder starts: its number, then what tells attempts at that number apart.
+NAME_PATTERN = r"^(\d{8,})_[0-9a-f]{12}_"
 
 
 @dataclass(frozen=True, order=True)
@@ -29,7 +32,7 @@ class Version:
 def committed_versions(spark: SparkSession, root: str) -> list[Version]:
     """The complete versions below ``root``, oldest first."""
     versions = []
-    for name in files.child_names(spark, f"{root}/{_MARKERS}"):
+    for name in files.child_names(spark, f"{root}/{MARKERS}"):
         number, _attempt, label = name.split("_", 2)
         versions.append(Version(int(number), label, f"{root.rstrip('/')}/{name}"))
     return sorted(versions)
@@ -52,4 +55,4 @@ def new_version(
         number = max((version.number for version in committed_versions(spark, root)), default=0) + 1
     name = f"{number:08d}_{uuid4().hex[:12]}_{label}"
     yield f"{root.rstrip('/')}/{name}"
-    files.touch(spark, f"{root}/{_MARKERS}/{name}")
+    files.touch(spark, f"{root}/{MARKERS}/{name}")
