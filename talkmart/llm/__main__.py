@@ -13,6 +13,9 @@ _ALL_QUERIES = (
     queries.benchmark_contamination,
     queries.secret_findings,
     queries.license_findings,
+    queries.personal_data_findings,
+    queries.benchmark_like_sample,
+    queries.top_collocations,
     queries.token_digests,
 )
 

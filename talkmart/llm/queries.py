@@ -1,7 +1,7 @@
 """Each corpus operator, applied to the whole tables in a folder.
 
-A query returns one row per document or page. Long results are given as SHA-256 digests too, so two
-runs, or two tools, can be compared without moving the corpus.
+Most queries return one row per document or page. Long results are given as SHA-256 digests too, so
+two runs, or two tools, can be compared without moving the corpus.
 """
 
 import os
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from talkmart.defaults import AS_OF
 from talkmart.llm import (
     bpe,
+    collocations,
     decontamination,
     html_text,
     license_scan,
     paragraph_sketches,
+    personal_data,
     quality,
+    resampling,
     secret_scan,
     simhash,
     warc,
@@ -107,16 +110,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def spelled(secrets: Column) -> Column:
-        return F.transform(secrets, lambda secret: _fields(secret, "kind", "start", "end"))
-
     by_pattern = [rule.kind for rule in secret_scan.RULES]
     docs = read_spread(spark, data_dir, DOCUMENTS)
     return docs.select("doc_id", secret_scan.find_secrets(F.col("text")).alias("secrets")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in by_pattern),
-        _digest_of_list(spelled(of_kinds(*by_pattern))).alias("base_sha256"),
-        _joined(spelled(F.col("secrets"))).alias("spans"),
+        _digest_of_list(_spelled(of_kinds(*by_pattern))).alias("base_sha256"),
+        _joined(_spelled(F.col("secrets"))).alias("spans"),
     )
 
 
@@ -179,6 +179,45 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight for the benchmark, and its rank if it is drawn.
+
+    A twentieth of the documents with at least 20 words is drawn.
+    """
+    docs = read_spread(spark, data_dir, DOCUMENTS)
+    model = resampling.ImportanceModel.fit(docs, read_table(spark, data_dir, BENCHMARK))
+    ranked = resampling.draw(docs, model)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts of the undisguised kinds."""
+    spans = personal_data.find_personal_data(F.col("text")).alias("found")
+    found = read_spread(spark, data_dir, DOCUMENTS).select("doc_id", spans)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda span: span["kind"] == kind)).cast("bigint")
+
+    return found.withColumn("plain", F.filter("found", lambda span: ~span["disguised"])).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        _digest_of_list(_spelled(F.col("plain"))).alias("base_sha256"),
+        _joined(_spelled(F.col("found"))).alias("spans"),
+        (F.size("found") - F.size("plain")).cast("bigint").alias("n_disguised"),
+    )
+
+
+def top_collocations(
+    spark: SparkSession,
+    data_dir: str,
+    min_count: int = collocations.MIN_COUNT,
+    top: int = collocations.TOP,
+) -> DataFrame:
+    """Each language's strongest collocations of two to five words, with their counts."""
+    found = collocations.find_collocations(read_spread(spark, data_dir, DOCUMENTS), min_count)
+    return collocations.best_per_language(found, top)
+
+
 def _is_held_out(folds: int) -> Column:
     """A document without an id is never held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(_HELD_OUT_FOLD)
@@ -188,6 +227,10 @@ def _fields(struct: Column, *names: str) -> Column:
     return F.concat_ws(":", *(struct[name] for name in names))
 
 
+def _spelled(spans: Column) -> Column:
+    return F.transform(spans, lambda span: _fields(span, "kind", "start", "end"))
+
+
 def _joined(strings: Column) -> Column:
     return F.array_join(strings, ",")
 

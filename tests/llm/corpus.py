@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from talkmart.schemas import Table
 from talkmart.sources.tables import literal_table
 
-# Names that the operators use for their own columns.
-CLASHING_NAMES = ("key", "copy", "edited", "matches", "words", "score", "fingerprint", "id", "hash")
+# Names that the operators use for their own columns, and names that need quoting.
+CLASHING_NAMES = (
+    *("key", "copy", "edited", "matches", "words", "score", "fingerprint", "id", "hash"),
+    *("row", "origin", "rank", "weight", "count", "phrase", "a.b", "c`d"),
+)
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -33,7 +36,7 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 def assert_extras_kept(docs: DataFrame) -> None:
     """The result has just the columns of :func:`documents`, and the further ones are unchanged."""
     assert docs.columns == ["doc_id", "text", *CLASHING_NAMES]
-    assert {value for row in docs.select(*CLASHING_NAMES).collect() for value in row} == {
+    assert {value for row in docs.drop("doc_id", "text").collect() for value in row} == {
         "the caller's"
     }
 

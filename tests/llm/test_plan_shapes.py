@@ -30,6 +30,7 @@ def python_steps(rows) -> int:
         (queries.token_digests, 1),
         (queries.page_texts, 1),
         (queries.quality_scores, 1),
+        (queries.personal_data_findings, 1),
         (queries.paragraph_fingerprints, 0),
         (queries.secret_findings, 0),
     ],
