@@ -13,6 +13,7 @@ import logging
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import partial
 from itertools import pairwise
 from typing import Self
@@ -21,6 +22,7 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talkmart.schemas import Table
 from talkmart.session import run_concurrently
@@ -38,9 +40,21 @@ INSERTED, UPDATED, DELETED = ACTIONS = ("inserted", "updated", "deleted")
 
 # Some databases cannot index or compare a text of unlimited length.
 _TEXT_KEY = "VARCHAR(255)"
+
+# A staging table's further column: the number of the task that sent the row.
+_PIECE = "staged_piece"
 _ATTEMPTS = 3
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Equal strides of a number or time column. Rows beyond the bounds, or null, are read too."""
+
+    column: str
+    lower: int | date
+    upper: int | date
+
+
 @dataclass(frozen=True)
 class Database:
     """A database, given by the options of Spark's JDBC source."""
@@ -63,13 +77,23 @@ class Database:
         """The rows of a table, or of ``(query) alias``."""
         return int(self._load(query=f"SELECT COUNT(*) AS total FROM {source}").first()[0])
 
+    def total(self, table: Table, column: str) -> int:
+        """The sum of a column of whole numbers."""
+        query = f"SELECT SUM({self._quoted(column)}) AS total FROM {table.name}"
+        return int(self._load(query=query).first()[0] or 0)
+
     def read(
-        self, table: Table, source: str | None = None, other_names: Mapping[str, str] | None = None
+        self,
+        table: Table,
+        source: str | None = None,
+        other_names: Mapping[str, str] | None = None,
+        partitioning: Partitioning | None = None,
     ) -> DataFrame:
         """Read a table over parallel connections. It takes read access only.
 
         ``source`` is another table, or ``(query) alias``, with the table's columns. They may be in
-        any case, or go by their ``other_names``.
+        any case, or go by their ``other_names``. Two statements, a count and one pass over the
+        keys, cut the rows into equal parts. A ``partitioning`` spares the database both.
         """
         source = source or table.name
         offered = {name.lower(): name for name in self._load(dbtable=source).columns}
@@ -81,14 +105,40 @@ class Database:
                 raise ValueError(f"{source} has no column {column}.")
 
         types = ", ".join(f"`{names[column]}` {kind}" for column, kind in table.types.items())
-        rows = self.spark.read.jdbc(
-            self.options["url"],
-            source,
-            predicates=self._even_ranges(source, names[table.columns[0]]),
-            properties={**self.options, "customSchema": types},
-        )
+        if partitioning:
+            rows = self._load(
+                dbtable=source,
+                customSchema=types,
+                partitionColumn=names[partitioning.column],
+                lowerBound=str(partitioning.lower),
+                upperBound=str(partitioning.upper),
+            )
+        else:
+            rows = self.spark.read.jdbc(
+                self.options["url"],
+                source,
+                predicates=self._even_ranges(source, names[table.columns[0]]),
+                properties={**self.options, "customSchema": types},
+            )
         return rows.select(*names.values()).toDF(*table.columns)
 
+    @contextmanager
+    def reading_ranges(self, table: Table, ranges: DataFrame) -> Iterator[DataFrame]:
+        """Within the block: the rows whose key lies between some range's ``low`` and ``high``.
+
+        Each row has that range's ``range_key`` as ``found_in``. The ranges are staged, so there may
+        be any number, and the database looks each up in the table's index.
+        """
+        key, key_type = next(iter(table.types.items()))
+        bounds = Table.of("ranges", dict.fromkeys(("range_key", "low", "high"), key_type))
+        name, low, high = (f"r.{self._quoted(column)}" for column in bounds.columns)
+        if key_type == "string":
+            low, high = (f"CAST({bound} AS {_TEXT_KEY})" for bound in (low, high))
+        with self.staged({bounds: ranges}) as [staged]:
+            source = f"""(SELECT t.*, {name} AS found_in FROM {staged.name} r JOIN {table.name} t
+                ON t.{self._quoted(key)} >= {low} AND t.{self._quoted(key)} <= {high}) ranged"""
+            yield self.read(replace(table, fields=(*table.fields, f"found_in {key_type}")), source)
+
     def create_if_absent(self, table: Table) -> None:
         """Create an empty table with an index on its key. An existing one is left as it is."""
         if self._exists(table.name):
@@ -129,23 +179,28 @@ class Database:
         copies = [replace(table, name=f"staged_{uuid4().hex[:16]}") for table in tables]
         with ExitStack() as cleanup:
             for copy in copies:
-                self.create_if_absent(copy)
+                self.create_if_absent(_with_piece(copy))
                 cleanup.callback(self._commit, [f"DROP TABLE {copy.name}"])
             fills = zip(copies, tables.values(), strict=True)
             run_concurrently(self.spark, *(partial(self._fill, *fill) for fill in fills))
             yield copies
 
     def _fill(self, table: Table, rows: DataFrame) -> None:
-        # Each task inserts in one transaction. But if its executor is lost just after the commit,
-        # Spark runs it again and its rows arrive twice. The count shows that.
-        expected = rows.count()
+        # Each task inserts one piece in one transaction. But if its executor is lost just after the
+        # commit, Spark runs it again and its rows arrive twice. The piece's count shows that.
+        pieces = int(self.options["numPartitions"])
+        rows = rows.withColumn(_PIECE, F.pmod(F.hash(table.columns[0]), pieces))
+        expected = set(map(tuple, rows.groupBy(_PIECE).count().collect()))
+        piece = self._quoted(_PIECE)
+        counts = f"SELECT {piece}, COUNT(*) AS total FROM {table.name} GROUP BY {piece}"
         for _ in range(_ATTEMPTS):
-            self._append(table, rows)
-            arrived = self.count(table.name)
-            if arrived == expected:
+            self._append(_with_piece(table), rows.repartitionById(pieces, _PIECE))
+            arrived = set(map(tuple, self._load(query=counts).collect()))
+            if not (faulty := sorted({number for number, _ in expected ^ arrived})):
                 return
-            log.warning("%s has %d rows instead of %d", table.name, arrived, expected)
-            self._commit([f"DELETE FROM {table.name}"])
+            log.warning("The pieces %s of %s are sent again", faulty, table.name)
+            self._commit(f"DELETE FROM {table.name} WHERE {piece} = {number}" for number in faulty)
+            rows = rows.where(F.col(_PIECE).isin(faulty))
         raise RuntimeError(f"{table.name} did not arrive intact in {_ATTEMPTS} attempts.")
 
     def _append(self, table: Table, rows: DataFrame, **options: str) -> None:
@@ -178,20 +233,25 @@ class Database:
         """
         key = self._quoted(column)
         total, parts = self.count(source), int(self.options["numPartitions"])
-        in_order = f"SELECT {key} FROM {source} WHERE {key} IS NOT NULL ORDER BY {key}"
-        cuts = {}
-        with self._connection() as connection:
-            for offset in sorted({total * part // parts for part in range(1, parts)}):
-                query = f"{in_order} OFFSET {offset} ROWS FETCH FIRST 1 ROWS ONLY"
-                found = connection.createStatement().executeQuery(query)
-                if found.next():
-                    cuts[self._dialect().compileValue(found.getObject(1))] = None
+        places = ", ".join(str(total * part // parts + 1) for part in range(1, parts))
+        in_order = f"SELECT {key} AS cut FROM {source} WHERE {key} IS NOT NULL ORDER BY 1"
+        # Were the keys numbered in another order, the parts would be uneven but still complete.
+        numbered = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({in_order}) in_order"
+        query = f"SELECT cut FROM ({numbered}) numbered WHERE place IN ({places}) ORDER BY cut"
+        cuts = list(dict.fromkeys(self._literals(query))) if total and places else []
         if not cuts:
             return ["1 = 1"]
-        first, last = next(iter(cuts)), next(reversed(cuts))
+        first, last = cuts[0], cuts[-1]
         between = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
         return [f"({key} < {first} OR {key} IS NULL)", *between, f"{key} >= {last}"]
 
+    def _literals(self, query: str) -> Iterator[str]:
+        """The values of a short one-column result, as the database spells them."""
+        with self._connection() as connection:
+            found = connection.createStatement().executeQuery(query)
+            while found.next():
+                yield self._dialect().compileValue(found.getObject(1))
+
     def _exists(self, name: str) -> bool:
         with self._connection() as connection:
             catalog = connection.getMetaData()
@@ -228,6 +288,10 @@ class Database:
         return self.spark.read.format("jdbc").options(**self.options).load(**options)
 
 
+def _with_piece(table: Table) -> Table:
+    return replace(table, fields=(*table.fields, f"{_PIECE} int"))
+
+
 def _embedded_database(spark: SparkSession) -> dict[str, str]:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):

@@ -6,16 +6,18 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from talkmart.operators.relational import digest_tree
 from talkmart.plans import databases, databases_sql
 from talkmart.schemas import CATEGORIES, DATES, DEPLOYS, FACTS, VIDEOS, Table
-from talkmart.sources.database import SETTINGS_PREFIX, Database
+from talkmart.sources.database import SETTINGS_PREFIX, Database, Partitioning
 from talkmart.sources.tables import read_table
 from tests import awkward_data
 from tests.builders import december, fact, frame, vid, video, write_folder
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, tuples
 from tests.settings import temporary_settings
 
 OWN_TABLES = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') AS listed"
+DIGEST_TABLES = 4
 
 
 @pytest.fixture
@@ -31,12 +33,21 @@ def warehouse_with(folder, videos, facts) -> str:
     return write_folder(folder, {VIDEOS: videos, FACTS: facts, DEPLOYS: [], CATEGORIES: []})
 
 
+def changes_of(database, table, rows, apply=False, **options) -> tuple[list[tuple], int]:
+    """The keys and actions that would turn the published table into the rows, and the rows read."""
+    levels = digest_tree.with_digests(table, frame(database.spark, table, rows))
+    found = digest_tree.compare(database, levels, **options)
+    if apply:
+        database.apply(found.changes)
+    return tuples(found.changes[table].select(table.columns[0], "action")), found.rows_read
+
+
 def test_publishing_twice_leaves_one_exact_copy(spark, database, awkward_dir):
     summary = databases.publish_to_database(spark, awkward_dir, check_rerun=True)
     assert_matches_sql(summary, databases_sql.PUBLISH_TO_DATABASE, awkward_dir)
     for table in databases.PUBLISHED:
         assert_rows(database.read(table), awkward_data.TABLES[table])
-    assert database.count(OWN_TABLES) == 4
+    assert database.count(OWN_TABLES) == 4 + DIGEST_TABLES
 
     extracted = databases.extract_from_database(spark, "unused", published=True)
     assert_matches_sql(extracted, databases_sql.EXTRACT_FROM_DATABASE, awkward_dir)
@@ -87,7 +98,7 @@ def test_only_changed_rows_are_sent_and_only_once(spark, database, tmp_path):
 
     def changed_tables(run: str):
         report = read_table(spark, str(tmp_path / run), databases.CHANGE_REPORT)
-        return report.where("inserted + updated + deleted > 0")
+        return report.where("inserted + updated + deleted > 0").drop("read_back")
 
     assert_rows(changed_tables("night"), [(VIDEOS.name, 1, 2, 2), (FACTS.name, 1, 1, 1)])
     databases.publish_changes_to_database(spark, after, str(tmp_path / "again"))
@@ -105,7 +116,8 @@ def test_a_failure_in_the_last_table_leaves_all_old_rows(spark, database, tmp_pa
         job(spark, warehouse_with(tmp_path / "new", [video("new")], [fact(2, "new", 1, views=-1)]))
     assert_rows(database.read(VIDEOS), videos)
     assert_rows(database.read(FACTS), facts)
-    assert database.count(OWN_TABLES) == 4
+    assert database.count(OWN_TABLES) == 4 + DIGEST_TABLES
+    assert changes_of(database, FACTS, facts) == ([], 0)
 
 
 def test_a_migration_only_reads_and_takes_other_names(spark, database, tmp_path):
@@ -147,6 +159,74 @@ def test_rows_that_a_repeated_task_doubled_are_sent_again(spark, database, monke
     assert_rows(database.read(CATEGORIES), awkward_data.CATEGORIES)
 
 
+def test_only_the_piece_of_a_repeated_task_is_sent_again(spark, database, monkeypatch):
+    append, sent = Database._append, []
+
+    def double_one_piece(self, table, rows, **options):
+        if not rows.isEmpty():
+            sent.append(rows.select("staged_piece").distinct().count())
+            rows = rows.union(rows.where("staged_piece = 2")) if len(sent) == 1 else rows
+        append(self, table, rows, **options)
+
+    monkeypatch.setattr(Database, "_append", double_one_piece)
+    rows = [(n, "name") for n in range(50)]
+    database.publish({CATEGORIES: frame(spark, CATEGORIES, rows)})
+    assert sent == [4, 1]
+    assert_rows(database.read(CATEGORIES), rows)
+
+
+def test_a_read_takes_two_planning_statements_or_with_bounds_none(spark, database, monkeypatch):
+    rows = [(None, "none"), *((n, "name") for n in range(-10, 110))]
+    database.publish({CATEGORIES: frame(spark, CATEGORIES, rows)})
+    statements = []
+    for method in (Database.count, Database._literals):
+
+        def noted(self, text, method=method):
+            statements.append(text)
+            return method(self, text)
+
+        monkeypatch.setattr(Database, method.__name__, noted)
+
+    strided = database.read(CATEGORIES, partitioning=Partitioning("category_id", 0, 100))
+    assert_rows(strided, rows)
+    assert_rows(strided.groupBy(F.spark_partition_id()).count(), enumerate([36, 25, 25, 35]))
+    assert statements == []
+    assert_rows(database.read(CATEGORIES), rows)
+    assert len(statements) == 2
+
+
+def test_only_ranges_that_differ_are_read_back_even_after_a_missed_night(spark, database):
+    facts = [fact(n, n, 1) for n in range(-64, 1000)] + [fact(2**40, "far", 1)]
+    databases.publish(database, {FACTS: frame(spark, FACTS, facts)})
+    # The first of these two nights is never published.
+    facts[100] = fact(36, 36, 1, date_id=None, category_id=3790)
+    facts = [*facts[1:], fact(5000, "new", 2)]
+
+    expected = [(-64, "deleted"), (36, "updated"), (5000, "inserted")]
+    assert changes_of(database, FACTS, facts, apply=True) == (expected, 2 * 64)
+    assert_rows(database.read(FACTS), facts)
+    assert changes_of(database, FACTS, facts) == ([], 0)
+
+
+def test_edits_from_outside_are_found_by_their_count_or_on_request(spark, database):
+    videos = [video(name) for name in ("abc1", "abc2", "abC", "xyz")]
+    databases.publish(database, {VIDEOS: frame(spark, VIDEOS, videos)})
+    is_last = f""" WHERE "video_id" = '{vid("xyz")}'"""
+    database._commit([f'UPDATE {VIDEOS.name} SET "title" = NULL {is_last}'])
+    found = changes_of(database, VIDEOS, videos, trust_digests=False)
+    assert found == ([(vid("xyz"), "updated")], 4)
+    database._commit([f"DELETE FROM {VIDEOS.name} {is_last}"])
+    assert changes_of(database, VIDEOS, videos) == ([(vid("xyz"), "inserted")], 3)
+
+
+def test_keys_that_the_database_orders_differently_are_compared_in_full(spark, database, caplog):
+    # Derby orders by UTF-16 units, in which the emoji comes before U+FFFD and not after it.
+    videos = [video(name) for name in ("abc\ufffd", "abc🙂", "xyz")]
+    databases.publish(database, {VIDEOS: frame(spark, VIDEOS, videos)})
+    assert changes_of(database, VIDEOS, videos[1:]) == ([(videos[0][0], "deleted")], 3)
+    assert "video_dim is read in full" in caplog.text
+
+
 def test_options_are_not_shown(spark):
     # The password is made up for this test.
     assert "made-up" not in repr(Database(spark, {"password": "made-up"}))
