@@ -1,20 +1,25 @@
 """Inspecting the popularity clusters that are in the warehouse now.
 
-Each job looks at the videos whose latest fact has a stored label and all four features.
+The jobs look at the videos whose latest fact has all four features and, but for ``feature_drift``,
+a stored label.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talkmart.defaults import AS_OF
+from talkmart.defaults import AS_OF, SEED
 from talkmart.operators.clustering import charts
+from talkmart.operators.clustering.exact_silhouette import draw_anchors, mean_of, point_silhouettes
 from talkmart.operators.clustering.features import POPULARITY_FEATURES, current_features
 from talkmart.operators.clustering.scaling import Scaler
 from talkmart.operators.clustering.silhouette import mean_silhouette
+from talkmart.operators.exploration.drift import compare_distributions
+from talkmart.plans.clustering import training_rows
 from talkmart.schemas import FACTS, VIDEOS
-from talkmart.sources.scratch import materialize
-from talkmart.sources.tables import read_tables
+from talkmart.session import run_concurrently
+from talkmart.sources.scratch import materialize, scratch_dir
+from talkmart.sources.tables import read_tables, write_table
 
 _LABEL = "popularity_score"
 
@@ -49,10 +54,65 @@ def cluster_pair_density(
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How far apart the clusters lie on standardized features: from -1, mixed up, to 1."""
+    videos, features = _standardized_videos(spark, data_dir, as_of)
+    quality = mean_silhouette(videos, features, _LABEL, "video_id")
+    return quality.withColumnRenamed("points", "videos")
+
+
+def exact_silhouette(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Each video's exact silhouette, from its distances to all others. Below 0 it is badly placed.
+
+    Writes the returned ``video_silhouettes``, and their mean as ``silhouette_report``. The work
+    grows with the square of the videos; for a large catalogue, see ``sampled_silhouette``.
+    """
+    out_dir = out_dir or scratch_dir(spark, "silhouette")
+    videos, features = _standardized_videos(spark, data_dir, as_of)
+    scores = point_silhouettes(videos, features, _LABEL, "video_id")
+    stored = write_table(scores, out_dir, "video_silhouettes")
+    report = mean_of(stored, videos.count()).withColumnRenamed("points", "videos")
+    write_table(report, out_dir, "silhouette_report")
+    return stored
+
+
+def sampled_silhouette(
+    spark: SparkSession,
+    data_dir: str,
+    anchors: int = 2000,
+    seed: int = SEED,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """The mean silhouette with a standard error, from random videos scored exactly against all.
+
+    It has no bias, takes linear time and works with any number of clusters.
+    """
+    videos, features = _standardized_videos(spark, data_dir, as_of)
+    drawn = materialize(draw_anchors(videos, "video_id", anchors, seed))
+    scores = point_silhouettes(videos, features, _LABEL, "video_id", drawn)
+    return mean_of(scores, videos.count()).withColumnRenamed("points", "videos")
+
+
+def feature_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Compare the model's training rows with the videos it labels, to tell when to train again.
+
+    Per feature, ``max_gap`` runs from 0, distributed alike, to 1, without any overlap.
+    """
+    tables = read_tables(spark, data_dir, FACTS, VIDEOS)
+    training, stored = run_concurrently(
+        spark,
+        lambda: training_rows(spark, data_dir, as_of),
+        lambda: materialize(current_features(*tables, as_of).select(*POPULARITY_FEATURES)),
+    )
+    return compare_distributions({"training": training, "warehouse": stored}, POPULARITY_FEATURES)
+
+
+def _standardized_videos(
+    spark: SparkSession, data_dir: str, as_of: datetime
+) -> tuple[DataFrame, list[str]]:
     videos = materialize(_labelled_videos(spark, data_dir, as_of))
     scaler = Scaler.fit(videos, POPULARITY_FEATURES)
-    quality = mean_silhouette(scaler.transform(videos), scaler.scaled_features, _LABEL, "video_id")
-    return quality.withColumnRenamed("points", "videos")
+    return scaler.transform(videos), scaler.scaled_features
 
 
 def _labelled_videos(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of :mod:`talkmart.plans.diagnostics` in DuckDB SQL."""
 
 from talkmart.operators.clustering.features import POPULARITY_FEATURES
+from talkmart.plans.exploration_sql import CLEAN_AND_FEATURIZE
 from talkmart.plans.shared_sql import CURRENT_VIDEOS, FEATURES
 
 CURRENT_FEATURES = f"""
@@ -68,3 +69,57 @@ FROM (
 )
 GROUP BY ALL
 """
+
+_STANDARDIZED = ", ".join(
+    f"""if(min({name}) OVER () = max({name}) OVER (), 0,
+        ({name} - avg({name}) OVER ()) / stddev_pop({name}) OVER ())"""
+    for name in POPULARITY_FEATURES
+)
+
+EXACT_SILHOUETTE = f"""
+WITH points AS (
+    SELECT video_id, popularity_score, [{_STANDARDIZED}] AS point FROM ({LABELLED_VIDEOS})
+),
+means AS (
+    SELECT one.video_id, one.popularity_score,
+        one.popularity_score = other.popularity_score AS is_own,
+        avg(list_distance(one.point, other.point)) FILTER (one.video_id != other.video_id) AS mean
+    FROM points AS one, points AS other
+    GROUP BY one.video_id, one.popularity_score, other.popularity_score
+)
+SELECT video_id, popularity_score, min(mean) FILTER (is_own) AS own_distance,
+    min(mean) FILTER (NOT is_own) AS other_distance,
+    CASE WHEN other_distance IS NULL THEN NULL
+        WHEN own_distance + other_distance > 0
+        THEN (other_distance - own_distance) / greatest(own_distance, other_distance)
+        ELSE 0 END AS silhouette
+FROM means GROUP BY video_id, popularity_score
+"""
+
+SAMPLED_SILHOUETTE = f"""
+WITH scored AS ({EXACT_SILHOUETTE})
+SELECT (SELECT count(*) FROM scored) AS videos, count(*) AS anchors, avg(score) AS silhouette,
+    sqrt(var_samp(score) / count(*) * (1 - count(*) / (SELECT count(*) FROM scored)))
+        AS standard_error
+FROM (SELECT silhouette AS score FROM scored ORDER BY md5('42:' || video_id) LIMIT 2000)
+"""
+
+
+def _drift_of(feature: str) -> str:
+    def of_both(statistic: str, name: str) -> str:
+        sides = ("training", "warehouse")
+        return ", ".join(f"(SELECT {statistic}({feature}) FROM {s}) AS {s}_{name}" for s in sides)
+
+    return f"""
+SELECT '{feature}' AS feature, {of_both("count", "rows")}, {of_both("avg", "mean")},
+    {of_both("stddev_pop", "std")},
+    max(abs((SELECT avg(({feature} <= x)::INT) FROM training)
+        - (SELECT avg(({feature} <= x)::INT) FROM warehouse))) AS max_gap
+FROM (SELECT {feature} AS x FROM training UNION SELECT {feature} FROM warehouse)"""
+
+
+FEATURE_DRIFT = f"""
+WITH training AS (FROM ({CLEAN_AND_FEATURIZE}) WHERE COLUMNS(*) IS NOT NULL),
+warehouse AS ({CURRENT_FEATURES})
+{" UNION ALL ".join(map(_drift_of, POPULARITY_FEATURES))}
+"""
