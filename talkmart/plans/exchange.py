@@ -12,9 +12,9 @@ from talkmart.schemas import (
     VIDEOS,
     Table,
 )
-from talkmart.sources import csv_files
+from talkmart.sources import csv_files, large_csv
 from talkmart.sources.scratch import materialize, scratch_dir
-from talkmart.sources.tables import read_table, write_tables
+from talkmart.sources.tables import read_table, table_path, write_tables
 
 _IMPORTABLE = {table.name: table for table in (RAW_METADATA, LABELLED_TRANSCRIPTS)}
 
@@ -45,15 +45,24 @@ def import_csv_inferred(
     """Turn CSV files of any layout into the table ``imported``, and describe its columns.
 
     The files are found as by ``read_metadata_csv``. Their header names the columns, and all values
-    decide the types. Records with a wrong number of fields are set apart in ``malformed_imported``.
+    decide the types. A name that is repeated or is no identifier is stored in a form that is, and
+    the column's metadata has it as written, under ``header``. Records with a wrong number of fields
+    are set apart in ``malformed_imported``.
     """
     out_dir = out_dir or scratch_dir(spark, "csv-import")
     csv_dir = csv_dir or _land(read_table(spark, data_dir, METADATA_FILES), out_dir)
     table = Table.of("imported", csv_files.infer_column_types(spark, csv_dir))
-    stored = spark.range(0).drop("id")
-    if table.columns:
-        stored = _store_records(csv_files.read_untidy_csv(spark, csv_dir, table), out_dir, table)
-    header = F.lit(csv_files.header_names(spark, csv_dir)).cast("array<string>")
+    if not table.columns:
+        return column_contents(spark.range(0).drop("id"))
+    named = zip(table.columns, csv_files.header_names(spark, csv_dir), strict=True)
+    records = csv_files.read_untidy_csv(spark, csv_dir, table).select(
+        "file_name",
+        *(F.col(name).alias(name, metadata={"header": as_written}) for name, as_written in named),
+        "malformed",
+    )
+    _store_records(records, out_dir, table)
+    stored = spark.read.parquet(table_path(out_dir, table.name))
+    header = F.lit([column.metadata["header"] for column in stored.schema])
     return column_contents(stored).withColumn("column_name", header[F.col("position") - 1])
 
 
@@ -77,6 +86,26 @@ def import_csv(
     return _store_records(numbered, out_dir or scratch_dir(spark, "csv-import"), target)
 
 
+def import_large_csv(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = LABELLED_TRANSCRIPTS.name,
+) -> DataFrame:
+    """Turn one large CSV file, given as ``data_dir``, into a table, with all workers reading it.
+
+    ``table`` is ``labelled_transcripts`` or ``raw_metadata``, and the header must name its columns.
+    Each row gets its ``record_number`` in the file. Records with a wrong number of fields are set
+    apart in ``malformed_<table>``.
+    """
+    if table not in _IMPORTABLE:
+        raise ValueError(f"{table} is none of the tables {', '.join(_IMPORTABLE)}.")
+    records = large_csv.read_large_csv(spark, data_dir, _IMPORTABLE[table])
+    numbered = Table(table, ("record_number bigint", *_IMPORTABLE[table].fields))
+    out_dir = out_dir or scratch_dir(spark, "csv-import")
+    return _write_apart(records, out_dir, numbered, "record_number")
+
+
 def export_videos_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all videos with their transcripts as CSV, and return them as they read back."""
     folder = f"{out_dir or scratch_dir(spark, 'csv-export')}/videos.csv"
@@ -92,9 +121,13 @@ def _land(contents: DataFrame, out_dir: str) -> str:
 
 def _store_records(records: DataFrame, out_dir: str, table: Table) -> DataFrame:
     """Parse CSV records once, and write the sound ones as ``table`` and the others apart."""
-    parsed, is_sound = materialize(records), F.col("malformed").isNull()
+    return _write_apart(materialize(records), out_dir, table, "file_name")
+
+
+def _write_apart(records: DataFrame, out_dir: str, table: Table, origin: str) -> DataFrame:
+    is_sound = F.col("malformed").isNull()
     tables = {
-        table: parsed.where(is_sound),
-        f"malformed_{table.name}": parsed.where(~is_sound).select("file_name", "malformed"),
+        table: records.where(is_sound),
+        f"malformed_{table.name}": records.where(~is_sound).select(origin, "malformed"),
     }
     return write_tables(records.sparkSession, out_dir, tables)[0]

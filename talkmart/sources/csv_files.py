@@ -1,6 +1,7 @@
 """CSV as spreadsheets and pandas write it: a header, doubled quotes, line breaks inside fields.
 
-A file with such line breaks cannot be split, so one task reads each file.
+Spark cannot split a file with such line breaks, so one task reads each file. For a single large one
+there is :mod:`talkmart.sources.large_csv`.
 """
 
 import re
@@ -87,7 +88,7 @@ def read_untidy_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame
         records.withColumn(last, F.regexp_replace(last, r"\r\z", ""))
         .select(
             _percent_decode(F.col("_metadata.file_name")).alias("file_name"),
-            *(_typed(name, data_type).alias(name) for name, data_type in table.types.items()),
+            *(typed(F.col(name), kind).alias(name) for name, kind in table.types.items()),
             "malformed",
         )
         .where(~is_blank_line)
@@ -98,8 +99,9 @@ def header_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in the header that the folder's files share; none if there is no file."""
     if not files.child_names(spark, folder):
         return []
-    header = spark.read.options(**_DIALECT).csv(folder).columns
-    return [name.removesuffix("\r") for name in header]
+    # Read as a record, since Spark renames empty and repeated names in a header.
+    header = spark.read.options(**_DIALECT).csv(folder, header=False).first()
+    return [(name or "").removesuffix("\r") for name in header or ()]
 
 
 def infer_column_types(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -120,7 +122,7 @@ def infer_column_types(spark: SparkSession, folder: str) -> dict[str, str]:
     records = read_untidy_csv(spark, folder, as_text).where(F.col("malformed").isNull())
 
     def fits(name: str, data_type: str) -> Column:
-        return F.count(_typed(name, data_type)) == F.count(name)
+        return F.count(typed(F.col(name), data_type)) == F.count(name)
 
     narrowest = [
         F.when(fits(name, "bigint"), "bigint").when(fits(name, "double"), "double")
@@ -169,13 +171,13 @@ def with_original_names(records: DataFrame, contents: DataFrame) -> DataFrame:
     return landed.join(names, "landed_name").select(*records.columns)
 
 
-def _percent_decode(text: Column) -> Column:
-    # url_decode would read a plus sign as a space.
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _typed(name: str, data_type: str) -> Column:
-    text = F.col(name)
+def typed(text: Column, data_type: str) -> Column:
+    """A field as a value. ``MISSING_TEXTS``, and a number field without a number, give null."""
     if data_type in ("int", "bigint", "double"):
         return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
     return F.when(~text.isin(*MISSING_TEXTS), text.try_cast(data_type))
+
+
+def _percent_decode(text: Column) -> Column:
+    # url_decode would read a plus sign as a space.
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -150,3 +150,13 @@ def test_the_cleaned_export_is_written_and_its_repeats_reported(spark, awkward_d
     assert_rows(written, tuples(cleaned))
     report = spark.read.parquet(table_path(str(tmp_path), "cleaning_report"))
     assert_rows(report, [(24, cleaned.count())])
+
+
+def test_header_names_come_back_as_written(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "odd.csv").write_bytes(b"id,ID,,x y\r\n1,a,2.5,\r\n")
+    report = exchange.import_csv_inferred(spark, "unused", str(tmp_path), str(tmp_path / "csv"))
+    expected = [(1, "id", 1), (2, "ID", 1), (3, "", 1), (4, "x y", 0)]
+    assert_rows(report.select("position", "column_name", "non_nulls"), expected)
+    written = spark.read.parquet(table_path(str(tmp_path), "imported"))
+    assert [column.metadata["header"] for column in written.schema] == ["id", "ID", "", "x y"]
