@@ -15,6 +15,10 @@ from talkmart.schemas import CATEGORIES, FACTS, VIDEOS
 from talkmart.sources.scratch import scratch_dir
 from talkmart.sources.tables import read_spread, read_stop_words, read_table, write_table
 
+# The words in a cloud, and the rated videos that a topic needs for its positive share to count.
+CLOUD_SIZE = 100
+MIN_RATED = 5
+
 
 def popularity_trend(
     spark: SparkSession, data_dir: str, categories: Sequence[int] | None = None
@@ -60,7 +64,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def topic_frequency(
-    spark: SparkSession, data_dir: str, k: int = 100, categories: Sequence[int] | None = None
+    spark: SparkSession, data_dir: str, k: int = CLOUD_SIZE, categories: Sequence[int] | None = None
 ) -> DataFrame:
     """The most used tags, for the topic word cloud."""
     _, videos = _facts_and_videos(spark, data_dir, categories)
@@ -68,7 +72,10 @@ def topic_frequency(
 
 
 def topic_resonance(
-    spark: SparkSession, data_dir: str, min_rated: int = 5, categories: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    min_rated: int = MIN_RATED,
+    categories: Sequence[int] | None = None,
 ) -> DataFrame:
     """Rank the topics that have enough rated videos by how many of those are positive."""
     _, videos = _facts_and_videos(spark, data_dir, categories)
@@ -88,7 +95,7 @@ def topic_trend(
 
 
 def transcript_word_cloud(
-    spark: SparkSession, data_dir: str, k: int = 100, categories: Sequence[int] | None = None
+    spark: SparkSession, data_dir: str, k: int = CLOUD_SIZE, categories: Sequence[int] | None = None
 ) -> DataFrame:
     """The words that occur in most talks, for one word cloud per sentiment."""
     videos = read_spread(spark, data_dir, VIDEOS)
@@ -98,7 +105,7 @@ def transcript_word_cloud(
 
 
 def category_word_cloud(
-    spark: SparkSession, data_dir: str, k: int = 100, categories: Sequence[int] | None = None
+    spark: SparkSession, data_dir: str, k: int = CLOUD_SIZE, categories: Sequence[int] | None = None
 ) -> DataFrame:
     """The same word clouds for each category apart, ready for the dashboard's category filter."""
     categorized = trends.video_categories(read_table(spark, data_dir, FACTS), categories)

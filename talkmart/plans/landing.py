@@ -6,15 +6,23 @@ from talkmart.operators.ingest import captions, listings, responses, screening
 from talkmart.operators.warehouse import videos
 from talkmart.operators.warehouse.calendar import Calendar
 from talkmart.schemas import CATEGORIES, LISTINGS, REJECTS, RESPONSES, SEGMENTS, VIDEOS
+from talkmart.sources.deliveries import read_listings
 from talkmart.sources.scratch import materialize, scratch_dir
 from talkmart.sources.tables import read_spread, read_table, read_tables, write_table, write_tables
 
 
-def scan_id_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sum up the folder listings per name, and write the ``fetch_list`` and ``invalid_names``."""
-    names = materialize(
-        listings.summarize_listings(*read_tables(spark, data_dir, LISTINGS, VIDEOS))
-    )
+def scan_id_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, listings_dir: str | None = None
+) -> DataFrame:
+    """Sum up the folder listings per name, and write the ``fetch_list`` and ``invalid_names``.
+
+    With a ``listings_dir``, the listings are its text files of one name per line.
+    """
+    if listings_dir:
+        listed = read_listings(spark, listings_dir)
+    else:
+        listed = read_table(spark, data_dir, LISTINGS)
+    names = materialize(listings.summarize_listings(listed, read_table(spark, data_dir, VIDEOS)))
     write_tables(
         spark,
         out_dir or scratch_dir(spark, "listings"),
