@@ -15,7 +15,10 @@ from talkmart.sources.tables import read_table
 from talkmart.streaming.runner import FILES_PER_BATCH, read_stream, run_batches
 from talkmart.streaming.tables import KeyedTable, StreamTable
 
-COUNTED_COMMENTS = KeyedTable("counted_comments", ("comment_id bigint",), keys=("comment_id",))
+# Copies of a comment share its month, so a batch looks for repeats in its own months only.
+COUNTED_COMMENTS = KeyedTable(
+    "counted_comments", ("month date", "comment_id bigint"), keys=("month", "comment_id")
+)
 
 AUDIENCE_MOOD = KeyedTable(
     "audience_mood",
@@ -44,7 +47,7 @@ def stream_audience_mood(
     """Count positive, negative and neutral comments by their video's category and by UTC month.
 
     Each comment is rated once, with the saved model, and added to its month however old that is.
-    Only its id is kept, to recognize a repeat.
+    Only its id and month are kept, to recognize a repeat.
     """
     out_dir = out_dir or scratch_dir(spark, "streams")
     model = saved_sentiment_model(spark, data_dir, model_dir or out_dir)
@@ -53,13 +56,14 @@ def stream_audience_mood(
     mood = StreamTable(spark, out_dir, AUDIENCE_MOOD)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        delivered = materialize(batch.dropDuplicates(["comment_id"]))
-        repeats = counted.read_matching(delivered.select("comment_id"))
+        month = F.trunc(utc_wall_clock(F.col("posted_at")), "month")
+        delivered = materialize(batch.dropDuplicates(["comment_id"]).withColumn("month", month))
+        repeats = counted.read_matching(delivered.select(*COUNTED_COMMENTS.keys))
         new = delivered.join(repeats, "comment_id", "left_anti")
         added = _monthly_counts(new, categories, model, min_confidence)
         # The ids come last. A batch that is stopped before them still finds its comments new.
         mood.add_batch(batch_id, _totals(mood.read().drop("positive_share").unionByName(added)))
-        counted.add_batch(batch_id, new)
+        counted.add_batch(batch_id, new.orderBy(*COUNTED_COMMENTS.keys))
 
     comments = read_stream(spark, data_dir, COMMENTS, files_per_batch).where(has_text("text"))
     return run_batches(comments, store, mood)
@@ -68,8 +72,7 @@ def stream_audience_mood(
 def _monthly_counts(
     comments: DataFrame, categories: DataFrame, model: NaiveBayes, min_confidence: float
 ) -> DataFrame:
-    dated = comments.withColumn("month", F.trunc(utc_wall_clock(F.col("posted_at")), "month"))
-    predicted = model.predict(dated, "text", ["comment_id", "video_id", "month"])
+    predicted = model.predict(comments, "text", ["comment_id", "video_id", "month"])
     rating = three_way_rating(min_confidence)
     # Counted before the join, where even a video with most of the comments has one row a month.
     return (

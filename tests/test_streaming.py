@@ -15,7 +15,7 @@ from talkmart.catalog import JOBS
 from talkmart.schemas import COMMENTS, LISTINGS, RESPONSES, SEGMENTS, VIDEOS
 from talkmart.sources import files
 from talkmart.sources.scratch import scratch_dir
-from talkmart.streaming import captions, listings, responses, runner, tables
+from talkmart.streaming import captions, comments, listings, responses, runner, tables
 from talkmart.streaming.tables import KeyedTable, StreamTable
 from tests import awkward_data
 from tests.builders import body, december, frame, vid, write_file, write_folder
@@ -195,3 +195,22 @@ def test_a_table_keeps_the_last_row_per_key_across_merges(spark, tmp_path, monke
 
     with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
         StreamTable(spark, str(tmp_path), COUNTS).add_batch(0, frame(spark, COUNTS, []))
+
+
+def test_a_repeated_old_comment_is_looked_up_in_its_month_only(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "_MAX_FILTER_VALUES", 2)
+
+    def deliver(name: str, days_by_id: dict[int, int]):
+        rows = [(n, vid("talk"), "hope", december(day)) for n, day in days_by_id.items()]
+        write_file(data_dir / "comments.parquet" / f"{name}.parquet", COMMENTS, rows)
+        return comments.stream_audience_mood(spark, str(data_dir), str(tmp_path / "out"))
+
+    deliver("october", {1: -45})
+    deliver("november", {2: -15, 3: -15})
+    [november] = (tmp_path / "out" / "counted_comments").glob("00000002_*")
+    spoil(november)
+    mood = deliver("december", {1: -45, 4: 15, 5: 15})
+    totals = mood.selectExpr("month(month)", "positive + negative + neutral")
+    assert_rows(totals, [(10, 1), (11, 2), (12, 2)])
