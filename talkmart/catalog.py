@@ -3,6 +3,7 @@
 from talkmart.plans import (
     classification,
     clustering,
+    constraints,
     dashboard,
     databases,
     diagnostics,
@@ -12,6 +13,7 @@ from talkmart.plans import (
     lifecycle,
     loading,
     maintenance,
+    publishing,
     reports,
     snapshots,
     updates,
@@ -21,8 +23,10 @@ from talkmart.streaming import captions, comments, listings, responses
 _ALL_JOBS = (
     loading.init_warehouse,
     loading.ingest_run,
+    loading.load_from_landed_files,
     loading.ingest_catch_up,
     loading.warehouse_refresh,
+    publishing.dashboard_refresh,
     updates.update_videos_in_place,
     landing.scan_id_manifest,
     landing.flatten_video_metadata,
@@ -35,6 +39,7 @@ _ALL_JOBS = (
     maintenance.backfill_previous_week,
     maintenance.expire_snapshots,
     maintenance.warehouse_audit,
+    constraints.enforce_constraints,
     lifecycle.retrain_and_rescore,
     lifecycle.purge_warehouse_storage,
     lifecycle.mark_for_purge,
@@ -70,6 +75,7 @@ _ALL_JOBS = (
     dashboard.distinct_topics_approx,
     exchange.import_csv,
     exchange.import_csv_inferred,
+    exchange.import_large_csv,
     exchange.read_metadata_csv,
     exchange.export_videos_csv,
     databases.publish_to_database,
@@ -99,6 +105,9 @@ _ALL_JOBS = (
     diagnostics.cluster_box_stats,
     diagnostics.cluster_pair_density,
     diagnostics.cluster_silhouette,
+    diagnostics.exact_silhouette,
+    diagnostics.sampled_silhouette,
+    diagnostics.feature_drift,
     classification.train_sentiment,
     classification.sentiment_cross_validation,
     classification.sentiment_model_weights,

@@ -17,7 +17,7 @@ from talkmart.catalog import JOBS
 from talkmart.session import create_session
 
 # A run time is loaded only once. With the default one, every later run of these would do nothing.
-_JOBS_THAT_LOAD = ("ingest_run", "warehouse_refresh")
+_JOBS_THAT_LOAD = ("ingest_run", "load_from_landed_files", "warehouse_refresh", "dashboard_refresh")
 
 Job = Callable[..., DataFrame]
 

@@ -33,6 +33,9 @@ def test_on_edge_cases_with_hot_keys(spark, awkward_dir, as_if_large, name):
         "cluster_histograms",
         "describe_numeric",
         "encode_labels",
+        "enforce_constraints",
+        "exact_silhouette",
+        "feature_drift",
         "fill_previous_week",
         "impute_missing",
         "purge_warehouse_storage",
@@ -40,6 +43,7 @@ def test_on_edge_cases_with_hot_keys(spark, awkward_dir, as_if_large, name):
         "standardize_features",
         "stream_audience_mood",
         "stream_view_gains",
+        "update_videos_in_place",
         "warehouse_refresh",
     ],
 )
