@@ -2,9 +2,10 @@
 
 All visible text is emitted, navigation and footers included. Blocks start a new line, paragraphs
 and headings are set off by a blank one, list items get markers and indentation, and the cells of a
-table line up in columns. Lines are not wrapped.
+table line up in columns, however wide or many they are. Lines are not wrapped.
 """
 
+import math
 import re
 import unicodedata
 from collections import defaultdict
@@ -27,36 +28,41 @@ _MARGINS = {
 }
 _INDENTED = ("blockquote", "dd")
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row")
+_SET_APART = ("button", "select")
 _BULLET = "* "
 _COLUMN_GAP = 2
+# The HTML standard clamps a cell's span to this.
+_MAX_COLSPAN = 1000
 
-# Beyond these, cells are no longer aligned, or padding could dwarf the text. No text is cut.
-_MAX_COLUMN_WIDTH = 120
-_MAX_ALIGNED_COLUMNS = 64
-# Likewise for tables within so many tables, and for indentation within so many indented elements.
-_MAX_PADDED_LEVELS = 128
+# The Roman numerals for the digits 0 to 9, in the letters for one, five and ten.
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
 
 _WHITE_SPACE = re.compile(r"[ \t\n\f]+")
+_LINE_START = re.compile(r"\n(?!\n)")
+_BLANK_LINES = re.compile(r"\n\n+")
 _NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, max_padding: int | None = None) -> DataFrame:
     """``page_id``, ``url`` and the rendered ``text`` of each page.
 
     A page with null or empty ``html``, or with nothing visible, has an empty text. Pages of any
     length or depth are rendered whole, repeated rows each on their own, and other columns go.
+
+    One very wide cell pads every row of its table, so a text can be far longer than its page. To
+    rule that out, set ``max_padding``: the most spaces in any one gap or indentation.
     """
 
     def render_block(block: pa.Array) -> pa.Array:
-        return pa.array([render(html) for html in block.to_pylist()], pa.string())
+        return pa.array([render(html, max_padding) for html in block.to_pylist()], pa.string())
 
     text = map_blocks(F.make_valid_utf8("html"), render_block, "string")
     return pages.select("page_id", "url", text.alias("text"))
 
 
-def render(html: str) -> str:
+def render(html: str, max_padding: int | None = None) -> str:
     """The visible text of one page."""
-    canvas = _Canvas()
+    canvas = _Canvas(math.inf if max_padding is None else max_padding)
     unfinished = [_draw(html_tree.parse(html), canvas, verbatim=False)]
     while unfinished:
         if inner := next(unfinished[-1], None):
@@ -66,17 +72,26 @@ def render(html: str) -> str:
     return "".join(canvas.parts)
 
 
+@dataclass
+class _Numbering:
+    """An open ordered list."""
+
+    upcoming: int
+    step: int
+    style: str
+
+
 class _Canvas:
     """Lines of text. Line ends and spaces are held back until more text shows they are needed."""
 
-    def __init__(self, outer_tables: int = 0) -> None:
-        self.outer_tables = outer_tables
+    def __init__(self, max_padding: float) -> None:
+        self.max_padding = max_padding
         self.parts: list[str] = []
         self.line_ends = 0
         self.space = False
         self.indents: list[str] = []  # a list marker turns into spaces once it is written
         self.written_indents = 0
-        self.item_numbers: list[int | None] = []  # the next one of each open list
+        self.lists: list[_Numbering | None] = []  # the open ones; None has bullets
 
     def margin(self, line_ends: int) -> None:
         self.line_ends = max(self.line_ends, line_ends)
@@ -90,22 +105,27 @@ class _Canvas:
             self.space = text.endswith(" ")
 
     def write_verbatim(self, text: str) -> None:
-        for number, line in enumerate(text.split("\n")):
-            self.line_ends += number > 0
-            if line:
-                self._put(line)
+        self.line_ends += len(text) - len(text.lstrip("\n"))
+        if lines := text.strip("\n"):
+            if self.indents:
+                lines = _LINE_START.sub(f"\n{self._blanks_for(self.indents)}", lines)
+            self._put(lines)
+            self.line_ends = len(text) - len(text.rstrip("\n"))
 
     def _put(self, text: str) -> None:
         if self.line_ends or not self.parts:
-            written = self.indents[: min(self.written_indents, _MAX_PADDED_LEVELS)]
+            written = self._blanks_for(self.indents[: self.written_indents])
             self.parts.append("\n" * self.line_ends if self.parts else "")
-            self.parts += [" " * sum(map(len, written)), *self.indents[self.written_indents :]]
+            self.parts += [written, *self.indents[self.written_indents :]]
             self.written_indents = len(self.indents)
         elif self.space:
             self.parts.append(" ")
         self.parts.append(text)
         self.line_ends, self.space = 0, False
 
+    def _blanks_for(self, indents: list[str]) -> str:
+        return " " * min(sum(map(len, indents)), self.max_padding)
+
 
 def _draw(element: Element, canvas: _Canvas, verbatim: bool) -> Iterator[Iterator]:
     """Draw an element. Inner drawings are yielded for the caller to finish, to avoid recursion."""
@@ -119,16 +139,19 @@ def _draw(element: Element, canvas: _Canvas, verbatim: bool) -> Iterator[Iterato
         verbatim = True
         if children and isinstance(children[0], str):
             children = [children[0].removeprefix("\n"), *children[1:]]
+    if tag == "details" and "open" not in element.attributes:
+        children = _children_named(element, "summary")[:1]
 
-    margin = _margin_of(element, in_list=bool(canvas.item_numbers))
-    indent = _marker_of(element, canvas.item_numbers) if tag == "li" else "  " * (tag in _INDENTED)
+    margin = _margin_of(element, in_list=bool(canvas.lists))
+    indent = _marker_of(element, canvas.lists) if tag == "li" else "  " * (tag in _INDENTED)
     canvas.margin(margin)
+    canvas.space |= tag in _SET_APART
     if indent:
         canvas.indents.append(indent)
     if tag in LISTS:
-        canvas.item_numbers.append(_number(element, "start", 1) if tag == "ol" else None)
+        canvas.lists.append(_numbering_of(element) if tag == "ol" else None)
     rows = []
-    if tag == "table" and canvas.outer_tables < _MAX_PADDED_LEVELS:
+    if tag == "table":
         rows, children = _rows_and_rest(element)
     for child in children:
         if isinstance(child, Element):
@@ -140,11 +163,16 @@ def _draw(element: Element, canvas: _Canvas, verbatim: bool) -> Iterator[Iterato
     if rows:
         yield _draw_rows(rows, canvas)
     if tag in LISTS:
-        canvas.item_numbers.pop()
+        canvas.lists.pop()
     if indent:
         canvas.indents.pop()
         canvas.written_indents = min(canvas.written_indents, len(canvas.indents))
     canvas.margin(margin)
+    canvas.space |= tag in _SET_APART
+
+
+def _children_named(element: Element, tag: str) -> list[Element]:
+    return [child for child in element.children if isinstance(child, Element) and child.tag == tag]
 
 
 def _margin_of(element: Element, in_list: bool) -> int:
@@ -156,12 +184,33 @@ def _margin_of(element: Element, in_list: bool) -> int:
     return _MARGINS.get(element.tag, int(display in _BLOCK_DISPLAYS))
 
 
-def _marker_of(item: Element, item_numbers: list[int | None]) -> str:
-    if not item_numbers or item_numbers[-1] is None:
+def _numbering_of(ordered: Element) -> _Numbering:
+    step = -1 if "reversed" in ordered.attributes else 1
+    first = _number(ordered, "start", 1 if step > 0 else len(_children_named(ordered, "li")))
+    return _Numbering(first, step, ordered.attributes.get("type", "1"))
+
+
+def _marker_of(item: Element, lists: list[_Numbering | None]) -> str:
+    if not lists or lists[-1] is None:
         return _BULLET
-    number = _number(item, "value", item_numbers[-1])
-    item_numbers[-1] = number + 1
-    return f"{number}. "
+    numbering = lists[-1]
+    number = _number(item, "value", numbering.upcoming)
+    numbering.upcoming = number + numbering.step
+    style = item.attributes.get("type", numbering.style)
+    numeral = _numeral(number, style.lower())
+    return f"{numeral.upper() if style.isupper() else numeral}. "
+
+
+def _numeral(number: int, style: str) -> str:
+    if style == "a" and number > 0:
+        higher, letter = divmod(number - 1, 26)
+        return (_numeral(higher, style) if higher else "") + chr(ord("a") + letter)
+    if style == "i" and 0 < number < 4000:
+        places = zip(f"{number:04d}", ("mmm", "cdm", "xlc", "ivx"), strict=True)
+        return "".join(
+            _ROMAN_DIGITS[int(digit)].translate(str.maketrans("ivx", own)) for digit, own in places
+        )
+    return str(number)
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -172,7 +221,7 @@ def _number(element: Element, attribute: str, default: int) -> int:
 @dataclass(frozen=True)
 class _Cell:
     columns: range
-    lines: list[str]
+    text: str
 
 
 def _rows_and_rest(table: Element) -> tuple[list[list[Element]], list[Element | str]]:
@@ -202,42 +251,50 @@ def _draw_rows(rows: list[list[Element]], canvas: _Canvas) -> Iterator[Iterator]
     for number, row in enumerate(rows):
         cells, column = [], 0
         for cell in row:
-            while column < _MAX_ALIGNED_COLUMNS and taken_until.get(column, 0) > number:
+            while taken_until.get(column, 0) > number:
                 column += 1
-            span = min(max(_number(cell, "colspan", 1), 1), _MAX_ALIGNED_COLUMNS)
-            own = _Canvas(canvas.outer_tables + 1)
+            span = min(max(_number(cell, "colspan", 1), 1), _MAX_COLSPAN)
+            own = _Canvas(canvas.max_padding)
             yield _draw(cell, own, verbatim=False)
-            cells.append(_Cell(range(column, column + span), "".join(own.parts).split("\n")))
-            taken_until |= dict.fromkeys(cells[-1].columns, number + _number(cell, "rowspan", 1))
+            text = _BLANK_LINES.sub("\n", "".join(own.parts))
+            cells.append(_Cell(range(column, column + span), text))
+            if (height := _number(cell, "rowspan", 1)) > 1:
+                taken_until |= dict.fromkeys(cells[-1].columns, number + height)
             column += span
         placed.append(cells)
-    for line in _table_lines(placed):
+    lefts = _left_edges(placed)
+    for cells in placed:
         canvas.margin(1)
-        canvas.write_verbatim(line)
+        canvas.write_verbatim(_row_text(cells, lefts, canvas.max_padding))
 
 
-def _table_lines(placed: list[list[_Cell]]) -> Iterator[str]:
-    ending_before = defaultdict(list)
-    for row in placed:
-        for cell in row:
-            width = min(max(map(_display_width, cell.lines)), _MAX_COLUMN_WIDTH)
+def _left_edges(placed: list[list[_Cell]]) -> dict[int, int]:
+    """For each column in which a cell starts, the place in the line where it does."""
+    cells = [cell for row in placed for cell in row]
+    starts = {cell.columns.start for cell in cells}
+    last, ending_before = max(starts), defaultdict(list)
+    for cell in cells:
+        if cell.columns.stop <= last:
+            width = max(map(_display_width, cell.text.split("\n")))
             ending_before[cell.columns.stop].append((cell.columns.start, width + _COLUMN_GAP))
-    lefts = [0]
-    for column in range(1, min(max(ending_before), _MAX_ALIGNED_COLUMNS)):
+    lefts, left = {}, 0
+    for column in sorted(starts.union(ending_before)):
         rights = (lefts[start] + width for start, width in ending_before[column])
-        lefts.append(max([lefts[-1], *rights]))
-
-    for row in placed:
-        height = max(len(cell.lines) for cell in row)
-        lines, widths = [[] for _ in range(height)], [0] * height
-        for cell in row:
-            left = lefts[cell.columns.start] if cell.columns.start < len(lefts) else 0
-            for number, text in enumerate(cell.lines):
-                if text:
-                    padding = max(left - widths[number], _COLUMN_GAP if lines[number] else 0)
-                    lines[number].append(" " * padding + text)
-                    widths[number] += padding + _display_width(text)
-        yield from map("".join, lines)
+        left = lefts[column] = max([left, *rights])
+    return lefts
+
+
+def _row_text(cells: list[_Cell], lefts: dict[int, int], max_padding: float) -> str:
+    if len(cells) == 1 and lefts[cells[0].columns.start] == 0:
+        return cells[0].text
+    lines, widths = defaultdict(list), defaultdict(int)
+    for cell in cells:
+        for number, text in enumerate(cell.text.split("\n") if cell.text else ()):
+            gap = min(lefts[cell.columns.start] - widths[number], max_padding)
+            padding = max(gap, _COLUMN_GAP if lines[number] else 0)
+            lines[number].append(" " * padding + text)
+            widths[number] += padding + _display_width(text)
+    return "\n".join(map("".join, lines.values()))
 
 
 def _display_width(text: str) -> int:

@@ -29,12 +29,20 @@ BLOCKS = HEADINGS | LISTS | _names(
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = _names("iframe noembed noframes noscript plaintext script style textarea title xmp")
 _NEVER_SHOWN = _names(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style "
-    "template title video"
+    "audio canvas datalist iframe noembed noframes noscript rp script style template title video"
 )
 _FORMATTING = _names("a b big code em font i nobr s small span strike strong tt u")
+# MathML and SVG: their roots, what they never draw, what holds HTML again, and what ends them.
 _FOREIGN = _names("math svg")
-# Everything that belongs in a head hides itself, so these three add nothing to the tree.
+_NEVER_DRAWN = _names(
+    "annotation annotation-xml clippath defs desc marker mask metadata pattern symbol"
+)
+_INTEGRATION_POINTS = _names("desc foreignobject mi mn mo ms mtext title")
+_ENDS_FOREIGN = HEADINGS | _names(
+    "b big blockquote br center code dd div dl dt em embed hr i img li listing menu meta nobr ol "
+    "p pre ruby s small span strike strong sub sup table tt u ul var"
+)
+# Everything that belongs in a head hides itself, so these three add no element to the tree.
 _DOCUMENT_FRAME = _names("html head body")
 
 # A search for an open element does not look outside of these.
@@ -63,6 +71,7 @@ _MARKUP = re.compile(
       | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_CDATA = re.compile(r"<!\[CDATA\[(.*?)(?:]]>|\Z)", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 # No character has a number of this length, and Python refuses to parse the very long ones.
@@ -77,6 +86,7 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     style: dict[str, str] = field(default_factory=dict)
     shows_text: bool = True
+    is_foreign: bool = False
     children: list["Element | str"] = field(default_factory=list)
 
 
@@ -90,6 +100,10 @@ class _Path:
         self._blocks, self._inline = [(0, root)], [(0, root)]
         self._numbers: dict[str, list[int]] = {}
 
+    @property
+    def in_foreign_content(self) -> bool:
+        return self.innermost.is_foreign and self.innermost.tag not in _INTEGRATION_POINTS
+
     def open(self, element: Element) -> None:
         self._opened += 1
         (self._blocks if element.tag in BLOCKS else self._inline).append((self._opened, element))
@@ -124,20 +138,22 @@ def parse(html: str) -> Element:
     """The root of a page's visible elements and texts. Any string is accepted."""
     root = Element("body")
     path = _Path(root)
-    for kind, value, attributes in _tokens(html):
+    for kind, value, attributes in _tokens(html, path):
         if kind == "text":
             if path.innermost.shows_text:
                 path.innermost.children.append(value)
         elif value in _DOCUMENT_FRAME:
-            continue
+            if kind == "start" and value != "head" and not path.find(("template",))[0]:
+                _set_attributes(root, attributes)
         elif kind == "start" or value == "br":
             _start(path, value, attributes)
         else:
             _end(path, value)
-    return root
+    return root if _is_displayed(root) else Element("body")
 
 
-def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
+def _tokens(html: str, path: _Path) -> Iterator[tuple[str, str, str]]:
+    """Texts and tags. What is text depends on the elements that the tokens so far left open."""
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     html = _OVERLONG_REFERENCE.sub("\ufffd", html)
     position = 0
@@ -146,10 +162,13 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
             yield "text", unescape(html[position : markup.start()]), ""
         position = markup.end()
         if not markup["tag"]:
+            if path.in_foreign_content and (section := _CDATA.match(html, markup.start())):
+                position = section.end()
+                yield "text", section[1], ""
             continue
         tag = markup["tag"].lower()
         yield "end" if markup["end"] else "start", tag, markup["attributes"]
-        if tag in _RAW_TEXT and not markup["end"]:
+        if tag in _RAW_TEXT and tag == path.innermost.tag and not path.innermost.is_foreign:
             end_tag = re.compile(rf"</{tag}[\s/>]", re.ASCII | re.IGNORECASE).search(html, position)
             content = html[position : end_tag.start() if end_tag else None]
             position += len(content)
@@ -158,6 +177,25 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
 
 
 def _start(path: _Path, tag: str, markup: str) -> None:
+    while path.in_foreign_content and tag in _ENDS_FOREIGN:
+        path.close((path.innermost.tag,), ())
+    is_foreign = tag in _FOREIGN or path.in_foreign_content
+    if not is_foreign:
+        _imply_tags_before(path, tag)
+
+    element = Element(tag, shows_text=path.innermost.shows_text, is_foreign=is_foreign)
+    _set_attributes(element, markup)
+    if _is_displayed(element):
+        if tag in _FORMATTING and not element.style:
+            # It does not show in plain text, so its content goes straight to its parent.
+            element.children = path.innermost.children
+        else:
+            path.innermost.children.append(element)
+    if tag not in _VOID and not (is_foreign and markup.endswith("/")):
+        path.open(element)
+
+
+def _imply_tags_before(path: _Path, tag: str) -> None:
     if tag in _IMPLIED_ENDS:
         while path.close(*_IMPLIED_ENDS[tag]):
             pass
@@ -168,22 +206,14 @@ def _start(path: _Path, tag: str, markup: str) -> None:
     if tag in CELLS and (path.innermost.tag == "table" or path.innermost.tag in ROW_GROUPS):
         _start(path, "tr", "")
 
-    element = Element(tag, shows_text=path.innermost.shows_text)
+
+def _set_attributes(element: Element, markup: str) -> None:
     for name, *values in _ATTRIBUTE.findall(markup):
         element.attributes.setdefault(name.lower(), "".join(values))
     if "style" in element.attributes:
         element.style = dict(_DECLARATION.findall(element.attributes["style"].lower()))
         if element.style.get("visibility") in ("visible", "hidden", "collapse"):
             element.shows_text = element.style["visibility"] == "visible"
-    if _is_displayed(element):
-        if tag in _FORMATTING and not element.style:
-            # It does not show in plain text, so its content goes straight to its parent.
-            element.children = path.innermost.children
-        else:
-            path.innermost.children.append(element)
-    closes_itself = markup.endswith("/") and (tag in _FOREIGN or path.find(_FOREIGN)[0] > 0)
-    if tag not in _VOID and not closes_itself:
-        path.open(element)
 
 
 def _end(path: _Path, tag: str) -> None:
@@ -195,6 +225,7 @@ def _end(path: _Path, tag: str) -> None:
 def _is_displayed(element: Element) -> bool:
     return not (
         element.tag in _NEVER_SHOWN
+        or (element.is_foreign and element.tag in _NEVER_DRAWN)
         or "hidden" in element.attributes
         or element.style.get("display") == "none"
         or (element.tag == "dialog" and "open" not in element.attributes)

@@ -1,8 +1,10 @@
 """Rendering of made-up pages, worked out by hand."""
 
 import html
+import itertools
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -32,6 +34,14 @@ LAYOUT = {
         "a  b   c  f\n   dd  e"
     ),
     "<table>stray<tr><td></td><td>b</div><tr><td>c<td>d": "stray\n   b\nc  d",
+    "<ol reversed><li>a<li hidden>x<li>b</ol><ol reversed start=1><li>c<li>d": (
+        "2. a\n1. b\n\n1. c\n0. d"
+    ),
+    "<ol type=A start=26><li>a<li>b<li type=i>c<li type=I value=1994>d<li value=0>e": (
+        "Z. a\nAA. b\nxxviii. c\nMCMXCIV. d\n0. e"
+    ),
+    "<button>Ok</button><button>Cancel</button>": "Ok Cancel",
+    "<ul><li><pre>a\n\n b</pre>": "* a\n\n   b",
 }
 
 VISIBILITY = {
@@ -44,6 +54,18 @@ VISIBILITY = {
     "<img hidden alt=x>a<svg><defs/><title>t</title><text>b</text></svg>": "ab",
     "<a title='x > y' href=\"z\">a</a></i>b<a href='never closed": "ab",
     "<nav>a</nav><footer aria-hidden=true>b</footer>": "a\nb",
+    "<p>a</p><svg><defs><style/></defs></svg><p>visible</p>": "a\n\nvisible",
+    "<svg><title/></svg><script>x</script><p hidden>y</p><p>a": "a",
+    "<svg><style><![CDATA[ a > b <c ]]></style><text><![CDATA[1<2]]></text></svg>": "1<2",
+    "<svg><foreignObject><style>p::after{content:'<p>'}</style>a</foreignObject><defs><p>b": (
+        "a\n\nb"
+    ),
+    "<metadata>a</metadata> <desc>b</desc><svg><desc>x</desc><metadata>y</metadata></svg>": "a b",
+    "<math><mi>x</mi><annotation>TeX</annotation></math>": "x",
+    "<script/>x</script>a": "a",
+    "<html><body hidden><p>a": "",
+    "<head hidden><body style='visibility:hidden'><p style='visibility:visible'>b": "b",
+    "<details>x<summary>a</summary><p>y</details><details open><summary>b</summary>c": "a\nb\nc",
 }
 
 
@@ -78,6 +100,72 @@ def test_deep_lists_and_tables_keep_numbers_and_visibility(unit):
     assert html_text.render(page).replace("*", "").split() == ["1.", "b", "2.", "c"]
 
 
+def test_cells_of_any_width_and_number_line_up_unless_padding_is_bounded():
+    page = f"<table><td>{'w' * 500}<td>a<tr><td>x<td>b"
+    assert [len(line) for line in html_text.render(page).split("\n")] == [503, 503]
+    assert html_text.render(page, max_padding=10).endswith(f"\nx{' ' * 10}b")
+    wide = html_text.render(f"<table>{'<td>long' * 300}<td>a<tr>{'<td>x' * 300}<td>b")
+    assert [len(line) for line in wide.split("\n")] == [1801, 1801]
+    deep = "<blockquote>" * 200 + "<table><td>" * 200 + "a<td>b<tr><td>cc<td>d"
+    assert html_text.render(deep) == f"{' ' * 400}a   b\n{' ' * 400}cc  d"
+
+
+def random_content(draw: random.Random, depth: int, in_list: bool = False) -> tuple[str, list]:
+    """Well-formed markup and, worked out bottom-up, its texts between the margins they need."""
+    markup, flow = "", []
+    for _ in range(draw.randint(1, 3)):
+        kinds = ["word", "hidden", "div", "blockquote", "ol", "table"]
+        kind, word = draw.choice(kinds if depth else kinds[:2]), "w" * draw.choice([1, 3, 130])
+        if kind == "word":
+            markup, flow = f"{markup}<b>{word}</b>", [*flow, word]
+        elif kind == "hidden":
+            unseen = ["<svg><title/><desc>x</desc></svg>", "<i hidden>x</i>", "<style><p></style>"]
+            markup += draw.choice(unseen)
+        elif kind == "div":
+            inner, own = random_content(draw, depth - 1, in_list)
+            markup, flow = f"{markup}<div>{inner}</div>", [*flow, 1, *own, 1]
+        elif kind == "blockquote":
+            inner, own = random_content(draw, depth - 1, in_list)
+            markup += f"<blockquote>{inner}</blockquote>"
+            flow += [2, indented(laid_out(own), "  "), 2]
+        elif kind == "ol":
+            items = [random_content(draw, depth - 1, True) for _ in range(2)]
+            markup += f"<ol>{''.join(f'<li>({inner})' for inner, _ in items)}</ol>"
+            texts = (laid_out(["(", *own, ")"]) for _, own in items)
+            text = "\n".join(indented(text, f"{n}. ") for n, text in enumerate(texts, start=1))
+            flow += [2 - in_list, text, 2 - in_list]
+        else:
+            rows = [[random_content(draw, depth - 1) for _ in range(2)] for _ in range(2)]
+            cells = "".join(f"<tr><td>{left}<td>{right}" for (left, _), (right, _) in rows)
+            markup += f"<table>{cells}</table>"
+            flow += [2, side_by_side([[laid_out(own) for _, own in row] for row in rows]), 2]
+    return markup, flow
+
+
+def laid_out(flow: list) -> str:
+    runs = itertools.groupby(filter(None, flow), type)
+    parts = ("".join(run) if kind is str else "\n" * max(run) for kind, run in runs)
+    return "".join(parts).strip("\n")
+
+
+def indented(text: str, marker: str) -> str:
+    return text and marker + textwrap.indent(text, " " * len(marker))[len(marker) :]
+
+
+def side_by_side(rows: list[list[str]]) -> str:
+    split = [[list(filter(None, cell.split("\n"))) for cell in row] for row in rows]
+    pairs = [pair for row in split for pair in itertools.zip_longest(*row, fillvalue="")]
+    width = max((len(left) for left, _ in pairs), default=0)
+    return "\n".join(f"{left.ljust(width)}  {right}".rstrip() for left, right in pairs)
+
+
+def test_random_pages_equal_a_plain_recursive_layout():
+    draw = random.Random(0)
+    for _ in range(1500):
+        markup, flow = random_content(draw, depth=3)
+        assert html_text.render(markup) == laid_out(flow), markup
+
+
 def test_tag_soup_keeps_every_word():
     draw = random.Random(0)
     tags = "a b p div li ul ol table tr td th tbody caption form pre h1 dd br select option".split()
