@@ -2,7 +2,9 @@
 
 Texts are compared as words: runs of letters, digits and non-ASCII characters, with A-Z in lower
 case. The hashes of the benchmark's word windows are broadcast, each document's windows are looked
-up among them, and every hit is verified word by word. The documents are never shuffled.
+up among them, and every hit is verified word by word. The documents are not shuffled for that, and
+never copied. A small benchmark's words travel with its hashes, so that the scan itself verifies.
+A large one is left to :mod:`talkmart.llm.benchmark_windows`.
 
 A benchmark has the columns ``item_id`` and ``text``. An item with fewer words than a window is one
 shorter window, and an item without words matches nothing. Items that share an id count as one. An
@@ -10,7 +12,7 @@ item with a null id causes hits but is not listed.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
 
@@ -20,18 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from talkmart.llm import benchmark_windows
 from talkmart.llm.arrays import as_lists, as_structs, offsets_of, ranges
-from talkmart.llm.expressions import let, merge_spans, replace_spans, unused_name, with_text
-from talkmart.llm.text_blocks import ALPHANUMERIC, Words, code_point_starts, map_blocks
-from talkmart.sources.scratch import materialize
+from talkmart.llm.benchmark_windows import item_windows, rolling_hashes, row_key, words_of
+from talkmart.llm.expressions import merge_spans, replace_spans, unused_name, with_text
+from talkmart.llm.text_blocks import Words, code_point_starts, map_blocks
+from talkmart.operators.relational.skew import broadcast_if_small
 
 WINDOW_WORDS = 10
 
-# The most benchmark text behind one broadcast, whose index takes about 15 times as much. A larger
-# benchmark is taken in parts, with one pass over the documents for each.
-PART_BYTES = 4 << 20
+# The most benchmark text that is broadcast with its words, which takes about 15 times as much.
+INDEX_BYTES = 4 << 20
 
-_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
 _SPANS = "array<struct<start:int, end:int>>"
 _MATCHES = f"struct<n_words:bigint, word_spans:{_SPANS}, spans:{_SPANS}, item_ids:array<string>>"
@@ -41,7 +43,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    part_bytes: int = PART_BYTES,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """For each document, what it shares with the benchmark.
 
@@ -49,20 +51,24 @@ def find_contamination(
     ``item_ids`` (sorted strings) and ``spans`` (code points, end exclusive). A null or empty text
     has no words. Every row gets the result of its own whole text, and other columns are left out.
     """
-    name = "matches"
-    found = _with_matches(docs.select("doc_id", "text"), name, benchmark, window_words, part_bytes)
-    matches = F.col(name)
+    items = _items(benchmark)
+    if (matches := _matches_in_row(items, window_words, index_bytes)) is not None:
+        found = docs.select("doc_id", matches.alias("matches")).select("doc_id", "matches.*")
+    else:
+        rows, matched = benchmark_windows.search(docs, items, window_words)
+        lists = {name: F.coalesce(name, F.array()) for name in matched.columns[1:]}
+        found = rows.join(broadcast_if_small(matched), "key", "left").withColumns(lists)
     n_hit = F.aggregate(
-        merge_spans(matches["word_spans"]),
+        merge_spans(F.col("word_spans")),
         F.lit(0).cast("bigint"),
         lambda total, span: total + span["end"] - span["start"],
     )
     return found.select(
         "doc_id",
-        matches["n_words"].alias("n_words"),
+        "n_words",
         n_hit.alias("n_hit"),
-        F.sort_array(F.array_distinct(matches["item_ids"])).alias("item_ids"),
-        merge_spans(matches["spans"]).alias("spans"),
+        F.sort_array(F.array_distinct("item_ids")).alias("item_ids"),
+        merge_spans(F.col("spans")).alias("spans"),
     )
 
 
@@ -71,7 +77,7 @@ def decontaminate(
     benchmark: DataFrame,
     remove: Literal["documents", "spans"] = "documents",
     window_words: int = WINDOW_WORDS,
-    part_bytes: int = PART_BYTES,
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Remove the contaminated documents, or only their matching spans.
 
@@ -80,58 +86,31 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"Remove 'documents' or 'spans', not {remove!r}.")
-    name = unused_name(docs, "matches")
-    found = _with_matches(docs, name, benchmark, window_words, part_bytes)
-    spans = F.col(name)["spans"]
+    items, name, key = _items(benchmark), unused_name(docs, "matches"), unused_name(docs, "key")
+    if (matches := _matches_in_row(items, window_words, index_bytes)) is not None:
+        found = docs.withColumn(name, matches["spans"])
+    else:
+        _, matched = benchmark_windows.search(docs, items, window_words)
+        contaminated = broadcast_if_small(matched.select("key", "spans").toDF(key, name))
+        found = docs.withColumn(key, row_key()).join(contaminated, key, "left").drop(key)
+    spans = F.coalesce(name, F.array())
     if remove == "documents":
         return found.where(F.size(spans) == 0).drop(name)
     return with_text(found, replace_spans(F.col("text"), spans, "")).drop(name)
 
 
-def _with_matches(
-    docs: DataFrame, name: str, benchmark: DataFrame, window_words: int, part_bytes: int
-) -> DataFrame:
-    def scan(items: Sequence[Row]) -> Column:
-        index = docs.sparkSession.sparkContext.broadcast(_WindowIndex.of(items, window_words))
-        return map_blocks(F.col("text"), lambda texts: index.value.scan(texts), _MATCHES)
-
-    def added_to_earlier(matches: Column) -> Column:
-        lists = ("word_spans", "spans", "item_ids")
-        united = (F.concat(F.col(name)[field], matches[field]).alias(field) for field in lists)
-        return F.struct(matches["n_words"].alias("n_words"), *united)
-
-    parts = _parts(benchmark, part_bytes)
-    found = docs.withColumn(name, scan(next(parts)))
-    for items in parts:
-        # Storing each pass keeps an executor from needing all parts at once.
-        found = materialize(found).withColumn(name, let(scan(items), added_to_earlier))
-    return found
-
-
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[Row]]:
-    """The items, in at least one part. Only a single item can make a part exceed the size."""
-    items = benchmark.where(F.col("text").isNotNull()).select(
-        F.col("item_id").cast("string"),
-        "text",
-        F.octet_length(F.concat_ws(" ", "item_id", "text")).alias("size"),
-    )
-    part, size = [], 0
-    for item in items.toLocalIterator():
-        if part and size + item.size > part_bytes:
-            yield part
-            part, size = [], 0
-        part.append(item)
-        size += item.size
-    yield part
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string"), "text")
 
 
-def _rolling_hashes(codes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each length up to ``longest``, the hashes of the windows that start at each word."""
-    codes = codes.astype(np.uint64)
-    hashes = np.zeros(len(codes) + 1, np.uint64)
-    for length in range(1, min(longest, len(codes)) + 1):
-        hashes = (hashes[:-1] + codes[length - 1 :]) * _HASH_MULTIPLIER
-        yield length, hashes
+def _matches_in_row(items: DataFrame, window_words: int, index_bytes: int) -> Column | None:
+    """The verified matches of the column ``text``; None if the items are too large for that."""
+    size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1))
+    if items.agg(size).first()[0] > index_bytes:
+        return None
+    context = items.sparkSession.sparkContext
+    index = context.broadcast(_WindowIndex.of(items.collect(), window_words))
+    return map_blocks(F.col("text"), lambda texts: index.value.scan(texts), _MATCHES)
 
 
 def _filter_slots(hashes: np.ndarray) -> np.ndarray:
@@ -154,17 +133,14 @@ class _WindowIndex:
     @classmethod
     def of(cls, rows: Sequence[Row], window_words: int) -> Self:
         texts = pa.array([row.text for row in rows], pa.large_string())
-        words = Words.of(pc.ascii_lower(texts), ALPHANUMERIC)
+        words = words_of(texts)
         encoded = words.spellings().dictionary_encode()
         codes = encoded.indices.to_numpy() + 1
 
-        item_words = np.diff(words.offsets)
-        counts = np.where(item_words > 0, np.maximum(item_words - window_words + 1, 1), 0)
-        starts, items = ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(rows)), counts)
-        lengths = np.minimum(item_words, window_words)[items]
+        starts, lengths, items = item_windows(words, window_words)
         windows = np.zeros((len(starts), window_words), np.int32)
         hashes = np.zeros(len(starts), np.uint64)
-        for length, rolled in _rolling_hashes(codes, window_words):
+        for length, rolled in rolling_hashes(codes, window_words):
             reached = lengths >= length
             windows[reached, length - 1] = codes[starts[reached] + length - 1]
             hashes[reached] = rolled[starts[reached]]
@@ -187,7 +163,7 @@ class _WindowIndex:
 
     def scan(self, texts: pa.Array) -> pa.StructArray:
         """The matches of each text."""
-        words = Words.of(pc.ascii_lower(texts), ALPHANUMERIC)
+        words = words_of(texts)
         starts, windows = self._occurrences(words)
         ends = starts + self.lengths[windows]
         docs = np.searchsorted(words.offsets, starts, "right") - 1
@@ -202,7 +178,7 @@ class _WindowIndex:
         """The first word and the window of each verified hit in the block, in order."""
         codes = pc.index_in(words.spellings(), self.vocabulary).fill_null(-1).to_numpy() + 1
         hits = [np.empty((2, 0), np.int64)]
-        for length, hashes in _rolling_hashes(codes, self.windows.shape[1]):
+        for length, hashes in rolling_hashes(codes, self.windows.shape[1]):
             if length not in self.lengths:
                 continue
             starts = np.flatnonzero(self.hash_filter[_filter_slots(hashes)])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmart.llm.clauses import Clauses
-from talkmart.llm.text_blocks import utf8_bytes
+from talkmart.llm.text_blocks import range_hashes, utf8_bytes
 from talkmart.sources.scratch import materialize
 
 # A key has 63 bits. These many belong to its last word, and the higher ones are the tag.
@@ -36,8 +36,8 @@ _MAX_FILTER_BITS = 28
 # A task adds up this many words or keys before it sends them on.
 _BUFFERED = 1 << 21
 
-# The odd constants of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# The multipliers of the SplitMix64 generator.
+_MIX_1, _MIX_2 = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 def count_words(texts: DataFrame, min_count: int) -> DataFrame:
@@ -134,7 +134,7 @@ def _keys(block: Clauses, length: int, shorter: _TagFilter) -> np.ndarray:
     words, count = block.words, len(block.words)
     if count < length:
         return np.empty(0, np.int64)
-    word_parts = _word_parts(_hashes(words.data, words.starts, words.ends))
+    word_parts = _word_parts(range_hashes(words.data, words.starts, words.ends))
     tags = _tags(_string_hashes(block.languages))[block.language_of]
     is_whole = np.ones(count - length + 1, bool)
     for place in range(length - 1):
@@ -144,21 +144,9 @@ def _keys(block: Clauses, length: int, shorter: _TagFilter) -> np.ndarray:
     return (tags[:-1] | word_parts[length - 1 :])[is_whole & passes[:-1] & passes[1:]]
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of ranges of bytes, as differences of running sums."""
-
-    def powers(factor: int) -> np.ndarray:
-        return np.cumprod(np.full(len(data) + 1, factor, np.uint64))
-
-    sums = powers(_GOLDEN)
-    sums[1:] *= data + np.uint16(1)
-    np.cumsum(sums, out=sums)
-    return (sums[ends] - sums[starts]) * powers(pow(_GOLDEN, -1, 1 << 64))[starts]
-
-
 def _string_hashes(strings: pa.Array) -> np.ndarray:
     data, offsets = utf8_bytes(pa.concat_arrays([strings]).cast(pa.large_binary()))
-    return _hashes(data, offsets[:-1], offsets[1:])
+    return range_hashes(data, offsets[:-1], offsets[1:])
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

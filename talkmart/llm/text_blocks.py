@@ -21,6 +21,8 @@ BLOCK_BYTES = 1 << 20
 NOT_BLANK = np.array([not bytes([byte]).isspace() for byte in range(256)])
 ALPHANUMERIC = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
 
+_HASH_BASE = 0x9E3779B97F4A7C15
+
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Cut a column into runs of whole texts, each with its rows. Null becomes an empty text."""
@@ -62,6 +64,18 @@ def byte_slices(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of ranges of bytes, as differences of running sums."""
+
+    def powers(factor: int) -> np.ndarray:
+        return np.cumprod(np.full(len(data) + 1, factor, np.uint64))
+
+    sums = powers(_HASH_BASE)
+    sums[1:] *= data + np.uint16(1)
+    np.cumsum(sums, out=sums)
+    return (sums[ends] - sums[starts]) * powers(pow(_HASH_BASE, -1, 1 << 64))[starts]
+
+
 def code_point_starts(data: np.ndarray) -> np.ndarray:
     """Where each code point starts in UTF-8 bytes."""
     return np.flatnonzero(data & 0xC0 != 0x80)

@@ -2,12 +2,13 @@
 
 import hashlib
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from talkmart.llm import decontamination, queries
+from talkmart.llm import benchmark_windows, decontamination, queries
 from tests.comparison import assert_rows
 from tests.llm import corpus
 
@@ -54,14 +55,28 @@ def by_brute_force(rows, items):
         yield doc_id, len(words), len(hit), sorted(map(str, found))
 
 
-@pytest.mark.parametrize("part_bytes", [decontamination.PART_BYTES, 300])
-def test_hits_equal_brute_force_however_the_benchmark_is_parted(spark, part_bytes):
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 300])
+def test_hits_equal_brute_force_however_large_the_benchmark(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(benchmark_windows, "HASHES_PER_SCAN", 15)
     found = decontamination.find_contamination(
-        corpus.documents(spark, ROWS), benchmark_of(spark, ITEMS), part_bytes=part_bytes
+        corpus.documents(spark, ROWS), benchmark_of(spark, ITEMS), index_bytes=index_bytes
     )
     assert_rows(found.drop("spans"), by_brute_force(ROWS, ITEMS))
 
 
+def test_a_benchmark_of_many_megabytes_takes_one_scan_and_no_copy(spark, monkeypatch):
+    items = [(n, " ".join(f"{n:012d}w{place:09d}" for place in range(50))) for n in range(8000)]
+    assert sum(len(text) for _, text in items) > 2 * decontamination.INDEX_BYTES
+    rows = [*ROWS[:8], (70, f"It says {items[7000][1][:400]} and {items[9][1]}")]
+    store = Mock(wraps=benchmark_windows.materialize)
+    monkeypatch.setattr(benchmark_windows, "materialize", store)
+    docs, benchmark = corpus.documents(spark, rows), benchmark_of(spark, items)
+    found = decontamination.find_contamination(docs, benchmark)
+    assert_rows(found.drop("spans"), by_brute_force(rows, items))
+    stored = [name for call in store.call_args_list for name in call.args[0].columns]
+    assert (stored.count("hits"), stored.count("text")) == (1, 0)
+
+
 def test_the_query_on_the_sample_corpus(spark, sample_dir):
     rows = corpus.stored_rows(sample_dir, "documents", "doc_id", "text")
     items = corpus.stored_rows(sample_dir, "benchmark", "item_id", "text")
@@ -74,20 +89,21 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir):
 
 
 def test_colliding_hashes_are_told_apart(monkeypatch):
-    monkeypatch.setattr(decontamination, "_HASH_MULTIPLIER", np.uint64(0))
+    monkeypatch.setattr(benchmark_windows, "_HASH_MULTIPLIER", np.uint64(0))
     items = [Row(item_id="1", text="a b c"), Row(item_id="2", text="c b a")]
     index = decontamination._WindowIndex.of(items, window_words=3)
     found = index.scan(corpus.block(["a c b", "x c b a"])).field("item_ids")
     assert found.to_pylist() == [[], ["2"]]
 
 
-def test_documents_or_spans_are_removed(spark):
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 0])
+def test_documents_or_spans_are_removed(spark, index_bytes):
     docs, benchmark = corpus.documents(spark, ROWS[:8]), benchmark_of(spark, ITEMS)
-    kept = decontamination.decontaminate(docs, benchmark)
+    kept = decontamination.decontaminate(docs, benchmark, index_bytes=index_bytes)
     corpus.assert_extras_kept(kept)
     assert_rows(kept.select("doc_id", "text"), [*ROWS[1:3], *ROWS[6:8]])
 
-    cut = decontamination.decontaminate(docs, benchmark, remove="spans")
+    cut = decontamination.decontaminate(docs, benchmark, remove="spans", index_bytes=index_bytes)
     corpus.assert_extras_kept(cut)
     changed = [(1, "🙂 Before. . After."), (4, ", GRÖßE ZÄHLT,  "), (5, "This is ."), (6, " ")]
     assert_rows(cut.select("doc_id", "text"), [*changed, *ROWS[1:3], *ROWS[6:8]])
@@ -97,3 +113,4 @@ def test_empty_tables(spark):
     docs, benchmark = corpus.documents(spark, ROWS[:2]), benchmark_of(spark, ITEMS)
     assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == 2
     assert decontamination.find_contamination(docs.limit(0), benchmark).collect() == []
+    assert decontamination.decontaminate(docs.limit(0), benchmark, index_bytes=0).collect() == []
