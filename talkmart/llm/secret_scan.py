@@ -2,8 +2,8 @@
 
 Three patterns find values assigned to a telling name, cloud access keys and long hex strings. They
 are always reported. Besides, every long run of a character class is a candidate. A window slides
-over it, and it is reported if the Shannon entropy of some window is high for the class, unless the
-allow-list explains it.
+over it, and it is reported if the Shannon entropy of some window is high for the class. Windows
+that overlap something on the allow-list, such as a word in a link's path, do not count.
 
 Everything is an expression over one row: there is no shuffle and no Python.
 """
@@ -69,23 +69,31 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_upper", ascii_uppercase + digits, 3.4, fallback=True),
 )
 
-# Patterns that, found in a candidate, show it to be harmless.
+# A segment of a candidate lies between its separators. As a name it consists of words, acronyms
+# and short numbers. In lower case it is none if it has three inner numbers, three rare letters,
+# four letters without a vowel as a word, or six consonants in a row.
+_SEGMENT_START, _SEGMENT_END = "(?<![A-Za-z0-9])", "(?![A-Za-z0-9])"
+_REAL_WORD = "(?=.{0,3}[aeiouyAEIOU])[A-Za-z][a-z]{3}"
+_SHORT_WORDS = "As|At|By|Id|If|In|Is|No|Of|Ok|On|Or|Py|To|Up"
+_NAME_PART = f"[A-Za-z][a-z]{{2,}}+|[A-Z]{{2,6}}(?![a-z])|{_SHORT_WORDS}|[0-9]{{1,8}}+"
+_GIBBERISH = (
+    rf"(?=[a-z0-9]++{_SEGMENT_END})(?:[a-z]*+(?:[0-9]++[a-z]++){{3}}|(?:[^jqz\W_]*+[jqz]){{3}}"
+    r"|[a-z0-9]*?(?:(?<![a-z])[^aeiouy\d\W_]{4,}+(?![a-z])|[^aeiouy\d\W_]{6}))"
+)
+
+# Patterns for the harmless stretches of a candidate.
 ALLOW_LIST = (
     # Numbers, and words or names in one case.
     r"^(?:[0-9+/_-]++|[a-z+/_-]++|[A-Z+/_-]++)$",
-    # Identifiers, paths and slugs that consist of words and short numbers. An unbroken lower-case
-    # run is none if it has three inner numbers, or four letters without a vowel as a word, or seven
-    # consonants in a row.
-    r"^(?!(?=[a-z0-9]++$)(?:[a-z]*+(?:[0-9]++[a-z]++){3}"
-    r"|.*?(?:(?<![a-z])[^aeiouy0-9]{4,}+(?![a-z])|[^aeiouy0-9]{7})))"
-    r"(?:[A-Za-z][a-z]{2,}+|[0-9]{1,8}+|[+/_-]"
-    r"|(?<![^+/_-])(?:[a-z]{1,2}|[A-Z]++)(?=[0-9]?[+/_-]))++$",
     # UUIDs.
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     # Integrity hashes of web resources.
-    r"^sha(?:1|256|384|512)-",
-    # Placeholders, and the alphabets themselves.
-    r"(?i)example|placeholder|changeme|abcdefgh|12345678",
+    r"^sha(?:1|256|384|512)-.*+",
+    # Segments that are placeholders, or the alphabets themselves.
+    f"{_SEGMENT_START}(?i:[a-z0-9]*?(?:example|placeholder|changeme|abcdefgh|12345678)[a-z0-9]*+)",
+    # Segments that are a word in capitals, or a name with at least one real word.
+    f"{_SEGMENT_START}(?:[A-Z]{{7,}}+|(?=[A-Za-z0-9]*?{_REAL_WORD})(?!{_GIBBERISH})"
+    f"(?:[a-z]{{1,2}}(?![a-z]))?+(?:{_NAME_PART})++){_SEGMENT_END}",
 )
 
 
@@ -180,12 +188,14 @@ def _by_rule(text: Column, rule: Rule) -> Column:
 
 
 def _by_entropy(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
+    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
+
+    def is_random(stretch: Column) -> Column:
+        return peak_entropy(stretch, characters.alphabet) >= characters.min_entropy
+
     def is_secret(match: Column) -> Column:
-        allowed = F.lit(False)
-        for pattern in allow_list:
-            allowed |= match["value"].rlike(pattern)
-        entropy = peak_entropy(match["value"], characters.alphabet)
-        return F.when(allowed, False).otherwise(entropy >= characters.min_entropy)
+        stretches = F.split(match["value"], allowed) if allowed else F.array(match["value"])
+        return F.exists(F.filter(stretches, lambda one: F.length(one) >= WINDOW), is_random)
 
     members = "".join(one if one.isalnum() else f"\\{one}" for one in characters.alphabet)
     return F.filter(_matches(text, f"[{members}]{{{WINDOW},}}+"), is_secret)

@@ -8,7 +8,7 @@ import math
 import random
 import re
 from collections import Counter
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +37,25 @@ def by_patterns(text: str | None) -> list[str]:
     return [spelled for *_, spelled in sorted(spans)]
 
 
+def entropy(window: str) -> float:
+    return -sum(count / 20 * math.log2(count / 20) for count in Counter(window).values())
+
+
+def by_windows(text: str) -> list[str]:
+    """The entropy spans, from a count of each window that overlaps nothing on the allow-list."""
+    allowed = "|".join(secret_scan.ALLOW_LIST).replace(r"\p{XDigit}", "[0-9a-fA-F]")
+    spans = []
+    for rank, one in enumerate(secret_scan.CHARACTER_CLASSES):
+        for run in re.finditer(f"[{re.escape(one.alphabet)}]{{20,}}", text):
+            masked = re.sub(allowed, "?", run[0])
+            windows = (masked[at : at + 20] for at in range(len(masked) - 19))
+            peak = max((entropy(window) for window in windows if "?" not in window), default=0)
+            is_repeat = one.fallback and any(run.span() == span[::2] for span in spans)
+            if round(peak, 9) >= one.min_entropy and not is_repeat:
+                spans.append((run.start(), rank, run.end(), one.kind))
+    return [f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans)]
+
+
 def found_in(spark, texts, **options) -> list[list[str]]:
     docs = corpus.documents(spark, enumerate(texts))
     rows = docs.select("doc_id", secret_scan.find_secrets(F.col("text"), **options)).collect()
@@ -55,9 +74,6 @@ def test_patterns_equal_python_on_random_and_odd_texts(spark):
 
 
 def test_sliding_entropy_equals_counting_each_window(spark):
-    def entropy(window: str) -> float:
-        return -sum(count / 20 * math.log2(count / 20) for count in Counter(window).values())
-
     draw = random.Random(1)
     texts = ["".join(draw.choices("abcdefgh"[: 1 + n % 8], k=19 + n)) for n in range(80)]
     peaks = corpus.documents(spark, enumerate(texts)).select(
@@ -96,6 +112,33 @@ def test_random_strings_are_found_unless_the_allow_list_explains_them(spark):
     assert all(found_in(spark, [*harmless[:2], *harmless[3:]], allow_list=()))
 
 
+def test_links_and_identifiers_stay_and_a_key_beside_a_harmless_word_does_not(spark):
+    harmless = [
+        "https://example.org/OpenMathLib/OpenBLAS/",
+        "https://code.test/team/JSON-RPC/blob/main/CONTRIBUTING.md",
+        "new XMLHttpRequestUpload; iOSDeviceQueryById64Flag",
+    ]
+    secrets = [f"{RANDOM_KEY}/example", f"https://hooks.test/services/{RANDOM_KEY}"]
+    expected = [[], [], [], ["entropy_base64:0:40"], ["entropy_base64:14:60"]]
+    assert found_in(spark, harmless + secrets) == expected
+
+
+def test_entropy_spans_equal_a_count_of_every_window(spark):
+    draw = random.Random(3)
+    alphabets = [ascii_letters + digits, ascii_lowercase + digits, ascii_uppercase + digits]
+    alphabets.append("0123456789ABCDEF")
+
+    def part() -> str:
+        noise = "".join(draw.choices(draw.choice(alphabets), k=draw.randrange(30)))
+        return draw.choice([noise, noise, "example", "parseXMLDocument", "sha256", *"//-_+ é"])
+
+    texts = ["".join(part() for _ in range(12)) for _ in range(500)]
+    texts += ["Word" * 50_000, "a1/" * 50_000, "word" * 50_000 + "1X"]
+    found = [[one for one in spans if "entropy" in one] for spans in found_in(spark, texts)]
+    assert len({span.split(":")[0] for spans in found for span in spans}) == 4
+    assert found == [by_windows(text) for text in texts]
+
+
 @pytest.mark.parametrize("alphabet", [ascii_lowercase + digits, ascii_uppercase + "234567"])
 def test_keys_in_one_case_are_found_once(spark, alphabet):
     draw = random.Random(2)
