@@ -4,10 +4,12 @@ Texts are compared as words: runs of letters, digits and non-ASCII characters, w
 case. The hashes of all word k-grams of a document are joined to those of the templates. A hit votes
 for a diagonal, its place in the document less its place in the template. A verbatim copy puts all
 its votes on one diagonal, and inserted or deleted words move the rest to a neighbouring one. So
-diagonals are merged into bands, as far apart as the least score allows, and a band is verified by
-aligning its hits in order. It may hold any number of notices.
+diagonals are merged into bands, as far apart as the least score allows. A band with enough votes
+is verified by aligning the document's words there with the template's, one by one. It may hold any
+number of notices.
 
-Only built-in functions are used. The texts are read once, and only their hits are shuffled.
+Only built-in functions are used. The texts are read once, and only their hits are shuffled, with
+the words around them.
 """
 
 from collections.abc import Sequence
@@ -24,9 +26,12 @@ from talkmart.sources.scratch import materialize
 GRAM_WORDS = 3
 # The least share of aligned words in a span or its template, whichever is longer.
 MIN_SCORE = 0.7
+# How sure the mere name of a licence makes its label. Any verified notice scores higher.
+MENTION_SCORE = 0.5
 
 # Templates with up to this much text are broadcast, as about 20 times as many bytes.
 _BROADCAST_CHARACTERS = 1 << 20
+_CANDIDATE = ("key", "template", "label", "exact", "length", "size")
 _WORD = r"[0-9a-z\x80-\x{10FFFF}]+"
 
 
@@ -40,18 +45,28 @@ def find_licenses(
 
     A span has a ``start`` and an exclusive ``end`` in words from 0, the place of its ``template``
     in ``templates``, that template's ``label``, and a ``score`` up to 1. Spans are sorted by
-    these fields, and may overlap. A null or empty text has no words. Every row gets the result of
-    its own whole text, also under a null or repeated id, and other columns are left out.
+    these fields. Of one template's overlapping spans the best stays, or at equal scores the first;
+    only those of an exact template may overlap. A null or empty text has no words. Every row gets
+    the result of its own whole text, also under a null or repeated id, and other columns are left
+    out.
     """
     grams = _template_grams(docs.sparkSession, templates, gram_words)
     sizes = sorted(row.size for row in grams.select("size").distinct().collect())
+    single_words = _template_grams(docs.sparkSession, templates, 1)
+    worded = docs.select(document_key().alias("key"), _words(F.col("text")).alias("words"))
     if sum(len(template.text) for template in templates) <= _BROADCAST_CHARACTERS:
-        grams = F.broadcast(grams)
+        grams, single_words = F.broadcast(grams), F.broadcast(single_words)
+        found = _hits_and_ends(worded, grams, sizes or [gram_words])
+    else:
+        # A shuffle would copy a document's words once for each of its places.
+        found = _hits_and_ends(worded, grams, sizes).drop("words")
+        found = found.join(worded.dropDuplicates(["key"]), "key")
+    found = materialize(_with_surroundings(found, min_score))
 
-    worded = docs.select(document_key().alias("key"), _words(F.col("text")).alias("words"))
-    found = materialize(_hits_and_ends(worded, grams, sizes or [gram_words]))
     least_score = F.when(F.col("exact"), 1.0).otherwise(min_score)
-    runs = _banded_runs(found.where("template IS NOT NULL"), least_score)
+    equal_words = _equal_words(found.where("NOT exact"), single_words, min_score)
+    hits = found.where("exact").unionByName(equal_words, allowMissingColumns=True)
+    runs = _runs(_bands(hits, least_score), least_score)
     span = F.struct("start", "end", "template", "label", "score")
     spans = (
         _best_apart(_verified(runs, least_score))
@@ -66,13 +81,35 @@ def find_licenses(
     )
 
 
+def ranked_labels(spans: Column, templates: Sequence[Template] = TEMPLATES) -> Column:
+    """The ``label`` of each licence among a document's spans with its ``score``, likeliest first.
+
+    A notice counts with its own score, and an exact phrase with ``MENTION_SCORE``. So a licence's
+    text puts its own label above those that it only names. At equal scores, more spans win.
+    """
+    exact = F.lit([template.exact for template in templates]).cast("array<boolean>")
+
+    def evidence(label: Column) -> Column:
+        scores = F.transform(
+            F.filter(spans, lambda span: span["label"] == label),
+            lambda span: F.when(exact[span["template"]], MENTION_SCORE).otherwise(span["score"]),
+        )
+        doubt = (-F.array_max(scores)).alias("doubt")
+        return F.struct(doubt, -F.size(scores), label.alias("label"))
+
+    return F.transform(
+        F.sort_array(F.transform(F.array_distinct(spans["label"]), evidence)),
+        lambda one: F.struct(one["label"].alias("label"), (-one["doubt"]).alias("score")),
+    )
+
+
 def _words(text: Column) -> Column:
     lowered = F.translate(or_empty(text), ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _rolling(rows: DataFrame, longest: int) -> DataFrame:
-    """In place of ``words``, a row for each ``place`` with the words from there, null-padded.
+    """A row for each ``place`` in ``words``, with those ``ahead`` from there, null-padded.
 
     The last place is the one after the last word, so a text without words has a row too.
     """
@@ -80,7 +117,7 @@ def _rolling(rows: DataFrame, longest: int) -> DataFrame:
     shifted = enumerate((F.array_append("words", None), *later))
     ahead = F.arrays_zip(*(words.alias(f"word_{n}") for n, words in shifted))
     places = F.posexplode(ahead).alias("place", "ahead")
-    return rows.select(*(name for name in rows.columns if name != "words"), places)
+    return rows.select("*", places)
 
 
 def _gram(size: int) -> list[Column]:
@@ -105,8 +142,9 @@ def _template_grams(
         .where("size > 0 AND place + size <= length")
         .withColumn("hash", F.xxhash64(*_gram(gram_words)))
         .withColumn("gram", F.concat_ws(" ", *_gram(gram_words)))
+        .withColumn("word_before", F.get("words", F.col("place") - 1))
         .withColumnRenamed("place", "template_place")
-        .drop("ahead")
+        .drop("words", "ahead")
     )
 
 
@@ -126,17 +164,54 @@ def _hits_and_ends(worded: DataFrame, grams: DataFrame, sizes: Sequence[int]) ->
     )
 
 
-def _banded_runs(hits: DataFrame, least_score: Column) -> DataFrame:
-    """Each ``run`` of consecutive hits on a diagonal, in bands with enough votes for a notice."""
-    candidate = ["key", "template", "label", "exact", "length", "size"]
-    diagonals = hits.groupBy(
-        *candidate, (F.col("place") - F.col("template_place")).alias("diagonal")
-    ).agg(F.sort_array(F.collect_set("template_place")).alias("votes"))
+def _with_surroundings(hits: DataFrame, min_score: float) -> DataFrame:
+    """In place of all ``words``, those ``around`` a hit that a notice with it could reach.
 
+    Of consecutive hits only the first has them. The hits of an exact template need none.
+    """
+    slack = F.ceil(F.col("length") * (1 / min_score - 1)).cast("int")
+    first = F.greatest(F.col("place") - F.col("template_place") - slack, F.lit(0))
+    words = F.slice("words", first + 1, F.col("length") + 2 * slack)
+    follows_a_hit = F.expr("(get(words, place - 1) = word_before) IS TRUE")
+    around = F.struct(first.alias("first"), words.alias("words"))
+    with_words = hits.withColumn("around", F.when(~F.col("exact") & ~follows_a_hit, around))
+    return with_words.drop("words", "word_before")
+
+
+def _bands(hits: DataFrame, least_score: Column) -> DataFrame:
+    """Each ``diagonal`` with its ``votes``, its ``band`` and the band's ``n_votes``."""
+    diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
+    diagonals = hits.groupBy(*_CANDIDATE, diagonal).agg(
+        F.sort_array(F.collect_set("template_place")).alias("votes"),
+        F.first("around", ignorenulls=True).alias("around"),
+    )
     # A band ends where even a whole copy with so many inserted words would score too low.
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     length, drift = F.col("length"), F.col("diagonal") - F.lag("diagonal").over(in_order)
     votes = F.sum(F.size("votes")).over(Window.partitionBy("key", "template", "band"))
+    return (
+        diagonals.withColumn("opens_band", length / (length + drift) < least_score)
+        .withColumn("band", F.count_if("opens_band").over(in_order))
+        .withColumn("n_votes", votes)
+    )
+
+
+def _equal_words(hits: DataFrame, single_words: DataFrame, min_score: float) -> DataFrame:
+    """As hits of one word: where a promising band's words equal any of its template's."""
+    # Each word that a notice may lack costs it up to one vote per word of a k-gram.
+    length, size = F.col("length"), F.col("size")
+    least_votes = length - size + 1 - size * F.ceil(length * (1 - min_score))
+    promising = _bands(hits, F.lit(min_score)).where(F.col("n_votes") >= least_votes)
+    words = F.posexplode("around.words").alias("offset", "gram")
+    return (
+        promising.select("key", "template", "around.first", words)
+        .join(single_words, ["template", "gram"])
+        .selectExpr(*_CANDIDATE, "first + offset AS place", "template_place")
+    )
+
+
+def _runs(diagonals: DataFrame, least_score: Column) -> DataFrame:
+    """Each ``run`` of consecutive hits on a diagonal, in bands with enough votes for a notice."""
     runs = """zip_with(
         filter(votes, (at, i) -> NOT get(votes, i - 1) <=> at - 1),
         filter(votes, (at, i) -> NOT get(votes, i + 1) <=> at + 1),
@@ -145,13 +220,8 @@ def _banded_runs(hits: DataFrame, least_score: Column) -> DataFrame:
             diagonal + last + size AS end,
             last + size AS template_end,
             last + size - first AS words))"""
-    return (
-        diagonals.withColumn("opens_band", length / (length + drift) < least_score)
-        .withColumn("band", F.count_if("opens_band").over(in_order))
-        .withColumn("n_votes", votes)
-        .where(F.col("n_votes") * F.col("size") / length >= least_score)
-        .select(*candidate, "band", F.explode(F.expr(runs)).alias("run"))
-    )
+    enough = diagonals.where(F.col("n_votes") * F.col("size") / F.col("length") >= least_score)
+    return enough.select(*_CANDIDATE, "band", F.explode(F.expr(runs)).alias("run"))
 
 
 def _verified(runs: DataFrame, least_score: Column) -> DataFrame:
@@ -178,6 +248,7 @@ def _verified(runs: DataFrame, least_score: Column) -> DataFrame:
     in_reach = band.orderBy(first["end"] * least_score / length).rangeBetween(0, 1)
     return (
         runs.withColumn("later", F.collect_list("run").over(in_reach))
+        .where((first["words"] + length - first["template_end"]) / length >= least_score)
         .withColumn("chain", F.explode(F.aggregate("later", F.array(first), extend)))
         .withColumns({"start": first["start"], "end": F.col("chain.end")})
         .withColumn("score", F.expr("chain.words / greatest(length, end - start)"))

@@ -158,16 +158,16 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence labels and best score; the base columns are for the key phrases."""
+    """Each document's licence labels and the likeliest; the base columns are for key phrases."""
 
     def labels(spans: str) -> Column:
         return _joined(F.sort_array(F.array_distinct(F.col(spans)["label"])))
 
     key_phrases = [TEMPLATES.index(phrase) for phrase in KEY_PHRASES]
     found = license_scan.find_licenses(read_spread(spark, data_dir, DOCUMENTS))
-    return found.withColumn(
-        "base", F.filter("spans", lambda span: span["template"].isin(key_phrases))
-    ).select(
+    base = F.filter("spans", lambda span: span["template"].isin(key_phrases))
+    likeliest = F.get(license_scan.ranked_labels(F.col("spans")), 0)
+    return found.withColumns({"base": base, "likeliest": likeliest}).select(
         "doc_id",
         "n_words",
         F.size("base").cast("bigint").alias("n_base"),
@@ -175,7 +175,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("base.start").cast("bigint").alias("last_word"),
         labels("base").alias("base_labels"),
         labels("spans").alias("labels"),
-        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"),
+        F.zeroifnull("likeliest.score").alias("score"),
+        F.col("likeliest.label").alias("likeliest_label"),
     )
 
 

@@ -50,6 +50,10 @@ def test_the_licence_scan_joins_k_grams_in_its_one_pass(spark, sample_dir, monke
     assert (plan_of(hits).count("FileScan"), shuffles(hits)) == (1, 0)
     assert not set(hits.inputFiles()) & set(result.inputFiles())
     assert python_steps(hits) == python_steps(result) == 0
+    # Within one generated function, a document's words reach its hits without being copied.
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        own_steps = plan_of(hits.select("*")).split("FileScan")[0].splitlines()[1:-1]
+    assert len({re.search(r"\*\(\d+\)", step)[0] for step in own_steps}) == 1
 
 
 def test_dropping_duplicates_shuffles_the_texts_once(spark, sample_dir):
