@@ -18,7 +18,8 @@ from talkmart.sources.versions import committed_versions, new_version
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier of the folder's labelled documents rejects.
 
-    Null and blank texts go too. Repeated rows share a fate.
+    Null and blank texts go too. Long texts are scored whole, repeated rows share a fate, further
+    columns pass unchanged whatever their names, and an empty table stays empty.
     """
     return quality.keep_good(docs, queries.fit_quality_model(spark, sf_dir))
 
@@ -26,23 +27,36 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group.
 
-    Repeated rows are one group, and so are all null and blank texts.
+    Repeated rows are one group, and so are all null and blank texts. Long texts are hashed whole,
+    further columns pass unchanged whatever their names, and an empty table stays empty.
     """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark. Null and blank texts stay."""
+    """Drop the documents that quote the folder's benchmark.
+
+    Null and blank texts stay. Long texts are searched whole, repeated rows share a fate, further
+    columns pass unchanged whatever their names, and an empty table stays empty.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, BENCHMARK))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets replaced and ``n_chars`` updated. Null stays null."""
+    """Keep every row, repeated ones too, with its secrets replaced and ``n_chars`` updated.
+
+    Null stays null. Long texts are searched whole, further columns pass unchanged whatever their
+    names, and an empty table stays empty.
+    """
     return secret_scan.redact_secrets(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its token ids, with digests to audit them. Null and empty texts have none."""
+    """Give each row, repeated ones too, its token ids and digests to audit them.
+
+    Null and empty texts have none. Long texts are encoded whole, further columns are left out, and
+    an empty table gives no rows.
+    """
     return queries.tokenize(docs)
 
 

@@ -73,11 +73,14 @@ def test_equal_scores_go_to_the_smaller_id(spark, monkeypatch):
     assert_rows(drawn.where("rank > 0").select("doc_id", "rank"), [(-3, 1), (0, 2), (2, 3)])
 
 
-def test_the_drawn_documents_keep_their_columns_and_resemble_the_target(spark, as_if_large):
+def test_the_drawn_documents_keep_their_columns_and_copies(spark, as_if_large):
     rows = [*ROWS[:40], *[(77, corpus.prose(7, 60))] * 10, (None, None)]
-    drawn = resampling.resample(corpus.documents(spark, rows), corpus.documents(spark, TARGET))
+    docs, target = corpus.documents(spark, rows), corpus.documents(spark, TARGET)
+    drawn = resampling.resample(docs, target, Fraction(80, 100))
     corpus.assert_extras_kept(drawn)
-    assert_rows(drawn.select("doc_id"), [(77,)] * 10)
+    ranked = {row[0] for row in by_brute_force(rows, TARGET, 80) if row[-1]}
+    assert 77 in ranked
+    assert_rows(drawn.select("doc_id", "text"), [row for row in rows if row[0] in ranked])
 
 
 def test_empty_tables(spark):
