@@ -2,7 +2,7 @@
 
 Tasks build the tries, each from one shard of the phrases. For each trie, one pass over the texts
 starts a walk at every word, advances all walks together word by word, and counts the accepting
-states that they reach. Only those counts are shuffled, once per task.
+states that they reach. Only the tasks' arrays of counts are shuffled, to be added up.
 """
 
 import math
@@ -10,6 +10,8 @@ import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -30,6 +32,9 @@ TRIE_BYTES = 96 << 20
 # About what a phrase takes in a trie, besides its spelling. It only decides the first sharding.
 _BYTES_PER_PHRASE = 48
 
+# A task's counts travel as compressed stretches of its array, and are added stretch by stretch.
+_COUNTS_PER_ROW = 1 << 16
+
 _BUILT = "trie string, number bigint, lang string, phrase string, content binary"
 
 
@@ -143,11 +148,21 @@ def _count_with(texts: DataFrame, packed_trie: bytes) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = pickle.loads(zstandard.decompress(shared.value))
         totals = trie.count(Clauses.in_blocks(batches))
-        reached = np.flatnonzero(totals)
-        yield pa.record_batch({"number": reached, "count": totals[reached]})
-
-    partial_counts = texts.mapInArrow(count, "number bigint, count bigint")
-    counts = materialize(partial_counts.groupBy("number").agg(F.sum("count").alias("count")))
+        for first in range(0, len(totals), _COUNTS_PER_ROW):
+            if (stretch := totals[first : first + _COUNTS_PER_ROW]).any():
+                yield pa.record_batch({"first": [first], "counts": [zstandard.compress(stretch)]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for first, of_tasks in groupby(rows, itemgetter("first")):
+            unpacked = (zstandard.decompress(row["counts"]) for row in of_tasks)
+            totals = sum(np.frombuffer(stretch, np.int64) for stretch in unpacked)
+            reached = np.flatnonzero(totals)
+            yield pa.record_batch({"number": first + reached, "count": totals[reached]})
+
+    stretches = texts.mapInArrow(count, "first bigint, counts binary")
+    together = stretches.repartition("first").sortWithinPartitions("first")
+    counts = materialize(together.mapInArrow(add_up, "number bigint, count bigint"))
     shared.destroy()
     return counts
 
