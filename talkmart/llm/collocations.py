@@ -10,15 +10,13 @@ score is ``1000 * a * n / (l * r)``, rounded down, at the cut where that is lowe
 and never shuffled.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmart.llm import phrase_candidates
 from talkmart.llm.clauses import texts_by_language
 from talkmart.llm.phrase_tries import TRIE_BYTES, count_phrases
-from talkmart.operators.relational.ranking import top_k_per_group
+from talkmart.operators.relational.sequences import with_sliced_running_sums
 from talkmart.operators.relational.skew import is_small, lookup_join
 from talkmart.sources.scratch import materialize
 
@@ -109,13 +107,9 @@ def score_phrases(
 def best_per_language(collocations: DataFrame, top: int = TOP) -> DataFrame:
     """Each language's first ``top`` by score, count and spelling, with their ``rank`` from 1.
 
-    A language's phrases first compete in heats, so that no task has to sort all of them.
+    A language's phrases are sorted and numbered in parallel slices, however many it has.
     """
-    stored = materialize(collocations)
-    heats = math.isqrt(stored.count() // max(top, 1)) + 1
-    best_first = [F.desc("score"), F.desc("a"), "phrase"]
-    in_heats = stored.withColumn("heat", F.pmod(F.xxhash64("phrase"), heats))
-    finalists = top_k_per_group(in_heats, ["lang", "heat"], best_first, top)
-    rank = F.col("position").cast("bigint").alias("rank")
-    best = top_k_per_group(finalists, ["lang"], best_first, top)
-    return best.select("lang", rank, *stored.columns[1:])
+    keyed = collocations.selectExpr("*", "-score AS weakness", "-a AS rarity", "1 AS one")
+    numbered = with_sliced_running_sums(keyed, ["lang"], ["weakness", "rarity", "phrase"], ["one"])
+    ranked = numbered.withColumnRenamed("running_one", "rank").where(F.col("rank") <= top)
+    return ranked.select("lang", "rank", *collocations.columns[1:])
