@@ -39,26 +39,20 @@ _DIGIT_NAMES = (
     "nine|neun|neuf|nueve",
 )
 _NAMED_DIGITS = rf"(?:double |triple )?(?:{'|'.join(_DIGIT_NAMES)})\b"
-_ONE_NAME = re.compile(rf"(?i)(?:(double )|(triple ))?(?:({')|('.join(_DIGIT_NAMES)}))\b")
+_ONE_NAME = re.compile(rf"(?:(double )|(triple ))?(?:({')|('.join(_DIGIT_NAMES)}))\b")
 # What shows a lone name, marked by a line feed, to be part of a number rather than of a sentence.
-_TIED_TO_A_NUMBER = re.compile(r"(?i)(?:[.+(-]|plus |dash )\n|\n[.-]\w|[0-9)] \n [0-9(]")
+_TIED_TO_A_NUMBER = re.compile(r"(?:[.+(-]|plus |dash )\n|\n[.-]\w|[0-9)] \n [0-9(]")
 
 _DIGITS_FOR_LETTERS = str.maketrans("OoIl", "0011")
 
-
-def _bracketed(names: str) -> str:
-    return rf" {{0,3}}[\[({{<] ?(?:{names}) ?[\])}}>] {{0,3}}"
-
-
-_SPELLED_DOT = "|".join((_bracketed(r"\.|dot|point|punkt|punto"), " dot ", "_dot_", "-dot-"))
-_SPELLED_AT = "|".join(
-    (
-        _bracketed("@|at|arroba|arobase"),
-        " {1,3}@ {1,3}|%40|&#64;|&commat;",
-        "(?-i: (?<=[a-z0-9] )AT )",
-        # As a plain word it counts only before a domain that is disguised too.
-        rf"(?: at |_at_|-at-)(?!(?:an?|the|this|that) )(?=[a-z0-9.-]{{1,63}}?(?:{_SPELLED_DOT}))",
-    )
+_AT_NAMES = "@|at|arroba|arobase"
+_DOT_NAMES = r"\.|dot|point|punkt|punto"
+_BRACKETED = r"[\[({<] ?(?:%s) ?[\])}>] {0,3}"
+_DOT_WORD = " dot |_dot_|-dot-"
+# As a plain word, "at" counts only before a domain that is disguised too.
+_DISGUISED_DOMAIN = (
+    "(?!(?:an?|the|this|that) )[a-z0-9.-]{1,63}?"
+    f"(?:{_DOT_WORD}| {{0,3}}{_BRACKETED % _DOT_NAMES})"
 )
 
 
@@ -82,7 +76,7 @@ class Alignment:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Replaces each match of a pattern, in either case. A function may leave one by giving None."""
+    """Replaces each match of a pattern. A function may leave one as it is by giving None."""
 
     pattern: str
     output: str | Callable[[re.Match], str | None]
@@ -100,7 +94,7 @@ class Transducer:
             edits.append((*match.span(), start, start + len(new)))
             return new
 
-        rewritten = re.sub(self.pattern, rewrite, text, flags=re.IGNORECASE)
+        rewritten = re.sub(self.pattern, rewrite, text)
         return rewritten, Alignment(np.array(edits))
 
 
@@ -114,17 +108,26 @@ def _digits_of_names(run: re.Match) -> str | None:
     return digits if len(digits) > 1 or _TIED_TO_A_NUMBER.search(f"{before}\n{after}") else None
 
 
-TRANSDUCERS = (
-    Transducer(f"{_ZERO_WIDTH_SPACE}+", ""),
-    Transducer(_SPELLED_AT, "@"),
-    Transducer(rf"{_SPELLED_DOT}| \. |&#46;", "."),
-    Transducer(rf"\b{_NAMED_DIGITS}(?:(?:,? |-){_NAMED_DIGITS})*+", _digits_of_names),
-    Transducer(r"\bplus (?=[0-9])", "+"),
-    Transducer(r" (?<=[0-9] )(?:dash|hyphen) (?=[0-9])", "-"),
+# The transducers before and after A-Z go into lower case. A pattern is searched many times faster
+# if it starts with a definite character, which is why look-behinds come second.
+_ON_MIXED_CASE = (
+    Transducer(f"{_ZERO_WIDTH_SPACE}{_ZERO_WIDTH_SPACE}*", ""),
+    Transducer(" AT (?<=[a-z0-9] AT )", "@"),
     Transducer(
-        r"(?<=[0-9])(?-i:[OoIl]{1,3})(?=[0-9])", lambda run: run[0].translate(_DIGITS_FOR_LETTERS)
+        "[OoIl](?<=[0-9].)[OoIl]{0,2}(?=[0-9])", lambda run: run[0].translate(_DIGITS_FOR_LETTERS)
     ),
 )
+_ON_LOWER_CASE = (
+    Transducer(f"[ _-]at[ _-](?={_DISGUISED_DOMAIN})", "@"),
+    Transducer(f"  {{0,2}}(?={_BRACKETED % f'{_AT_NAMES}|{_DOT_NAMES}'})", ""),
+    Transducer(_BRACKETED % _AT_NAMES, "@"),
+    Transducer(_BRACKETED % _DOT_NAMES, "."),
+    Transducer("  {0,2}@ {1,3}|%40|&#64;|&commat;", "@"),
+    Transducer(rf"{_DOT_WORD}| \. |&#46;", "."),
+    Transducer(rf"\b{_NAMED_DIGITS}(?:(?:,? |-){_NAMED_DIGITS})*+", _digits_of_names),
+    Transducer(r"plus (?<=\bplus )(?=[0-9])", "+"),
+    Transducer(" (?<=[0-9] )(?:dash|hyphen) (?=[0-9])", "-"),
+)
 
 
 @dataclass(frozen=True)
@@ -142,15 +145,17 @@ class Normalised:
 
 
 def normalise(text: str) -> Normalised:
-    """Fold look-alike characters, one for one, and then apply all ``TRANSDUCERS`` in turn."""
+    """Fold look-alike characters, one for one, then apply the transducers. A-Z become a-z."""
     if not text.isascii():
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
         folded = np.where(codes < _FOLDED_CODE_POINTS, _folding().take(codes, mode="clip"), codes)
         text = folded.tobytes().decode("utf-32-le")
     alignments = []
-    for transducer in TRANSDUCERS:
-        text, alignment = transducer.apply(text)
-        alignments.append(alignment)
+    for transducers in (_ON_MIXED_CASE, _ON_LOWER_CASE):
+        for transducer in transducers:
+            text, alignment = transducer.apply(text)
+            alignments.append(alignment)
+        text = text.encode().lower().decode()
     return Normalised(text, tuple(alignments))
 
 

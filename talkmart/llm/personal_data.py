@@ -75,7 +75,7 @@ def search(text: str) -> list[Finding]:
     # "5 @ 3.50" is a price, though it has the form of an address once its spaces are gone.
     unmasked = [
         finding
-        for finding in (_identifiers(plain.text) if plain.text != text else ())
+        for finding in _identifiers(plain.text)
         if KINDS[finding.kind] != "email" or _TOP_LEVEL_DOMAIN.search(finding.value)
     ]
     places = np.array([(one.start, one.end) for one in unmasked], np.int64).reshape(-1, 2)
