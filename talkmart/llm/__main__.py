@@ -10,6 +10,7 @@ _ALL_QUERIES = (
     queries.language_model_scores,
     queries.near_duplicate_groups,
     queries.paragraph_fingerprints,
+    queries.changes_to_next,
     queries.benchmark_contamination,
     queries.secret_findings,
     queries.license_findings,

@@ -23,6 +23,7 @@ from talkmart.llm import (
     resampling,
     secret_scan,
     simhash,
+    versions,
     warc,
 )
 from talkmart.llm.language_model import LanguageModel
@@ -60,6 +61,17 @@ def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, DOCUMENTS).select("doc_id", fingerprint)
 
 
+def changes_to_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's paragraphs differ from those of the next by id, as between revisions."""
+    pairs = versions.with_next_text(read_table(spark, data_dir, DOCUMENTS))
+    return versions.compare_versions(pairs, ["next_text"]).selectExpr(
+        "doc_id",
+        "next_text.likeness",
+        "size(next_text.removed) AS paragraphs_removed",
+        "size(next_text.added) AS paragraphs_added",
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and their decoding."""
     docs = read_spread(spark, data_dir, DOCUMENTS)

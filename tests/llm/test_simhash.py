@@ -105,3 +105,8 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir):
     rows = corpus.stored_rows(sample_dir, "documents", "doc_id", "text")
     expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in by_brute_force(rows)]
     assert_rows(queries.near_duplicate_groups(spark, sample_dir), expected)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    groups = simhash.find_groups(corpus.documents(spark, []))
+    assert (groups.columns, groups.collect()) == (["doc_id", "fingerprint", "component_id"], [])
