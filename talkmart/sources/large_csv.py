@@ -47,24 +47,26 @@ def read_large_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
         quotes_in = dict(lines.groupBy("split").agg(F.sum(quotes)).collect())
         if sum(quotes_in.values()) % 2:
             raise ValueError(f"{path} ends inside quotes: it is cut off, or has a stray quote.")
-        pieces = materialize(_joined_lines(lines, _sums_before(quotes_in)))
+        joined = _joined_lines(lines, _sums_before(quotes_in))
+        pieces = materialize(_with_fields(joined, F.col("is_whole")))
 
     started_before = _sums_before(dict(pieces.groupBy("split").max("place").collect()))
     numbered = pieces.join(
         literal_table(spark, _EARLIER_RECORDS, list(started_before.items())), "split"
     ).withColumn("record_number", F.col("earlier") + F.col("place") - 2)
 
-    header = _records(numbered.where("place <= 1 AND record_number < 0")).first()
-    names = header.fields if header else table.columns
+    header = _records(numbered.where("place <= 1 AND record_number < 0"))
+    [names] = header.select(F.transform("fields", _unquoted)).first() or [table.columns]
     if absent := [name for name in table.columns if name not in (names or ())]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")
     is_sound = F.array_size("fields").eqNullSafe(len(names))
-    texts = {name: F.when(is_sound, F.col("fields")[names.index(name)]) for name in table.columns}
-    return _records(numbered.where("record_number >= 0")).select(
+    fields = {name: _unquoted(F.col("fields")[names.index(name)]) for name in table.columns}
+    as_text = _records(numbered.where("record_number >= 0")).select(
         "record_number",
-        *(typed(texts[name], data_type).alias(name) for name, data_type in table.types.items()),
-        F.when(~is_sound, F.col("text")).alias("malformed"),
+        *(F.when(is_sound, field).alias(name) for name, field in fields.items()),
+        F.when(~is_sound, F.coalesce("text", F.array_join("fields", ","))).alias("malformed"),
     )
+    return as_text.withColumns({name: typed(F.col(name), table.types[name]) for name in fields})
 
 
 @contextmanager
@@ -114,20 +116,26 @@ def _joined_lines(lines: DataFrame, quotes_before: Mapping[int, int]) -> DataFra
     return lines.mapInArrow(join, _PIECES)
 
 
+def _with_fields(rows: DataFrame, is_record: Column) -> DataFrame:
+    """In a record, ``fields``, still quoted, replace the ``text``, unless the quoting is broken."""
+    text = F.col("text")
+    without_cr = F.when(is_record & text.endswith("\r"), F.left(text, F.length(text) - 1))
+    found = F.when(is_record, F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD)))
+    is_all_read = F.octet_length(F.array_join("fields", ",")) == F.octet_length(text)
+    return (
+        rows.withColumn("text", without_cr.otherwise(text))
+        .withColumn("fields", found)
+        .withColumn("fields", F.when(is_all_read, F.col("fields")))
+        .withColumn("text", F.when(F.isnull("fields"), text))
+    )
+
+
 def _records(pieces: DataFrame) -> DataFrame:
-    """``record_number``, ``text`` and ``fields``, which is null where the quoting is broken."""
+    """One row per ``record_number``, with the columns of :func:`_with_fields`."""
     in_order = F.sort_array(F.collect_list(F.struct("split", "batch", "text")))["text"]
-    stitched = pieces.where("NOT is_whole").groupBy("record_number")
-    whole = pieces.where("is_whole").select("record_number", "text")
-    records = whole.union(stitched.agg(F.array_join(in_order, "\n")))
-    text = F.col("text")
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    # Through a generator no filter is pushed, which would split every record once more.
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))
-    split = records.withColumn("text", without_cr).withColumn("quoted", F.explode(F.array(quoted)))
-    is_all_read = F.octet_length(F.array_join("quoted", ",")) == F.octet_length(text)
-    fields = F.when(is_all_read, F.transform("quoted", _unquoted))
-    return split.select("record_number", "text", fields.alias("fields"))
+    crossing = pieces.where("NOT is_whole").groupBy("record_number")
+    stitched = _with_fields(crossing.agg(F.array_join(in_order, "\n").alias("text")), F.lit(True))
+    return pieces.where("is_whole").select(*stitched.columns).union(stitched)
 
 
 def _unquoted(field: Column) -> Column:
