@@ -38,6 +38,9 @@ _DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000", "fetchsize": "1
 ACTION = "action"
 INSERTED, UPDATED, DELETED = ACTIONS = ("inserted", "updated", "deleted")
 
+# What a range of keys is known by, and its two ends.
+RANGE_COLUMNS = ("range_key", "low_key", "high_key")
+
 # Some databases cannot index or compare a text of unlimited length.
 _TEXT_KEY = "VARCHAR(255)"
 
@@ -124,27 +127,29 @@ class Database:
 
     @contextmanager
     def reading_ranges(self, table: Table, ranges: DataFrame) -> Iterator[DataFrame]:
-        """Within the block: the rows whose key lies between some range's ``low`` and ``high``.
+        """Within the block: the rows whose key lies between a ``low_key`` and its ``high_key``.
 
         Each row has that range's ``range_key`` as ``found_in``. The ranges are staged, so there may
-        be any number, and the database looks each up in the table's index.
+        be any number, and each connection looks its share of them up in the table's index.
         """
         key, key_type = next(iter(table.types.items()))
-        bounds = Table.of("ranges", dict.fromkeys(("range_key", "low", "high"), key_type))
-        name, low, high = (f"r.{self._quoted(column)}" for column in bounds.columns)
-        if key_type == "string":
-            low, high = (f"CAST({bound} AS {_TEXT_KEY})" for bound in (low, high))
+        bounds = Table.of("ranges", dict.fromkeys(RANGE_COLUMNS, key_type))
+        own, name, low, high, piece = map(self._quoted, (key, *RANGE_COLUMNS, _PIECE))
+        found = _with_piece(replace(table, fields=(*table.fields, f"found_in {key_type}")))
+        by_piece = Partitioning(_PIECE, 0, int(self.options["numPartitions"]))
         with self.staged({bounds: ranges}) as [staged]:
-            source = f"""(SELECT t.*, {name} AS found_in FROM {staged.name} r JOIN {table.name} t
-                ON t.{self._quoted(key)} >= {low} AND t.{self._quoted(key)} <= {high}) ranged"""
-            yield self.read(replace(table, fields=(*table.fields, f"found_in {key_type}")), source)
+            source = f"""(SELECT t.*, r.{name} AS found_in, r.{piece} FROM {staged.name} r
+                JOIN {table.name} t ON t.{own} >= r.{low} AND t.{own} <= r.{high}) ranged"""
+            yield self.read(found, source, partitioning=by_piece).drop(_PIECE)
 
     def create_if_absent(self, table: Table) -> None:
         """Create an empty table with an index on its key. An existing one is left as it is."""
         if self._exists(table.name):
             return
-        key, key_type = next(iter(table.types.items()))
-        types = {"createTableColumnTypes": f"{key} {_TEXT_KEY}"} if key_type == "string" else {}
+        key = table.columns[0]
+        texts = (name for name, kind in table.types.items() if kind == "string")
+        keys = [f"{name} {_TEXT_KEY}" for name in texts if name in (key, *RANGE_COLUMNS)]
+        types = {"createTableColumnTypes": ", ".join(keys)} if keys else {}
         nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
         self._append(table, self.spark.range(0).selectExpr(*nulls), **types)
         self._commit([f"CREATE INDEX {table.name}_key ON {table.name} ({self._quoted(key)})"])
