@@ -83,7 +83,7 @@ _DISTINCT_COMMENTS = """SELECT struct_pack(video_id, comment_id), max(text) FROM
 
 COMMENT_SENTIMENT = f"""
 WITH {predictions(_DISTINCT_COMMENTS)}
-SELECT id.video_id, count(*) AS comments, count(*) FILTER (sentiment = 'Positive') AS positive,
+SELECT id.video_id, count(*) FILTER (sentiment = 'Positive') AS positive,
     count(*) FILTER (sentiment = 'Negative') AS negative,
     count(*) FILTER (sentiment = 'Neutral') AS neutral,
     positive / nullif(positive + negative, 0) AS positive_share
