@@ -1,6 +1,8 @@
 """The field against enumeration of all labellings, and the classifier on held-out documents."""
 
+import string
 import zlib
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -86,6 +88,42 @@ def test_a_mixed_document_scores_by_the_length_of_its_good_lines(spark, model):
     assert score == pytest.approx(np.average([line.p_good for line in lines], weights=lengths))
 
 
+def plain_features(line: str, earlier_lines: list[str]) -> list[float]:
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace]
+    counts = [sum(map(line.count, kind)) for kind in (*kinds, ".,;:'\"()-", "!?")]
+    counts.append(sum(not character.isascii() for character in line))
+    words = line.encode().split()
+    return [
+        *np.sqrt(np.array([*counts, len(line) - sum(counts)]) / len(line)),
+        np.log(len(line)),
+        np.log(np.mean([len(word) for word in words])),
+        np.mean([len(word) <= 3 for word in words]),
+        sum(one == other for one, other in pairwise(words)) / len(words),
+        len(set(words)) / len(words),
+        words[-1][-1] in b".!?\"'",
+        line in earlier_lines,
+    ]
+
+
+def plain_score(model: QualityModel, text: str) -> float:
+    """The score from each line's own counts and a sum over all labellings."""
+    lines = [line for line in text.split("\n") if line.encode().split()]
+    own = [plain_features(line, lines[:n]) for n, line in enumerate(lines)]
+    padded = np.pad((own - model.means) / model.deviations, ((1, 1), (0, 0)))
+    inputs = np.column_stack((np.ones(len(lines)), padded[1:-1], padded[:-2], padded[2:]))
+    labels, chances = labellings(model.crf, inputs)
+    return np.average(chances @ labels, weights=[len(line) for line in lines])
+
+
+def test_scores_equal_a_plain_scorer(spark, model):
+    # With small random weights every feature matters, and no line is certain.
+    weights = np.random.default_rng(2).normal(scale=0.02, size=len(model.crf.weights))
+    unsure = replace(model, crf=ChainCrf(weights, model.crf.transitions))
+    texts = [f"{good(7)}\n \n{bad(7, 2)}", "la la 42!\r\n\nla la 42!\r\n$", corpus.ODD_ROWS[4][1]]
+    scores = corpus.documents(spark, enumerate(texts)).select("doc_id", unsure.score(F.col("text")))
+    assert_rows(scores, [(n, plain_score(unsure, text)) for n, text in enumerate(texts)])
+
+
 def test_odd_rows(spark, model):
     docs = corpus.documents(spark, corpus.ODD_ROWS)
     scores = docs.select("text", model.score(F.col("text"))).collect()
