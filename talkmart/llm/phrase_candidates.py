@@ -51,6 +51,8 @@ def count_words(texts: DataFrame, min_count: int) -> DataFrame:
         for tables in _buffered(map(spelled, Clauses.in_blocks(batches))):
             grouped = pa.concat_tables(tables).group_by(["lang", "word"], use_threads=False)
             yield from grouped.aggregate([([], "count_all")]).to_batches()
+        # The worker goes on to the later passes, which need other memory than Arrow's.
+        pa.default_memory_pool().release_unused()
 
     tallies = texts.mapInArrow(tally, "lang binary, word binary, count_all bigint")
     counts = tallies.groupBy("lang", "word").agg(F.sum("count_all").alias("count"))
