@@ -6,14 +6,15 @@ higher ones, words seen once or never form one class, within which each keeps it
 n-gram is pruned.
 
 The model grows with the corpus, so it is cut into shards of bounded size, each a pair of
-Elias-Fano tries on shared storage. Only the head of the vocabulary is broadcast. Other words get
-their ids by a join, for which just the excerpts around them are shuffled. To score, the trigrams of
-the texts are shuffled to their shards, and a task maps one shard into memory at a time. Neither the
-size of the head, nor the shards, nor the partitioning affect a score.
+Elias-Fano tries on shared storage. Texts are turned into word ids once, and all later steps read
+those. Only the head of the vocabulary is broadcast for that; other words get their ids by a join.
+To score, the trigrams are shuffled to their shards, and a task maps one shard into memory at a
+time. Neither the size of the head, nor the shards, nor the partitioning affect a score.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
@@ -22,11 +23,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkmart.llm import ngram_trie, parcels
-from talkmart.llm.arrays import as_structs, offsets_of, owners, run_offsets
+from talkmart.llm import ngram_trie, parcels, varints
+from talkmart.llm.arrays import as_structs, offsets_of, run_offsets
 from talkmart.llm.lexicon import (
     BLOCK_BYTES,
     RARE,
@@ -38,7 +39,7 @@ from talkmart.llm.lexicon import (
 )
 from talkmart.llm.ngram_arrays import as_ngrams, count_ngrams, sorted_runs
 from talkmart.llm.ngram_trie import COSTS_PER_DECADE, NgramTrie
-from talkmart.llm.text_blocks import blocks, map_blocks
+from talkmart.llm.text_blocks import map_blocks
 from talkmart.llm.workers import open_file, publish_file, ship_package
 from talkmart.operators.relational.skew import lookup_join
 from talkmart.schemas import Table
@@ -59,14 +60,15 @@ _LAYOUT = Table("layout", ("head_count bigint", "shard_tokens bigint"))
 _LEAST_SHARD_TOKENS = 100_000
 # The n-grams that a task unpacks before it merges or answers them.
 _BATCH_NGRAMS = 500_000
+# The sums that a task holds before it leaves the further adding to Spark.
+_HELD_SUMS = 2_000_000
 # The bigrams of a word with many shards are first merged in groups of this many shards.
 _MERGE_FAN_IN = 256
 
-# What tells documents apart, also under a null or repeated id.
-_DOCUMENT = ["id", "variant"]
-_DOCUMENT_KEY = ("coalesce(bigint(doc_id), 0) AS id", "hash(doc_id IS NULL, text) AS variant")
-
-_EXCERPT_FIELDS = "other_words:array<binary>, excerpt:array<bigint>"
+_HEAD_ENCODING = (
+    "struct<n_tokens:bigint, n_known:bigint, log_counts:double,"
+    " ids:binary, other_words:array<binary>>"
+)
 
 
 @dataclass(frozen=True)
@@ -89,23 +91,28 @@ class LanguageModel:
 
         A model of no texts gives every text the score 0.
         """
-        spark = docs.sparkSession
-        ship_package(spark)
-        uri = files.create_folder(spark, folder)
-        words = write_table(count_tokens(docs), folder, _WORDS)
-        tokens = words.agg(F.sum("count")).first()[0] or 0
-        per_core = max(tokens // spark.sparkContext.defaultParallelism, _LEAST_SHARD_TOKENS)
-        shard_tokens = min(shard_tokens, per_core)
-        head_count = least_head_count(words, head_size, shard_tokens)
+        with scratch_scope(docs.sparkSession):
+            model, layout = cls._without_tries(docs, folder, head_size, shard_tokens)
+            model._finish(model._encoded(docs.select("text")), folder, layout)
+        return model
 
-        lexicon = spark.sparkContext.broadcast(Lexicon.of(words, head_count, shard_tokens))
-        shards = _Shards(uri, lexicon)
-        with scratch_scope(spark):
-            tail = write_table(lexicon.value.number_tail(words, head_count), folder, _TAIL)
-            _build(docs, tail, shards)
-        # The layout comes last, so a model whose training stopped cannot be loaded.
-        write_table(literal_table(spark, _LAYOUT, [(head_count, shard_tokens)]), folder, _LAYOUT)
-        return cls(words, tail, shards)
+    @classmethod
+    def train_and_score(
+        cls,
+        docs: DataFrame,
+        is_training: Column,
+        folder: str,
+        head_size: int = HEAD_SIZE,
+        shard_tokens: int = SHARD_TOKENS,
+    ) -> tuple[Self, DataFrame]:
+        """A model of the rows where ``is_training`` is true, and its scores for all rows.
+
+        This equals :meth:`train` followed by :meth:`score`, but both read the same word ids.
+        """
+        model, layout = cls._without_tries(docs.where(is_training), folder, head_size, shard_tokens)
+        rows = model._encoded(docs.select("doc_id", is_training.alias("is_training"), "text"))
+        model._finish(rows.where("is_training"), folder, layout)
+        return model, model._scores(rows)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -126,59 +133,74 @@ class LanguageModel:
         training texts), ``unigram_score`` (by the lowest order alone) and ``perplexity``. Every row
         gets the score of its own whole text, also under a null or repeated id.
         """
-        lexicon = self.shards.lexicon.value
-        keyed = docs.selectExpr("doc_id", "text", *_DOCUMENT_KEY)
-        unigrams = map_blocks(
-            F.col("text"),
-            self.shards.score_head_words,
-            f"struct<n_tokens:bigint, n_known:bigint, log_counts:double, {_EXCERPT_FIELDS}>",
-            BLOCK_BYTES,
-        )
-        rows = keyed.select("doc_id", *_DOCUMENT, unigrams.alias("unigrams"))
-        rows = _numbered(rows.select("doc_id", *_DOCUMENT, "unigrams.*"))
-        others = self.tail.unionByName(without_id(self.words), allowMissingColumns=True)
-        found = materialize(_looked_up(rows, others))
+        return self._scores(self._encoded(docs.select("doc_id", "text")))
 
-        from_texts, from_excerpts = (
-            part.mapInArrow(self.shards.request_costs, parcels.SCHEMA)
-            for part in (keyed.drop("doc_id"), _excerpts(rows, found, *_DOCUMENT))
-        )
-        # Any task can answer for any shard, so Spark may split one that is in great demand.
-        replies = parcels.per_shard(
-            from_texts.union(from_excerpts).hint("rebalance", "shard"),
-            partial(self.shards.answer_requests, buckets=_shuffle_partitions(docs)),
-            parcels.SCHEMA,
-        )
-        costs = parcels.per_shard(
-            _dealt_out(replies), _add_up_costs, "id bigint, variant int, cost bigint"
-        )
-        counts = (
-            rows.select("row", *_DOCUMENT, F.size("other_words").alias("n_other"))
-            .join(found.drop("tail_ids").hint("merge"), "row", "left")
-            .drop("row")
-        )
-        sums = _sums_per_document(rows, costs, counts)
+    @classmethod
+    def _without_tries(
+        cls, docs: DataFrame, folder: str, head_size: int, shard_tokens: int
+    ) -> tuple[Self, DataFrame]:
+        """Save the words of a model. Its layout is returned too, for :meth:`_finish`."""
+        spark = docs.sparkSession
+        ship_package(spark)
+        uri = files.create_folder(spark, folder)
+        words = write_table(count_tokens(docs), folder, _WORDS)
+        tokens = words.agg(F.sum("count")).first()[0] or 0
+        per_core = max(tokens // spark.sparkContext.defaultParallelism, _LEAST_SHARD_TOKENS)
+        shard_tokens = min(shard_tokens, per_core)
+        head_count = least_head_count(words, head_size, shard_tokens)
+
+        lexicon = spark.sparkContext.broadcast(Lexicon.of(words, head_count, shard_tokens))
+        with scratch_scope(spark):
+            tail = write_table(lexicon.value.number_tail(words, head_count), folder, _TAIL)
+        layout = literal_table(spark, _LAYOUT, [(head_count, shard_tokens)])
+        return cls(words, tail, _Shards(uri, lexicon)), layout
+
+    def _finish(self, rows: DataFrame, folder: str, layout: DataFrame) -> None:
+        with scratch_scope(rows.sparkSession):
+            _build(rows, self.shards)
+        # The layout comes last, so a model whose training stopped cannot be loaded.
+        write_table(layout, folder, _LAYOUT)
+
+    def _encoded(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` by its word ids and their counts' sums, and add a unique ``row``.
 
-        n_rare = F.col("n_other") - F.col("n_tail")
-        in_class = F.col("rare_log_counts") - n_rare * math.log10(lexicon.smoothed_counts[RARE])
-        log_counts = F.col("log_counts") + F.col("other_log_counts")
-        scores = rows.join(sums, _DOCUMENT).select(
+        The result is stored, so that every reader sees the same row numbers.
+        """
+        kept = [name for name in docs.columns if name != "text"]
+        head = map_blocks(F.col("text"), self.shards.encode_head_words, _HEAD_ENCODING, BLOCK_BYTES)
+        others = self.tail.unionByName(without_id(self.words), allowMissingColumns=True)
+        log_class_count = math.log10(self.shards.lexicon.value.smoothed_counts[RARE])
+        n_rare = F.col("n_other") - F.zeroifnull("n_tail")
+
+        callers_scope = copy_context()
+        with scratch_scope(docs.sparkSession):
+            rows = docs.select(*kept, head.alias("head")).select(*kept, "head.*")
+            rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+            counted = rows.withColumn("n_other", F.size("other_words"))
+            whole = counted.join(_looked_up(rows, others).hint("merge"), "row", "left").select(
+                *kept,
+                "row",
+                "ids",
+                F.coalesce("tail_ids", F.array()).alias("tail_ids"),
+                "n_tokens",
+                (F.col("n_known") + F.zeroifnull("n_other_known")).alias("n_known"),
+                (F.col("log_counts") + F.zeroifnull("other_log_counts")).alias("log_counts"),
+                (F.zeroifnull("rare_log_counts") - n_rare * log_class_count).alias("in_class"),
+            )
+            return callers_scope.run(materialize, whole)
+
+    def _scores(self, rows: DataFrame) -> DataFrame:
+        log_tokens = math.log10(self.shards.lexicon.value.smoothed_tokens)
+        scores = rows.join(_costs(rows, self.shards).hint("merge"), "row").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.col("n_other_known")).cast("bigint").alias("n_known"),
-            (log_counts - F.col("n_tokens") * math.log10(lexicon.smoothed_tokens)).alias(
-                "unigram_score"
-            ),
-            (in_class - F.col("cost") / COSTS_PER_DECADE).alias("score"),
+            "n_known",
+            (F.col("log_counts") - F.col("n_tokens") * log_tokens).alias("unigram_score"),
+            (F.col("in_class") - F.col("cost") / COSTS_PER_DECADE).alias("score"),
         )
         return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add a unique ``row``. The result is stored, so that every reader sees the same numbers."""
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-
-
 def _looked_up(rows: DataFrame, words: DataFrame) -> DataFrame:
     """For each row, the ids and the sums over those of its ``other_words`` that are in a table."""
     occurrences = rows.select("row", F.posexplode("other_words").alias("nth", "word"))
@@ -194,24 +216,6 @@ def _looked_up(rows: DataFrame, words: DataFrame) -> DataFrame:
     return known.repartition("row").groupBy("row").agg(*map(F.expr, sums))
 
 
-def _excerpts(rows: DataFrame, found: DataFrame, *kept: str) -> DataFrame:
-    """The ``excerpt`` of each row with words outside the head, and the ``tail_ids`` to fill in."""
-    waiting = rows.where(F.array_contains("excerpt", RARE))
-    return waiting.join(found.hint("merge"), "row", "left").select(
-        *kept, "excerpt", F.coalesce("tail_ids", F.array()).alias("tail_ids")
-    )
-
-
-def _sums_per_document(rows: DataFrame, *parts: DataFrame) -> DataFrame:
-    """Add up the parts' other columns for each document. Repeats of a row count once."""
-    united = rows.selectExpr(*_DOCUMENT, "true AS is_row")
-    names = [name for part in parts for name in part.columns if name not in _DOCUMENT]
-    for part in parts:
-        united = united.unionByName(part, allowMissingColumns=True)
-    sums = (F.expr(f"coalesce(sum({name}), 0) / count(is_row) AS {name}") for name in names)
-    return united.groupBy(*_DOCUMENT).agg(*sums)
-
-
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -222,20 +226,40 @@ def _dealt_out(addressed: DataFrame, addresses: float = math.inf) -> DataFrame:
     return addressed.repartitionById(tasks, F.expr(f"int(shard % {tasks})"))
 
 
-def _build(docs: DataFrame, tail: DataFrame, shards: "_Shards") -> None:
+def _sent_to_shards(rows: DataFrame, send: Callable, forward: Callable, shards: int) -> DataFrame:
+    """The parcels that ``send`` makes of encoded rows, each addressed to one shard."""
+    words = rows.select("row", "n_tokens", "ids", "tail_ids")
+    return parcels.routed(
+        lambda span: words.mapInArrow(partial(send, span=span), parcels.SCHEMA), forward, shards
+    )
+
+
+def _costs(rows: DataFrame, shards: "_Shards") -> DataFrame:
+    """For each encoded ``row``, the ``cost`` of all its trigrams."""
+    buckets = _shuffle_partitions(rows)
+    requests = _sent_to_shards(
+        rows, shards.request_costs, shards.forward_requests, shards.lexicon.value.shards
+    )
+
+    def answer(span: int) -> DataFrame:
+        # Any task can answer for any shard, so Spark may split one that is in great demand.
+        work = partial(shards.answer_requests, buckets=buckets, span=span)
+        return parcels.per_shard(requests.hint("rebalance", "shard"), work, parcels.SCHEMA)
+
+    replies = parcels.routed(answer, partial(_forward_replies, buckets=buckets), buckets)
+    sums = parcels.per_shard(_dealt_out(replies), _add_up_costs, "row bigint, cost bigint")
+    return sums.groupBy("row").agg(F.sum("cost").alias("cost"))
+
+
+def _build(rows: DataFrame, shards: "_Shards") -> None:
     """Count the trigrams, and write the bigram tries and then the trigram tries that use them."""
-    spark, lexicon = docs.sparkSession, shards.lexicon.value
+    spark, lexicon = rows.sparkSession, shards.lexicon.value
     nothing = F.lit(_packed_counts(*count_ngrams(np.empty((3, 0), np.int64)))).alias("parcel")
     every_shard = spark.range(lexicon.shards, numPartitions=1).select("id", nothing)
-    cut = map_blocks(F.col("text"), shards.cut_excerpts, f"struct<{_EXCERPT_FIELDS}>", BLOCK_BYTES)
-    rows = _numbered(docs.select(cut.alias("cut")).select("cut.*"))
-    from_texts, from_excerpts = (
-        part.mapInArrow(shards.count_trigrams, parcels.SCHEMA)
-        for part in (docs.select("text"), _excerpts(rows, _looked_up(rows, tail)))
-    )
+    counted = _sent_to_shards(rows, shards.count_trigrams, shards.forward_counts, lexicon.shards)
     merged = materialize(
         parcels.per_shard(
-            _dealt_out(from_texts.union(from_excerpts).union(every_shard), lexicon.shards),
+            _dealt_out(counted.union(every_shard), lexicon.shards),
             shards.merge_trigrams,
             "shard bigint, home bigint, trigrams binary, bigrams binary",
         )
@@ -265,13 +289,17 @@ class _Shards:
     uri: str
     lexicon: Broadcast[Lexicon]
 
-    def cut_excerpts(self, texts: pa.Array) -> pa.StructArray:
-        return as_structs(**self.lexicon.value.tokenize(texts).excerpts())
+    def count_trigrams(
+        self, batches: Iterator[pa.RecordBatch], span: int
+    ) -> Iterator[pa.RecordBatch]:
+        for _rows, trigrams in _trigram_blocks(batches):
+            yield self._addressed_counts(*count_ngrams(trigrams), span)
 
-    def count_trigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _rows, trigrams in self._trigrams(batch):
-                yield self._trigram_counts(trigrams)
+    def forward_counts(
+        self, _address: int, received: Iterator[bytes], span: int
+    ) -> Iterator[pa.RecordBatch]:
+        for trigrams, counts in _in_batches(map(_unpacked_counts, received)):
+            yield self._addressed_counts(*_summed(trigrams, counts), span)
 
     def merge_trigrams(self, shard: int, received: Iterator[bytes]) -> Iterator[dict]:
         """A shard's trigram counts, and after how many different words each bigram occurs in it."""
@@ -295,7 +323,7 @@ class _Shards:
         publish_file(self._location(shard, order=3), trie)
         yield {"shard": [shard]}
 
-    def score_head_words(self, texts: pa.Array) -> pa.StructArray:
+    def encode_head_words(self, texts: pa.Array) -> pa.StructArray:
         lexicon = self.lexicon.value
         tokens = lexicon.tokenize(texts)
         is_other, starts = tokens.ids == RARE, tokens.offsets[:-1]
@@ -304,59 +332,49 @@ class _Shards:
             n_tokens=np.diff(tokens.offsets),
             n_known=np.add.reduceat(counts > 1, starts, dtype=np.int64),
             log_counts=np.add.reduceat(np.log10(counts), starts),
-            **tokens.excerpts(),
+            ids=varints.encode(tokens.ids, tokens.offsets),
+            other_words=tokens.other_words,
         )
 
-    def request_costs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["id"].to_numpy()
-            variants = batch["variant"].to_numpy().view(np.uint32).astype(np.int64)
-            for rows, trigrams in self._trigrams(batch):
-                yield self._requests(ids, variants, rows, trigrams)
+    def request_costs(
+        self, batches: Iterator[pa.RecordBatch], span: int
+    ) -> Iterator[pa.RecordBatch]:
+        for rows, trigrams in _trigram_blocks(batches):
+            yield self._addressed_requests(rows, trigrams, span)
+
+    def forward_requests(
+        self, _address: int, received: Iterator[bytes], span: int
+    ) -> Iterator[pa.RecordBatch]:
+        for rows, sizes, *words in _in_batches(map(_unpacked_by_row, received)):
+            yield self._addressed_requests(np.repeat(rows, sizes), as_ngrams(*words), span)
 
     def answer_requests(
-        self, shard: int, received: Iterator[bytes], buckets: int
+        self, shard: int, received: Iterator[bytes], buckets: int, span: int
     ) -> Iterator[pa.RecordBatch]:
-        """What each document's trigrams in this shard cost, addressed to the document's bucket."""
+        """What each row's trigrams in this shard cost, addressed to the row's bucket."""
         trie = self._open(shard, order=3)
-        for ids, variants, sizes, *words in _in_batches(map(parcels.unpack, received)):
+        for rows, sizes, *words in _in_batches(map(_unpacked_by_row, received)):
             costs = _backed_off(trie, as_ngrams(*words), partial(self._bigram_costs, shard))
-            reply = np.stack((ids, variants, np.add.reduceat(costs, offsets_of(sizes)[:-1])))
-            yield parcels.addressed((ids ^ variants) % buckets, partial(_packed_columns, reply))
-
-    def _trigrams(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Blocks of trigrams, after the row that each is from.
+            sums = np.add.reduceat(costs, offsets_of(sizes)[:-1])
+            yield _addressed_replies(rows, sums, buckets, span)
 
-        Texts give those that consist of the head's words, and excerpts give all the others.
-        """
-        has_texts = "text" in batch.column_names
-        parts = self._text_blocks(batch) if has_texts else _excerpt_blocks(batch)
-        for rows, trigrams, is_wanted in parts:
-            if is_wanted.any():
-                yield rows[is_wanted], trigrams.compress(is_wanted, axis=1)
-
-    def _text_blocks(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        for rows, texts in blocks(batch["text"], BLOCK_BYTES):
-            tokens = self.lexicon.value.tokenize(texts)
-            trigrams = trigrams_of(tokens.ids, tokens.offsets)
-            yield rows.start + owners(tokens.offsets), trigrams, (trigrams != RARE).all(axis=0)
-
-    def _trigram_counts(self, occurrences: np.ndarray) -> pa.RecordBatch:
-        trigrams, counts = count_ngrams(occurrences)
+    def _addressed_counts(
+        self, trigrams: np.ndarray, counts: np.ndarray, span: int
+    ) -> pa.RecordBatch:
         return parcels.addressed(
-            self.lexicon.value.shards_of(trigrams),
+            self.lexicon.value.shards_of(trigrams) // span,
             lambda own: _packed_counts(trigrams.take(own, axis=1), counts[own]),
         )
 
-    def _requests(
-        self, ids: np.ndarray, variants: np.ndarray, docs: np.ndarray, trigrams: np.ndarray
+    def _addressed_requests(
+        self, rows: np.ndarray, trigrams: np.ndarray, span: int
     ) -> pa.RecordBatch:
         def parcel(places: np.ndarray) -> bytes:
-            own, runs = trigrams.take(places, axis=1), run_offsets(docs[places])
-            askers = docs[places[runs[:-1]]]
-            return parcels.pack(ids[askers], variants[askers], np.diff(runs), *own)
+            own, askers = trigrams.take(places, axis=1), rows.take(places)
+            runs = run_offsets(askers)
+            return _packed_by_row(askers[runs[:-1]], np.diff(runs), *own)
 
-        return parcels.addressed(self.lexicon.value.shards_of(trigrams), parcel)
+        return parcels.addressed(self.lexicon.value.shards_of(trigrams) // span, parcel)
 
     def _unigram_costs(self, ngrams: np.ndarray) -> np.ndarray:
         return ngram_trie.costs_of(self.lexicon.value.probabilities(ngrams[-1]))
@@ -373,18 +391,19 @@ class _Shards:
             return NgramTrie(memoryview(file.read_buffer()))
 
 
-def _excerpt_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    sizes = batch["excerpt"].value_lengths().to_numpy()
-    for first, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // _BATCH_NGRAMS).tolist()):
-        block, offsets = batch[first:end], offsets_of(sizes[first:end])
-        ids = block["excerpt"].flatten().to_numpy().copy()
-        is_wanted = (trigrams_of(ids, offsets) == RARE).any(axis=0)
+def _trigram_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The trigrams of encoded rows in blocks, after the row that each is from."""
+    for batch in batches:
+        starts = offsets_of(batch["n_tokens"].to_numpy())[:-1]
+        for first, end in pairwise(run_offsets(starts // _BATCH_NGRAMS).tolist()):
+            block = batch[first:end]
+            ids, offsets = varints.decode(block["ids"])
 
-        gaps = np.flatnonzero(ids == RARE)
-        filled = block["tail_ids"].value_lengths().to_numpy()
-        nth, word_ids = (field.to_numpy() for field in block["tail_ids"].flatten().flatten())
-        ids[gaps[np.repeat(np.searchsorted(gaps, offsets[:-1]), filled) + nth]] = word_ids
-        yield first + owners(offsets), trigrams_of(ids, offsets), is_wanted
+            gaps = np.flatnonzero(ids == RARE)
+            filled = block["tail_ids"].value_lengths().to_numpy()
+            nth, word_ids = (field.to_numpy() for field in block["tail_ids"].flatten().flatten())
+            ids[gaps[np.repeat(np.searchsorted(gaps, offsets[:-1]), filled) + nth]] = word_ids
+            yield np.repeat(block["row"].to_numpy(), np.diff(offsets)), trigrams_of(ids, offsets)
 
 
 def _bigrams(trigrams: np.ndarray) -> np.ndarray:
@@ -405,19 +424,48 @@ def _backed_off(
     return all_costs
 
 
-def _packed_columns(columns: np.ndarray, places: np.ndarray) -> bytes:
-    return parcels.pack(*columns.take(places, axis=1))
+def _packed_by_row(rows: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Row numbers mostly follow one another, so they are packed as steps from the first."""
+    return parcels.pack(rows[:1], np.diff(rows), *columns)
+
+
+def _unpacked_by_row(parcel: bytes) -> list[np.ndarray]:
+    first, steps, *columns = parcels.unpack(parcel)
+    return [first + offsets_of(steps), *columns]
+
+
+def _addressed_replies(
+    rows: np.ndarray, costs: np.ndarray, buckets: int, span: int
+) -> pa.RecordBatch:
+    [rows], costs = _summed(rows[None], costs)
+    # A row number is its partition, then 33 bits of its place there. Neighbours stay together.
+    addresses = ((rows >> 33) + (rows >> 6)) % buckets
+    return parcels.addressed(addresses // span, lambda own: _packed_by_row(rows[own], costs[own]))
+
+
+def _forward_replies(
+    _address: int, replies: Iterator[bytes], buckets: int, span: int
+) -> Iterator[pa.RecordBatch]:
+    for rows, costs in _in_batches(map(_unpacked_by_row, replies)):
+        yield _addressed_replies(rows, costs, buckets, span)
 
 
 def _add_up_costs(_bucket: int, replies: Iterator[bytes]) -> Iterator[dict]:
-    """One row for each document of a bucket, from the replies of all shards."""
-    ids, variants, costs = np.empty((3, 0), np.int64)
-    for batch in _in_batches(map(parcels.unpack, replies)):
-        united = np.hstack(((ids, variants, costs), batch))
-        ids, variants, costs = united.take(np.lexsort(united[:2]), axis=1)
-        firsts = np.union1d(run_offsets(ids), run_offsets(variants))[:-1]
-        ids, variants, costs = ids[firsts], variants[firsts], np.add.reduceat(costs, firsts)
-    yield {"id": ids, "variant": variants.astype(np.int32), "cost": costs}
+    """Sums of the shards' replies. A row has only one, unless its bucket is very large."""
+    held = np.empty((2, 0), np.int64)
+    for batch in _in_batches(map(_unpacked_by_row, replies)):
+        if held.shape[1] >= _HELD_SUMS:
+            yield {"row": held[0], "cost": held[1]}
+            held = held[:, :0]
+        united = np.hstack((held, batch))
+        held = np.vstack(_summed(united[:1], united[1]))
+    yield {"row": held[0], "cost": held[1]}
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct columns of ``keys``, with the sums of their values."""
+    order, runs = sorted_runs(keys, kind="stable")
+    return keys.take(order.take(runs[:-1]), axis=1), np.add.reduceat(values[order], runs[:-1])
 
 
 def _in_batches(unpacked: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
@@ -454,8 +502,5 @@ def _merged_counts(received: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     unpacked = map(_unpacked_counts, received)
     ngrams, counts = next(unpacked)
     for more_ngrams, more_counts in _in_batches(unpacked):
-        ngrams, counts = np.hstack((ngrams, more_ngrams)), np.append(counts, more_counts)
-        order, runs = sorted_runs(ngrams, kind="stable")
-        ngrams = ngrams.take(order.take(runs[:-1]), axis=1)
-        counts = np.add.reduceat(counts[order], runs[:-1])
+        ngrams, counts = _summed(np.hstack((ngrams, more_ngrams)), np.append(counts, more_counts))
     return ngrams, counts

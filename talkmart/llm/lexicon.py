@@ -30,9 +30,14 @@ LEAST_COUNT = 2
 # A block is matched against the whole lexicon, so larger ones than usual pay.
 BLOCK_BYTES = 4 << 20
 
-# Longer words go by a digest. So an id takes under 80 bytes in the broadcast lexicon.
+# Longer words go by a digest, which bounds what a word takes in the broadcast lexicon.
 _LONGEST_WORD_BYTES = 32
 _DIGEST_BYTES = 16
+# The spelling, its offset, the count, and the first and the number of its shards.
+_BYTES_PER_HEAD_WORD = _LONGEST_WORD_BYTES + 8 + 8 + 4 + 4
+
+# The head never takes more. Words that do not fit belong to the tail, however frequent they are.
+MAX_HEAD_BYTES = 256 << 20
 
 # The last word of a common shard may overfill it, so no word there has more than this part of one.
 _MOST_OF_A_COMMON_SHARD = 0.25
@@ -58,16 +63,19 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 def least_head_count(words: DataFrame, head_size: int, shard_tokens: int) -> int:
     """The count from which words belong to the head, such that at most ``head_size`` do.
 
-    Besides, a word that needs shards of its own always does.
+    Besides, words that need shards of their own do, as far as ``MAX_HEAD_BYTES`` allows. Only the
+    distinct counts are collected, of which ``n`` tokens can have no more than ``sqrt(2 n)``.
     """
-    always = max(int(shard_tokens * _MOST_OF_A_COMMON_SHARD) + 1, LEAST_COUNT)
-    sizes = _words_per_count(_with_id(words, LEAST_COUNT))
-    taken = 0
-    for count, size in sizes.orderBy(F.desc("count")).limit(head_size + 1).collect():
-        taken += size
-        if taken > head_size:
-            return min(count + 1, always)
-    return LEAST_COUNT
+    sizes = _words_per_count(_with_id(words, LEAST_COUNT)).toArrow()
+    sizes = sizes.sort_by([("count", "descending")])
+    counts, taken = sizes["count"].to_numpy(), np.cumsum(sizes["words"].to_numpy())
+
+    def admitting(most_words: int) -> int:
+        return int(counts[taken > most_words].max(initial=LEAST_COUNT - 1)) + 1
+
+    with_own_shards = int(shard_tokens * _MOST_OF_A_COMMON_SHARD) + 1
+    wanted = min(admitting(head_size), with_own_shards)
+    return max(wanted, admitting(MAX_HEAD_BYTES // _BYTES_PER_HEAD_WORD))
 
 
 def without_id(words: DataFrame) -> DataFrame:
@@ -93,20 +101,7 @@ class Tokens:
 
     ids: np.ndarray
     offsets: np.ndarray
-    other_words: pa.Array  # what each RARE stands for
-
-    def excerpts(self) -> dict[str, pa.ListArray]:
-        """Each text's ``other_words``, and as its ``excerpt`` the ids within two places of them.
-
-        So the trigrams with such a word are the same in the excerpt as in the text.
-        """
-        is_other = self.ids == RARE
-        near = np.flatnonzero(np.convolve(is_other, np.ones(5, np.float32))[2:-2])
-        word_offsets = np.searchsorted(np.flatnonzero(is_other), self.offsets)
-        return {
-            "other_words": as_lists(word_offsets, self.other_words.cast(pa.binary())),
-            "excerpt": as_lists(np.searchsorted(near, self.offsets), self.ids.take(near)),
-        }
+    other_words: pa.ListArray  # for each text, what its RAREs stand for
 
 
 @dataclass(frozen=True)
@@ -185,10 +180,12 @@ class Lexicon:
         id_by_place = np.full(len(keys), RARE)
         id_by_place[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid()) + RARE + 1
         ids = id_by_place.take(encoded.indices.to_numpy())
+        others = np.flatnonzero(ids == RARE)
+        other_words = keys.take(encoded.indices.take(others)).cast(pa.binary())
         return Tokens(
             ids=np.insert(ids, words.offsets[1:], END),
             offsets=words.offsets + np.arange(len(texts) + 1),
-            other_words=keys.take(encoded.indices.filter(ids == RARE)),
+            other_words=as_lists(np.searchsorted(others, words.offsets), other_words),
         )
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:

@@ -1,9 +1,12 @@
 """Shuffling arrays of numbers as compressed parcels, addressed to a shard.
 
 As a row of its own, a trigram would take some 25 bytes in a shuffle. In a parcel it takes about 4.
+That holds only while parcels are large, so on the way to very many shards they travel in hops.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,6 +19,9 @@ from talkmart.llm.arrays import run_offsets
 
 SCHEMA = "shard bigint, parcel binary"
 
+# A block of numbers is cut into so many parcels at most.
+FAN_OUT = 512
+
 Work = Callable[[int, Iterator[bytes]], Iterator[dict | pa.RecordBatch]]
 
 
@@ -56,6 +62,31 @@ def addressed(shards: np.ndarray, parcel_of: Callable[[np.ndarray], bytes]) -> p
     return pa.record_batch({"shard": ordered[offsets[:-1]] >> 32, "parcel": packed})
 
 
+def spans(shards: int) -> list[int]:
+    """How many consecutive shards share an address in each hop. In the last, each has its own."""
+    hops = 1
+    while FAN_OUT**hops < shards:
+        hops += 1
+    fan_out = min(math.ceil(shards ** (1 / hops)), FAN_OUT)
+    return [fan_out**later for later in reversed(range(hops))]
+
+
+def routed(
+    send: Callable[[int], DataFrame], forward: Callable[..., Iterator], shards: int
+) -> DataFrame:
+    """Address parcels to any number of shards, without cutting a block into over ``FAN_OUT``.
+
+    ``send(span)`` gives parcels that are addressed to ``shard // span``. ``forward`` is work for
+    :func:`per_shard` that joins such parcels and addresses them anew, by a narrower ``span``. Any
+    task can do that, so Spark splits the addresses that get much.
+    """
+    first, *later = spans(shards)
+    rows = send(first)
+    for span in later:
+        rows = per_shard(rows.hint("rebalance", "shard"), partial(forward, span=span), SCHEMA)
+    return rows
+
+
 def per_shard(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     """Stream each shard's parcels in a partition through ``work``, which yields columns."""
 

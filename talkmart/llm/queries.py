@@ -147,8 +147,9 @@ def language_model_scores(
     """
     docs = read_spread(spark, data_dir, DOCUMENTS)
     held_out = _is_held_out(LANGUAGE_MODEL_FOLDS)
-    model = LanguageModel.train(docs.where(~held_out), model_dir or scratch_dir(spark, "ngrams"))
-    return model.score(docs).select(
+    folder = model_dir or scratch_dir(spark, "ngrams")
+    model, scores = LanguageModel.train_and_score(docs, ~held_out, folder)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -4,11 +4,21 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
-
-from talkmart.llm import elias_fano, ngram_arrays, ngram_trie, parcels, queries
+from pyspark.sql import functions as F
+
+from talkmart.llm import (
+    elias_fano,
+    language_model,
+    ngram_arrays,
+    ngram_trie,
+    parcels,
+    queries,
+    varints,
+)
 from talkmart.llm.language_model import LanguageModel
 from tests.comparison import assert_rows
 from tests.llm import corpus
@@ -95,6 +105,33 @@ def test_parcels_keep_any_numbers():
     assert [column.tolist() for column in parcels.unpack(packed)] == columns
 
 
+def test_lists_of_numbers_come_back_from_any_slice_of_their_codes():
+    values = np.array([0, 127, 128, 16383, 16384, 2**63 - 1, 5])
+    coded = varints.encode(values, np.array([0, 0, 2, 6, 7]))
+    assert [len(code) for code in coded.to_pylist()] == [0, 2, 2 + 2 + 3 + 9, 1]
+    assert [part.tolist() for part in varints.decode(coded)] == [values.tolist(), [0, 0, 2, 6, 7]]
+    assert [part.tolist() for part in varints.decode(coded[2:3])] == [values[2:6].tolist(), [0, 4]]
+    assert [part.tolist() for part in varints.decode(coded[:1])] == [[], [0, 0]]
+
+
+@pytest.mark.parametrize("shards", [1, 512, 513, 40_000, 512**2, 512**2 + 1, 512**3, 10**9])
+def test_no_hop_cuts_a_block_into_more_parcels_than_the_fan_out(shards):
+    spans = parcels.spans(shards)
+    assert spans[-1] == 1
+    assert all(math.ceil(wide / narrow) <= 512 for wide, narrow in pairwise([shards, *spans]))
+    assert all(wide % narrow == 0 for wide, narrow in pairwise(spans))
+
+
+def test_a_crowded_bucket_hands_on_partial_sums(monkeypatch):
+    monkeypatch.setattr(language_model, "_BATCH_NGRAMS", 2)
+    monkeypatch.setattr(language_model, "_HELD_SUMS", 3)
+    replies = [language_model._packed_by_row(np.arange(n, n + 2), np.full(2, n)) for n in range(5)]
+    parts = list(language_model._add_up_costs(0, iter(replies)))
+    rows, costs = (np.hstack([part[name] for part in parts]) for name in ("row", "cost"))
+    assert len(parts) == 3
+    assert np.bincount(rows, costs).tolist() == [0, 1, 3, 5, 7, 4]
+
+
 def test_the_smoothing_is_a_distribution_in_every_context():
     model = PlainModel(zipf_texts(0, 100), rounded=False)
     for context in [(START, START), ("w1", "w1"), (RARE, "w2"), ("unseen", "w1"), ("a", "b")]:
@@ -115,6 +152,39 @@ def test_many_shards_and_a_small_head_on_odd_rows(spark, as_if_large, tmp_path,
     assert len(list(tmp_path.glob("model/3-grams*"))) > len(list(tmp_path.glob("model/2-grams*")))
 
 
+def test_several_hops_and_a_full_head_change_no_score(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)
+    monkeypatch.setattr(language_model, "_shuffle_partitions", lambda _rows: 5)
+    monkeypatch.setattr("talkmart.llm.lexicon.MAX_HEAD_BYTES", 120)
+    rows = [*enumerate(zipf_texts(2, 150)), *corpus.ODD_ROWS[:10], (None, "w1 w2 w1")]
+    model, scores = LanguageModel.train_and_score(
+        corpus.documents(spark, rows).withColumns({"row": F.lit(1), "is_training": F.lit(2)}),
+        F.col("doc_id") % 3 != 0,
+        str(tmp_path / "model"),
+        shard_tokens=300,
+    )
+    plain = PlainModel([text for doc_id, text in rows if doc_id is not None and doc_id % 3])
+    assert_rows(scores.drop("perplexity"), [(doc_id, *plain.row(text)) for doc_id, text in rows])
+    lexicon = model.shards.lexicon.value
+    assert lexicon.spellings.to_pylist() == [b"w1", b"w2"]
+    assert len(parcels.spans(lexicon.shards)) > 2
+
+
+def test_training_and_scoring_together_read_each_text_twice(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = corpus.documents(spark, enumerate(zipf_texts(3, 30))).select("doc_id", "text")
+    docs = docs.mapInArrow(counting, docs.schema)
+    _model, scores = LanguageModel.train_and_score(docs, F.lit(True), str(tmp_path / "model"))
+    assert len(scores.collect()) == 30
+    assert reads.value == 2 * 30
+
+
 @pytest.mark.parametrize("head_size", [0, 1])
 def test_the_order_of_words_outside_the_head_matters(spark, tmp_path, head_size):
     training = ["the the the the once", *["red green blue"] * 2]
