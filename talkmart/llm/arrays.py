@@ -1,6 +1,6 @@
 """NumPy idioms for ragged data: one flat array of values, with offsets that mark the groups."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sized
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,19 @@ def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def buffered(parts: Iterable[Sized], elements: int) -> Iterator[list]:
+    """The parts in lists of about so many ``elements`` together. No list is without any."""
+    buffer, size = [], 0
+    for part in parts:
+        buffer.append(part)
+        size += len(part)
+        if size >= elements:
+            yield buffer
+            buffer, size = [], 0
+    if size:
+        yield buffer
+
+
 def prefix_scan(
     items: np.ndarray, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:

@@ -1,50 +1,142 @@
-"""The words in which phrases are looked for. No phrase runs over punctuation or a line end."""
+"""The words in which phrases are looked for. No phrase runs over punctuation or a line end.
+
+Mining takes many passes, and splitting texts and matching spellings is most of what a pass would
+cost. So that is done once: common words are stored as numbers, and only the others spelled out.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmart.llm.text_blocks import Words, blocks
+from talkmart.llm import varints
+from talkmart.llm.arrays import as_lists, as_structs, offsets_of, run_offsets
+from talkmart.llm.text_blocks import Words, map_blocks
 from talkmart.llm.workers import ship_package
+from talkmart.sources.scratch import materialize
 
 UNKNOWN_LANGUAGE = "und"
 
+# At most so many words, of at most so many bytes, are numbered and broadcast: 20 MB in all.
+# Neither limit changes a result.
+HEAD_SIZE = 500_000
+_LONGEST_HEAD_WORD = 32
+
+# The number of any word outside the head. The head has the empty word in that place.
+_OTHER = 0
+
+# A block of texts is matched against the whole head, so larger ones than usual pay.
+_TEXT_BLOCK_BYTES = 2 << 20
+_CODE_BLOCK_BYTES = 128 << 10
+
 _ENDS_CLAUSE = np.array([byte in b".,;:!?\n\v\f\r" for byte in range(256)])
 _IN_WORD = ~_ENDS_CLAUSE & np.array([byte not in b" \t" for byte in range(256)])
 
 
 def texts_by_language(docs: DataFrame) -> DataFrame:
-    """Just ``lang``, which is never null, and ``text``: what :meth:`Clauses.in_blocks` reads."""
+    """Just ``lang``, which is never null, and ``text``."""
     ship_package(docs.sparkSession)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     return docs.select(lang.alias("lang"), F.col("text").cast("string"))
 
 
+def words_of(texts: pa.LargeStringArray) -> Words:
+    """The words of a block of texts, with A-Z in lower case."""
+    return Words.of(pc.ascii_lower(texts), _IN_WORD)
+
+
+def encode(texts: pa.LargeStringArray, head: pa.LargeBinaryArray) -> pa.StructArray:
+    """Each text's ``codes``, and its ``others``: the words that are not in the head.
+
+    A word's code is twice its number, plus one if it shares a clause with the word before it.
+    """
+    words = words_of(texts)
+    continues = np.ones(len(words) + 1, bool)
+    clause_ends = np.flatnonzero(_ENDS_CLAUSE.take(words.data))
+    continues[0] = continues[np.searchsorted(words.starts, clause_ends)] = False
+
+    spelled = words.spellings().dictionary_encode()
+    places = pc.index_in(head, spelled.dictionary)
+    numbers = np.full(len(spelled.dictionary), _OTHER)
+    numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+    numbers = numbers.take(spelled.indices.to_numpy())
+    others = np.flatnonzero(numbers == _OTHER)
+    other_words = spelled.dictionary.take(spelled.indices.take(others)).cast(pa.binary())
+    return as_structs(
+        codes=varints.encode(numbers << 1 | continues[:-1], words.offsets),
+        others=as_lists(np.searchsorted(others, words.offsets), other_words),
+    )
+
+
+@dataclass(frozen=True)
+class CodedTexts:
+    """Stored ``rows`` of ``lang`` and what :func:`encode` gives, and the head that they use."""
+
+    rows: DataFrame
+    head: Broadcast[pa.LargeBinaryArray]
+
+    @classmethod
+    def of(cls, texts: DataFrame, words: DataFrame, head_size: int = HEAD_SIZE) -> Self:
+        """Code :func:`texts_by_language` by the most frequent of a stored ``word``, ``count``."""
+        head = texts.sparkSession.sparkContext.broadcast(_head_of(words, head_size))
+        coded = map_blocks(
+            F.col("text"),
+            lambda block: encode(block, head.value),
+            "struct<codes:binary, others:array<binary>>",
+            _TEXT_BLOCK_BYTES,
+        )
+        rows = texts.select("lang", coded.alias("coded")).select("lang", "coded.*")
+        return cls(materialize(rows), head)
+
+
 @dataclass(frozen=True)
 class Clauses:
-    """The words of a block of texts, with A-Z in lower case."""
+    """The words of a block of coded texts."""
 
-    words: Words
+    numbers: np.ndarray
+    others: pa.LargeBinaryArray
     languages: pa.LargeBinaryArray
     language_of: np.ndarray  # each word's place in languages
     continues: np.ndarray  # whether a word shares a clause with the one before; False past the last
 
     @classmethod
     def in_blocks(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Self]:
-        """A task's rows, a bounded block at a time."""
+        """A task's rows of :class:`CodedTexts`, a bounded block at a time."""
         for batch in batches:
-            for rows, texts in blocks(batch["text"]):
-                words = Words.of(pc.ascii_lower(texts), _IN_WORD)
-                clause_ends = np.flatnonzero(_ENDS_CLAUSE.take(words.data))
-                continues = np.ones(len(words) + 1, bool)
-                continues[0] = continues[np.searchsorted(words.starts, clause_ends)] = False
-                languages = batch["lang"][rows].dictionary_encode()
-                language_of = np.repeat(languages.indices.to_numpy(), np.diff(words.offsets))
-                distinct = languages.dictionary.cast(pa.large_binary())
-                yield cls(words, distinct, language_of, continues)
+            starts = offsets_of(pc.binary_length(batch["codes"]).to_numpy())[:-1]
+            for first, end in pairwise(run_offsets(starts // _CODE_BLOCK_BYTES).tolist()):
+                block = batch[first:end]
+                codes, offsets = varints.decode(block["codes"])
+                languages = block["lang"].dictionary_encode()
+                yield cls(
+                    numbers=codes >> 1,
+                    others=pa.concat_arrays([block["others"].flatten()]).cast(pa.large_binary()),
+                    languages=languages.dictionary.cast(pa.large_binary()),
+                    language_of=np.repeat(languages.indices.to_numpy(), np.diff(offsets)),
+                    continues=np.append((codes & 1).astype(bool), False),
+                )
+
+    def per_word(self, of_head: np.ndarray, of_others: np.ndarray) -> np.ndarray:
+        """A value for each word, given those for the words of the head and for ``others``."""
+        values = of_head.take(self.numbers)
+        values[self.numbers == _OTHER] = of_others
+        return values
+
+
+def _head_of(words: DataFrame, head_size: int) -> pa.LargeBinaryArray:
+    """Frequent words get small numbers. ``n`` words have at most ``sqrt(2 n)`` distinct counts."""
+    short = words.where(F.octet_length("word") <= _LONGEST_HEAD_WORD)
+    totals = short.groupBy("word").agg(F.sum("count").alias("total"))
+    sizes = totals.groupBy("total").count().toArrow().sort_by([("total", "descending")])
+    left_out = sizes["total"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) > head_size]
+    head = totals.where(F.col("total") > int(left_out.max(initial=0))).toArrow()
+    in_order = head.sort_by([("total", "descending"), ("word", "ascending")])["word"]
+    spellings = in_order.combine_chunks().cast(pa.large_binary())
+    return pa.concat_arrays([pa.array([b""], pa.large_binary()), spellings])

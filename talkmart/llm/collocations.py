@@ -6,15 +6,16 @@ words can be cut into a first part that occurs ``l`` times and a rest that occur
 score is ``1000 * a * n / (l * r)``, rounded down, at the cut where that is lowest.
 
 :mod:`talkmart.llm.phrase_candidates` names the phrases that may be frequent, and
-:mod:`talkmart.llm.phrase_tries` counts them. The texts are read once per length and once per trie,
-and never shuffled.
+:mod:`talkmart.llm.phrase_tries` counts them. The texts are split into words twice: to count those
+and to store them as numbers. The numbers are read once per length and once per trie, and never
+shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmart.llm import phrase_candidates
-from talkmart.llm.clauses import texts_by_language
+from talkmart.llm.clauses import HEAD_SIZE, CodedTexts, texts_by_language
 from talkmart.llm.phrase_tries import TRIE_BYTES, count_phrases
 from talkmart.operators.relational.sequences import with_sliced_running_sums
 from talkmart.operators.relational.skew import is_small, lookup_join
@@ -35,12 +36,14 @@ def find_collocations(
     longest: int = LONGEST,
     absorbed_percent: int = ABSORBED_PERCENT,
     trie_bytes: int = TRIE_BYTES,
+    head_size: int = HEAD_SIZE,
 ) -> DataFrame:
     """All phrases of two to ``longest`` words that occur at least ``min_count`` times, scored.
 
     The columns are ``lang``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``. Of cuts with
     equal scores the first counts. A phrase is left out if a longer frequent one that holds it
-    accounts for ``absorbed_percent`` of its occurrences.
+    accounts for ``absorbed_percent`` of its occurrences. ``trie_bytes`` and ``head_size`` bound
+    what is broadcast, and change no result.
 
     A null language is ``und``, and a null or empty text has no words. Texts of any length count
     whole, and repeated rows count each time. Ids and other columns are not read. An empty table
@@ -48,8 +51,9 @@ def find_collocations(
     """
     texts = texts_by_language(docs)
     words = materialize(phrase_candidates.count_words(texts, min_count))
-    candidates = phrase_candidates.candidates(texts, words, min_count, longest)
-    counted = count_phrases(texts, candidates, trie_bytes)
+    coded = CodedTexts.of(texts, words, head_size)
+    candidates = phrase_candidates.candidates(coded, words, min_count, longest)
+    counted = count_phrases(coded, candidates, trie_bytes)
     frequent = materialize(counted.where(F.col("count") >= min_count))
     totals = materialize(words.groupBy("lang").agg(F.sum("count").alias("n")))
     return score_phrases(frequent, totals, absorbed_percent)

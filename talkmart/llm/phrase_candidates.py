@@ -11,7 +11,7 @@ phrase is spelled out before it is a candidate. Exact counts are left to
 :mod:`talkmart.llm.phrase_tries`.
 """
 
-from collections.abc import Iterable, Iterator, Sized
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -22,8 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmart.llm.clauses import Clauses
-from talkmart.llm.text_blocks import range_hashes, utf8_bytes
+from talkmart.llm.arrays import buffered, owners
+from talkmart.llm.clauses import Clauses, CodedTexts, words_of
+from talkmart.llm.text_blocks import blocks, range_hashes, utf8_bytes
 from talkmart.sources.scratch import materialize
 
 # A key has 63 bits. These many belong to its last word, and the higher ones are the tag.
@@ -43,12 +44,15 @@ _MIX_1, _MIX_2 = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 def count_words(texts: DataFrame, min_count: int) -> DataFrame:
     """Per ``lang``, the ``count`` of each frequent ``word``, and under null that of all others."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def spelled(block: Clauses) -> pa.Table:
-            columns = [block.languages.take(block.language_of), block.words.spellings()]
-            return pa.table([c.cast(pa.binary()) for c in columns], ["lang", "word"])
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            for rows, block in blocks(batch["text"]):
+                words = words_of(block)
+                columns = [batch["lang"][rows].take(owners(words.offsets)), words.spellings()]
+                yield pa.table([c.cast(pa.binary()) for c in columns], ["lang", "word"])
 
-        for tables in _buffered(map(spelled, Clauses.in_blocks(batches))):
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tables in buffered(spelled(batches), _BUFFERED):
             grouped = pa.concat_tables(tables).group_by(["lang", "word"], use_threads=False)
             yield from grouped.aggregate([([], "count_all")]).to_batches()
         # The worker goes on to the later passes, which need other memory than Arrow's.
@@ -61,7 +65,7 @@ def count_words(texts: DataFrame, min_count: int) -> DataFrame:
     return by_word.agg(F.sum("count").alias("count"))
 
 
-def candidates(texts: DataFrame, words: DataFrame, min_count: int, longest: int) -> DataFrame:
+def candidates(texts: CodedTexts, words: DataFrame, min_count: int, longest: int) -> DataFrame:
     """``lang`` and ``phrase`` of all that may be frequent, from one word up to ``longest``.
 
     ``words`` is the stored result of :func:`count_words`. Each further length takes one pass.
@@ -83,7 +87,7 @@ def candidates(texts: DataFrame, words: DataFrame, min_count: int, longest: int)
     levels = [materialize(single_words.toDF("lang", "phrase", "tag"))]
 
     while len(levels) < longest and (count := levels[-1].count()):
-        shorter = texts.sparkSession.sparkContext.broadcast(_TagFilter.of(levels[-1], count))
+        shorter = words.sparkSession.sparkContext.broadcast(_TagFilter.of(levels[-1], count))
         keys = _frequent_keys(texts, len(levels) + 1, shorter, min_count).select(
             (F.col("key") - word_part).alias("tag"),
             word_part.alias("word_part"),
@@ -119,24 +123,27 @@ class _TagFilter:
 
 
 def _frequent_keys(
-    texts: DataFrame, length: int, shorter: Broadcast[_TagFilter], min_count: int
+    texts: CodedTexts, length: int, shorter: Broadcast[_TagFilter], min_count: int
 ) -> DataFrame:
+    head = texts.head
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_keys(block, length, shorter.value) for block in Clauses.in_blocks(batches))
-        for arrays in _buffered(found):
+        of_head = _word_parts(_string_hashes(head.value))
+        found = (_keys(one, of_head, length, shorter.value) for one in Clauses.in_blocks(batches))
+        for arrays in buffered(found, _BUFFERED):
             keys, counts = np.unique(np.concatenate(arrays), return_counts=True)
             yield pa.record_batch({"key": keys, "count": counts})
 
-    counts = texts.mapInArrow(tally, "key bigint, count bigint").groupBy("key").sum("count")
+    counts = texts.rows.mapInArrow(tally, "key bigint, count bigint").groupBy("key").sum("count")
     return counts.where(F.col("sum(count)") >= min_count)
 
 
-def _keys(block: Clauses, length: int, shorter: _TagFilter) -> np.ndarray:
+def _keys(block: Clauses, head_parts: np.ndarray, length: int, shorter: _TagFilter) -> np.ndarray:
     """The key of each occurring phrase of this length whose two shorter ones pass the filter."""
-    words, count = block.words, len(block.words)
+    count = len(block.numbers)
     if count < length:
         return np.empty(0, np.int64)
-    word_parts = _word_parts(range_hashes(words.data, words.starts, words.ends))
+    word_parts = block.per_word(head_parts, _word_parts(_string_hashes(block.others)))
     tags = _tags(_string_hashes(block.languages))[block.language_of]
     is_whole = np.ones(count - length + 1, bool)
     for place in range(length - 1):
@@ -165,16 +172,3 @@ def _tags(values: np.ndarray) -> np.ndarray:
 
 def _word_parts(hashes: np.ndarray) -> np.ndarray:
     return _mixed(hashes) >> (63 - _WORD_BITS)
-
-
-def _buffered(parts: Iterable[Sized]) -> Iterator[list]:
-    """The parts in lists of about ``_BUFFERED`` elements together."""
-    buffer, size = [], 0
-    for part in parts:
-        buffer.append(part)
-        size += len(part)
-        if size >= _BUFFERED:
-            yield buffer
-            buffer, size = [], 0
-    if size:
-        yield buffer

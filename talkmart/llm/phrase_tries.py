@@ -1,8 +1,9 @@
 """Counting given phrases in a corpus exactly, with broadcast double-array tries.
 
-Tasks build the tries, each from one shard of the phrases. For each trie, one pass over the texts
-starts a walk at every word, advances all walks together word by word, and counts the accepting
-states that they reach. Only the tasks' arrays of counts are shuffled, to be added up.
+Tasks build the tries, each from one alphabetical range of the phrases. For each trie, one pass over
+the coded texts starts a walk at every word that begins one of its phrases, advances all walks
+together word by word, and counts the accepting states that they reach. Few ranges share a first
+word, so more tries add little walking. Only the tasks' arrays of counts are shuffled.
 """
 
 import math
@@ -21,8 +22,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmart.llm.arrays import offsets_of
-from talkmart.llm.clauses import Clauses
+from talkmart.llm.arrays import buffered, offsets_of
+from talkmart.llm.clauses import Clauses, CodedTexts
 from talkmart.llm.double_array import DoubleArray
 from talkmart.sources.scratch import materialize
 
@@ -38,28 +39,30 @@ _COUNTS_PER_ROW = 1 << 16
 _BUILT = "trie string, number bigint, lang string, phrase string, content binary"
 
 
-def count_phrases(texts: DataFrame, phrases: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+def count_phrases(texts: CodedTexts, phrases: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """The ``lang``, ``phrase`` and ``count`` of those phrases that occur. Overlaps count.
 
     ``phrases`` is a stored table of distinct ``lang`` and ``phrase``: lower-case words joined by
     one space.
     """
 
-    def build(shard: pa.Table) -> pa.Table:
-        tables = []
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        shard = pa.Table.from_batches(received)
         for n, (trie, numbered) in enumerate(_fitting_tries(shard, trie_bytes)):
             packed = pa.table({"content": [zstandard.compress(pickle.dumps(trie))]})
             rows = pa.concat_tables([numbered, packed], promote_options="default")
             name = pa.repeat(f"{shard['shard'][0]}.{n}", len(rows))
-            tables.append(rows.add_column(0, "trie", name))
-        return pa.concat_tables(tables)
+            yield from rows.add_column(0, "trie", name).to_batches()
 
     [size] = phrases.agg(F.sum(F.octet_length("phrase") + _BYTES_PER_PHRASE)).first()
     if size is None:
         return phrases.select("lang", "phrase", F.lit(0).cast("bigint").alias("count"))
-    shard = F.pmod(F.xxhash64("lang", "phrase"), math.ceil(size / trie_bytes)).alias("shard")
-    sharded = phrases.select("lang", "phrase", shard).groupBy("shard")
-    built = materialize(sharded.applyInArrow(build, _BUILT))
+    in_ranges = phrases.repartitionByRange(math.ceil(size / trie_bytes), "lang", "phrase")
+    in_order = in_ranges.sortWithinPartitions("lang", "phrase")
+    sharded = in_order.select("lang", "phrase", F.spark_partition_id().alias("shard"))
+    built = materialize(sharded.mapInArrow(build, _BUILT))
 
     tries = built.where(F.col("content").isNotNull())
     counts = []
@@ -79,6 +82,7 @@ class PhraseTrie:
 
     languages: pa.Array
     vocabulary: pa.Array
+    is_first_word: np.ndarray  # by id, with one more for any unknown word
     symbol_bits: int
     paths: DoubleArray
     is_accepting: np.ndarray
@@ -97,33 +101,52 @@ class PhraseTrie:
         paths, ends = DoubleArray.build(symbols, 2 * offsets_of(lengths + 1))
         is_accepting = np.zeros(len(paths.base), bool)
         is_accepting[ends] = True
-        trie = cls(languages, vocabulary, bits, paths, is_accepting)
+        is_first_word = np.zeros(len(vocabulary) + 1, bool)
+        is_first_word[word_ids[offsets_of(lengths)[:-1]]] = True
+        trie = cls(languages, vocabulary, is_first_word, bits, paths, is_accepting)
         return trie, np.cumsum(is_accepting)[ends] - 1
 
     @property
     def nbytes(self) -> int:
         """The memory that it takes."""
         tables = (self.languages, self.vocabulary, self.paths.base, self.paths.check)
-        return sum(table.nbytes for table in tables) + self.is_accepting.nbytes
+        return sum(table.nbytes for table in (*tables, self.is_first_word, self.is_accepting))
+
+    def count(self, blocks: Iterable[Clauses], head: pa.Array) -> np.ndarray:
+        """How often each accepting state is reached, in texts that were coded with this head."""
+        head_ids = _ids_in(self.vocabulary, head)
+        other_ids = np.flatnonzero(pc.invert(pc.is_in(self.vocabulary, head)))
+        other_words = self.vocabulary.take(other_ids)
+        other_ids = np.append(other_ids, len(self.vocabulary))
+
+        def accepted(block: Clauses) -> np.ndarray:
+            of_others = other_ids.take(_ids_in(other_words, block.others))
+            return self._walk(block, block.per_word(head_ids, of_others))
 
-    def count(self, blocks: Iterable[Clauses]) -> np.ndarray:
-        """How often each accepting state is reached."""
         numbers = np.cumsum(self.is_accepting, dtype=np.int32) - 1
         totals = np.zeros(numbers[-1] + 1, np.int64)
-        for block in blocks:
-            ids = _ids_in(self.vocabulary, block.words.spellings())
-            language_ids = _ids_in(self.languages, block.languages)[block.language_of]
-            places, states = self._advance(np.zeros(len(ids), np.int32), language_ids)
-            accepted = [np.empty(0, np.int32)]
-            while len(places):
-                going, states = self._advance(states, ids[places])
-                accepted.append(numbers[states[self.is_accepting[states]]])
-                places = places[going] + 1
-                in_clause = block.continues[places]
-                places, states = places[in_clause], states[in_clause]
-            totals += np.bincount(np.concatenate(accepted), minlength=len(totals))
+        for states in buffered(map(accepted, blocks), len(totals)):
+            totals += np.bincount(numbers.take(np.concatenate(states)), minlength=len(totals))
         return totals
 
+    def _walk(self, block: Clauses, ids: np.ndarray) -> np.ndarray:
+        """The accepting states on the way of all walks through a block."""
+        language_ids = _ids_in(self.languages, block.languages)
+        roots = np.zeros(len(language_ids), np.int32)
+        known, reached = self._advance(roots, language_ids)
+        roots[known] = reached
+
+        places = np.flatnonzero(self.is_first_word.take(ids))
+        states = roots.take(block.language_of.take(places))
+        accepted, goes_on = [np.empty(0, np.int32)], states > 0
+        while goes_on.any():
+            places, states = places.compress(goes_on), states.compress(goes_on)
+            going, states = self._advance(states, ids.take(places))
+            accepted.append(states.compress(self.is_accepting.take(states)))
+            places = places.take(going) + 1
+            goes_on = block.continues.take(places)
+        return np.concatenate(accepted)
+
     def _advance(self, states: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         halfway, states = self.paths.advance(states, ids >> self.symbol_bits)
         going, states = self.paths.advance(states, ids[halfway] & ((1 << self.symbol_bits) - 1))
@@ -142,12 +165,12 @@ def _fitting_tries(phrases: pa.Table, trie_bytes: int) -> Iterator[tuple[PhraseT
         yield from _fitting_tries(phrases[len(phrases) // 2 :], trie_bytes)
 
 
-def _count_with(texts: DataFrame, packed_trie: bytes) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(packed_trie)
+def _count_with(texts: CodedTexts, packed_trie: bytes) -> DataFrame:
+    shared, head = texts.rows.sparkSession.sparkContext.broadcast(packed_trie), texts.head
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = pickle.loads(zstandard.decompress(shared.value))
-        totals = trie.count(Clauses.in_blocks(batches))
+        totals = trie.count(Clauses.in_blocks(batches), head.value)
         for first in range(0, len(totals), _COUNTS_PER_ROW):
             if (stretch := totals[first : first + _COUNTS_PER_ROW]).any():
                 yield pa.record_batch({"first": [first], "counts": [zstandard.compress(stretch)]})
@@ -160,7 +183,7 @@ def _count_with(texts: DataFrame, packed_trie: bytes) -> DataFrame:
             reached = np.flatnonzero(totals)
             yield pa.record_batch({"number": first + reached, "count": totals[reached]})
 
-    stretches = texts.mapInArrow(count, "first bigint, counts binary")
+    stretches = texts.rows.mapInArrow(count, "first bigint, counts binary")
     together = stretches.repartition("first").sortWithinPartitions("first")
     counts = materialize(together.mapInArrow(add_up, "number bigint, count bigint"))
     shared.destroy()

@@ -11,7 +11,7 @@ import pytest
 
 from talkmart.llm import collocations, phrase_candidates, phrase_tries, queries
 from talkmart.llm.arrays import offsets_of
-from talkmart.llm.clauses import Clauses, texts_by_language
+from talkmart.llm.clauses import Clauses, CodedTexts, encode, texts_by_language
 from talkmart.llm.double_array import DoubleArray
 from tests.comparison import assert_rows
 from tests.llm import corpus
@@ -74,6 +74,28 @@ def test_odd_rows_equal_brute_force(spark, as_if_large, percent, top, trie_bytes
     assert_rows(collocations.best_per_language(found, top), by_brute_force(rows, 5, top, percent))
 
 
+@pytest.mark.parametrize("head_size", [0, 4])
+def test_words_outside_the_head_count_like_the_others(spark, head_size):
+    rows = list(made_up_rows())[:130]
+    docs = documents(spark, rows)
+    found = collocations.find_collocations(docs, 5, trie_bytes=8_000, head_size=head_size)
+    assert_rows(collocations.best_per_language(found), by_brute_force(rows, 5, 2000))
+
+
+def test_the_texts_are_read_twice_whatever_the_number_of_tries(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = corpus.frame(spark, "lang string, text string", [("en", "a b c. b c")] * 3)
+    found = collocations.find_collocations(docs.mapInArrow(counting, docs.schema), 3, 3, 100, 200)
+    assert_rows(found.select("phrase", "a"), [("a b c", 3), ("b c", 6)])
+    assert reads.value == 2 * 3
+
+
 def test_the_query_on_the_sample_corpus(spark, sample_dir):
     rows = corpus.stored_rows(sample_dir, "documents", "lang", "text")
     expected = list(by_brute_force(rows, 100, 2000))
@@ -104,7 +126,8 @@ def test_candidates_from_colliding_hashes_are_told_apart_by_the_trie(spark):
     one, other = (f"w{n}" for n, part in enumerate(parts) if part == shared)
     docs = documents(spark, [("en", f"a {one}. a {one}. a {other}. {other}")])
     texts = texts_by_language(docs)
-    candidates = phrase_candidates.candidates(texts, phrase_candidates.count_words(texts, 2), 2, 2)
+    words = phrase_candidates.count_words(texts, 2)
+    candidates = phrase_candidates.candidates(CodedTexts.of(texts, words), words, 2, 2)
     assert candidates.where("phrase LIKE 'a %'").count() == 2
     found = collocations.find_collocations(docs, min_count=2, longest=2)
     assert_rows(found.select("phrase", "a"), [(f"a {one}", 2)])
@@ -115,11 +138,14 @@ def test_tries_that_are_too_large_are_halved_and_count_the_same():
     counts = phrase_counts(rows)
     expected = {(lang, " ".join(words)): n for lang in counts for words, n in counts[lang].items()}
     phrases = pa.table(list(zip(*expected, strict=True)), ["lang", "phrase"])
-    texts = pa.table(list(zip(*rows, strict=True)), ["lang", "text"]).to_batches(50)
+    langs, spelled = zip(*rows, strict=True)
+    head = pa.array(["", "la", "new", "unused"], pa.large_binary())
+    coded = encode(pa.array(spelled, pa.large_string()), head)
+    texts = pa.table([langs, *coded.flatten()], ["lang", "codes", "others"]).to_batches(50)
     found = {}
     for trie, numbered in phrase_tries._fitting_tries(phrases, 20_000):
         assert trie.nbytes <= 20_000 and len(numbered) < len(phrases)
-        totals = trie.count(Clauses.in_blocks(iter(texts)))
+        totals = trie.count(Clauses.in_blocks(iter(texts)), head)
         found |= {(r["lang"], r["phrase"]): totals[r["number"]] for r in numbered.to_pylist()}
     assert found == expected
 
