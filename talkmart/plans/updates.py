@@ -28,9 +28,6 @@ UPDATE_REPORT = Table(
     "update_report", ("step string", "videos_changed bigint", "rows_written bigint")
 )
 
-# Changes are carried from step to step, so beyond this share of the videos a whole copy is cheaper.
-_MAX_CHANGED_SHARE = 0.2
-
 # Up to so many videos are named in a filter, by which the scan skips the other buckets.
 _FEW_VIDEOS = 1000
 
@@ -108,14 +105,8 @@ def _only(rows: DataFrame, video_ids: Sequence[str] | None) -> DataFrame:
 
 def _store(warehouse: Warehouse, folder: str, step: str, changed: DataFrame) -> None:
     """Write a stored table of changed videos into a step's folder, with the step's report."""
-    spark, videos_changed, rows_written = warehouse.spark, changed.count(), 0
-    if videos_changed:
-        stored = warehouse.video_table(changed)
-        *carried, whole = (layer.count() for layer in stored.layers())
-        if stored.is_in_buckets and videos_changed + sum(carried) <= _MAX_CHANGED_SHARE * whole:
-            stored.write_changes(folder, changed)
-        else:
-            stored.write_whole(folder, stored.upserted(changed))
+    spark, rows_written = warehouse.spark, 0
+    if videos_changed := warehouse.video_table(changed).store(folder, changed):
         rows_written = spark.read.parquet(table_path(folder, VIDEOS.name)).count()
     report = literal_table(spark, UPDATE_REPORT, [(step, videos_changed, rows_written)])
     write_table(report, folder, UPDATE_REPORT)

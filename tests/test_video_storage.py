@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -143,6 +144,37 @@ def test_steps_write_only_what_they_change(spark, tmp_path):
     assert whole_copy == set(tmp_path.glob("warehouse/*_import/**/*.parquet"))
 
 
+@pytest.mark.parametrize("keep_ratings", [False, True])
+def test_a_refresh_can_write_only_the_videos_that_end_up_different(spark, tmp_path, keep_ratings):
+    def fetched(name: object, rating: str, title: str = "A title") -> tuple:
+        published = datetime(2021, 3, 4, 5, 6, 7)
+        return vid(name), title, published, "one, two", "PT5M", rating, "hope and joy"
+
+    unchanged = [*CATALOGUE, fetched("same", "Positive")]
+    changing = [fetched("edited", "Positive"), video("waiting", transcript="hope and joy")]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    stored = [*unchanged, *changing, fetched("misrated", "Negative")]
+    warehouse.commit("import", {VIDEOS: frame(spark, VIDEOS, stored)})
+
+    titles = dict.fromkeys(["same", "misrated", "new"], "A title") | {"edited": "Edited"}
+    data_dir = landed_with(tmp_path / "landed", titles, text="hope and joy")
+    options = {"keep_ratings": keep_ratings, "only_changes": True}
+    loading.warehouse_refresh(spark, data_dir, warehouse.root, **options)
+
+    written = [
+        fetched("edited", "Positive", "Edited"),
+        fetched("new", "Positive"),
+        video("waiting", transcript="hope and joy", sentiment_rating="Positive"),
+    ]
+    if keep_ratings:
+        unchanged.append(fetched("misrated", "Negative"))
+    else:
+        written.append(fetched("misrated", "Positive"))
+    [changes] = tmp_path.glob(f"warehouse/*_load-*/{VIDEOS.name}.parquet")
+    assert_rows(spark.read.parquet(str(changes)), written)
+    assert_rows(warehouse.read(VIDEOS), [*unchanged, *written])
+
+
 def test_many_changes_become_a_new_whole_copy(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     data_dir = landed_with(tmp_path / "landed", dict.fromkeys(range(90, 115), "Edited"))
