@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from talkmart.llm.arrays import buffered, offsets_of
 from talkmart.llm.clauses import Clauses, CodedTexts
 from talkmart.llm.double_array import DoubleArray
+from talkmart.operators.relational.ranking import with_rank
 from talkmart.sources.scratch import materialize
 
 # The most memory that one trie takes, unless it has a single phrase. That is a million or two.
@@ -46,23 +47,23 @@ def count_phrases(texts: CodedTexts, phrases: DataFrame, trie_bytes: int = TRIE_
     one space.
     """
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        shard = pa.Table.from_batches(received)
-        for n, (trie, numbered) in enumerate(_fitting_tries(shard, trie_bytes)):
+    def build(shard: pa.Table) -> pa.Table:
+        tables = []
+        for n, (trie, numbered) in enumerate(_fitting_tries(shard.sort_by("place"), trie_bytes)):
             packed = pa.table({"content": [zstandard.compress(pickle.dumps(trie))]})
             rows = pa.concat_tables([numbered, packed], promote_options="default")
             name = pa.repeat(f"{shard['shard'][0]}.{n}", len(rows))
-            yield from rows.add_column(0, "trie", name).to_batches()
+            tables.append(rows.add_column(0, "trie", name))
+        return pa.concat_tables(tables)
 
-    [size] = phrases.agg(F.sum(F.octet_length("phrase") + _BYTES_PER_PHRASE)).first()
+    in_trie = F.octet_length("phrase") + _BYTES_PER_PHRASE
+    count, size = phrases.agg(F.count("*"), F.sum(in_trie)).first()
     if size is None:
         return phrases.select("lang", "phrase", F.lit(0).cast("bigint").alias("count"))
-    in_ranges = phrases.repartitionByRange(math.ceil(size / trie_bytes), "lang", "phrase")
-    in_order = in_ranges.sortWithinPartitions("lang", "phrase")
-    sharded = in_order.select("lang", "phrase", F.spark_partition_id().alias("shard"))
-    built = materialize(sharded.mapInArrow(build, _BUILT))
+    per_shard = math.ceil(count / math.ceil(size / trie_bytes))
+    in_order = with_rank(phrases.select("lang", "phrase"), ["lang", "phrase"], "place", 0)
+    sharded = in_order.withColumn("shard", F.expr(f"place DIV {per_shard}")).groupBy("shard")
+    built = materialize(sharded.applyInArrow(build, _BUILT))
 
     tries = built.where(F.col("content").isNotNull())
     counts = []
