@@ -33,7 +33,7 @@ from talkmart.operators.classification.vocabulary import (
 from talkmart.schemas import Table
 from talkmart.sources.scratch import materialize
 from talkmart.sources.tables import literal_table, read_table, write_tables
-from talkmart.sources.versions import latest_version, new_version
+from talkmart.sources.versions import MODEL, latest_version, new_version
 
 LABELS = (0, 1)
 
@@ -97,7 +97,7 @@ class NaiveBayes:
         """Save the model as a new version; earlier ones stay."""
         priors = list(zip(LABELS, self.class_sizes, self.log_priors, strict=True))
         tables = {PRIORS: literal_table(spark, PRIORS, priors), WEIGHTS: self.weights}
-        with new_version(spark, root, "model") as folder:
+        with new_version(spark, root, MODEL) as folder:
             write_tables(spark, folder, tables)
 
     @property

@@ -21,7 +21,7 @@ from talkmart.operators.clustering.seeding import starting_centres
 from talkmart.operators.warehouse.snapshots import join_per_video
 from talkmart.schemas import Table
 from talkmart.sources.tables import literal_table, read_table, write_tables
-from talkmart.sources.versions import latest_version, new_version
+from talkmart.sources.versions import MODEL, latest_version, new_version
 
 CENTRES = Table("centres", ("label string", "centre array<double>"))
 
@@ -49,7 +49,7 @@ class PopularityModel:
             SCALER: self.scaler.as_table(spark),
             CENTRES: literal_table(spark, CENTRES, centres),
         }
-        with new_version(spark, root, "model") as folder:
+        with new_version(spark, root, MODEL) as folder:
             write_tables(spark, folder, tables)
 
     def label(self, rows: DataFrame) -> DataFrame:

@@ -117,10 +117,11 @@ def mark_for_purge(
 
 
 def superseded_storage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List a warehouse's folders of expired facts, superseded rows and stopped attempts.
+    """List the folders of expired facts, superseded rows, merged batches and stopped attempts.
 
-    No job reads them, so they can be removed once running jobs have finished. That is left to you:
-    talkmart never deletes what an earlier run wrote.
+    ``data_dir`` is as for ``storage_inventory``. No job reads these folders, so they can be removed
+    once running jobs have finished. That is left to you: talkmart never deletes what an earlier run
+    wrote.
     """
     return storage_inventory(spark, data_dir).where(F.col("state").isin(*inventory.UNNEEDED))
 
@@ -129,7 +130,8 @@ def storage_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every file of a warehouse: files, bytes and rows by folder, with their state.
 
     A folder is current, superseded, abandoned by a stopped job, unfinished (stopped or still being
-    written), a record of a step such as its rejects, or foreign.
+    written), a record of a step such as its rejects, or foreign. ``data_dir`` may also be the
+    folder of the streams' tables, of the models or of the dashboard.
     """
     return inventory.take_inventory(spark, data_dir)
 

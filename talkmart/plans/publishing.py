@@ -16,7 +16,7 @@ from talkmart.schemas import CATEGORIES, FACTS, VIDEOS
 from talkmart.session import run_concurrently
 from talkmart.sources.scratch import materialize, scratch_dir, scratch_scope
 from talkmart.sources.tables import read_stop_words, read_tables, table_path, write_table
-from talkmart.sources.versions import latest_version, new_version
+from talkmart.sources.versions import DASHBOARD, latest_version, new_version
 from talkmart.sources.video_table import VideoTable
 
 
@@ -60,7 +60,7 @@ def dashboard_refresh(
     dashboard_dir = dashboard_dir or scratch_dir(spark, "dashboard")
     with scratch_scope(spark):
         warehouse_refresh(spark, data_dir, warehouse_dir, model_dir, as_of)
-        with new_version(spark, dashboard_dir, "dashboard") as folder:
+        with new_version(spark, dashboard_dir, DASHBOARD) as folder:
             _write_panels(spark, warehouse_dir, read_stop_words(spark, data_dir), as_of, folder)
     published = read_dashboard(spark, dashboard_dir)
     return reduce(DataFrame.union, (_items(panel, published[panel.name]) for panel in PANELS))

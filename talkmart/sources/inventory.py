@@ -1,29 +1,35 @@
-"""What a warehouse's storage holds, and which of it is still needed: a mark over a full listing.
+"""What the jobs' storage holds, and which of it is still needed: a mark over a full listing.
 
 Tasks list every file, hidden and half-written ones included. The marks are the completed steps and
 the parts that the current tables are read from. Each file belongs to one *part*, a folder that can
-be kept or removed as a whole, and each part has one of the states below.
+be kept or removed as a whole, and each part has one of the states below. In a warehouse, a part is
+a table or a partition. Of a stream's table, a model or the dashboard, it is a whole version.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from posixpath import basename
+from typing import Self
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmart.schemas import STAR_SCHEMA, Table
-from talkmart.sources import files
+from talkmart.session import run_concurrently
+from talkmart.sources import files, versions
 from talkmart.sources.scratch import materialize
 from talkmart.sources.tables import current_parts, literal_table
-from talkmart.sources.versions import MARKERS, NAME_PATTERN, committed_versions
+from talkmart.sources.versions import MARKERS, NAME_PATTERN, STREAM_PROGRESS, Version
 
 CURRENT = "current"  # a current table is read from it
 SUPERSEDED = "superseded"  # a completed step wrote it, and no table is read from it any more
 ABANDONED = "abandoned"  # a step or a task that was stopped left it behind
 UNFINISHED = "unfinished"  # the same, unless a job is writing it right now
-RECORD = "record"  # markers, rejects and reports of completed steps
+RECORD = "record"  # markers, a stream's progress, and the rejects and reports of completed steps
 FOREIGN = "foreign"  # no step made it
 
 UNNEEDED = (SUPERSEDED, ABANDONED, UNFINISHED)
@@ -32,11 +38,12 @@ _ENTRIES = Table("entries", ("entry string",))
 _PARTS = Table("parts", ("part string",))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, skipped: Collection[str] = ()) -> DataFrame:
     """Each file at any depth: its ``path`` from the folder, ``bytes`` and, for Parquet, ``rows``.
 
     Spark's own file sources skip names that start with an underscore or a dot, which is just where
-    a stopped write leaves its data. So the tasks list through Arrow.
+    a stopped write leaves its data. So the tasks list through Arrow. The ``skipped`` entries of the
+    folder are left out.
     """
     uri = files.uri_of(spark, folder)
 
@@ -67,7 +74,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         return pa.array(map(from_footer, paths.to_pylist()), pa.int64())
 
     tasks = spark.sparkContext.defaultParallelism
-    entries = literal_table(spark, _ENTRIES, [(name,) for name in files.child_names(spark, folder)])
+    names = [(name,) for name in files.child_names(spark, folder) if name not in skipped]
+    entries = literal_table(spark, _ENTRIES, names)
     listed = entries.repartition(tasks, "entry").mapInArrow(walk, "path string, bytes bigint")
     return listed.repartition(tasks, "path").withColumn("rows", rows_in("path"))
 
@@ -75,48 +83,97 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def take_inventory(spark: SparkSession, root: str) -> DataFrame:
     """One row per part: ``path``, ``table_name``, ``state``, ``files``, ``bytes`` and ``rows``.
 
+    If ``root`` has no versions of its own, like the folder of the streams or that of the models,
+    each folder in it that has some is judged by itself.
+
     The storage is listed before the marks are read. So a step that completes meanwhile is seen as
     complete, and one that starts meanwhile is not seen at all.
     """
     root = root.rstrip("/")
-    listed = materialize(list_files(spark, root))
-    steps = committed_versions(spark, root)
-    in_use = [path for table in STAR_SCHEMA for path in current_parts(spark, root, table)]
-
-    def marks(table: Table, paths: list[str], name: str) -> DataFrame:
+    names = files.child_names(spark, root)
+    candidates = [] if MARKERS in names else names
+    nested = [name for name in candidates if files.exists(spark, f"{root}/{name}/{MARKERS}")]
+    inventories = run_concurrently(
+        spark,
+        partial(_inventory_of, spark, root, nested),
+        *(partial(_inventory_of, spark, f"{root}/{name}") for name in nested),
+    )
+    return reduce(DataFrame.union, inventories)
+
+
+@dataclass(frozen=True)
+class _Marks:
+    """A folder's completed steps and the parts in use. No job writes a number up to ``settled``."""
+
+    steps: Sequence[Version]
+    in_use: Sequence[str]
+    settled: int
+    is_by_version: bool
+
+    @classmethod
+    def read(cls, spark: SparkSession, root: str) -> Self:
+        steps = versions.committed_versions(spark, root)
+        parts = [path for table in STAR_SCHEMA for path in current_parts(spark, root, table)]
+        newest, labels = max((s.number for s in steps), default=0), {s.label for s in steps}
+        if {x for x in labels if not x.startswith(versions.MERGED_FROM)} == {versions.CHANGES}:
+            # After a stop, the newest batch is read again and its merge may still be to come.
+            needed = {*versions.without_merged(steps), *(s for s in steps if s.number == newest)}
+            settled = newest - 1
+        elif labels in ({versions.MODEL}, {versions.DASHBOARD}):
+            needed, settled = {steps[-1]}, newest
+        else:
+            return cls(steps, parts, newest, is_by_version=False)
+        # The steps of a warehouse may have any name, so its tables count under these labels too.
+        holders = (part.removeprefix(f"{root}/").partition("/")[0] for part in parts)
+        in_use = {f"{root}/{name}" for name in holders} | {step.path for step in needed}
+        return cls(steps, sorted(in_use), settled, is_by_version=True)
+
+
+def _inventory_of(spark: SparkSession, root: str, skipped: Collection[str] = ()) -> DataFrame:
+    listed = materialize(list_files(spark, root, skipped))
+    marks = _Marks.read(spark, root)
+
+    def flagged(table: Table, paths: Sequence[str], name: str) -> DataFrame:
         marked = literal_table(spark, table, [(path.removeprefix(f"{root}/"),) for path in paths])
         return marked.withColumn(name, F.lit(True))
 
     step_number = F.regexp_extract("entry", NAME_PATTERN, 1).try_cast("bigint")
-    is_overtaken = step_number <= max((step.number for step in steps), default=0)
     is_incomplete = F.col("is_complete").isNull()
     state = (
-        F.when(F.col("entry") == MARKERS, RECORD)
+        F.when(F.col("entry").isin(MARKERS, STREAM_PROGRESS), RECORD)
         .when(F.col("is_in_use"), CURRENT)
         .when(step_number.isNull(), FOREIGN)
-        .when(is_incomplete, F.when(is_overtaken, ABANDONED).otherwise(UNFINISHED))
+        .when(is_incomplete, F.when(step_number <= marks.settled, ABANDONED).otherwise(UNFINISHED))
         .when(F.col("part").endswith("/_temporary"), ABANDONED)
         .when(F.col("part").isNotNull(), SUPERSEDED)
         .otherwise(RECORD)
     )
     is_whole_entry = F.col("part").isNull() | (is_incomplete & F.col("is_in_use").isNull())
     path = F.when(is_whole_entry, F.col("entry")).otherwise(F.col("part"))
-    table_name = F.when(~is_whole_entry, F.regexp_extract("part", r"(\w+)\.parquet", 1))
+    if marks.is_by_version:
+        part, table_name = _entry(), F.lit(basename(root))
+    else:
+        part, table_name = _warehouse_part(), F.regexp_extract("part", r"(\w+)\.parquet", 1)
     return (
-        _per_part(listed)
-        .join(marks(_ENTRIES, [step.path for step in steps], "is_complete"), "entry", "left")
-        .join(marks(_PARTS, in_use, "is_in_use"), "part", "left")
+        listed.groupBy(_entry().alias("entry"), part.alias("part"))
+        .agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in ("bytes", "rows")))
+        .join(flagged(_ENTRIES, [s.path for s in marks.steps], "is_complete"), "entry", "left")
+        .join(flagged(_PARTS, marks.in_use, "is_in_use"), "part", "left")
         .groupBy(
             F.concat(F.lit(f"{root}/"), path).alias("path"),
-            table_name.alias("table_name"),
+            F.when(~is_whole_entry, table_name).alias("table_name"),
             state.alias("state"),
         )
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("files", "bytes", "rows")))
     )
 
 
-def _per_part(listed: DataFrame) -> DataFrame:
-    """Totals by ``entry`` of the root and ``part``, which is null outside the tables' data."""
+def _entry() -> Column:
+    return F.substring_index("path", "/", 1)
+
+
+def _warehouse_part() -> Column:
+    """The table or partition that a ``path`` lies in; null outside the tables' data."""
     whole = "|".join(table.name for table in STAR_SCHEMA if not table.partition_by)
     partitioned = "|".join(table.name for table in STAR_SCHEMA if table.partition_by)
     folders = (
@@ -124,7 +181,4 @@ def _per_part(listed: DataFrame) -> DataFrame:
         rf"(?:{whole})\.parquet",
         rf"(?:{partitioned})\.parquet/\w+=[^/]+",
     )
-    part = F.regexp_substr("path", F.lit(rf"^(?:[^/]+/)?(?:{'|'.join(folders)})(?=/|$)"))
-    return listed.groupBy(F.substring_index("path", "/", 1).alias("entry"), part.alias("part")).agg(
-        F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")
-    )
+    return F.regexp_substr("path", F.lit(rf"^(?:[^/]+/)?(?:{'|'.join(folders)})(?=/|$)"))

@@ -5,7 +5,7 @@ each change goes to a new folder, which counts only once its marker file exists.
 stopped job leaves behind has no marker and is never read. One writer at a time is assumed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -15,6 +15,14 @@ from pyspark.sql import SparkSession
 from talkmart.sources import files
 
 MARKERS = "_committed"
+STREAM_PROGRESS = "_checkpoint"
+
+# A version with one of these labels replaces all before it.
+MODEL, DASHBOARD = "model", "dashboard"
+
+# A stream's versions add up instead. A merged one stands in for all those from the number in its
+# label up to its own, and sorts after them.
+CHANGES, MERGED_FROM = "changes", "merged-from-"
 
 # How a version's folder starts: its number, then what tells attempts at that number apart.
 NAME_PATTERN = r"^(\d{8,})_[0-9a-f]{12}_"
@@ -46,6 +54,17 @@ def latest_version(spark: SparkSession, root: str) -> Version:
     return versions[-1]
 
 
+def without_merged(versions: Sequence[Version]) -> list[Version]:
+    """Those of a stream's versions, oldest first, for which no merged one stands in."""
+    current = []
+    for version in versions:
+        if version.label.startswith(MERGED_FROM):
+            first = int(version.label.removeprefix(MERGED_FROM))
+            current = [earlier for earlier in current if earlier.number < first]
+        current.append(version)
+    return current
+
+
 @contextmanager
 def new_version(
     spark: SparkSession, root: str, label: str, number: int | None = None

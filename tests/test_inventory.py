@@ -1,17 +1,23 @@
-"""Finding what an existing warehouse's storage holds and no longer needs."""
+"""Finding what the storage of a warehouse, a stream or a model holds and no longer needs."""
 
 import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from talkmart.plans import lifecycle, loading, updates
+from talkmart.operators.clustering.model import STARTER_MODEL
+from talkmart.plans import lifecycle, loading, models, updates
 from talkmart.schemas import DEPLOYS, FACTS, STAR_SCHEMA, VIDEOS
-from talkmart.sources import inventory
+from talkmart.sources import files, inventory
 from talkmart.sources.warehouse import Warehouse
+from talkmart.streaming import captions, tables
+from talkmart.streaming.responses import STREAMED_VIDEOS
 from tests.builders import body, december, fact, frame, video, write_file, write_folder
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.test_jobs_against_sql import statement_of
 from tests.test_loading import Stopped, contents, landed_on, stop_before_commit
+from tests.test_streaming import land
 
 
 def states(spark, root: Path) -> set[tuple]:
@@ -88,3 +94,72 @@ def test_removing_what_is_marked_leaves_each_current_row_once(spark, tmp_path):
     assert lifecycle.mark_for_purge(spark, str(root), as_of=december(10)).isEmpty()
     loaded = loading.ingest_catch_up(spark, data_dir, str(root))
     assert_rows(loaded.select("deploy_id"), [(2,), (3,), (99,)])
+
+
+def versions_by_state(spark, root: Path) -> set[tuple]:
+    """The number, label and state of each version at or below a folder."""
+    parts = lifecycle.storage_inventory(spark, str(root)).where("state != 'record'").collect()
+    names = (Path(part.path).name.split("_", 2) for part in parts)
+    return {(int(name[0]), name[2], part.state) for name, part in zip(names, parts, strict=True)}
+
+
+def test_the_batches_of_streamed_videos_are_needed_until_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
+    streamed = tables.StreamTable(spark, str(tmp_path), STREAMED_VIDEOS)
+    start, *batches = (frame(spark, STREAMED_VIDEOS, [(*video(n), n)]) for n in range(5))
+    streamed.start_with(start)
+    for batch_id in range(3):
+        streamed.add_batch(batch_id, batches[batch_id])
+    stop_before_commit(monkeypatch, "merged-from")
+    with pytest.raises(Stopped):
+        streamed.add_batch(3, batches[3])
+
+    assert versions_by_state(spark, tmp_path / VIDEOS.name) == {
+        (0, "changes", inventory.CURRENT),
+        (1, "changes", inventory.SUPERSEDED),
+        (2, "changes", inventory.SUPERSEDED),
+        (2, "merged-from-1", inventory.CURRENT),
+        (3, "changes", inventory.CURRENT),
+        (4, "changes", inventory.CURRENT),
+        (4, "merged-from-1", inventory.UNFINISHED),
+    }
+
+
+def test_a_stopped_stream_goes_on_without_what_is_marked(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGE_EVERY", 2)
+    data_dir, out_dir, touch = tmp_path / "data", tmp_path / "out", files.touch
+
+    def run():
+        return captions.stream_transcripts(spark, str(data_dir), str(out_dir), files_per_batch=1)
+
+    def stop_after_a_merge(spark, path):
+        touch(spark, path)
+        if "merged-from" in path:
+            raise Stopped
+
+    land(data_dir, 0)
+    land(data_dir, 1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "touch", stop_after_a_merge)
+        run()
+
+    parts = lifecycle.storage_inventory(spark, str(out_dir)).collect()
+    assert sum(part.files for part in parts) == sum(p.is_file() for p in out_dir.rglob("*"))
+    [unneeded] = (part for part in parts if part.state in inventory.UNNEEDED)
+    assert unneeded.table_name == "transcripts_lines"
+    shutil.rmtree(unneeded.path)
+    assert_matches_sql(run(), statement_of("stream_transcripts"), data_dir)
+
+
+def test_only_the_newest_model_is_needed(spark, tmp_path):
+    for _ in range(2):
+        STARTER_MODEL.save(spark, models.popularity_root(str(tmp_path)))
+    expected = {(1, "model", inventory.SUPERSEDED), (2, "model", inventory.CURRENT)}
+    assert versions_by_state(spark, tmp_path) == expected
+
+
+def test_a_warehouse_keeps_its_tables_whatever_its_steps_are_called(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.commit("model", {DEPLOYS: frame(spark, DEPLOYS, [(1, december(1))])})
+    warehouse.commit("model", {FACTS: frame(spark, FACTS, [fact(1, "a", 1)])})
+    assert lifecycle.superseded_storage(spark, str(tmp_path)).isEmpty()
