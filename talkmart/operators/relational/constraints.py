@@ -9,6 +9,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ class Rule:
 
     * ``not_null``: none of them is null.
     * ``length``: none has more than ``limit`` code points.
-    * ``reference``: together they occur in the leading columns of the table ``references``.
+    * ``reference``: together they occur in the ``referenced_columns`` of the table ``references``,
+      by default in its leading ones.
     * ``key``: no other row has the same values. Of those that do, the one with the highest first
       column passes, and only once if it has copies.
     """
@@ -36,6 +38,7 @@ class Rule:
     columns: Sequence[str]
     limit: int | None = None
     references: str | None = None
+    referenced_columns: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS or isinstance(self.columns, str) or not self.columns:
@@ -44,18 +47,57 @@ class Rule:
             raise ValueError(f"{self}: a length rule, and no other, has a limit.")
         if (self.kind == REFERENCE) != (self.references is not None):
             raise ValueError(f"{self}: a reference rule, and no other, names another table.")
+        if (theirs := self.referenced_columns) is None:
+            return
+        if self.kind != REFERENCE or isinstance(theirs, str) or len(theirs) != len(self.columns):
+            raise ValueError(f"{self}: only a reference has referenced columns, one per column.")
 
     @property
     def name(self) -> str:
         """How a rejected row cites it, such as ``key:video_id+deploy_id``."""
         return f"{self.kind}:{'+'.join(self.columns)}"
 
+    def places_in(self, other: DataFrame) -> list[int]:
+        """Where the columns that a reference points to stand in the other table."""
+        wanted = self.referenced_columns or other.columns[: len(self.columns)]
+        if len(wanted) < len(self.columns) or not set(wanted) <= set(other.columns):
+            raise ValueError(f"{self.references} lacks columns that {self.name} refers to.")
+        return [other.columns.index(column) for column in wanted]
+
 
 def parse_rules(lines: Iterable[str]) -> list[Rule]:
     """Rules from JSON lines, each an object with the fields of a :class:`Rule`."""
     return [Rule(**json.loads(line)) for line in lines if line.strip()]
 
 
+def parents_first(rules: Sequence[Rule]) -> list[list[str]]:
+    """The tables that have rules, in groups of which each refers only to earlier ones."""
+    parents = {rule.table: [] for rule in rules}
+    for rule in rules:
+        if rule.references in parents:
+            parents[rule.table].append(rule.references)
+    order, groups = TopologicalSorter(parents), []
+    try:
+        order.prepare()
+    except CycleError as error:
+        raise ValueError(f"The references form a cycle: {', '.join(error.args[1])}.") from error
+    while order.is_active():
+        groups.append(list(order.get_ready()))
+        order.done(*groups[-1])
+    return groups
+
+
+def check_columns(
+    rows: DataFrame, rules: Sequence[Rule], referenced: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Raise a ``ValueError`` if a rule names a column that is not there. No row is read."""
+    if absent := {column for rule in rules for column in rule.columns}.difference(rows.columns):
+        raise ValueError(f"{rules[0].table} lacks the columns {', '.join(sorted(absent))}.")
+    for rule in rules:
+        if rule.references:
+            rule.places_in(referenced[rule.references])
+
+
 def with_reasons(
     rows: DataFrame,
     rules: Sequence[Rule],
@@ -67,8 +109,7 @@ def with_reasons(
     Each rule sees all rows, whatever else they break. ``rows`` is read several times, so it should
     be a stored table. ``referenced`` has the tables that the rules refer to.
     """
-    if absent := {column for rule in rules for column in rule.columns}.difference(rows.columns):
-        raise ValueError(f"The table lacks the columns {', '.join(sorted(absent))}.")
+    check_columns(rows, rules, referenced)
     # Under plain names, the caller's columns need no quoting and clash with none of those added.
     own = {column: f"_{place}" for place, column in enumerate(rows.columns)}
     source = rows.toDF(*own.values())
@@ -114,9 +155,9 @@ class _Check:
             values = values.where(F.col("count") > 1)
         else:
             other = referenced[self.rule.references]
-            further = (f"other_{n}" for n in range(len(self.columns), len(other.columns)))
-            known = other.toDF(*self.columns, *further).select(*self.columns).distinct()
-            values = values.join(known, self.columns, "left_anti")
+            plain = other.toDF(*(f"_{place}" for place in range(len(other.columns))))
+            known = plain.select(*(f"_{place}" for place in self.rule.places_in(other)))
+            values = values.join(known.toDF(*self.columns).distinct(), self.columns, "left_anti")
         return materialize(values.select(*self.columns, F.lit(True).alias(self.flag)))
 
     def mark(self, checked: DataFrame, values: DataFrame, source: DataFrame) -> DataFrame:

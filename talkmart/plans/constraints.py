@@ -1,7 +1,7 @@
 """Splitting tables into the rows that a database would accept and those that it would refuse."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from talkmart.operators.relational.constraints import (
     NOT_NULL,
     REFERENCE,
     Rule,
+    check_columns,
+    parents_first,
     parse_rules,
     with_reasons,
 )
@@ -58,7 +60,11 @@ _DECLARED = {table.name: table for table in (*STAR_SCHEMA, RAW_METADATA, COMMENT
 
 
 def enforce_constraints(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules_path: str | None = None,
+    cascade: bool = False,
 ) -> DataFrame:
     """Split tables into accepted and rejected rows by key, not-null, length and reference rules.
 
@@ -67,15 +73,29 @@ def enforce_constraints(
     rules cover the export, the facts and the comments. Accepted rows are written under the table's
     own name, the others with their ``reasons`` as ``rejected_<name>``, and ``constraint_report``
     counts both. Returns the verdict on every row, by the row's first column.
+
+    A reference may point to any given row. With ``cascade`` it must point to an accepted one, so
+    that the accepted tables keep all rules together, as a database demands. References that lead
+    back to their own table are then refused. Faulty rules stop the job before it writes anything.
     """
     out_dir = out_dir or scratch_dir(spark, "constraints")
     rules = parse_rules(files.read_lines(spark, rules_path)) if rules_path else DEFAULT_RULES
     if not rules:
         raise ValueError(f"{rules_path} is missing or holds no rule.")
-    names = list(dict.fromkeys(rule.table for rule in rules))
-    with scratch_scope(spark):
-        splits = (partial(_split, spark, data_dir, out_dir, name, rules) for name in names)
-        verdicts = run_concurrently(spark, *splits)
+    rules_of = {rule.table: [own for own in rules if own.table == rule.table] for rule in rules}
+    mentioned = {*rules_of, *(rule.references for rule in rules if rule.references)}
+    tables = {name: _read(spark, data_dir, name) for name in mentioned}
+    for name, own_rules in rules_of.items():
+        check_columns(tables[name], own_rules, tables)
+
+    names, verdicts = [], []
+    for group in parents_first(rules) if cascade else [list(rules_of)]:
+        with scratch_scope(spark):
+            splits = (partial(_split, tables, name, rules_of[name], out_dir) for name in group)
+            accepted, judged = zip(*run_concurrently(spark, *splits), strict=True)
+        tables.update(zip(group, accepted, strict=True))
+        names += group
+        verdicts += judged
 
     counts = F.count_if("accepted"), F.count_if(~F.col("accepted"))
     report = [(n, *rows.agg(*counts).first()) for n, rows in zip(names, verdicts, strict=True)]
@@ -94,15 +114,13 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _split(
-    spark: SparkSession, data_dir: str, out_dir: str, name: str, all_rules: Sequence[Rule]
-) -> DataFrame:
-    """Write one table's two parts, and give the verdicts as they read back."""
-    rows, rules = _read(spark, data_dir, name), [rule for rule in all_rules if rule.table == name]
-    referenced = {r.references: _read(spark, data_dir, r.references) for r in rules if r.references}
-    reasons = "reasons"
+    tables: Mapping[str, DataFrame], name: str, rules: Sequence[Rule], out_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write one table's two parts, and give its accepted rows and all verdicts as stored."""
+    rows, spark, reasons = tables[name], tables[name].sparkSession, "reasons"
     while reasons in map(str.lower, rows.columns):
         reasons += "_"
-    checked, is_accepted = with_reasons(rows, rules, referenced, reasons), F.col(reasons) == ""
+    checked, is_accepted = with_reasons(rows, rules, tables, reasons), F.col(reasons) == ""
 
     def store(part: DataFrame, part_name: str) -> DataFrame:
         if part_name in _DECLARED:
@@ -116,7 +134,7 @@ def _split(
         lambda: store(checked.where(~is_accepted), f"rejected_{name}"),
     )
     both = accepted.withColumn(reasons, F.lit("")).union(rejected)
-    return both.select(
+    return accepted, both.select(
         F.lit(name).alias("table_name"),
         F.col(f"`{rows.columns[0].replace('`', '``')}`").alias("row_key"),
         F.col(reasons).alias("reasons"),

@@ -96,3 +96,65 @@ def test_without_rules_all_passes_and_faulty_rules_are_refused(spark):
     for kind, columns in faulty.items():
         with pytest.raises(ValueError):
             Rule("t", kind, columns)
+
+
+def reference(table: str, column: str, other: str, *other_columns: str) -> dict:
+    rule = {"table": table, "kind": "reference", "columns": [column], "references": other}
+    return rule | ({"referenced_columns": other_columns} if other_columns else {})
+
+
+@pytest.fixture(scope="module")
+def programme_dir(spark, tmp_path_factory):
+    """Events, their talks and those talks' slides."""
+    folder = str(tmp_path_factory.mktemp("programme"))
+    tables = {
+        "events": ("id int, code string, city string", [(1, "x", "Ghent"), (2, "y", None)]),
+        "talks": ("id int, event string", [(10, "x"), (11, "y"), (12, "z"), (13, None)]),
+        "slides": ("id int, talk int", [(20, 10), (21, 11), (22, 12), (23, 13), (24, 14)]),
+    }
+    for name, (schema, rows) in tables.items():
+        frame(spark, schema, rows).write.parquet(table_path(folder, name))
+    return folder
+
+
+def enforce(spark, data_dir: str, tmp_path, rules: list[dict], cascade: bool):
+    (tmp_path / "rules.jsonl").write_text("\n".join(map(json.dumps, rules)))
+    paths = str(tmp_path / "out"), str(tmp_path / "rules.jsonl")
+    return constraints.enforce_constraints(spark, data_dir, *paths, cascade)
+
+
+@pytest.mark.parametrize("cascade", [False, True])
+def test_a_rejection_reaches_dependent_rows_if_it_cascades(spark, programme_dir, tmp_path, cascade):
+    rules = [
+        reference("slides", "talk", "talks"),
+        reference("talks", "event", "events", "code"),
+        {"table": "events", "kind": "not_null", "columns": ["city"]},
+    ]
+    verdicts = enforce(spark, programme_dir, tmp_path, rules, cascade)
+
+    rejected = [(2, "not_null:city"), (12, "reference:event"), (24, "reference:talk")]
+    report = [("events", 1, 1), ("talks", 3, 1), ("slides", 4, 1)]
+    if cascade:
+        rejected += [(11, "reference:event"), (21, "reference:talk"), (22, "reference:talk")]
+        report = [("events", 1, 1), ("talks", 2, 2), ("slides", 2, 3)]
+    assert_rows(verdicts.where("NOT accepted").select("row_key", "reasons"), rejected)
+    assert_rows(read_table(spark, str(tmp_path / "out"), constraints.CONSTRAINT_REPORT), report)
+
+
+@pytest.mark.parametrize(
+    ("faulty", "message"),
+    [
+        (reference("talks", "id", "slides", "talk"), "cycle"),
+        (reference("talks", "id", "talks"), "cycle"),
+        (reference("talks", "event", "events", "name"), "events lacks columns"),
+        (reference("talks", "venue", "events"), "talks lacks the columns venue"),
+        (reference("talks", "event", "events", "code", "city"), "one per column"),
+    ],
+)
+def test_a_faulty_rule_stops_the_job_before_any_write(
+    spark, programme_dir, tmp_path, faulty, message
+):
+    rules = [reference("slides", "talk", "talks"), faulty]
+    with pytest.raises(ValueError, match=message):
+        enforce(spark, programme_dir, tmp_path, rules, cascade=True)
+    assert not (tmp_path / "out").exists()
