@@ -5,6 +5,7 @@ characters became which, so any span of the final text leads back to its source
 transducer reads or writes across a line feed.
 """
 
+import html
 import re
 import unicodedata
 from collections.abc import Callable
@@ -24,6 +25,10 @@ _LOOK_ALIKES = (
 # Above this code point, nothing resembles an ASCII character.
 _FOLDED_CODE_POINTS = 0x20000
 _ZERO_WIDTH_SPACE = "\u200b"
+# What only adorns the character before it: the two emoji selectors, underlines and strokes. They
+# are all folded to the first, as are enclosing marks such as the keycap.
+_ORNAMENTS = "\ufe0f\ufe0e\u0332\u0333\u0334\u0335\u0336\u0337\u0338"
+_ORNAMENT = _ORNAMENTS[0]
 
 # The names of the digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
@@ -38,8 +43,25 @@ _DIGIT_NAMES = (
     "eight|acht|huit|ocho",
     "nine|neun|neuf|nueve",
 )
-_NAMED_DIGITS = rf"(?:double |triple )?(?:{'|'.join(_DIGIT_NAMES)})\b"
-_ONE_NAME = re.compile(rf"(?:(double )|(triple ))?(?:({')|('.join(_DIGIT_NAMES)}))\b")
+# The English words with which several digits are read out at once.
+_TEENS = "ten|eleven|twelve|thirteen|fourteen|fifteen|sixteen|seventeen|eighteen|nineteen"
+_TENS = "twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety"
+_FACTORS = {"hundred": 100, "thousand": 1000}
+_REPEATS = {"double": 2, "triple": 3}
+
+_VALUES = {
+    **{name: digit for digit, names in enumerate(_DIGIT_NAMES) for name in names.split("|")},
+    **dict(zip(_TEENS.split("|"), range(10, 20), strict=True)),
+    **dict(zip(_TENS.split("|"), range(20, 100, 10), strict=True)),
+}
+_UNITS = "|".join(names.partition("|")[0] for names in _DIGIT_NAMES[1:])
+_TWO_DIGITS = f"(?:{_TENS})(?:[ -](?:{_UNITS}))?|{_TEENS}"
+# Without "and", a digit after the hundreds starts anew: "eight hundred five five five".
+_HUNDREDS = f" hundred(?: and (?:{_UNITS})| (?:and )?(?:{_TWO_DIGITS}))?"
+_NAMED_DIGITS = (
+    f"(?:(?:double |triple )?(?:{'|'.join(_DIGIT_NAMES)})(?:{_HUNDREDS}| thousand)?"
+    rf"|{_TWO_DIGITS})\b"
+)
 # What shows a lone name, marked by a line feed, to be part of a number rather than of a sentence.
 _TIED_TO_A_NUMBER = re.compile(r"(?:[.+(-]|plus |dash )\n|\n[.-]\w|[0-9)] \n [0-9(]")
 
@@ -76,10 +98,14 @@ class Alignment:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Replaces each match of a pattern. A function may leave one as it is by giving None."""
+    """Replaces each match of a pattern. A function may leave one as it is by giving None.
+
+    ``clue`` is part of all that is replaced, so a text without it need not be searched.
+    """
 
     pattern: str
     output: str | Callable[[re.Match], str | None]
+    clue: str = ""
 
     def apply(self, text: str) -> tuple[str, Alignment]:
         """The rewritten text, and how it lines up with the given one."""
@@ -94,36 +120,57 @@ class Transducer:
             edits.append((*match.span(), start, start + len(new)))
             return new
 
-        rewritten = re.sub(self.pattern, rewrite, text)
+        rewritten = re.sub(self.pattern, rewrite, text) if self.clue in text else text
         return rewritten, Alignment(np.array(edits))
 
 
+def _digits_of(name: str) -> str:
+    value, words = 0, re.split("[ -]", name)
+    for word in words:
+        value = value * _FACTORS.get(word, 1) + _VALUES.get(word, 0)
+    return str(value) * _REPEATS.get(words[0], 1)
+
+
 def _digits_of_names(run: re.Match) -> str | None:
-    digits = "".join(
-        str(name.lastindex - 3) * (2 if name[1] else 3 if name[2] else 1)
-        for name in _ONE_NAME.finditer(run[0])
-    )
+    names = re.findall(_NAMED_DIGITS, run[0])
+    is_lone = len(names) == 1 and not run[0].startswith(tuple(_REPEATS))
     before = run.string[max(run.start() - 5, 0) : run.start()].rpartition("\n")[2]
     after = run.string[run.end() : run.end() + 2].partition("\n")[0]
-    return digits if len(digits) > 1 or _TIED_TO_A_NUMBER.search(f"{before}\n{after}") else None
+    if is_lone and not _TIED_TO_A_NUMBER.search(f"{before}\n{after}"):
+        return None
+    return "".join(map(_digits_of, names))
+
+
+def _referenced_character(reference: re.Match) -> str | None:
+    plain = _folded(html.unescape(reference[0]))
+    return plain if re.fullmatch(f"[ -~{_ZERO_WIDTH_SPACE}]", plain) else None
+
+
+def _closed_up(run: re.Match) -> str | None:
+    """Single characters with spaces between them, if they have the shape of an address."""
+    return run[0][::2] if " . " in run[0].partition(" @ ")[2] else None
 
 
 # The transducers before and after A-Z go into lower case. A pattern is searched many times faster
 # if it starts with a definite character, which is why look-behinds come second.
 _ON_MIXED_CASE = (
+    Transducer("&(?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|[a-z]{2,8});", _referenced_character),
+    Transducer("%(?!7[Ff])[2-7][0-9A-Fa-f]", lambda escape: chr(int(escape[0][1:], 16))),
     Transducer(f"{_ZERO_WIDTH_SPACE}{_ZERO_WIDTH_SPACE}*", ""),
+    Transducer(f"[ -~]{_ORNAMENT}++", lambda adorned: adorned[0][0], clue=_ORNAMENT),
     Transducer(" AT (?<=[a-z0-9] AT )", "@"),
     Transducer(
         "[OoIl](?<=[0-9].)[OoIl]{0,2}(?=[0-9])", lambda run: run[0].translate(_DIGITS_FOR_LETTERS)
     ),
 )
 _ON_LOWER_CASE = (
+    Transducer(r"\b[a-z0-9](?:(?: [._+@-])? [a-z0-9]\b)++", _closed_up, clue=" @ "),
     Transducer(f"[ _-]at[ _-](?={_DISGUISED_DOMAIN})", "@"),
     Transducer(f"  {{0,2}}(?={_BRACKETED % f'{_AT_NAMES}|{_DOT_NAMES}'})", ""),
     Transducer(_BRACKETED % _AT_NAMES, "@"),
     Transducer(_BRACKETED % _DOT_NAMES, "."),
-    Transducer("  {0,2}@ {1,3}|%40|&#64;|&commat;", "@"),
-    Transducer(rf"{_DOT_WORD}| \. |&#46;", "."),
+    Transducer("  {0,2}@ {1,3}", "@"),
+    Transducer(rf"{_DOT_WORD}| \. ", "."),
     Transducer(rf"\b{_NAMED_DIGITS}(?:(?:,? |-){_NAMED_DIGITS})*+", _digits_of_names),
     Transducer(r"plus (?<=\bplus )(?=[0-9])", "+"),
     Transducer(" (?<=[0-9] )(?:dash|hyphen) (?=[0-9])", "-"),
@@ -146,11 +193,7 @@ class Normalised:
 
 def normalise(text: str) -> Normalised:
     """Fold look-alike characters, one for one, then apply the transducers. A-Z become a-z."""
-    if not text.isascii():
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        folded = np.where(codes < _FOLDED_CODE_POINTS, _folding().take(codes, mode="clip"), codes)
-        text = folded.tobytes().decode("utf-32-le")
-    alignments = []
+    text, alignments = _folded(text), []
     for transducers in (_ON_MIXED_CASE, _ON_LOWER_CASE):
         for transducer in transducers:
             text, alignment = transducer.apply(text)
@@ -159,6 +202,14 @@ def normalise(text: str) -> Normalised:
     return Normalised(text, tuple(alignments))
 
 
+def _folded(text: str) -> str:
+    if text.isascii():
+        return text
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    folded = np.where(codes < _FOLDED_CODE_POINTS, _folding().take(codes, mode="clip"), codes)
+    return folded.tobytes().decode("utf-32-le")
+
+
 @cache
 def _folding() -> np.ndarray:
     """For each code point, the ASCII one that it passes for, or else itself."""
@@ -166,8 +217,10 @@ def _folding() -> np.ndarray:
 
     def fold(character: str) -> str:
         match unicodedata.category(character):
-            case "Nd":
-                return str(unicodedata.decimal(character))
+            case "Nd" | "No" if character.isdigit():
+                return str(unicodedata.digit(character))
+            case category if category == "Me" or character in _ORNAMENTS:
+                return _ORNAMENT
             case "Pd":
                 return "-"
             case "Cf":

@@ -34,6 +34,15 @@ DISGUISES = {
     "٤١١١ １１１１\u00a01111–1111": ("card", "4111 1111 1111-1111"),
     "four triple one 1l11 1111 1111": ("card", "4111 1111 1111 1111"),
     "plus one 202 dash 555 dash oh one double oh": ("phone", "+1 202-555-0100"),
+    "&#97;&#x6E;&#110;&commat;example&period;or&#103;": ("email", "ann@example.org"),
+    "%61nn%40exam&shy;ple%2Eor%67": ("email", "ann@example.org"),
+    "a n n . l e e @ e x a m p l e . o r g": ("email", "ann.lee@example.org"),
+    "\u0336".join("ann@example.org ").strip(): ("email", "ann@example.org"),
+    "❶9\ufe0f\u20e3➁.0.2.7\ufe0f\u20e3": ("ip", "192.0.2.7"),
+    "one ninety-two dot zero dot two dot seventeen": ("ip", "192.0.2.17"),
+    "two hundred and three dot oh dot one hundred thirteen dot sixty": ("ip", "203.0.113.60"),
+    "%2B1%20202&nbsp;555&ndash;0100": ("phone", "+1 202 555-0100"),
+    "plus one eight hundred five five five oh one forty two": ("phone", "+18005550142"),
     "+49 drei null fünf fünf fünf null eins": ("phone", "+49 3055501"),
 }
 HARMLESS = (
@@ -42,6 +51,9 @@ HARMLESS = (
     "One plus one is two, un, dos, tres; привет и ΚΑΛΗΜΕΡΑ",
     "411111111111111 one day, 256.1.1.1 and +1 555",
     "ann [at]\nexample.org",
+    "ann&#10;&#64;example.org, ann%40%0Aexample.org and &#1114112; &#xD800; &nothing;",
+    "41111111111111 eleven days, or twenty-one, two hundred and six or ten to twelve",
+    "a b c d e f g, x @ y . z and 20%30%50%",
 )
 
 
@@ -104,13 +116,39 @@ def test_randomly_disguised_identifiers_are_found_in_their_exact_places():
         assert [one[:3] for one in personal_data.search(text)] == expected, text
 
 
+def test_every_part_of_an_ip_address_is_understood_when_read_out():
+    teens = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen"
+    tens = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+    names = [*NAMES, *teens.split()]
+    names += [f"{ten}-{unit}".removesuffix("-zero") for ten in tens for unit in NAMES]
+    hundreds = [f"{first} hundred and {rest}" for first in NAMES[1:3] for rest in names]
+    names += [name.removesuffix(" and zero") for name in hundreds]
+    for number, name in enumerate(names):
+        text = " dot ".join([name] * 4)
+        found = [(one.start, one.end, one.value) for one in personal_data.search(text)]
+        assert found == [(0, len(text), ".".join([str(number)] * 4))] * (number <= 255)
+
+
+def test_a_text_has_the_same_findings_whatever_stands_beside_it():
+    texts, expected, origin = [*DISGUISES, *HARMLESS], [], 0
+    for text in texts:
+        for one in personal_data.search(text):
+            expected.append(one._replace(start=origin + one.start, end=origin + one.end))
+        origin += len(text) + 1
+    assert personal_data.search("\n".join(texts)) == expected
+
+
 @pytest.mark.parametrize("text", HARMLESS)
 def test_ordinary_sentences_are_left_alone(text):
     assert personal_data.search(text) == []
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "1", "1.", "1 ", "a@", "@a.b", "+1", "+1 (", " ", " at ", "one ", "[", "1l", "a."]
+    "unit",
+    [
+        *("a", "1", "1.", "1 ", "a@", "@a.b", "+1", "+1 (", " ", " at ", "one ", "[", "1l", "a."),
+        *("a @ ", "&#49;", "&#1", "%31", "1\u20e3", "\u20e3", "two hundred and "),
+    ],
 )
 def test_repetitive_texts_take_linear_time(unit):
     started = time.process_time()
