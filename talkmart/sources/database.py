@@ -42,7 +42,8 @@ INSERTED, UPDATED, DELETED = ACTIONS = ("inserted", "updated", "deleted")
 RANGE_COLUMNS = ("range_key", "low_key", "high_key")
 
 # Some databases cannot index or compare a text of unlimited length.
-_TEXT_KEY = "VARCHAR(255)"
+LONGEST_KEY = 255
+_TEXT_KEY = f"VARCHAR({LONGEST_KEY})"
 
 # A staging table's further column: the number of the task that sent the row.
 _PIECE = "staged_piece"

@@ -1,13 +1,14 @@
 """Publishing to and reading from an embedded database."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from talkmart.operators.relational import digest_tree
-from talkmart.plans import databases, databases_sql
+from talkmart.operators.warehouse.calendar import Calendar
+from talkmart.plans import databases, databases_sql, loading
 from talkmart.schemas import CATEGORIES, DATES, DEPLOYS, FACTS, VIDEOS, Table
 from talkmart.sources.database import SETTINGS_PREFIX, Database, Partitioning
 from talkmart.sources.tables import read_table
@@ -144,6 +145,15 @@ def test_a_migration_only_reads_and_takes_other_names(spark, database, tmp_path)
     assert database.count(OWN_TABLES) == 4
 
 
+def test_a_migration_keeps_a_longer_calendar(spark, database, tmp_path):
+    root, last_day = str(tmp_path), date(2030, 12, 31)
+    for table in databases.PUBLISHED:
+        database.create_if_absent(table)
+    loading.init_warehouse(spark, root, root, last_day, check_rerun=False)
+    databases.migrate_from_database(spark, root, facts=FACTS.name)
+    assert Calendar.stored_in(spark, root).last_day == last_day
+
+
 def test_rows_that_a_repeated_task_doubled_are_sent_again(spark, database, monkeypatch):
     append, appends = Database._append, []
 
@@ -208,6 +218,21 @@ def test_only_ranges_that_differ_are_read_back_even_after_a_missed_night(spark,
     assert changes_of(database, FACTS, facts) == ([], 0)
 
 
+def test_ranges_of_texts_stay_small_as_keys_with_a_common_start_multiply(spark, database):
+    table = Table("talks", ("name string", "views bigint"))
+    talks = [(f"talk-{n:06d}", 1) for n in range(2000)]
+    database.publish(digest_tree.with_digests(table, frame(spark, table, talks[:20])))
+
+    grown = [(name, "inserted") for name, _ in talks[20:]]
+    changes, rows_read = changes_of(database, table, talks[1:], apply=True)
+    assert (sorted(changes), rows_read) == ([(talks[0][0], "deleted"), *grown], 20)
+    assert_rows(database.read(table), talks[1:])
+
+    talks[1234] = ("talk-001234", 2)
+    assert changes_of(database, table, talks[1:]) == ([("talk-001234", "updated")], 10)
+    assert len(changes_of(database, table, [])[0]) == len(talks[1:])
+
+
 def test_edits_from_outside_are_found_by_their_count_or_on_request(spark, database):
     videos = [video(name) for name in ("abc1", "abc2", "abC", "xyz")]
     databases.publish(database, {VIDEOS: frame(spark, VIDEOS, videos)})
