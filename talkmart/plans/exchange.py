@@ -94,14 +94,15 @@ def import_large_csv(
 ) -> DataFrame:
     """Turn one large CSV file, given as ``data_dir``, into a table, with all workers reading it.
 
-    ``table`` is ``labelled_transcripts`` or ``raw_metadata``, and the header must name its columns.
-    Each row gets its ``record_number`` in the file. Records with a wrong number of fields are set
-    apart in ``malformed_<table>``.
+    For ``labelled_transcripts`` and ``raw_metadata``, the header must name the declared columns.
+    Any other ``table`` gets all columns, with inferred types. Each row gets its ``record_number``
+    in the file. Records with a wrong number of fields are set apart in ``malformed_<table>``.
     """
-    if table not in _IMPORTABLE:
-        raise ValueError(f"{table} is none of the tables {', '.join(_IMPORTABLE)}.")
-    records = large_csv.read_large_csv(spark, data_dir, _IMPORTABLE[table])
-    numbered = Table(table, ("record_number bigint", *_IMPORTABLE[table].fields))
+    if table in _IMPORTABLE:
+        records = large_csv.read_large_csv(spark, data_dir, _IMPORTABLE[table])
+    else:
+        records = large_csv.read_large_csv_inferred(spark, data_dir)
+    numbered = Table.of(table, dict(records.drop("malformed").dtypes))
     out_dir = out_dir or scratch_dir(spark, "csv-import")
     return _write_apart(records, out_dir, numbered, "record_number")
 

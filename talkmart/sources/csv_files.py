@@ -5,7 +5,7 @@ there is :mod:`talkmart.sources.large_csv`.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
@@ -110,16 +110,26 @@ def infer_column_types(spark: SparkSession, folder: str) -> dict[str, str]:
     All records are read. Unlike in Spark's own inference, ``MISSING_TEXTS`` fit any type. What is
     not a letter or digit in a name becomes an underscore, and a name that is taken gets another.
     """
+    names = as_identifiers(header_names(spark, folder), taken=("file_name", "malformed"))
+    if not names:
+        return {}
+    as_text = Table.of("records", dict.fromkeys(names, "string"))
+    return narrowest_types(read_untidy_csv(spark, folder, as_text), names)
+
+
+def as_identifiers(header: Sequence[str], taken: Sequence[str]) -> list[str]:
+    """Column names that need no quotes, and differ from each other and from those ``taken``."""
     names: list[str] = []
-    for name in header_names(spark, folder):
+    for name in header:
         name = re.sub(r"\W|^(?=\d)|^$", "_", name.strip(), flags=re.ASCII)
-        while name.lower() in ("file_name", "malformed", *map(str.lower, names)):
+        while name.lower() in (*taken, *map(str.lower, names)):
             name += "_"
         names.append(name)
-    if not names:
-        return {}
-    as_text = Table.of("records", dict.fromkeys(names, "string"))
-    records = read_untidy_csv(spark, folder, as_text).where(F.col("malformed").isNull())
+    return names
+
+
+def narrowest_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """For one or more text columns, the type that fits all records that are not ``malformed``."""
 
     def fits(name: str, data_type: str) -> Column:
         return F.count(typed(F.col(name), data_type)) == F.count(name)
@@ -128,7 +138,7 @@ def infer_column_types(spark: SparkSession, folder: str) -> dict[str, str]:
         F.when(fits(name, "bigint"), "bigint").when(fits(name, "double"), "double")
         for name in names
     ]
-    types = records.agg(*narrowest).first()
+    types = records.where(F.col("malformed").isNull()).agg(*narrowest).first()
     return {name: data_type or "string" for name, data_type in zip(names, types, strict=True)}
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmart.schemas import Table
-from talkmart.sources.csv_files import typed
+from talkmart.sources.csv_files import as_identifiers, narrowest_types, typed
 from talkmart.sources.scratch import materialize
 from talkmart.sources.tables import literal_table
 
@@ -38,6 +38,34 @@ def read_large_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     record that does not have the header's number of fields, and null for a sound one. A file that
     ends inside quotes raises a ``ValueError``.
     """
+    header, records = _header_and_records(spark, path)
+    names = header or table.columns
+    if absent := [name for name in table.columns if name not in names]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")
+    places = {name: names.index(name) for name in table.columns}
+    return _with_types(_picked(records, places, len(names)), table.types)
+
+
+def read_large_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_large_csv`, for all columns of a file whose layout nobody declared.
+
+    They are named and typed as by ``infer_column_types``, and their metadata has the name as
+    written, under ``header``. An empty file has no such columns.
+    """
+    header, records = _header_and_records(spark, path)
+    names = as_identifiers(header, taken=("record_number", "malformed"))
+    rows = _picked(records, {name: place for place, name in enumerate(names)}, len(names))
+    as_text = _with_types(rows, dict.fromkeys(names, "string"))
+    as_written = (
+        F.col(name).alias(name, metadata={"header": written})
+        for name, written in zip(names, header, strict=True)
+    )
+    types = narrowest_types(as_text, names) if names else {}
+    return _with_types(rows, types).select("record_number", *as_written, "malformed")
+
+
+def _header_and_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header's names, which only an empty file lacks, and the :func:`_records` after it."""
     lines = spark.read.text(path, lineSep="\n")
     if len(lines.inputFiles()) > 1:
         raise ValueError(f"{path} is more than one file.")
@@ -56,17 +84,25 @@ def read_large_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     ).withColumn("record_number", F.col("earlier") + F.col("place") - 2)
 
     header = _records(numbered.where("place <= 1 AND record_number < 0"))
-    [names] = header.select(F.transform("fields", _unquoted)).first() or [table.columns]
-    if absent := [name for name in table.columns if name not in (names or ())]:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")
-    is_sound = F.array_size("fields").eqNullSafe(len(names))
-    fields = {name: _unquoted(F.col("fields")[names.index(name)]) for name in table.columns}
-    as_text = _records(numbered.where("record_number >= 0")).select(
+    [names] = header.select(F.transform("fields", _unquoted)).first() or [[]]
+    if names is None:
+        raise ValueError(f"The header of {path} has a quote in the wrong place.")
+    return names, _records(numbered.where("record_number >= 0"))
+
+
+def _picked(records: DataFrame, places: Mapping[str, int], width: int) -> DataFrame:
+    """The fields at some places as text columns, for the records that have ``width`` fields."""
+    is_sound = F.array_size("fields").eqNullSafe(width)
+    fields = {name: _unquoted(F.col("fields")[place]) for name, place in places.items()}
+    return records.select(
         "record_number",
         *(F.when(is_sound, field).alias(name) for name, field in fields.items()),
         F.when(~is_sound, F.coalesce("text", F.array_join("fields", ","))).alias("malformed"),
     )
-    return as_text.withColumns({name: typed(F.col(name), table.types[name]) for name in fields})
+
+
+def _with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: typed(F.col(name), kind) for name, kind in types.items()})
 
 
 @contextmanager

@@ -64,10 +64,28 @@ def test_faulty_records_are_set_apart_under_their_numbers(spark, tmp_path):
     assert_rows(apart, [(n, lines[n + 1]) for n in (0, 2, 3, 4)])
 
 
+def test_undeclared_columns_are_typed_by_the_values_of_all_splits(spark, tmp_path):
+    header = ["id", "ID", "", "record_number", "text", "fields"]
+    rows = [(n, n, "NA", n, f'line {n}\n"quoted"', n) for n in range(200)]
+    with open(tmp_path / "one.csv", "w", newline="") as file:
+        csv.writer(file).writerows([header, *rows, ("short",), (200, 0.5, 7, "x", "", 1)])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        exchange.import_large_csv(spark, str(tmp_path / "one.csv"), str(tmp_path), "notes")
+
+    stored = spark.read.parquet(table_path(str(tmp_path), "notes"))
+    assert [field.metadata["header"] for field in stored.schema[1:]] == header
+    types = ["bigint", "bigint", "double", "bigint", "string", "string", "bigint"]
+    assert [kind for _, kind in stored.dtypes] == types
+    expected = [(n, n, float(n), None, str(n), text, n) for n, *_, text, _ in rows]
+    assert_rows(stored, [*expected, (201, 200, 0.5, 7, "x", None, 1)])
+    assert_rows(spark.read.parquet(table_path(str(tmp_path), "malformed_notes")), [(200, "short")])
+
+
+@pytest.mark.parametrize("table", [LABELLED_TRANSCRIPTS.name, "notes"])
 @pytest.mark.parametrize("content", ["", "row_id,transcript,label\n"])
-def test_a_file_without_records_gives_no_rows(spark, tmp_path, content):
+def test_a_file_without_records_gives_no_rows(spark, tmp_path, content, table):
     (tmp_path / "one.csv").write_text(content)
-    assert exchange.import_large_csv(spark, str(tmp_path / "one.csv")).isEmpty()
+    assert exchange.import_large_csv(spark, str(tmp_path / "one.csv"), table=table).isEmpty()
 
 
 @pytest.mark.parametrize(
