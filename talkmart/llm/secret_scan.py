@@ -97,15 +97,18 @@ ALLOW_LIST = (
 )
 
 
-def find_secrets(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
+def find_secrets(
+    text: Column, allow_list: Sequence[str] = ALLOW_LIST, whole_matches: bool = False
+) -> Column:
     """The secrets in a text, as structs of ``kind``, ``start`` and exclusive ``end``.
 
     Places are code points from 0. Spans of different kinds may overlap. They are ordered by start,
-    and then as the kinds are listed above. A null text has none.
+    and then as the kinds are listed above. A null text has none. An assignment's span is its value,
+    which is what must be redacted. With ``whole_matches`` it starts at the name instead.
     """
 
     def scan(whole: Column) -> Column:
-        found = {rule.kind: _by_rule(whole, rule) for rule in RULES}
+        found = {rule.kind: _by_rule(whole, rule, whole_matches) for rule in RULES}
         found |= {one.kind: _by_entropy(whole, one, allow_list) for one in CHARACTER_CLASSES}
         ranked = (_ranked(spans, rank) for rank, spans in enumerate(found.values()))
         return F.transform(
@@ -182,8 +185,8 @@ def _with_count(counts: Column, symbol: Column, count: Column) -> Column:
     return F.overlay(counts, F.char(count), symbol, F.lit(1))
 
 
-def _by_rule(text: Column, rule: Rule) -> Column:
-    matches = _matches(text, rule.pattern, rule.group)
+def _by_rule(text: Column, rule: Rule, whole_matches: bool) -> Column:
+    matches = _matches(text, rule.pattern, rule.group, whole_matches)
     return F.filter(matches, lambda match: F.length(match["value"]) >= rule.min_length)
 
 
@@ -201,23 +204,28 @@ def _by_entropy(text: Column, characters: CharacterClass, allow_list: Sequence[s
     return F.filter(_matches(text, f"[{members}]{{{WINDOW},}}+"), is_secret)
 
 
-def _matches(text: Column, pattern: str, group: int = 0) -> Column:
+def _matches(text: Column, pattern: str, group: int = 0, whole_matches: bool = False) -> Column:
     """The ``value``, ``start`` and ``end`` of a group in each leftmost, non-overlapping match.
 
+    With ``whole_matches``, ``start`` is that of the match and not of the group.
+
     Spark gives no places of matches. They follow from the lengths of the matches and of the gaps
     between them. The many texts without a match are searched only once.
     """
 
+    def span(found: Column, end: Column) -> Column:
+        start = end - F.length(found["match" if whole_matches else "value"])
+        return F.struct(found["value"].alias("value"), start.alias("start"), end.alias("end"))
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        located = F.zip_with(
+        found = F.zip_with(
+            matches,
             F.regexp_extract_all(text, F.lit(pattern), group) if group else matches,
-            running(strides, lambda total, stride: total + stride),
-            lambda value, end: F.struct(
-                value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end")
-            ),
+            lambda match, value: F.struct(match.alias("match"), value.alias("value")),
         )
+        located = F.zip_with(found, running(strides, lambda total, stride: total + stride), span)
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

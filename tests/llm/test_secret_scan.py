@@ -27,14 +27,14 @@ PATTERNS = {
 }
 
 
-def by_patterns(text: str | None) -> list[str]:
+def by_patterns(text: str | None, whole_matches: bool = False) -> list[str]:
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
     ]
-    return [spelled for *_, spelled in sorted(spans)]
+    return [f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans)]
 
 
 def entropy(window: str) -> float:
@@ -165,12 +165,30 @@ def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark):
     assert secret_scan.redact_secrets(docs.limit(0)).collect() == []
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ('🙂 Token = "aaaaaaaaaaaaaaaa"', 1, 0, 1, "assign:2:27,hex:11:27"),
+        ("api_key:AKIAXXXXXXXXXXXXXX", 1, 1, 0, "assign:0:26,access:8:26"),
+        ("password = xxxxxxxxxxx passwd=xxxxxxxxxxxx", 1, 0, 0, "assign:23:42"),
+        ("000000000000000apikey=xxxxxxxxxxxx", 1, 0, 1, "hex:0:16,assign:15:34"),
+        (None, 0, 0, 0, ""),
+    ]
+    docs = corpus.documents(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, *counts, spans) in enumerate(cases)
+    ]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_the_query_on_the_sample_corpus(spark, sample_dir):
     texts = dict(corpus.stored_rows(sample_dir, "documents", "doc_id", "text"))
     rows = queries.secret_findings(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
-        spans = by_patterns(texts[row.doc_id])
+        spans = by_patterns(texts[row.doc_id], whole_matches=True)
         kinds = Counter(span.split(":")[0] for span in spans)
         assert [row[f"n_{kind}"] for kind in PATTERNS] == [kinds[kind] for kind in PATTERNS]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
