@@ -3,23 +3,33 @@
 Anchors and points are each dealt into blocks of bounded size. A task takes one block of each, and
 returns just one sum per anchor and cluster, so no pair ever becomes a row. The work is the product
 of the two numbers: quadratic if every point is an anchor, and linear for a sample of them, whose
-mean then comes with a standard error.
+mean then comes with a standard error. If every point is an anchor, two blocks meet only once, and
+each distance counts for both of its ends.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 20_000
+# Each row is shuffled once per block that it meets, so blocks are as large as a task can hold.
+BLOCK_ROWS = 200_000
 
+# A block has a sum per row and cluster. With many clusters it shrinks, but not below these rows.
+_SUMS_PER_BLOCK = 600_000
+_LEAST_BLOCK_ROWS = 10_000
 # Blocks of anchors shrink to this size where the cores would otherwise stand idle.
 _LEAST_ANCHORS = 500
-# So many distances at a time stay in the processor's cache.
-_DISTANCES_AT_ONCE = 1 << 16
+_TILES_PER_CORE = 4
+# The distances between two pieces of so many rows stay in the processor's cache.
+_PIECE_ROWS = 256
+# A distance from dot products has 11 good digits down to this share of the vectors' lengths.
+_CLOSE = 0.01
 
 
 def draw_anchors(points: DataFrame, key: str, count: int, seed: int) -> DataFrame:
@@ -42,10 +52,18 @@ def point_silhouettes(
     anchor's cluster and to the nearest other cluster. A lone member has no own distance and scores
     0, as does an anchor with both distances 0. With a single cluster there is no silhouette.
     """
-    point = F.array(*features).cast("array<double>")
-    sides = (points, points if anchors is None else anchors)
-    packed = (rows.select(key, label, point).toDF("key", "label", "point") for rows in sides)
-    sums = _distance_sums(_tiles(*packed, block_rows))
+
+    def packed(rows: DataFrame) -> DataFrame:
+        point = F.array(*features).cast("array<double>")
+        return rows.select(key, label, point).toDF("key", "label", "point")
+
+    count, clusters = points.agg(F.count("*"), F.count_distinct(label)).first()
+    block_rows = min(block_rows, max(_SUMS_PER_BLOCK // max(clusters, 1), _LEAST_BLOCK_ROWS))
+    if anchors is None:
+        tiles = _mutual_tiles(packed(points), count, block_rows)
+    else:
+        tiles = _anchor_tiles(packed(points), packed(anchors), count, block_rows)
+    sums = _distance_sums(tiles, mutual=anchors is None)
     is_own = F.col("cluster") == F.col("label")
     means = (
         sums.groupBy("key", "label", "cluster")
@@ -76,57 +94,131 @@ def mean_of(silhouettes: DataFrame, points: int) -> DataFrame:
     )
 
 
-def _tiles(points: DataFrame, anchors: DataFrame, block_rows: int) -> DataFrame:
+def _mutual_tiles(points: DataFrame, count: int, block_rows: int) -> DataFrame:
+    """A tile for each pair of blocks, the lower one as its anchors, and for each block alone."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    to_fill = min(math.isqrt(2 * _TILES_PER_CORE * cores), count // _LEAST_ANCHORS)
+    blocks = max(math.ceil(count / block_rows), to_fill, 1)
+    own, other = F.col("own"), F.col("other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    paired = points.select("*", _own(blocks).alias("own"), _each(blocks).alias("other"))
+    dealt = paired.select(
+        *points.columns,
+        (own == low).alias("is_anchor"),
+        (own == high).alias("is_member"),
+        (high * (high + 1) / 2 + low).cast("int").alias("tile"),
+    )
+    return _one_task_each(dealt, blocks * (blocks + 1) // 2)
+
+
+def _anchor_tiles(points: DataFrame, anchors: DataFrame, count: int, block_rows: int) -> DataFrame:
     """Both sides together, with each block of one sent to meet each block of the other."""
     spark, anchor_count = points.sparkSession, anchors.count()
-    columns = max(math.ceil(points.count() / block_rows), 1)
+    columns = max(math.ceil(count / block_rows), 1)
     to_fill = min(spark.sparkContext.defaultParallelism // columns, anchor_count // _LEAST_ANCHORS)
     rows = max(math.ceil(anchor_count / block_rows), to_fill, 1)
+    sides = (
+        anchors.select("*", F.lit(True), _own(rows), _each(columns)),
+        points.select("*", F.lit(False), _each(rows), _own(columns)),
+    )
+    paired = DataFrame.union(*sides).toDF(*points.columns, "is_anchor", "row", "column")
+    dealt = paired.select(
+        *points.columns,
+        "is_anchor",
+        (~F.col("is_anchor")).alias("is_member"),
+        (F.col("row") * columns + F.col("column")).cast("int").alias("tile"),
+    )
+    return _one_task_each(dealt, rows * columns)
 
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("key"), blocks)
 
-    def each(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _own(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("key"), blocks)
 
-    sides = (
-        anchors.select("*", F.lit(True).alias("is_anchor"), own(rows), each(columns)),
-        points.select("*", F.lit(False), each(rows), own(columns)),
-    )
-    dealt = DataFrame.union(*sides).toDF(*points.columns, "is_anchor", "row", "column")
-    numbered = dealt.withColumn("tile", F.col("row") * columns + F.col("column"))
-    # Left to itself, Spark would merge tasks whose input is small, however much work it is.
-    tasks = min(rows * columns, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return numbered.drop("row", "column").repartition(tasks, "tile")
 
+def _each(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-def _distance_sums(tiles: DataFrame) -> DataFrame:
-    """For each tile, anchor and ``cluster``: the summed ``distance`` to its ``members`` there."""
 
-    # Nested so that it is shipped whole: executors need not have this package installed.
-    def sum_up(tile: pa.Table) -> pa.Table:
-        is_anchor = tile["is_anchor"].to_numpy()
-        x = tile["point"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        clusters = tile["label"].filter(~is_anchor).combine_chunks().dictionary_encode()
-        codes = clusters.indices.to_numpy()
-        sizes = np.bincount(codes)
-        anchors, members = x[is_anchor], x[~is_anchor][np.argsort(codes)].T.copy()
-
-        sums = np.zeros((len(anchors), len(sizes)))
-        step = _DISTANCES_AT_ONCE // (len(codes) + 1) + 1
-        for first in range(0, len(anchors) if len(codes) else 0, step):
-            some = anchors[first : first + step].T
-            squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(some, members, strict=True))
-            by_cluster = np.add.reduceat(np.sqrt(squares), np.cumsum(sizes) - sizes, axis=1)
-            sums[first : first + step] = by_cluster
-
-        anchor, cluster = np.indices(sums.shape).reshape(2, -1)
-        named = tile.select(["key", "label"]).filter(is_anchor).take(anchor)
-        return pa.table(
-            [*named.columns, clusters.dictionary.take(cluster), sums.ravel(), sizes[cluster]],
-            ["key", "label", "cluster", "distance", "members"],
-        )
+def _one_task_each(tiles: DataFrame, count: int) -> DataFrame:
+    # Left to itself, Spark would merge tasks whose input is small, however much work it is. And a
+    # hash would give some tasks several tiles and others none.
+    return tiles.repartitionById(count, "tile")
+
+
+def _distance_sums(tiles: DataFrame, mutual: bool) -> DataFrame:
+    """For each tile, anchor and ``cluster``: the summed ``distance`` to its ``members`` there.
 
+    With ``mutual``, members that are not the tile's anchors get their sums to those too.
+    """
+
+    # Nested so that they are shipped whole: executors need not have this package installed.
+    def coordinates(rows: pa.Table) -> np.ndarray:
+        return rows["point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+    def as_block(rows: pa.Table, centre: np.ndarray) -> SimpleNamespace:
+        """The rows by cluster and distance from the centre, so few pieces have close points."""
+        labels = rows["label"].combine_chunks().dictionary_encode()
+        x, codes = coordinates(rows), labels.indices.to_numpy()
+        norms = ((x - centre) ** 2).sum(axis=1)
+        order = np.lexsort((norms, codes))
+        x, codes, norms, ones = x[order], codes[order], norms[order], np.ones(len(x))
+        # The dot product of a's left and b's right is |a|² + |b|² - 2ab, their squared distance.
+        left = np.column_stack([norms, ones, -2 * (x - centre)])
+        right = np.column_stack([ones, norms, x - centre])
+        parts = (slice(first, first + _PIECE_ROWS) for first in range(0, len(x), _PIECE_ROWS))
+        pieces = [
+            SimpleNamespace(
+                rows=part,
+                x=x[part].T.copy(),
+                left=left[part],
+                right=right[part].T.copy(),
+                nearest=math.sqrt(norms[part].min()),
+                farthest=math.sqrt(norms[part].max()),
+                clusters=slice(codes[part][0], codes[part][-1] + 1),
+                membership=np.equal.outer(codes[part], np.unique(codes[part])).astype(float),
+            )
+            for part in parts
+        ]
+        named, sizes = rows.select(["key", "label"]).take(order), np.bincount(codes)
+        return SimpleNamespace(named=named, clusters=labels.dictionary, sizes=sizes, pieces=pieces)
+
+    def measure(a: SimpleNamespace, b: SimpleNamespace, space: np.ndarray) -> np.ndarray:
+        squares, steps = space[:, : len(a.left), : len(b.left)]
+        np.matmul(a.left, b.right, out=squares)
+        close = _CLOSE * min(a.farthest, b.farthest)
+        least_gap = max(a.nearest - b.farthest, b.nearest - a.farthest)
+        # For close points, dot products lose digits that subtracting the coordinates keeps.
+        if not (least_gap >= close or squares.min() >= close**2):
+            squares.fill(0)
+            for one, other in zip(a.x, b.x, strict=True):
+                squares += np.square(np.subtract.outer(one, other, out=steps), out=steps)
+        return np.sqrt(squares, out=squares)
+
+    def as_rows(own: SimpleNamespace, other: SimpleNamespace, sums: np.ndarray) -> pa.Table:
+        row, cluster = np.indices(sums.shape).reshape(2, -1)
+        to_cluster = [other.clusters.take(cluster), sums.ravel(), other.sizes[cluster]]
+        return pa.table(own.named.take(row).columns + to_cluster, names)
+
+    def sum_up(tile: pa.Table) -> pa.Table:
+        sides = [tile.filter(tile[side]) for side in ("is_anchor", "is_member")]
+        if not all(map(len, sides)):
+            return pa.table({})
+        centre = np.median(coordinates(tile), axis=0)
+        anchors, members = (as_block(rows, centre) for rows in sides)
+        both_ways = mutual and len(anchors.named) < len(tile)
+        forth = np.zeros((len(anchors.named), len(members.sizes)))
+        back = np.zeros((len(members.named), len(anchors.sizes) if both_ways else 0))
+        # Unlike NumPy, Arrow aligns its memory for the widest vector instructions.
+        shape = (2, _PIECE_ROWS, _PIECE_ROWS)
+        space = np.ndarray(shape, np.float64, pa.allocate_buffer(8 * math.prod(shape)))
+        for a, b in product(anchors.pieces, members.pieces):
+            distances = measure(a, b, space)
+            forth[a.rows, b.clusters] += distances @ b.membership
+            if both_ways:
+                back[b.rows, a.clusters] += distances.T @ a.membership
+        return pa.concat_tables([as_rows(anchors, members, forth), as_rows(members, anchors, back)])
+
+    names = ["key", "label", "cluster", "distance", "members"]
     types = dict(tiles.dtypes)
     schema = "key {key}, label {label}, cluster {label}, distance double, members bigint"
     return tiles.groupBy("tile").applyInArrow(sum_up, schema.format(**types))

@@ -1,6 +1,7 @@
 """Exact silhouettes against NumPy, and drift on worked examples."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -43,6 +44,24 @@ def test_with_every_row_an_anchor_the_silhouettes_equal_numpy(spark, rows, block
     assert "Join" not in plan_of(scores) and "Cartesian" not in plan_of(scores)
 
 
+def test_each_pair_of_blocks_meets_once_and_in_a_task_of_its_own(spark, rows):
+    scores = point_silhouettes(frame(spark, POINTS, rows), ["x", "y"], "label", "id", block_rows=80)
+    assert re.findall(r"Exchange .*tile.*, (\d+)\), ", plan_of(scores)) == [str(5 * 6 // 2)]
+    assert_rows(scores, by_numpy(rows))
+
+
+@pytest.mark.parametrize("block_rows", [400, 20_000])
+def test_tiny_distances_far_from_the_centre_keep_their_digits(spark, block_rows):
+    cluster = np.arange(2400) % 4
+    centres, spreads = np.array([[0, 50, -1e4, 3e5], [1, 10, 1e-6, 0]])[:, cluster, np.newaxis]
+    x = centres + spreads * np.random.default_rng(1).normal(size=(2400, 2))
+    rows = [(n, "abcd"[cluster[n]], *x[n].tolist()) for n in range(2400)]
+    points = frame(spark, POINTS, rows)
+    scores = point_silhouettes(points, ["x", "y"], "label", "id", block_rows=block_rows)
+    found = [row[2:] for row in sorted(scores.collect())]
+    np.testing.assert_allclose(found, [row[2:] for row in by_numpy(rows)], rtol=1e-11, atol=0)
+
+
 def test_a_sample_of_anchors_is_scored_against_all_rows(spark, rows):
     points, exact = frame(spark, POINTS, rows), by_numpy(rows)
     anchors = draw_anchors(points, "id", 100, seed=1)
